@@ -58,7 +58,7 @@ def with_probability(rows: DataFrame, model: Classifier, untrained: float = 0.5)
     probability = F.lit(untrained)
     if model is not None:
         terms = [f"{w!r}D * features[{i}]" for i, w in enumerate(map(float, model.coefficients))]
-        probability = F.expr(f"1 / (1 + exp(-({model.intercept!r}D + {' + '.join(terms)})))")
+        probability = 1 / (1 + F.exp(-F.expr(" + ".join(terms)) - model.intercept))
     return rows.withColumn("probability", probability).drop("features")
 
 

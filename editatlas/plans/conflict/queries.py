@@ -6,51 +6,51 @@ from pyspark.sql import DataFrame, SparkSession
 
 from editatlas.functions import revisions
 from editatlas.operators import PAGE, camps, controversy, edits, reverts
-from editatlas.plans.dataset import Dataset
+from editatlas.plans.dataset import open_dataset
 from editatlas.reports import conflicts
 
 
 def editor_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each revision's editor as the score sees them: an account, an address or the unknown one."""
-    history = Dataset(spark, data_dir).revisions("contributor", "ip")
+    history = open_dataset(spark, data_dir).revisions("contributor", "ip")
     return history.select(*PAGE, "revision", revisions.editor_identity())
 
 
 def parent_hash(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each revision with the hash of the version that it was made on."""
-    history = Dataset(spark, data_dir).revisions("pos", "sha1")
+    history = open_dataset(spark, data_dir).revisions("pos", "sha1")
     return reverts.with_parent_hash(history).select(*PAGE, "revision", "prev_sha1")
 
 
 def editor_edit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revisions of each page by each editor, be that an account, an address or unknown."""
-    return Dataset(spark, data_dir).edit_counts()
+    return open_dataset(spark, data_dir).edit_counts()
 
 
 def revert_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revisions that the controversy score treats as reverts, with who reverted whom."""
-    return Dataset(spark, data_dir).revert_events()
+    return open_dataset(spark, data_dir).revert_events()
 
 
 def revert_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's directed, weighted graph of reverts, with both editors' edit counts."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return reverts.revert_pairs(data.revert_events(), data.edit_counts())
 
 
 def mutual_reverts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of editors who each reverted the other on a page."""
-    return Dataset(spark, data_dir).mutual_reverts()
+    return open_dataset(spark, data_dir).mutual_reverts()
 
 
 def pair_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each mutual pair's reverts, weighted by the edits of its less active editor."""
-    return Dataset(spark, data_dir).pair_weights()
+    return open_dataset(spark, data_dir).pair_weights()
 
 
 def mutual_editor_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many mutual pairs each contested page has, and how many editors are in them."""
-    return Dataset(spark, data_dir).contested_pages().drop("controversy_score")
+    return open_dataset(spark, data_dir).contested_pages().drop("controversy_score")
 
 
 def drop_top_pair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,17 +60,17 @@ def drop_top_pair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mutual_revert_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of editors behind each score, their weights, and the pair that is left out."""
-    return controversy.explain_pairs(Dataset(spark, data_dir).pair_weights())
+    return controversy.explain_pairs(open_dataset(spark, data_dir).pair_weights())
 
 
 def page_controversy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How contested every page is, however long its history."""
-    return Dataset(spark, data_dir).page_controversy()
+    return open_dataset(spark, data_dir).page_controversy()
 
 
 def top_controversial_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most contested articles of each edition."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return conflicts.top_controversial_articles(
         data.page_controversy(), data.table("wiki_pages"), edits.revision_counts(data.revisions())
     )
@@ -78,31 +78,31 @@ def top_controversial_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def controversy_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per edition, which countries have the most contested articles."""
-    data = Dataset(spark, data_dir).prepare("article_country", "scores")
+    data = open_dataset(spark, data_dir).prepare("article_country", "scores")
     listed = data.table("wiki_pages")
     return conflicts.controversy_by_country(data.article_country, data.scores, listed)
 
 
 def controversy_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each page's controversy score built up year by year."""
-    return controversy.scores_by_year(Dataset(spark, data_dir).history("ts"))
+    return controversy.scores_by_year(open_dataset(spark, data_dir).history("ts"))
 
 
 def content_restorations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revisions that bring back an earlier version, how much they undid and how quickly."""
-    return reverts.content_restorations(Dataset(spark, data_dir).revisions("pos", "ts", "sha1"))
+    return reverts.content_restorations(open_dataset(spark, data_dir).revisions("pos", "ts", "sha1"))
 
 
 def conflict_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per edition, the groups of editors connected through mutual reverts."""
-    return conflicts.conflict_groups(Dataset(spark, data_dir).mutual_reverts())
+    return conflicts.conflict_groups(open_dataset(spark, data_dir).mutual_reverts())
 
 
 def revert_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each editor's standing in their edition's graph of reverts."""
-    return conflicts.revert_rank(Dataset(spark, data_dir).revert_events())
+    return conflicts.revert_rank(open_dataset(spark, data_dir).revert_events())
 
 
 def conflict_camps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The disputants of each contested page, split into two opposing camps."""
-    return camps.conflict_camps(Dataset(spark, data_dir).mutual_reverts())
+    return camps.conflict_camps(open_dataset(spark, data_dir).mutual_reverts())

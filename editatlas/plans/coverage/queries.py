@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from editatlas.plans.dataset import Dataset
+from editatlas.plans.dataset import open_dataset
 from editatlas.reports import coverage
 from editatlas.runtime import output_folder
 from editatlas.storage import layout
@@ -13,42 +13,42 @@ from editatlas.storage.store import Store
 
 def country_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each country is covered across all editions, in total and per inhabitant."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     revisions = data.revisions("ns", "contributor")
     return coverage.country_coverage(data.countries(), data.article_country, revisions)
 
 
 def province_dominant_edition(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edition with the most articles about each province."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return coverage.province_dominant_edition(data.table("provinces"), data.placed_in("provinces"))
 
 
 def edition_country_focus(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more or less each edition writes about each country than all editions together."""
-    return coverage.edition_country_focus(Dataset(spark, data_dir).placed_in("countries"))
+    return coverage.edition_country_focus(open_dataset(spark, data_dir).placed_in("countries"))
 
 
 def edition_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How alike the provinces are that every two editions cover."""
-    return coverage.edition_similarity(Dataset(spark, data_dir).placed_in("provinces"))
+    return coverage.edition_similarity(open_dataset(spark, data_dir).placed_in("provinces"))
 
 
 def contributor_country_focus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each registered contributor writes about one country or about many."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return coverage.contributor_country_focus(data.reg_edits(), data.placed_in("countries"))
 
 
 def contributor_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the writing about each country rests on a few registered contributors."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return coverage.contributor_concentration(data.reg_edits(), data.article_country)
 
 
 def article_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store one wide research table with each article's age, editors, place and controversy."""
-    data = Dataset(spark, data_dir).prepare("ip_map", "article_country", "scores")
+    data = open_dataset(spark, data_dir).prepare("ip_map", "article_country", "scores")
     profile = coverage.article_profile(
         data.located_revisions("ts"),
         data.table("wiki_pages"),

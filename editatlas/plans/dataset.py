@@ -1,18 +1,27 @@
-"""The core relations of a folder of input tables, which the named queries are made of."""
+"""The core relations that the named queries are made of, from input tables or from a store."""
 
 from __future__ import annotations
 
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from editatlas.operators import PAGE, controversy, edits, geotags, reverts
 from editatlas.operators.containment import HEXAGON_BAND_DEGREES, ShapeIndex
 from editatlas.operators.geoip import IpCountryMap
-from editatlas.runtime import concurrently, materialize
+from editatlas.runtime import concurrently, empty_table, materialize
 from editatlas.sources.boundaries import fix_country_codes, parse_layer
 from editatlas.sources.ip_blocks import parse_networks
-from editatlas.sources.tables import distinct_revisions, read_table
+from editatlas.sources.tables import SCHEMAS, distinct_revisions, read_table
+from editatlas.storage import layout
+from editatlas.storage.store import Store
+
+
+def open_dataset(spark: SparkSession, folder: str) -> Dataset:
+    """The relations of a folder, which holds either input tables or a store."""
+    store = Store(spark, folder)
+    return StoredDataset(store) if store.journal.entries() else Dataset(spark, folder)
 
 
 class Dataset:
@@ -130,3 +139,68 @@ class Dataset:
     def page_controversy(self) -> DataFrame:
         pages = controversy.page_namespaces(self.records(), self.table("wiki_pages"))
         return controversy.with_scores(pages, self.contested_pages())
+
+
+class StoredDataset(Dataset):
+    """Reads what a load has already worked out. A store has no addresses, hashes or titles."""
+
+    _INPUTS = {
+        "revision_history": layout.REVISIONS,
+        "geo_tags": layout.GEO_TAGS,
+        "countries": layout.COUNTRIES,
+        "provinces": layout.PROVINCES,
+        "hexbins": layout.HEXBINS,
+    }
+    _PLACEMENTS = {"countries": layout.ARTICLE_COUNTRY, "provinces": layout.ARTICLE_PROVINCE}
+
+    def __init__(self, store: Store):
+        super().__init__(store.spark, store.root)
+        self._read = store.read
+
+    def prepare(self, *properties: str) -> Dataset:
+        return self
+
+    def table(self, name: str) -> DataFrame:
+        if name == "wiki_pages":
+            return empty_table(self.spark, SCHEMAS[name])
+        if name not in self._INPUTS:
+            raise ValueError(f"this query needs the input table {name}, which a store lacks")
+        return self._read(self._INPUTS[name])
+
+    def revisions(self, *columns: str) -> DataFrame:
+        stored = self.records()
+        lacking = [name for name in columns if name not in stored.columns]
+        if lacking:
+            raise ValueError(f"this query needs {', '.join(lacking)}, which a store lacks")
+        return stored.select(*PAGE, "revision", *columns)
+
+    def located_revisions(self, *columns: str) -> DataFrame:
+        known = ["wiki", "ns", "page", "revision", "contributor", "iso2"]
+        return self.records().select(*known, *columns)
+
+    def page_stats(self) -> DataFrame:
+        return self._read(layout.PAGE_STATS)
+
+    def articles(self) -> DataFrame:
+        return edits.articles(self.page_stats())
+
+    def layer(self, name: str) -> DataFrame:
+        return self.table(name)
+
+    def primary_tags(self, *attributes: str) -> DataFrame:
+        primary = self._read(layout.ARTICLE_GEOTAG_PRIMARY)
+        return primary.select("wiki", "id", "page", "is_primary", *attributes)
+
+    def placed_in(self, layer: str, **index_options) -> DataFrame:
+        if layer in self._PLACEMENTS:
+            return self._read(self._PLACEMENTS[layer])
+        return super().placed_in(layer, **index_options)
+
+    @cached_property
+    def scores(self) -> DataFrame:
+        return self.page_controversy().groupBy(*PAGE).agg(
+            F.max("controversy_score").alias("controversy_score")
+        )
+
+    def page_controversy(self) -> DataFrame:
+        return self._read(layout.PAGE_CONTROVERSY)

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from editatlas.operators import edits, wikis
-from editatlas.plans.dataset import Dataset
+from editatlas.plans.dataset import open_dataset
 from editatlas.reports import origins
 
 
 def geoip_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every revision with the country of its editor's address in place of the address."""
-    return Dataset(spark, data_dir).located_revisions("ts")
+    return open_dataset(spark, data_dir).located_revisions("ts")
 
 
 def article_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,67 +26,67 @@ def article_anon_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's creation time and number of revisions."""
-    return Dataset(spark, data_dir).page_stats()
+    return open_dataset(spark, data_dir).page_stats()
 
 
 def article_reg_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revisions of each article by each registered contributor."""
-    return Dataset(spark, data_dir).reg_edits()
+    return open_dataset(spark, data_dir).reg_edits()
 
 
 def article_anon_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The anonymous revisions of each article by editor country."""
-    return Dataset(spark, data_dir).anon_edits()
+    return open_dataset(spark, data_dir).anon_edits()
 
 
 def country_anon_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per edition, from which countries anonymous editors write about each country."""
-    return Dataset(spark, data_dir).country_anon_edits()
+    return open_dataset(spark, data_dir).country_anon_edits()
 
 
 def wiki_page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each edition's edited pages, and how many of them are articles."""
-    return wikis.wiki_page_counts(Dataset(spark, data_dir).page_stats())
+    return wikis.wiki_page_counts(open_dataset(spark, data_dir).page_stats())
 
 
 def wiki_geotagged_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each edition's articles with a primary geotag."""
-    return wikis.wiki_geotagged_counts(Dataset(spark, data_dir).primary_tags())
+    return wikis.wiki_geotagged_counts(open_dataset(spark, data_dir).primary_tags())
 
 
 def wiki_controversial_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each edition's articles with a controversy score of at least 1000."""
-    return wikis.wiki_controversial_counts(Dataset(spark, data_dir).page_controversy())
+    return wikis.wiki_controversial_counts(open_dataset(spark, data_dir).page_controversy())
 
 
 def wiki_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each edition's pages, articles and shares of geotagged and controversial ones, by name."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     stats = wikis.wiki_stats(data.page_stats(), data.primary_tags(), data.page_controversy())
     return stats.orderBy("wiki")
 
 
 def geoip_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per edition and year, the article revisions that can be located and why others cannot."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return origins.geoip_coverage(data.records(), data.ip_map)
 
 
 def undone_edits_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per edition, how often anonymous article edits from each country are undone at once."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return origins.undone_edits_by_country(data.history("ns"), data.ip_map)
 
 
 def local_edit_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per edition, how much of the anonymous editing about a country comes from that country."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return origins.local_edit_share(data.country_anon_edits(), data.countries())
 
 
 def country_edit_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which countries write more about others than others write about them."""
-    data = Dataset(spark, data_dir).prepare("ip_map", "article_country")
+    data = open_dataset(spark, data_dir).prepare("ip_map", "article_country")
     return origins.country_edit_balance(data.anon_edits(), data.article_country, data.countries())
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from editatlas.operators.containment import roughly_containing
 from editatlas.operators.geotags import EARTH
-from editatlas.plans.dataset import Dataset
+from editatlas.plans.dataset import open_dataset
 from editatlas.reports import estimates
 from editatlas.runtime import output_folder
 from editatlas.storage import layout
@@ -20,7 +20,7 @@ def approx_distinct_editors(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Distinct editors per edition and year, and over all years, from stored sketches."""
-    revisions = Dataset(spark, data_dir).revisions("ts", "contributor", "ip")
+    revisions = open_dataset(spark, data_dir).revisions("ts", "contributor", "ip")
     store = Store(spark, output_folder(spark, out_dir, "store"))
     sketches = store.replace(layout.EDITOR_SKETCHES, estimates.editor_sketches(revisions))
     return estimates.distinct_editors(sketches)
@@ -28,22 +28,22 @@ def approx_distinct_editors(
 
 def approx_edition_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many addresses of anonymous editors every two editions have in common."""
-    return estimates.edition_overlap(Dataset(spark, data_dir).records())
+    return estimates.edition_overlap(open_dataset(spark, data_dir).records())
 
 
 def approx_edit_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per edition, how long articles typically wait between edits."""
-    return estimates.edit_gap_quantiles(Dataset(spark, data_dir).revisions("ns", "ts"))
+    return estimates.edit_gap_quantiles(open_dataset(spark, data_dir).revisions("ns", "ts"))
 
 
 def approx_frequent_editors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts and addresses that make about 1% or more of an edition's edits."""
-    return estimates.frequent_editors(Dataset(spark, data_dir).revisions("contributor", "ip"))
+    return estimates.frequent_editors(open_dataset(spark, data_dir).revisions("contributor", "ip"))
 
 
 def approx_tag_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The countries of all earth geotags, with errors allowed close to borders."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     tags = (
         data.table("geo_tags")
         .where(f"gt_globe = '{EARTH}'")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from editatlas.operators import geotags
 from editatlas.operators.containment import ShapeIndex
-from editatlas.plans.dataset import Dataset
+from editatlas.plans.dataset import open_dataset
 from editatlas.reports import places
 from editatlas.runtime import concurrently, output_folder
 from editatlas.storage import layout
@@ -15,53 +15,53 @@ from editatlas.storage.store import Store
 
 def article_geotags(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the earth geotags that sit on articles, per wiki and ordered by page and id."""
-    data, store = Dataset(spark, data_dir), Store(spark, output_folder(spark, out_dir, "store"))
+    data, store = open_dataset(spark, data_dir), Store(spark, output_folder(spark, out_dir, "store"))
     tags = geotags.article_geotags(data.table("geo_tags"), data.articles())
     return store.replace(layout.ARTICLE_GEOTAGS, tags)
 
 
 def few_tag_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """All earth geotags of the articles that have at most four."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return geotags.few_tag_pages(geotags.article_geotags(data.table("geo_tags"), data.articles()))
 
 
 def article_geotag_primary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one geotag that says where an article is; lists with over four tags have none."""
-    return Dataset(spark, data_dir).primary_tags(*geotags.TAG_ATTRIBUTES)
+    return open_dataset(spark, data_dir).primary_tags(*geotags.TAG_ATTRIBUTES)
 
 
 def country_code_fix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The countries' ISO codes, with those that the world map lacks filled in."""
-    return Dataset(spark, data_dir).countries().drop("pop_est")
+    return open_dataset(spark, data_dir).countries().drop("pop_est")
 
 
 def point_in_polygon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every earth geotag, on any page, with exactly the countries that strictly contain it."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     tags = geotags.earth_tags(data.table("geo_tags"), ["lat", "lon"])
     return ShapeIndex(data.layer("countries")).containing(tags).select("wiki", "id", "gid")
 
 
 def article_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each article with the countries that strictly contain its primary geotag."""
-    return Dataset(spark, data_dir).placed_in("countries")
+    return open_dataset(spark, data_dir).placed_in("countries")
 
 
 def article_province(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each article with the provinces that strictly contain its primary geotag."""
-    return Dataset(spark, data_dir).placed_in("provinces")
+    return open_dataset(spark, data_dir).placed_in("provinces")
 
 
 def hexbin_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Articles and their revisions on the two hexagon grids."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return places.hexbin_density(data.article_hexagon, data.revisions("ns", "contributor"))
 
 
 def hexbin_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unbroken regions of hexagons that each edition covers."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     covered, neighbours = concurrently(
         spark,
         lambda: data.article_hexagon,
@@ -72,30 +72,30 @@ def hexbin_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closest country of articles that lie at sea, in a lake or exactly on a border."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     placed = data.placed_in("countries")
     return places.nearest_country(data.article_points, placed, data.layer("countries"))
 
 
 def nearby_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each geotagged article, the other articles and editions within a kilometre."""
-    return places.nearby_articles(Dataset(spark, data_dir).article_points)
+    return places.nearby_articles(open_dataset(spark, data_dir).article_points)
 
 
 def cross_wiki_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Articles of all editions grouped into places, by steps of at most 100 metres."""
-    return places.cross_wiki_places(Dataset(spark, data_dir).article_points)
+    return places.cross_wiki_places(open_dataset(spark, data_dir).article_points)
 
 
 def geotag_country_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Primary geotags whose declared country disagrees with their coordinates."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     placed = data.placed_in("countries")
     return places.geotag_country_mismatch(data.article_points, placed, data.countries())
 
 
 def geotag_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per edition, how many articles reach a country and at which step the others are lost."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     tags = geotags.earth_tags(data.table("geo_tags"), ["lat", "lon"])
     return places.geotag_funnel(data.articles(), tags, ShapeIndex(data.layer("countries")))

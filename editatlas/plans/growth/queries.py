@@ -5,44 +5,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from editatlas.operators import years
-from editatlas.plans.dataset import Dataset
+from editatlas.plans.dataset import open_dataset
 from editatlas.reports import growth
 from editatlas.sources.editions import parse_editions
 
 
 def year_spine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The years that the yearly series span: from the first to the last creation of any page."""
-    return years.year_spine(Dataset(spark, data_dir).page_stats())
+    return years.year_spine(open_dataset(spark, data_dir).page_stats())
 
 
 def page_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """A row for every page and year of its existence, flagging the year of its creation."""
-    return years.page_years(Dataset(spark, data_dir).page_stats())
+    return years.page_years(open_dataset(spark, data_dir).page_stats())
 
 
 def edition_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each edition grew in pages, articles and geotagged articles."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return growth.edition_growth(data.page_stats(), data.primary_tags())
 
 
 def annual_page_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's activity in every year of its existence, also when nobody edited it."""
-    return growth.annual_page_activity(Dataset(spark, data_dir).revisions("ts", "contributor"))
+    return growth.annual_page_activity(open_dataset(spark, data_dir).revisions("ts", "contributor"))
 
 
 def country_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the coverage of each country grew across all editions."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return growth.country_growth(data.page_stats(), data.placed_in("countries"))
 
 
 def contributor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per edition, how many of each year's new contributors still edit articles later."""
-    return growth.contributor_retention(Dataset(spark, data_dir).records())
+    return growth.contributor_retention(open_dataset(spark, data_dir).records())
 
 
 def edition_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revision records of each edition against its published page and edit counts."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return growth.edition_completeness(parse_editions(data.table("editions")), data.revisions())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from editatlas.jobs.merges import ArticleEditTables, ScoreTable, TagHistoryTable
 from editatlas.operators.containment import ShapeIndex
-from editatlas.plans.dataset import Dataset
+from editatlas.plans.dataset import open_dataset
 from editatlas.runtime import concurrently, materialize, output_folder
 from editatlas.streaming.geotags import ArticlePlacementStream
 from editatlas.streaming.pages import DumpIngestStream
@@ -24,7 +24,7 @@ from editatlas.streaming.revisions import (
 
 def stream_dump_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest XML pages as they arrive, keeping the newest version of each located revision."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     job = DumpIngestStream(spark, output_folder(spark, out_dir, "stream"), data.ip_map)
     return job.backfill(data.table("history_xml")).drop("seq", "pos")
 
@@ -32,14 +32,14 @@ def stream_dump_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
 def stream_page_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep each page's first and last edit and its revision count current."""
     job = PageStatsStream(spark, output_folder(spark, out_dir, "stream"))
-    return job.backfill(Dataset(spark, data_dir).records())
+    return job.backfill(open_dataset(spark, data_dir).records())
 
 
 def stream_country_edits_monthly(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Keep monthly counts of anonymous edits by article country and editor country current."""
-    data = Dataset(spark, data_dir).prepare("ip_map", "article_country")
+    data = open_dataset(spark, data_dir).prepare("ip_map", "article_country")
     root = output_folder(spark, out_dir, "stream")
     job = MonthlyCountryEditsStream(spark, root, data.article_country, data.ip_map)
     return job.backfill(data.records())
@@ -50,14 +50,14 @@ def stream_page_controversy(
 ) -> DataFrame:
     """Keep controversy scores current, also when revisions arrive out of order."""
     job = ControversyStream(spark, output_folder(spark, out_dir, "stream"))
-    return job.backfill(Dataset(spark, data_dir).records())
+    return job.backfill(open_dataset(spark, data_dir).records())
 
 
 def stream_article_placement(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Keep each article's primary geotag and countries current as geotags arrive."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     articles, countries = concurrently(
         spark, lambda: materialize(data.articles()), lambda: ShapeIndex(data.layer("countries"))
     )
@@ -68,14 +68,14 @@ def stream_article_placement(
 def stream_edit_bursts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep a table of bursts of rapid editing by several editors, a live sign of an edit war."""
     job = EditBurstStream(spark, output_folder(spark, out_dir, "stream"))
-    return job.backfill(Dataset(spark, data_dir).records())
+    return job.backfill(open_dataset(spark, data_dir).records())
 
 
 def merge_article_edits(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Store per-article edit counts, merge the newest delivery in, and say what it changed."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     earlier, newest, date = _split_off_newest(data.records())
     tables = ArticleEditTables(spark, output_folder(spark, out_dir, "merge"))
     if not tables.registered.labels() or not tables.anonymous.labels():
@@ -88,7 +88,7 @@ def rescore_changed_pages(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Store controversy scores, then update only the pages that the newest delivery touches."""
-    records = Dataset(spark, data_dir).records()
+    records = open_dataset(spark, data_dir).records()
     earlier, newest, date = _split_off_newest(records)
     scores = ScoreTable(spark, output_folder(spark, out_dir, "merge"))
     scores.build(earlier, "initial")
@@ -99,7 +99,7 @@ def rescore_changed_pages(
 def merge_geo_tags(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge geotag snapshots into a table of when each tag appeared, changed or vanished."""
     tags = TagHistoryTable(spark, output_folder(spark, out_dir, "merge"))
-    tags.merge(Dataset(spark, data_dir).table("geotag_sql"))
+    tags.merge(open_dataset(spark, data_dir).table("geotag_sql"))
     return tags.table.read().select(
         "wiki", "gt_id", "gt_page_id", "gt_lat", "gt_lon", "first_seen", "last_changed", "deleted"
     )

@@ -16,7 +16,7 @@ from editatlas.models import (
 )
 from editatlas.models.training import in_test_period
 from editatlas.operators.edits import article_anon_revisions
-from editatlas.plans.dataset import Dataset
+from editatlas.plans.dataset import Dataset, open_dataset
 from editatlas.runtime import concurrently, materialize, output_folder
 from editatlas.storage.store import Store
 
@@ -25,13 +25,13 @@ def controversy_early_warning(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """From an article's first twenty revisions, the probability that it becomes controversial."""
-    data, store = Dataset(spark, data_dir), _store(spark, out_dir)
+    data, store = open_dataset(spark, data_dir), _store(spark, out_dir)
     return early_warning.train(store, data.history("ts"), data.articles(), data.contested_pages())
 
 
 def undo_risk_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """For article edits of the last three years, the probability that the next edit undoes them."""
-    data, store = Dataset(spark, data_dir), _store(spark, out_dir)
+    data, store = open_dataset(spark, data_dir), _store(spark, out_dir)
     return undo_risk.train(store, data.history("ns", "ts"), in_test_period(data.records()))
 
 
@@ -39,7 +39,7 @@ def editor_country_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """A guess at the editor's country for anonymous edits that are recent or cannot be located."""
-    data = Dataset(spark, data_dir).prepare("ip_map", "article_country")
+    data = open_dataset(spark, data_dir).prepare("ip_map", "article_country")
     return editor_country.train(
         _store(spark, out_dir),
         article_anon_revisions(data.located_revisions("ts")),
@@ -52,13 +52,13 @@ def province_language_clusters(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Provinces in eight language regions, by the mix of editions that write about them."""
-    placed = Dataset(spark, data_dir).placed_in("provinces")
+    placed = open_dataset(spark, data_dir).placed_in("provinces")
     return language_regions.cluster_provinces(_store(spark, out_dir), placed)
 
 
 def edit_flow_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per edition, how edits between countries depend on coverage, activity and home advantage."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     flows = data.country_anon_edits()
     observations = edit_flows.flow_observations(flows, data.article_country, data.countries())
     return edit_flows.fit_flows(observations)
@@ -66,12 +66,12 @@ def edit_flow_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def edition_activity_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each edition's monthly revisions in the last year, beside a forecast made a year before."""
-    return forecast.backtest_activity(Dataset(spark, data_dir).revisions("ts"))
+    return forecast.backtest_activity(open_dataset(spark, data_dir).revisions("ts"))
 
 
 def coediting_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's community of co-editors, and the countries that community writes about."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     reg_edits = materialize(data.reg_edits())
     members, placed = concurrently(
         spark, lambda: communities.find_communities(reg_edits), lambda: data.article_country
@@ -83,12 +83,12 @@ def automated_account_detection(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Each account's behaviour, what it created, and whether it looks like a bot."""
-    return _judged_accounts(Dataset(spark, data_dir), out_dir)
+    return _judged_accounts(open_dataset(spark, data_dir), out_dir)
 
 
 def bot_made_coverage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per edition and country, the articles begun by bots and those begun by people."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     accounts, placed = concurrently(
         spark, lambda: _judged_accounts(data, out_dir), lambda: data.article_country
     )

@@ -14,7 +14,7 @@ from editatlas.functions.text import is_language_edition
 from editatlas.jobs import cross_wiki, exports, inventory, load, lookups, validation
 from editatlas.operators import constraints, edits, wikis
 from editatlas.operators.joins import lookup_side
-from editatlas.plans.dataset import Dataset
+from editatlas.plans.dataset import Dataset, open_dataset
 from editatlas.reports import dump_diff
 from editatlas.runtime import concurrently, materialize, output_folder
 from editatlas.sources.dumps import DumpTables
@@ -31,62 +31,62 @@ def init_boundary_layers(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Store the country, province and hexagon layers, and describe every stored feature."""
-    data, store = Dataset(spark, data_dir), _store(spark, out_dir)
+    data, store = open_dataset(spark, data_dir), _store(spark, out_dir)
     lookups.init_boundary_layers(store, *map(data.table, ("countries", "provinces", "hexbins")))
     return lookups.describe_layers(store)
 
 
 def ip_blocks_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the IP-to-country map as comparable ranges of IPv4 and IPv6 addresses."""
-    blocks = Dataset(spark, data_dir).table("ip_blocks")
+    blocks = open_dataset(spark, data_dir).table("ip_blocks")
     return lookups.load_ip_blocks(_store(spark, out_dir), blocks)
 
 
 def edition_list_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published list of editions with numeric counts and the name of each one's wiki."""
-    return parse_editions(Dataset(spark, data_dir).table("editions"))
+    return parse_editions(open_dataset(spark, data_dir).table("editions"))
 
 
 def history_flatten(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One row per revision of the XML pages, in document order; bad pages go to a quarantine."""
-    pages = Dataset(spark, data_dir).table("history_xml")
+    pages = open_dataset(spark, data_dir).table("history_xml")
     return flatten_revisions(validation.check_history(_store(spark, out_dir), pages).rows)
 
 
 def extract_revisions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the revisions of the history dumps as CSV, with countries in place of addresses."""
-    data, store = Dataset(spark, data_dir), _store(spark, out_dir)
+    data, store = open_dataset(spark, data_dir), _store(spark, out_dir)
     return exports.extract_revisions(store, data.table("history_xml"), data.ip_ranges())
 
 
 def score_controversy(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score every page of the history dumps, export the scores as CSV and load those files."""
-    pages = Dataset(spark, data_dir).table("history_xml")
+    pages = open_dataset(spark, data_dir).table("history_xml")
     return exports.score_controversy(_store(spark, out_dir), pages)
 
 
 def load_revision_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load revision exports, rejecting each wiki that has a bad line or a repeated revision."""
-    lines = Dataset(spark, data_dir).table("revision_csv")
+    lines = open_dataset(spark, data_dir).table("revision_csv")
     return exports.load_revision_csv(_store(spark, out_dir), lines)
 
 
 def load_geo_tags(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the geotag dumps, rejecting each that has a bad tuple or a repeated id."""
-    lines = Dataset(spark, data_dir).table("geotag_sql")
+    lines = open_dataset(spark, data_dir).table("geotag_sql")
     return exports.load_geo_tags(_store(spark, out_dir), lines)
 
 
 def validate_dumps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count each dump's good, broken and repeated records, and say whether it is sound."""
-    source, store = _dumps(Dataset(spark, data_dir)), _store(spark, out_dir)
+    source, store = _dumps(open_dataset(spark, data_dir)), _store(spark, out_dir)
     checked = validation.check_dumps(store, source.history(), source.geotags())
     return validation.report_dumps(store, checked)
 
 
 def load_wiki(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load every sound dump into the store of its date, and sum up each page's stored rows."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     source, shared = _dumps(data), _lookups(data)
 
     def load_date(store: Store, date: dt.date) -> DataFrame:
@@ -98,7 +98,7 @@ def load_wiki(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
 
 def load_all_wikis(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load all listed editions per date, and give the stored edits by article and editor country."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     source, shared = _dumps(data), _lookups(data)
 
     def load_date(store: Store, date: dt.date) -> DataFrame:
@@ -110,7 +110,7 @@ def load_all_wikis(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def reload_wikis(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply all dumps to one store in date order, and sum up what each wiki holds in the end."""
-    data, store = Dataset(spark, data_dir), _store(spark, out_dir)
+    data, store = open_dataset(spark, data_dir), _store(spark, out_dir)
     load.reload_wikis(store, _dumps(data), _lookups(data))
     return inventory.wiki_inventory(store)
 
@@ -119,7 +119,7 @@ def resume_load_all_wikis(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """A restart drill: break off the latest load amid its last editions, resume it, and report."""
-    data, store = Dataset(spark, data_dir), _store(spark, out_dir)
+    data, store = open_dataset(spark, data_dir), _store(spark, out_dir)
     source, shared = _dumps(data), _lookups(data)
 
     def stop_in_last_group(commits_left: int, table: str) -> None:
@@ -138,26 +138,26 @@ def build_cross_wiki_tables(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Store the recorded editions, build the cross-wiki layer, and count its rows per wiki."""
-    store = _stored_records(Dataset(spark, data_dir), out_dir)
+    store = _stored_records(open_dataset(spark, data_dir), out_dir)
     cross_wiki.build_cross_wiki_tables(store)
     return cross_wiki.relation_sizes(store)
 
 
 def table_sizes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the recorded editions, and measure each of the eight tables."""
-    return cross_wiki.table_sizes(_stored_records(Dataset(spark, data_dir), out_dir))
+    return cross_wiki.table_sizes(_stored_records(open_dataset(spark, data_dir), out_dir))
 
 
 def wiki_sizes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the recorded editions, and measure how much of the store each takes."""
-    return cross_wiki.wiki_sizes(_stored_records(Dataset(spark, data_dir), out_dir))
+    return cross_wiki.wiki_sizes(_stored_records(open_dataset(spark, data_dir), out_dir))
 
 
 def multiwiki_article_revisions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """The article revisions of all editions: from records, CSV exports and the latest dumps."""
-    data, store = Dataset(spark, data_dir), _store(spark, out_dir)
+    data, store = open_dataset(spark, data_dir), _store(spark, out_dir)
     recorded, exported, dumped = concurrently(
         spark,
         lambda: data.located_revisions("ts"),
@@ -174,20 +174,20 @@ def multiwiki_article_revisions(
 
 def list_wikis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The editions that have history data, and the forms in which it arrived."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     tables = {"records": "revision_history", "xml": "history_xml", "csv": "revision_csv"}
     return wikis.list_wikis({form: data.table(name) for form, name in tables.items()})
 
 
 def constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated keys, unknown pages and missing required values in the records."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return constraints.check_records(data.records(), *map(data.table, ("wiki_pages", "geo_tags")))
 
 
 def history_dump_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages that were added, deleted, moved or altered between an edition's dumps."""
-    pages = parse_pages(Dataset(spark, data_dir).table("history_xml"))
+    pages = parse_pages(open_dataset(spark, data_dir).table("history_xml"))
     return dump_diff.history_dump_diff(materialize(pages))
 
 

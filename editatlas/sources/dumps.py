@@ -21,6 +21,7 @@ _DATED = r"^(.+)-(\d{4}-?\d\d-?\d\d)-"
 HISTORY_FILE = _DATED + r"stub-meta-history(\d{0,4})\.xml(?:\.gz|\.bz2)?$"
 GEOTAG_FILE = _DATED + r"geo_tags(\d{0,4})\.sql(?:\.gz|\.bz2)?$"
 REVISION_FILE = _DATED + r"history-revisions(\d{0,4})\.csv(?:\.gz|\.bz2)?$"
+SCORE_FILE = _DATED + r"controversy_scores(\d{0,4})\.csv(?:\.gz|\.bz2)?$"
 
 _PAGE_END = "</page>"
 _PAGE_START = r"<page[\s>]"
@@ -102,15 +103,22 @@ class DumpFolder:
 
     def revision_exports(self, wikis: Wikis = None, date: dt.date | None = None) -> DataFrame:
         """``(wiki, line_no, raw_line)`` of files like ``<wiki>-<date>-history-revisions.csv.gz``."""
-        names = self._names(REVISION_FILE, wikis, date)
-        if not names:
-            return empty_table(self.spark, SCHEMAS["revision_csv"])
-        lines = self._pieces(names, REVISION_FILE, lineSep="\n")
-        return lines.selectExpr("wiki", "seq AS line_no", "value AS raw_line")
+        return self._csv_lines(REVISION_FILE, wikis, date)
+
+    def score_exports(self, wikis: Wikis = None, date: dt.date | None = None) -> DataFrame:
+        """``(wiki, line_no, raw_line)`` of files like ``<wiki>-<date>-controversy_scores.csv.gz``."""
+        return self._csv_lines(SCORE_FILE, wikis, date)
 
     def available(self) -> list[tuple[str, dt.date]]:
         return sorted({_origin(HISTORY_FILE, name) for name in self._names(HISTORY_FILE)})
 
+    def _csv_lines(self, pattern: str, wikis: Wikis, date: dt.date | None) -> DataFrame:
+        names = self._names(pattern, wikis, date)
+        if not names:
+            return empty_table(self.spark, SCHEMAS["revision_csv"])
+        lines = self._pieces(names, pattern, lineSep="\n")
+        return lines.selectExpr("wiki", "seq AS line_no", "value AS raw_line")
+
     def _names(self, pattern: str, wikis: Wikis = None, date: dt.date | None = None) -> list[str]:
         names = [n for n in files.list_names(self.spark, self.folder) if re.match(pattern, n)]
         origins = {name: _origin(pattern, name) for name in names}

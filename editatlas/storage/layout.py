@@ -23,8 +23,8 @@ class Table:
     file_format: str = "parquet"
 
 
-def _per_wiki(name: str, columns: str, *sort_by: str) -> Table:
-    return Table(name, f"wiki string, {columns}", ("wiki",), sort_by)
+def _per_wiki(name: str, columns: str, *sort_by: str, **options) -> Table:
+    return Table(name, f"wiki string, {columns}", ("wiki",), sort_by, **options)
 
 
 def _per_dump(name: str, columns: str, *sort_by: str, **options) -> Table:
@@ -128,7 +128,8 @@ DUMP_REPORTS = _per_dump(
 )
 HISTORY_QUARANTINE = _per_dump("quarantine/history", _OFFENCE, compact=True)
 GEOTAG_QUARANTINE = _per_dump("quarantine/geotags", _OFFENCE, compact=True)
-CSV_QUARANTINE = Table("quarantine/csv", f"wiki string, {_OFFENCE}", ("wiki",), compact=True)
+REVISION_CSV_QUARANTINE = _per_wiki("quarantine/revisions_csv", _OFFENCE, compact=True)
+SCORE_CSV_QUARANTINE = _per_wiki("quarantine/controversy_csv", _OFFENCE, compact=True)
 
 # Products of single reports and models.
 ARTICLE_PROFILE = _per_wiki(

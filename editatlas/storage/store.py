@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from editatlas.functions.text import TIME_FORMAT
 from editatlas.runtime import empty_table
+from editatlas.storage import files
 from editatlas.storage.journal import Journal, new_write_id
 from editatlas.storage.layout import Table
 
@@ -54,7 +55,16 @@ class Store:
 
     def origins(self, table: Table) -> dict[tuple[str, ...], Entry]:
         """For each unit that was replaced on its own, the facts recorded with its latest write."""
-        return self._state(table)[1]
+        return self._state(table.name)[1]
+
+    def unused_folders(self) -> list[str]:
+        """The folders of superseded and of unfinished writes. The store itself deletes nothing."""
+        unused = []
+        for name in sorted({name for entry in self.journal.entries() for name in entry["tables"]}):
+            live = {f"write_id={write_id}" for write_id in _write_ids(*self._state(name))}
+            present = files.list_names(self.spark, f"{self.root}/{name}")
+            unused += [f"{self.root}/{name}/{folder}" for folder in present if folder not in live]
+        return unused
 
     def update(self) -> Update:
         """Start writing tables that are to become visible together."""
@@ -79,12 +89,14 @@ class Store:
             return empty_table(self.spark, f"{columns}, path string, size_bytes bigint")
         options = _FORMAT_OPTIONS[table.file_format] | {"basePath": f"{self.root}/{table.name}"}
         rows = self.spark.read.load(folders, table.file_format, columns, **options)
-        return rows.selectExpr("*", "_metadata.file_path path", "_metadata.file_size size_bytes")
+        rows = rows.selectExpr("*", "_metadata.file_path path", "_metadata.file_size size_bytes")
+        # Spark reads the folder of an empty name back as null.
+        return rows.fillna("", list(table.unit)) if table.unit else rows
 
-    def _state(self, table: Table) -> tuple[Entry | None, dict[tuple[str, ...], Entry]]:
+    def _state(self, name: str) -> tuple[Entry | None, dict[tuple[str, ...], Entry]]:
         whole, by_unit = None, {}
         for entry in self.journal.entries():
-            if table.name not in entry["tables"]:
+            if name not in entry["tables"]:
                 continue
             if entry["units"] is None:
                 whole, by_unit = entry, {}
@@ -93,8 +105,8 @@ class Store:
         return whole, by_unit
 
     def _live_rows(self, table: Table) -> DataFrame:
-        whole, by_unit = self._state(table)
-        rows = self.scan(table, {e["write_id"] for e in (whole, *by_unit.values()) if e})
+        whole, by_unit = self._state(table.name)
+        rows = self.scan(table, _write_ids(whole, by_unit))
         if not by_unit:
             return rows
         replaced = F.concat_ws("/", *table.unit).isin(["/".join(unit) for unit in by_unit])
@@ -133,5 +145,9 @@ class Update:
         self._store.journal.add(self._write_id, tables=self._tables, units=named, **facts)
 
 
+def _write_ids(whole: Entry | None, by_unit: dict[tuple[str, ...], Entry]) -> set[str]:
+    return {entry["write_id"] for entry in (whole, *by_unit.values()) if entry}
+
+
 def _schema(table: Table) -> StructType:
     return StructType.fromDDL(table.columns)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import gzip
 import json
 import math
 from collections.abc import Iterable, Sequence
@@ -11,6 +12,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
+from editatlas.plans.catalog import sql_steps
 from editatlas.runtime import small_table
 from editatlas.sources.tables import SCHEMAS
 
@@ -28,6 +30,24 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+class Definitions:
+    """Evaluates SQL definitions in DuckDB, each of their steps only once."""
+
+    def __init__(self, connection: duckdb.DuckDBPyConnection):
+        self._connection = connection
+        self._made: set[str] = set()
+
+    def rows(self, name: str, statement: str = "SELECT * FROM {}") -> list[tuple]:
+        for step, text in sql_steps(name).items():
+            if step not in self._made:
+                self._connection.execute(f"CREATE TABLE {step} AS {text}")
+                self._made.add(step)
+        return self._connection.execute(statement.format(name)).fetchall()
+
+    def columns(self, name: str) -> list[str]:
+        return [row[0] for row in self.rows(name, "DESCRIBE {}")]
+
+
 def in_order(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
     """Rows as tuples in an order that neither nulls nor rounding errors disturb."""
 
@@ -93,3 +113,31 @@ def polygon(*rings: list) -> str:
 
 def multi_polygon(*polygons: list) -> str:
     return json.dumps({"type": "MultiPolygon", "coordinates": polygons})
+
+
+def page_xml(records: list[tuple]) -> str:
+    """The page element that holds the given revision records of one page."""
+    revisions = []
+    for _, _, _, _, revision, account, ip, ts, sha1, _ in records:
+        editor = f"<ip>{ip}</ip>" if ip else "" if account is None else f"<id>{account}</id>"
+        revisions.append(
+            f"<revision><id>{revision}</id><timestamp>{ts.isoformat()}Z</timestamp>"
+            f"<contributor>{editor}</contributor><sha1>{sha1 or ''}</sha1></revision>"
+        )
+    return f"<page><ns>{records[0][1]}</ns><id>{records[0][2]}</id>{''.join(revisions)}</page>"
+
+
+def insert_line(*tags: tuple) -> str:
+    """A dump line of flagged earth tags, each given as ``(id, page, lat, lon)``."""
+    tuples = [f"({i},{p},'earth',1,{lat},{lon},NULL,NULL,NULL,NULL,NULL)" for i, p, lat, lon in tags]
+    return f"INSERT INTO `geo_tags` VALUES {','.join(tuples)};"
+
+
+def write_dump(folder: Path, wiki: str, date: str, pages: list[str], lines: list[str]) -> None:
+    """The two gzipped files of a dump."""
+    body = "\n".join(pages)
+    history = f'<mediawiki xmlns="urn:example">\n<siteinfo/>\n{body}\n</mediawiki>\n'
+    contents = {"stub-meta-history.xml": history, "geo_tags.sql": "\n".join(["-- tags", *lines])}
+    folder.mkdir(exist_ok=True)
+    for name, text in contents.items():
+        (folder / f"{wiki}-{date}-{name}.gz").write_bytes(gzip.compress(text.encode()))
