@@ -10,6 +10,7 @@ import datetime as dt
 import logging
 from collections.abc import Callable, Collection
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +18,9 @@ from pyspark.sql import functions as F
 from editatlas.jobs.cross_wiki import build_cross_wiki_tables
 from editatlas.jobs.exports import located_revisions, page_scores
 from editatlas.jobs.lookups import Lookups
-from editatlas.jobs.validation import check_dumps, report_dumps
+from editatlas.jobs.validation import CheckedDumps, check_dumps, report_dumps
 from editatlas.operators import edits, geotags
-from editatlas.runtime import concurrently, in_background
+from editatlas.runtime import concurrently, scratch_scope
 from editatlas.sources.dumps import DumpSource
 from editatlas.sources.editions import parse_editions
 from editatlas.sources.geotag_sql import good_tags
@@ -59,27 +60,20 @@ def load_wikis(
 
     With several ``commits``, an interruption loses the work on only one group of editions.
     """
-    dumps = check_dumps(store, source.history(wikis, date), source.geotags(wikis, date))
-    expected = [(wiki, date) for wiki in wikis or ()]
-    report = in_background(store.spark, lambda: report_dumps(store, dumps, expected))
-    sound = [wiki for wiki, _ in dumps.sound]
-    groups = [sound[first::commits] for first in range(min(commits, len(sound)))]
-    try:
-        for number, group in enumerate(groups, start=1):
-            in_group = F.col("wiki").isin(group)
-            pages = dumps.history.rows.where(in_group)
-            update = store.update()
-            _write_wiki_tables(
-                update,
-                located_revisions(pages, lookups.ip_map),
-                good_tags(dumps.geotags.rows.where(in_group)),
-                page_scores(pages),
-                lookups,
-                partial(progress, len(groups) - number),
-            )
-            update.commit([(wiki,) for wiki in group], dump_date=str(date))
-    finally:
-        report.result()
+    with scratch_scope(store.spark):
+        dumps = check_dumps(store, source.history(wikis, date), source.geotags(wikis, date))
+        sound = [wiki for wiki, _ in dumps.sound]
+        groups = [sound[first::commits] for first in range(min(commits, len(sound)))]
+
+        def load_groups() -> None:
+            for number, group in enumerate(groups, start=1):
+                update = store.update()
+                content = _dumped_content(dumps, group, lookups)
+                _write_wiki_tables(update, content, lookups, partial(progress, len(groups) - number))
+                update.commit([(wiki,) for wiki in group], dump_date=str(date))
+
+        expected = [(wiki, date) for wiki in wikis or ()]
+        concurrently(store.spark, load_groups, lambda: report_dumps(store, dumps, expected))
     return sound
 
 
@@ -119,40 +113,52 @@ def load_records(
 ) -> None:
     """Fill the store, in place of all it held, from editions that arrive as records."""
     revisions = records.select("wiki", "ns", "page", "revision", "contributor", "ip", "ts")
-    update = store.update()
-    _write_wiki_tables(
-        update,
-        lookups.ip_map.locate(revisions),
-        geo_tags.distinct(),
-        scores,
-        lookups,
-        partial(_log_progress, 0),
+    content = _Content(
+        lookups.ip_map.locate(revisions), edits.articles(records), geo_tags.distinct(), scores
+    )
+    with scratch_scope(store.spark):
+        update = store.update()
+        _write_wiki_tables(update, content, lookups, partial(_log_progress, 0))
+        update.commit()
+
+
+class _Content(NamedTuple):
+    """What the eight tables of some wikis are made of."""
+
+    revisions: DataFrame
+    articles: DataFrame
+    geo_tags: DataFrame
+    scores: DataFrame
+
+
+def _dumped_content(dumps: CheckedDumps, wikis: list[str], lookups: Lookups) -> _Content:
+    chosen = F.col("wiki").isin(wikis)
+    pages = dumps.history.rows.where(chosen)
+    return _Content(
+        located_revisions(pages, lookups.ip_map),
+        edits.articles(pages.where("num_revisions > 0")),
+        good_tags(dumps.geotags.rows.where(chosen)),
+        page_scores(pages),
     )
-    update.commit()
 
 
 def _write_wiki_tables(
-    update: Update,
-    revisions: DataFrame,
-    geo_tags: DataFrame,
-    scores: DataFrame,
-    lookups: Lookups,
-    written: Callable[[str], None],
+    update: Update, content: _Content, lookups: Lookups, written: Callable[[str], None]
 ) -> None:
-    """Write the eight tables, each from the stored ones before it, independent ones together."""
-    spark = revisions.sparkSession
+    """Write the eight tables: independent ones side by side, the others from those stored before."""
+    spark = content.revisions.sparkSession
 
     def write(table: layout.Table, rows: DataFrame) -> DataFrame:
         stored = update.write(table, rows)
         written(table.name)
         return stored
 
-    def write_stats() -> DataFrame:
-        return write(layout.PAGE_STATS, edits.page_stats(write(layout.REVISIONS, revisions)))
+    def write_history() -> None:
+        write(layout.PAGE_STATS, edits.page_stats(write(layout.REVISIONS, content.revisions)))
 
     def write_geography() -> None:
-        stats, tags = concurrently(spark, write_stats, lambda: write(layout.GEO_TAGS, geo_tags))
-        tags = write(layout.ARTICLE_GEOTAGS, geotags.article_geotags(tags, edits.articles(stats)))
+        on_articles = geotags.article_geotags(content.geo_tags, content.articles)
+        tags = write(layout.ARTICLE_GEOTAGS, on_articles)
         primary = write(layout.ARTICLE_GEOTAG_PRIMARY, geotags.primary_tags(tags))
         place = partial(geotags.place_articles, primary)
         concurrently(
@@ -161,4 +167,10 @@ def _write_wiki_tables(
             lambda: write(layout.ARTICLE_PROVINCE, place(lookups.provinces)),
         )
 
-    concurrently(spark, write_geography, lambda: write(layout.PAGE_CONTROVERSY, scores))
+    concurrently(
+        spark,
+        write_history,
+        write_geography,
+        lambda: write(layout.GEO_TAGS, content.geo_tags),
+        lambda: write(layout.PAGE_CONTROVERSY, content.scores),
+    )

@@ -31,12 +31,12 @@ IS_OBVIOUS_BOT = """num_revisions >= 50
 # Obvious people work slowly, and either undo edits or keep to a small part of the wiki.
 IS_OBVIOUS_PERSON = "rapid_share = 0 AND (undo_share >= 0.04 OR reach < 0.05)"
 
+# Pace is left out: the classifier would only relearn the rule, and miss bots that are throttled.
 FEATURES = (
     "ln(num_revisions)",
     "num_pages / num_revisions",
     "sqrt(reach)",
     "ln(undo_share + 1 / num_revisions)",
-    "rapid_share",
     "hours_of_day / 24",
     "articles_created / num_pages",
     "geotagged_created / (articles_created + 1)",

@@ -22,8 +22,6 @@ TEST_YEARS = 3
 # Probabilities are ranked at this resolution when a classifier is evaluated.
 RANKING_STEPS = 100_000
 
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-
 Classifier = LogisticRegressionModel | None
 
 
@@ -43,10 +41,8 @@ def fit_classifier(examples: DataFrame, label: str) -> Classifier:
     """A logistic regression from ``features`` to a boolean label; none without examples."""
     if examples.isEmpty():
         return None
-    prepared = examples.select(
-        array_to_vector("features").alias("vector"),
-        F.col(label).cast("double").alias("label", metadata=_TWO_CLASSES),
-    )
+    vector = array_to_vector("features").alias("vector")
+    prepared = examples.select(vector, F.expr(f"double({label}) AS label"))
     learner = LogisticRegression(
         featuresCol="vector", family="binomial", regParam=0.01, maxIter=25, tol=1e-4
     )

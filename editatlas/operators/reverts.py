@@ -60,10 +60,13 @@ def with_edit_counts(
     pairs: DataFrame, edit_counts: DataFrame, roles: Sequence[str], keys: Sequence[str] = PAGE
 ) -> DataFrame:
     """Add ``<role>_edits`` for each of the editor columns named in ``roles``."""
-    for role in roles:
-        counts = edit_counts.selectExpr(*keys, f"editor AS {role}", f"num_edits AS {role}_edits")
-        pairs = pairs.join(counts, [*keys, role]).select(*pairs.columns, f"{role}_edits")
-    return pairs
+    counts = [F.expr(f"max(num_edits) FILTER (WHERE editor = {r}) AS {r}_edits") for r in roles]
+    return (
+        pairs.withColumn("editor", F.explode(F.array(*roles)))
+        .join(edit_counts, [*keys, "editor"])
+        .groupBy(*pairs.columns)
+        .agg(*counts)
+    )
 
 
 def revert_pairs(events: DataFrame, edit_counts: DataFrame) -> DataFrame:

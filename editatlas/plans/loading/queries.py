@@ -164,7 +164,7 @@ def multiwiki_article_revisions(
         lambda: validation.check_revision_csv(store, data.table("revision_csv")).accepted_rows(),
         lambda: validation.check_history(store, data.table("history_xml")).accepted_rows(),
     )
-    edited = dumped.where("size(revisions) > 0")
+    edited = dumped.where("num_revisions > 0")
     latest = edited.groupBy("wiki").agg(F.expr("max(dump_date) AS dump_date"))
     newest = edited.join(lookup_side(latest, row_bytes="64"), list(DUMP))
     sources = [recorded, exported, exports.located_revisions(newest, data.ip_map)]

@@ -5,8 +5,10 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor, wait
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -20,6 +22,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 T = TypeVar("T")
 
+_SCOPED_FOLDERS: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -39,16 +43,22 @@ def output_folder(spark: SparkSession, chosen: str | None, name: str) -> str:
 
 
 def materialize(rows: DataFrame, read_in: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once, into a Parquet table that lasts until the application ends.
+    """Compute ``rows`` once, into a new Parquet table in the shared folder.
 
     This cuts the lineage in a way that survives lost executors. Unlike a checkpoint, the table
     can be read by column and tells the planner its true size. It can also be ``read_in`` another
     session, which gives the batches of a stream the adaptive execution that theirs lacks.
+
+    The table lasts until the enclosing ``scratch_scope`` ends, or else until the application does.
     """
     spark = read_in or rows.sparkSession
     folder = output_folder(spark, None, "intermediate")
     rows.write.parquet(folder)
-    files.remove_at_exit(spark, folder)
+    scope = _SCOPED_FOLDERS.get()
+    if scope is None:
+        files.remove_at_exit(spark, folder)
+    else:
+        scope.append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -59,6 +69,19 @@ def materialize_measured(rows: DataFrame, **metrics: str) -> tuple[DataFrame, di
     return materialize(rows.observe(observation, *columns)), observation.get
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, remove the tables that ``materialize`` itself created within it."""
+    created: list[str] = []
+    token = _SCOPED_FOLDERS.set(created)
+    try:
+        yield
+    finally:
+        _SCOPED_FOLDERS.reset(token)
+        for folder in created:
+            files.remove_now(spark, folder)
+
+
 def empty_table(spark: SparkSession, columns: str) -> DataFrame:
     """No rows, with the declared columns."""
     return spark.range(0).selectExpr(f"CAST(NULL AS struct<{columns}>) AS row").select("row.*")
@@ -83,7 +106,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 def in_background(spark: SparkSession, step: Callable[[], T]) -> Future[T]:
     """Start a step that submits Spark jobs, so that other jobs can use the cores it leaves idle."""
     pool = ThreadPoolExecutor(max_workers=1)
-    running = pool.submit(inheritable_thread_target(spark)(step))
+    running = pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
     pool.shutdown(wait=False)
     return running
 

@@ -68,6 +68,7 @@ def parse_pages(elements: DataFrame) -> DataFrame:
             "ns",
             "page",
             F.expr("CASE WHEN problem IS NULL THEN revisions END AS revisions"),
+            F.expr("if(problem IS NULL, size(revisions), 0) AS num_revisions"),
             "problem",
             F.when(F.expr("problem IS NOT NULL"), mask_addresses("page_xml")).alias("record"),
         )

@@ -44,3 +44,9 @@ def remove_at_exit(spark: SparkSession, folder: str) -> None:
     """Have a folder that this application has just created removed when the application ends."""
     system, location = _locate(spark, folder)
     system.deleteOnExit(location)
+
+
+def remove_now(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this application created."""
+    system, location = _locate(spark, folder)
+    system.delete(location, True)

@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from editatlas.runtime import materialize
+from editatlas.runtime import materialize, scratch_scope
 from editatlas.sources.tables import SCHEMAS
 from editatlas.storage.changes import KeyedTable
 
@@ -82,11 +82,12 @@ class TableStream(ABC):
         return self.table.read()
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Even a repeated batch has to be computed in full, or Spark would not commit its state.
-        rows = materialize(batch, read_in=self.spark)
-        label = f"batch-{batch_id}"
-        if label not in self.table.labels():
-            self.apply(rows, label)
+        with scratch_scope(self.spark):
+            # Even a repeated batch is computed in full, or Spark would not commit its state.
+            rows = materialize(batch, read_in=self.spark)
+            label = f"batch-{batch_id}"
+            if label not in self.table.labels():
+                self.apply(rows, label)
 
 
 @contextmanager

@@ -10,6 +10,7 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from editatlas.plans.catalog import sql_steps
@@ -30,6 +31,15 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def fill_table(connection: duckdb.DuckDBPyConnection, name: str, rows: list[tuple]) -> None:
+    """Create an input table in DuckDB."""
+    connection.execute(f"CREATE TABLE {name} ({SCHEMAS[name].replace('_ntz', '')})")
+    if rows:
+        columns = {str(index): list(values) for index, values in enumerate(zip(*rows))}
+        connection.register(f"new_{name}", pa.table(columns))
+        connection.execute(f"INSERT INTO {name} SELECT * FROM new_{name}")
+
+
 class Definitions:
     """Evaluates SQL definitions in DuckDB, each of their steps only once."""
 

@@ -7,11 +7,10 @@ from functools import cache
 import pytest
 
 from editatlas.plans.loading import queries
-from editatlas.sources.tables import SCHEMAS
 from editatlas.storage import layout
 from editatlas.storage.store import Store
 from tests import brute_force
-from tests.support import Definitions, assert_same_rows, connect
+from tests.support import Definitions, assert_same_rows, connect, fill_table
 
 
 def repeats(keys):
@@ -73,9 +72,7 @@ class ParsedDumps:
         connection = connect(self.data_dir)
         for name, rows in tables.items():
             connection.execute(f"DROP VIEW {name}")
-            connection.execute(f"CREATE TABLE {name} ({SCHEMAS[name].replace('_ntz', '')})")
-            values = ", ".join([f"({', '.join('?' * len(rows[0]))})"] * len(rows))
-            connection.execute(f"INSERT INTO {name} VALUES {values}", [v for r in rows for v in r])
+            fill_table(connection, name, rows)
         return Definitions(connection)
 
     def by_date(self, listed_only=False):

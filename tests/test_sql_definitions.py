@@ -1,4 +1,7 @@
-"""Every query that has an SQL definition returns what DuckDB makes of that definition."""
+"""Queries return what DuckDB makes of their SQL definitions, and all cope with empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 
 import pytest
 
@@ -9,24 +12,52 @@ QUERIES = catalog.named_queries()
 DEFINED = sorted(set(QUERIES) & set(catalog.sql_files()))
 
 
-@pytest.fixture(scope="module")
-def definitions(small_data):
-    return Definitions(connect(small_data))
+@cache
+def definitions(data_dir):
+    return Definitions(connect(data_dir))
 
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark):
+    """The columns, rows and plan of each selected case; small queries are run several at a time."""
+
+    def run(name, data_dir):
+        result = QUERIES[name](spark, data_dir)
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        return result.columns, result.collect(), plan
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected if hasattr(item, "callspec")]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (case["name"], case["data"]): pool.submit(
+            run, case["name"], request.getfixturevalue(case["data"])
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("data", ["small_data", "odd_data"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(spark, small_data, definitions, name):
-    result = QUERIES[name](spark, small_data)
-    expected = definitions.rows(name)
-    assert expected
-    assert result.columns == definitions.columns(name)
-    assert_same_rows(result, expected)
-    plan = result._jdf.queryExecution().executedPlan().toString()
+def test_query_matches_its_definition(request, outcomes, name, data):
+    expected = definitions(request.getfixturevalue(data))
+    columns, rows, plan = outcomes[name, data].result()
+    assert rows
+    assert columns == expected.columns(name)
+    assert_same_rows(rows, expected.rows(name))
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert operator not in plan
 
 
-def test_definition_runs_as_one_statement(small_data, definitions):
+@pytest.mark.parametrize("data", ["empty_data"])
+@pytest.mark.parametrize("name", sorted(QUERIES))
+def test_empty_tables_give_no_rows(outcomes, name, data):
+    _, rows, _ = outcomes[name, data].result()
+    assert rows == []
+
+
+def test_definition_runs_as_one_statement(small_data):
     statement = catalog.sql_definition("country_anon_edits")
     rows = connect(small_data).execute(statement).fetchall()
-    assert_same_rows(rows, definitions.rows("country_anon_edits"))
+    assert_same_rows(rows, definitions(small_data).rows("country_anon_edits"))
