@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from editatlas.jobs import cross_wiki, exports, inventory, load, lookups, validation
-from editatlas.operators.containment import ShapeIndex
 from editatlas.operators.wikis import tagged_union
 from editatlas.plans.catalog import named_queries
 from editatlas.plans.dataset import open_dataset
@@ -37,7 +36,7 @@ STREAMS = {
         spark, root, data.article_country, data.ip_map
     ),
     "article_placement": lambda spark, root, data: ArticlePlacementStream(
-        spark, root, materialize(data.articles()), ShapeIndex(data.layer("countries"))
+        spark, root, materialize(data.articles()), data.country_index
     ),
 }
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,6 +30,17 @@ def is_language_edition(wiki: str = "wiki") -> Column:
     return F.expr(f"endswith({wiki}, '{WIKI_SUFFIX}')")
 
 
+def quoted(value: object) -> str:
+    """SQL for the text of a value, whatever characters it holds."""
+    return "'" + re.sub(r"[\\'$]", lambda odd: rf"\u{ord(odd[0]):04x}", str(value)) + "'"
+
+
+def is_one_of(columns: Sequence[str], rows: Iterable[Sequence[object]]) -> Column:
+    """Whether the columns, as text, equal one of a few rows. Partition pruning understands it."""
+    listed = ", ".join(quoted("/".join(map(str, row))) for row in rows)
+    return F.expr(f"concat_ws('/', {', '.join(columns)}) IN ({listed})" if listed else "false")
+
+
 def parse_as(text: str, sql_type: str) -> str:
     """SQL that converts dump text to ``sql_type``, giving null where the text does not fit."""
     if sql_type == "timestamp_ntz":

@@ -37,7 +37,7 @@ FEATURES = (
     "num_pages / num_revisions",
     "sqrt(reach)",
     "ln(undo_share + 1 / num_revisions)",
-    "hours_of_day / 24",
+    "clock_spread",
     "articles_created / num_pages",
     "geotagged_created / (articles_created + 1)",
 )
@@ -76,13 +76,15 @@ def account_behaviour(history: DataFrame, primary: DataFrame) -> DataFrame:
         F.expr("count(DISTINCT page) AS num_pages"),
         F.expr("count_if(undoes) / count(*) AS undo_share"),
     )
+    # People come back at the same times of day, however many hours they are active in all.
+    hours_of_day = "bit_count(bit_or(shiftleft(1, int(pmod(hour, 24)))))"
     pace = (
         edits.groupBy(*_ACCOUNT, "hour")
         .agg(F.expr("count(DISTINCT page) AS pages"))
         .groupBy(*_ACCOUNT)
         .agg(
             F.expr(f"sum(if(pages >= {RAPID_PAGES_PER_HOUR}, pages, 0)) / sum(pages) rapid_share"),
-            F.expr("bit_count(bit_or(shiftleft(1, int(pmod(hour, 24))))) AS hours_of_day"),
+            F.expr(f"{hours_of_day} / least(count(*), 24) AS clock_spread"),
         )
     )
     creations = (

@@ -7,12 +7,11 @@ An address looks up its own leading digits at each stem length that the map uses
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from editatlas.functions.addresses import IPV4_PREFIX, with_address
+from editatlas.functions.text import quoted
 from editatlas.operators.joins import attach, fits_broadcast
 from editatlas.runtime import materialize_measured
 from editatlas.sources.ip_blocks import PREFIX_BITS
@@ -46,11 +45,10 @@ class IpCountryMap:
 
         # One number orders the matches by narrowness, then by smallest code, with null last. The
         # best match is then a plain maximum, which needs no sort, and the code is read back off it.
-        self._codes = F.from_json(F.lit(json.dumps(found["codes"])), "array<string>")
+        self._codes = f"CAST(array({', '.join(map(quoted, found['codes']))}) AS array<string>)"
         self._code_slots = len(found["codes"]) + 1
-        code_rank = F.coalesce(F.array_position(self._codes, F.col("iso2")), F.lit(0))
-        rank = F.expr(f"bits * {self._code_slots}L") + code_rank
-        ranked = ranges.select("_stem", "_lo", "_hi", rank.alias("_rank"))
+        rank = f"bits * {self._code_slots}L + coalesce(array_position({self._codes}, iso2), 0)"
+        ranked = ranges.selectExpr("_stem", "_lo", "_hi", f"{rank} AS _rank")
         self._broadcast = fits_broadcast(ranges.sparkSession, found["num_ranges"] * _RANGE_BYTES)
         self._ranges = ranked.hint("broadcast" if self._broadcast else "merge")
 
@@ -76,7 +74,7 @@ class IpCountryMap:
 
     def _best_matches(self, rows: DataFrame) -> DataFrame:
         contains = F.expr("_stem = left(address, _length) AND address >= _lo AND address <= _hi")
-        code = F.get(self._codes, F.expr(f"int(max(_rank) % {self._code_slots}) - 1"))
+        code = F.expr(f"get({self._codes}, int(max(_rank) % {self._code_slots}) - 1)")
         return (
             with_address(rows, "ip")
             .selectExpr("*", f"explode_outer({self._stem_lengths}) AS _length")

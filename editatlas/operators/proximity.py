@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from editatlas.operators.components import with_component
 from editatlas.operators.wikis import union_all
-from editatlas.runtime import materialize, materialize_measured
+from editatlas.runtime import materialize, materialize_measured, spread
 
 EARTH_RADIUS_KM = 6371.0
 IS_ON_GLOBE = "lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180"
@@ -84,10 +84,6 @@ def _cube(side: float, shift: Sequence[float] = (0, 0, 0)) -> str:
     return f"struct({', '.join(indexes)})"
 
 
-def _squared(term: str) -> str:
-    return " + ".join(f"pow({term.format(axis)}, 2)" for axis in _AXES)
-
-
 def _summaries(members: DataFrame) -> DataFrame:
     """Per cube: its number of members, the box around them and their total weight per label."""
     box = {f"{end}_{axis}": (end, axis) for end in ("min", "max") for axis in _AXES}
@@ -107,6 +103,21 @@ def _summaries(members: DataFrame) -> DataFrame:
     )
 
 
+def _first_probes(members: DataFrame, source: list[str], side: float) -> DataFrame:
+    """Each position ``(px, py, pz)`` with the eight cubes within half a side of it."""
+    around = ", ".join(_cube(side, shift) for shift in itertools.product((-0.5, 0.5), repeat=3))
+    position = [f"{axis} AS p{axis}" for axis in _AXES]
+    distinct = members.select(*source, *_AXES).distinct()
+    return distinct.selectExpr(*source, *position, f"explode(array({around})) AS probed")
+
+
+def _unless_reached(probes: DataFrame, reached: DataFrame, source: list[str]) -> DataFrame:
+    """Drop the probes of cubes whose only label their source has reached already."""
+    known = materialize(reached.select(*source, "label").distinct())
+    labelled = probes.selectExpr("*", "if(size(totals) = 1, totals[0].label, NULL) AS label")
+    return labelled.join(known, known.columns, "left_anti")
+
+
 def _reach(
     members: DataFrame, source: list[str], chord: float, sparse_members: int, exhaustive: bool
 ) -> DataFrame:
@@ -114,54 +125,45 @@ def _reach(
 
     Unless ``exhaustive``, a source stops probing for a label once it has reached that label.
     """
+
+    def within(term: str) -> str:
+        squares = " + ".join(f"pow({term.format(axis)}, 2)" for axis in _AXES)
+        return f"{squares} <= {chord * chord!r}D"
+
+    def by_totals(touched: DataFrame) -> DataFrame:
+        return touched.where("is_whole").selectExpr(*source, "inline(totals)")
+
+    def by_members(touched: DataFrame, placed: DataFrame) -> DataFrame:
+        pairs = touched.where("NOT is_whole").join(placed, "cube").where(within("p{0} - {0}"))
+        return pairs.select(*source, "label", "weight")
+
     side = probed_side = 2 * chord
-    within = f"<= {chord * chord!r}D"
-    position = [f"p{axis}" for axis in _AXES]
-    around = ", ".join(_cube(side, shift) for shift in itertools.product((-0.5, 0.5), repeat=3))
-    probes = (
-        members.select(*source, *_AXES)
-        .distinct()
-        .selectExpr(*source, *[f"{a} AS p{a}" for a in _AXES], f"explode(array({around})) probed")
-    )
-    nearest = _squared("greatest(min_{0} - p{0}, p{0} - max_{0}, 0D)")
-    farthest = _squared("greatest(p{0} - min_{0}, max_{0} - p{0})")
-    found = []
+    probes, found = _first_probes(members, source, side), []
+    probe = [*source, "px", "py", "pz"]
+    is_touched = within("greatest(min_{0} - p{0}, p{0} - max_{0}, 0D)")
+    is_whole = within("greatest(p{0} - min_{0}, max_{0} - p{0})")
     while True:
         placed = members.selectExpr(
             *_AXES, "label", "weight", f"{_cube(probed_side)} AS probed", f"{_cube(side)} AS cube"
         )
         cubes, largest = materialize_measured(_summaries(placed), size="coalesce(max(size), 0)")
-        is_last = largest["size"] <= sparse_members or side < SMALLEST_CUBE_KM
-        verdict = f"""CASE WHEN {farthest} {within} THEN 'whole'
-            WHEN size <= {sparse_members} OR {is_last} THEN 'compare' ELSE 'divide' END"""
         touched = (
             probes.join(cubes, "probed")
-            .where(f"{nearest} {within}")
-            .selectExpr(*source, *position, "cube", "totals", f"{verdict} AS verdict")
+            .where(is_touched)
+            .selectExpr(*probe, "cube", "size", "totals", f"{is_whole} AS is_whole")
         )
-        if not is_last:
-            touched, left = materialize_measured(touched, open="count_if(verdict = 'divide')")
-            is_last = left["open"] == 0
-        whole = touched.where("verdict = 'whole'").selectExpr(*source, "inline(totals)")
-        compared = (
-            touched.where("verdict = 'compare'")
-            .join(placed.join(_sparse(cubes, sparse_members, side), "cube", "left_semi"), "cube")
-            .where(f"{_squared('p{0} - {0}')} {within}")
-        )
-        found += [whole, compared.select(*source, "label", "weight")]
-        if is_last:
-            return union_all(found)
-
-        probes = touched.where("verdict = 'divide'").withColumnRenamed("cube", "probed")
+        if largest["size"] <= sparse_members or side < SMALLEST_CUBE_KM:
+            return union_all([*found, by_totals(touched), by_members(touched, placed)])
+
+        is_crowded = F.col("size") > sparse_members
+        placed = materialize(placed.join(cubes.select("cube", "size"), "cube"))
+        sparse = touched.where(~is_crowded), placed.where(~is_crowded)
+        found += [by_totals(touched), by_members(*sparse)]
+        undecided = touched.where(is_crowded & ~F.col("is_whole"))
         if not exhaustive:
-            only_label = F.expr("CASE WHEN size(totals) = 1 THEN totals[0].label END")
-            reached = materialize(whole.select(*source, "label").distinct())
-            probes = probes.withColumn("label", only_label).join(reached, reached.columns, "anti")
-        probes = probes.select(*source, *position, "probed")
-        members = placed.join(cubes.where(f"size > {sparse_members}"), "cube", "left_semi")
+            undecided = _unless_reached(undecided, by_totals(touched), source)
+        probes = materialize(undecided.selectExpr(*probe, "cube AS probed"))
+        if probes.isEmpty():
+            return union_all(found)
+        probes, members = spread(probes, *probe), placed.where(is_crowded)
         probed_side, side = side, side / DIVISIONS
-
-
-def _sparse(cubes: DataFrame, sparse_members: int, side: float) -> DataFrame:
-    """The cubes whose members are compared one by one."""
-    return cubes if side < SMALLEST_CUBE_KM else cubes.where(f"size <= {sparse_members}")

@@ -75,24 +75,42 @@ def revert_pairs(events: DataFrame, edit_counts: DataFrame) -> DataFrame:
     return with_edit_counts(pairs, edit_counts, ["reverter", "reverted"])
 
 
-def content_restorations(history: DataFrame) -> DataFrame:
-    """The revisions that bring back an earlier version, how many they undid and how quickly."""
-    ordering = document_order(history.sparkSession)
-    versions = history.select(*PAGE, "pos", "revision", "ts", content_hash())
-    numbered = with_neighbours(versions, ordering, after=["ts"], numbered=True)
+def _restorations(versions: DataFrame, fact: str) -> DataFrame:
+    """The revisions that bring back a version, with ``first_undone``: that revision's ``fact``."""
+    ordering = document_order(versions.sparkSession)
+    numbered = with_neighbours(versions, ordering, after=[fact], numbered=True)
     return (
         earlier_matches(numbered, ordering, "sha1", ["revision", "ordinal", "after"])
-        .select(
-            *PAGE,
-            "revision",
-            F.expr("earlier.revision AS restored_revision"),
-            F.expr("ordinal - earlier.ordinal - 1 AS num_undone"),
-            seconds_between("earlier.after.ts", "ts").alias("seconds_to_restore"),
+        .selectExpr(
+            "*",
+            "earlier.revision AS restored_revision",
+            "ordinal - earlier.ordinal - 1 AS num_undone",
+            f"earlier.after.{fact} AS first_undone",
         )
         .where("num_undone > 0")
     )
 
 
+def content_restorations(history: DataFrame) -> DataFrame:
+    """The revisions that bring back an earlier version, how many they undid and how quickly."""
+    versions = history.select(*PAGE, "pos", "revision", "ts", content_hash())
+    delay = seconds_between("first_undone", "ts").alias("seconds_to_restore")
+    restorations = _restorations(versions, "ts")
+    return restorations.select(*PAGE, "revision", "restored_revision", "num_undone", delay)
+
+
+def restoration_events(history: DataFrame) -> DataFrame:
+    """Reverts in the everyday sense, for use in place of ``revert_events``.
+
+    Whoever brings back a version reverts the editor who first departed from it. ``revert_events``
+    names the same reverted editor, but credits whoever edits next after the restoration.
+    """
+    versions = history.select(*PAGE, "pos", "revision", editor_identity(), content_hash())
+    return _restorations(versions, "editor").selectExpr(
+        *PAGE, "revision", "editor AS reverter", "first_undone AS reverted"
+    )
+
+
 def with_undone(history: DataFrame) -> DataFrame:
     """Add ``undone``: whether the very next revision took this one back."""
     hashed = history.withColumn("sha1", content_hash())

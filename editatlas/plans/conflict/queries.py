@@ -83,6 +83,12 @@ def controversy_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return conflicts.controversy_by_country(data.article_country, data.scores, listed)
 
 
+def hexbin_controversy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A map of conflict: the contested articles of all editions on the two hexagon grids."""
+    data = open_dataset(spark, data_dir).prepare("article_hexagon", "scores")
+    return conflicts.hexbin_controversy(data.article_hexagon, data.scores)
+
+
 def controversy_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each page's controversy score built up year by year."""
     return controversy.scores_by_year(open_dataset(spark, data_dir).history("ts"))
@@ -93,6 +99,13 @@ def content_restorations(spark: SparkSession, data_dir: str) -> DataFrame:
     return reverts.content_restorations(open_dataset(spark, data_dir).revisions("pos", "ts", "sha1"))
 
 
+def restoration_controversy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The controversy formula applied to true restorations, for the pages with a mutual pair."""
+    data = open_dataset(spark, data_dir)
+    mutual = controversy.mutual_reverts(reverts.restoration_events(data.history()))
+    return controversy.score_pairs(controversy.pair_weights(mutual, data.edit_counts()))
+
+
 def conflict_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per edition, the groups of editors connected through mutual reverts."""
     return conflicts.conflict_groups(open_dataset(spark, data_dir).mutual_reverts())

@@ -85,6 +85,10 @@ class Dataset:
         """A boundary layer with parsed shapes."""
         return parse_layer(self.table(name))
 
+    @cached_property
+    def country_index(self) -> ShapeIndex:
+        return ShapeIndex(self.layer("countries"))
+
     def primary_tags(self, *attributes: str) -> DataFrame:
         """Each article's primary tag. It is chosen first, so one row per page reaches the join."""
         primary = geotags.primary_tags(geotags.earth_tags(self.table("geo_tags"), attributes))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from editatlas.operators import geotags
-from editatlas.operators.containment import ShapeIndex
 from editatlas.plans.dataset import open_dataset
 from editatlas.reports import places
 from editatlas.runtime import concurrently, output_folder
@@ -40,7 +39,7 @@ def point_in_polygon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every earth geotag, on any page, with exactly the countries that strictly contain it."""
     data = open_dataset(spark, data_dir)
     tags = geotags.earth_tags(data.table("geo_tags"), ["lat", "lon"])
-    return ShapeIndex(data.layer("countries")).containing(tags).select("wiki", "id", "gid")
+    return data.country_index.containing(tags).select("wiki", "id", "gid")
 
 
 def article_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +86,18 @@ def cross_wiki_places(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.cross_wiki_places(open_dataset(spark, data_dir).article_points)
 
 
+def place_diffusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which editions are first to write about the places they share, and how far others lag."""
+    data = open_dataset(spark, data_dir)
+    return places.place_diffusion(places.cross_wiki_places(data.article_points), data.page_stats())
+
+
+def geotag_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corrected coordinates for geotags that a swap or a sign keeps from their declared country."""
+    data = open_dataset(spark, data_dir).prepare("article_points", "country_index")
+    return places.geotag_repairs(data.article_points, data.country_index, data.countries())
+
+
 def geotag_country_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Primary geotags whose declared country disagrees with their coordinates."""
     data = open_dataset(spark, data_dir)
@@ -98,4 +109,4 @@ def geotag_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per edition, how many articles reach a country and at which step the others are lost."""
     data = open_dataset(spark, data_dir)
     tags = geotags.earth_tags(data.table("geo_tags"), ["lat", "lon"])
-    return places.geotag_funnel(data.articles(), tags, ShapeIndex(data.layer("countries")))
+    return places.geotag_funnel(data.articles(), tags, data.country_index)

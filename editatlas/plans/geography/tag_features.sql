@@ -1,16 +1,3 @@
--- Each earth tag with the features of all layers that strictly contain it, by counting crossings.
--- uses: boundary_edges
-WITH points AS (
-    SELECT DISTINCT wiki, gt_id, gt_lon::DOUBLE AS x, gt_lat::DOUBLE AS y
-    FROM geo_tags WHERE gt_globe = 'earth' AND gt_lon IS NOT NULL
-), met AS (
-    SELECT *, (x2 - x1) * (y - y1) - (x - x1) * (y2 - y1) AS side
-    FROM points JOIN boundary_edges ON y >= south AND y <= north
-), rings AS (
-    SELECT wiki, gt_id, layer, gid, part, ring,
-        bool_or(side = 0 AND x BETWEEN least(x1, x2) AND greatest(x1, x2)) AS touches,
-        count(*) FILTER (y < north AND side * (y2 - y1) > 0) % 2 = 1 AS inside
-    FROM met GROUP BY wiki, gt_id, layer, gid, part, ring
-)
-SELECT DISTINCT wiki, gt_id AS id, layer, gid FROM rings GROUP BY wiki, gt_id, layer, gid, part
-HAVING min(ring) = 1 AND bool_and(NOT touches AND inside = (ring = 1))
+-- Each earth tag with the features of all layers that strictly contain it.
+-- uses: tag_variants, point_features
+SELECT wiki, id, layer, gid FROM tag_variants JOIN point_features USING (lat, lon) WHERE rank = 0

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editatlas.jobs.merges import ArticleEditTables, ScoreTable, TagHistoryTable
-from editatlas.operators.containment import ShapeIndex
 from editatlas.plans.dataset import open_dataset
 from editatlas.runtime import concurrently, materialize, output_folder
 from editatlas.streaming.geotags import ArticlePlacementStream
@@ -59,7 +58,7 @@ def stream_article_placement(
     """Keep each article's primary geotag and countries current as geotags arrive."""
     data = open_dataset(spark, data_dir)
     articles, countries = concurrently(
-        spark, lambda: materialize(data.articles()), lambda: ShapeIndex(data.layer("countries"))
+        spark, lambda: materialize(data.articles()), lambda: data.country_index
     )
     root = output_folder(spark, out_dir, "stream")
     return ArticlePlacementStream(spark, root, articles, countries).backfill(data.table("geo_tags"))

@@ -53,6 +53,26 @@ def controversy_by_country(
     return titled.select(*countries.columns, "top_title")
 
 
+def hexbin_controversy(
+    article_hexagon: DataFrame, scores: DataFrame, threshold: int = CONTROVERSIAL_SCORE
+) -> DataFrame:
+    """Each hexagon with a contested article: how many there are, in how many wikis, and the top."""
+    return (
+        with_scores(article_hexagon, scores)
+        .groupBy("layer", "gid")
+        .agg(
+            F.expr("count(*) AS num_articles"),
+            F.expr("count_if(controversy_score > 0) AS num_contested"),
+            F.expr(f"count_if(controversy_score >= {threshold}) AS num_controv_articles"),
+            F.expr("count(DISTINCT if(controversy_score > 0, wiki, NULL)) AS contested_wikis"),
+            F.expr("min_by(struct(wiki, page), struct(-controversy_score, wiki, page)) AS top"),
+            F.expr("max(controversy_score) AS top_score"),
+        )
+        .where("num_contested > 0")
+        .selectExpr("* EXCEPT (top)", "top.wiki AS top_wiki", "top.page AS top_page")
+    )
+
+
 def conflict_groups(mutual: DataFrame) -> DataFrame:
     """The groups of a wiki's editors that are connected by mutual reverts on any of its pages."""
     links = materialize(

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from editatlas.functions.revisions import IS_ANONYMOUS
+from editatlas.functions.revisions import IS_ANONYMOUS, seconds_between
 from editatlas.functions.text import sorted_list
 from editatlas.operators import PAGE
 from editatlas.operators.components import with_component
@@ -23,6 +23,14 @@ from editatlas.sources.boundaries import known_codes
 NEARBY_KM = 1.0
 SAME_PLACE_KM = 0.1
 
+# The usual slips in typing coordinates, each with the latitude and longitude that undo it.
+REPAIRS = {
+    "swap": ("lon", "lat"),
+    "negate_lon": ("lat", "-lon"),
+    "negate_lat": ("-lat", "lon"),
+    "negate_both": ("-lat", "-lon"),
+}
+
 _SPOT = ("lat", "lon")
 
 
@@ -121,14 +129,58 @@ def cross_wiki_places(primary: DataFrame, radius_km: float = SAME_PLACE_KM) -> D
     return attach(members, places, ["component"]).select(*PAGE, *places.columns[1:])
 
 
+def place_diffusion(members: DataFrame, page_stats: DataFrame) -> DataFrame:
+    """Of the places that a wiki shares with others, those it covered first, and its mean lag.
+
+    ``members`` come from ``cross_wiki_places``. The window sees one row per wiki and place.
+    """
+    place = ["place_wiki", "place_page"]
+    created = page_stats.groupBy(*PAGE).agg(F.expr("min(created_at) AS created_at"))
+    return (
+        members.where("num_wikis > 1")
+        .join(created, list(PAGE))
+        .groupBy(*place, "wiki")
+        .agg(F.expr("min(created_at) AS covered_at"))
+        .withColumn("first_at", F.min("covered_at").over(Window.partitionBy(*place)))
+        .groupBy("wiki")
+        .agg(
+            F.expr("count(*) AS shared_places"),
+            F.expr("count_if(covered_at = first_at) AS covered_first"),
+            (F.avg(seconds_between("first_at", "covered_at")) / 86400).alias("mean_lag_days"),
+        )
+    )
+
+
+def _with_declared_country(primary: DataFrame) -> DataFrame:
+    upper_case = f"translate(trim(country), '{string.ascii_lowercase}', '{string.ascii_uppercase}')"
+    return primary.selectExpr(*PAGE, "id", *_SPOT, f"{upper_case} declared").where("declared != ''")
+
+
+def geotag_repairs(primary: DataFrame, shapes: ShapeIndex, countries: DataFrame) -> DataFrame:
+    """For tags outside their declared country, the first of ``REPAIRS`` that puts them inside."""
+    variants = ", ".join(
+        f"struct({rank} AS rank, '{repair}' AS repair, {lat} AS lat, {lon} AS lon)"
+        for rank, (repair, (lat, lon)) in enumerate({"none": _SPOT, **REPAIRS}.items())
+    )
+    tag = [*PAGE, "id", "declared"]
+    candidates = _with_declared_country(primary).selectExpr(*tag, f"inline(array({variants}))")
+    return (
+        shapes.containing(candidates)
+        .join(known_codes(countries), "gid")
+        .where("iso_a2 = declared")
+        .groupBy(*tag)
+        .agg(F.expr("min(struct(rank, repair, lat, lon)) AS best"))
+        .where("best.rank > 0")
+        .select(*tag, "best.repair", "best.lat", "best.lon")
+    )
+
+
 def geotag_country_mismatch(
     primary: DataFrame, article_country: DataFrame, countries: DataFrame
 ) -> DataFrame:
     """The articles whose primary tag declares a country other than those in which it lies."""
-    upper_case = f"translate(trim(country), '{string.ascii_lowercase}', '{string.ascii_uppercase}')"
     return (
-        primary.selectExpr(*PAGE, "id", f"{upper_case} AS declared")
-        .where("declared != ''")
+        _with_declared_country(primary)
         .join(article_country, list(PAGE))
         .join(known_codes(countries), "gid")
         .groupBy(*PAGE, "id", "declared")

@@ -10,9 +10,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from editatlas.runtime import empty_table
+from editatlas.runtime import empty_table, schema_of
 from editatlas.storage.journal import Journal, new_write_id
 
 # After this many batches, the current rows are written out so that readers can skip the rest.
@@ -37,7 +36,7 @@ class AppendTable:
         if labels and self.labels().issuperset(labels):
             return
         write_id = new_write_id()
-        rows.to(StructType.fromDDL(self._columns)).write.parquet(f"{self._folder}/{write_id}")
+        rows.to(schema_of(self._columns)).write.parquet(f"{self._folder}/{write_id}")
         self._journal.add(write_id, labels=labels, is_snapshot=is_snapshot)
 
     def num_batches(self) -> int:

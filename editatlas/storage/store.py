@@ -11,10 +11,9 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from editatlas.functions.text import TIME_FORMAT
-from editatlas.runtime import empty_table
+from editatlas.functions.text import TIME_FORMAT, is_one_of
+from editatlas.runtime import empty_table, schema_of
 from editatlas.storage import files
 from editatlas.storage.journal import Journal, new_write_id
 from editatlas.storage.layout import Table
@@ -33,6 +32,7 @@ _FORMAT_OPTIONS = {
 }
 
 Entry = dict[str, Any]
+ByUnit = dict[tuple[str, ...], Entry]
 Units = Iterable[Sequence[Any]] | None
 
 
@@ -43,17 +43,18 @@ class Store:
         self.spark = spark
         self.root = root.rstrip("/")
         self.journal = Journal(spark, self.root)
+        self._listed: dict[Table, tuple[tuple, DataFrame]] = {}
 
     def read(self, table: Table) -> DataFrame:
         """The table across all wikis, as one scan. A table never written is empty."""
-        return self._live_rows(table).select(*_schema(table).names)
+        return self._live_rows(table).selectExpr(*schema_of(table.columns).names)
 
     def data_files(self, table: Table) -> DataFrame:
         """One row per live file of the table: its unit, ``size_bytes`` and ``num_rows``."""
         per_file = self._live_rows(table).groupBy(*table.unit, "path", "size_bytes")
         return per_file.agg(F.expr("count(*) AS num_rows"))
 
-    def origins(self, table: Table) -> dict[tuple[str, ...], Entry]:
+    def origins(self, table: Table) -> ByUnit:
         """For each unit that was replaced on its own, the facts recorded with its latest write."""
         return self._state(table.name)[1]
 
@@ -93,7 +94,7 @@ class Store:
         # Spark reads the folder of an empty name back as null.
         return rows.fillna("", list(table.unit)) if table.unit else rows
 
-    def _state(self, name: str) -> tuple[Entry | None, dict[tuple[str, ...], Entry]]:
+    def _state(self, name: str) -> tuple[Entry | None, ByUnit]:
         whole, by_unit = None, {}
         for entry in self.journal.entries():
             if name not in entry["tables"]:
@@ -105,15 +106,20 @@ class Store:
         return whole, by_unit
 
     def _live_rows(self, table: Table) -> DataFrame:
-        whole, by_unit = self._state(table.name)
+        """The table's current rows. Its files are listed again only after it has changed."""
+        state = self._state(table.name)
+        if table not in self._listed or self._listed[table][0] != state:
+            self._listed[table] = state, self._rows_in(table, *state)
+        return self._listed[table][1]
+
+    def _rows_in(self, table: Table, whole: Entry | None, by_unit: ByUnit) -> DataFrame:
         rows = self.scan(table, _write_ids(whole, by_unit))
         if not by_unit:
             return rows
-        replaced = F.concat_ws("/", *table.unit).isin(["/".join(unit) for unit in by_unit])
-        latest = ["/".join((entry["write_id"], *unit)) for unit, entry in by_unit.items()]
-        is_live = F.concat_ws("/", "write_id", *table.unit).isin(latest)
+        latest = [(entry["write_id"], *unit) for unit, entry in by_unit.items()]
+        is_live = is_one_of(("write_id", *table.unit), latest)
         if whole:
-            is_live |= (F.col("write_id") == whole["write_id"]) & ~replaced
+            is_live |= (F.col("write_id") == whole["write_id"]) & ~is_one_of(table.unit, by_unit)
         return rows.where(is_live)
 
 
@@ -127,7 +133,7 @@ class Update:
 
     def write(self, table: Table, rows: DataFrame) -> DataFrame:
         """Write one table and read it back. Several threads may each write another table."""
-        rows = rows.to(_schema(table))
+        rows = rows.to(schema_of(table.columns))
         folders = () if table.compact else table.unit
         if folders:
             # Rebalancing gives a small wiki one file and splits a large one over many tasks.
@@ -137,7 +143,7 @@ class Update:
         writer = rows.write.format(table.file_format).options(**_FORMAT_OPTIONS[table.file_format])
         writer.partitionBy(*folders).save(self._store.folder(table, self._write_id))
         self._tables.append(table.name)
-        return self._store.scan(table, [self._write_id]).select(*rows.columns)
+        return self._store.scan(table, [self._write_id]).selectExpr(*schema_of(table.columns).names)
 
     def commit(self, units: Units = None, **facts: Any) -> None:
         """Make the written tables current for the given units, or else for everything."""
@@ -145,9 +151,5 @@ class Update:
         self._store.journal.add(self._write_id, tables=self._tables, units=named, **facts)
 
 
-def _write_ids(whole: Entry | None, by_unit: dict[tuple[str, ...], Entry]) -> set[str]:
+def _write_ids(whole: Entry | None, by_unit: ByUnit) -> set[str]:
     return {entry["write_id"] for entry in (whole, *by_unit.values()) if entry}
-
-
-def _schema(table: Table) -> StructType:
-    return StructType.fromDDL(table.columns)

@@ -66,7 +66,7 @@ class TableStream(ABC):
             .foreachBatch(self._on_batch)
             .trigger(**trigger)
         )
-        with _defaults(self.spark, STATE_SETTINGS):
+        with _state_settings(self.spark):
             return writer.start()
 
     def backfill(self, rows: DataFrame, deliveries: int = 3) -> DataFrame:
@@ -91,7 +91,12 @@ class TableStream(ABC):
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Fill in the settings that the session leaves open, just while a query copies them."""
+    settings = dict(STATE_SETTINGS)
+    if spark.sparkContext.master.startswith("local"):
+        # State partitions are never coalesced, and one machine gains nothing from 200 of them.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     added = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
     for key, value in added.items():
         spark.conf.set(key, value)

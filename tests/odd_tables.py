@@ -19,7 +19,7 @@ ADDRESSES = ["10.0.0.1", "10.1.0.1", "::FFFF:10.1.2.3", "10.2.0.0", "2001:db8::"
 POSITIONS = [-70_000, 0, 0, 65_530, 10**15]
 PAUSES = [0, 0.5, 1, 60, 60, 60, 3599.5, 3600, 3600.25, -90.75, 400 * 86400]
 DELIVERIES = [dt.date(2023, 12, 20)] * 4 + [dt.date(2024, 1, 20)]
-COORDINATES = [None, "0", "1", "1.0005", "1.001", "2", "3", "4", "5", "7.5", "90", "-180", "180", "400"]
+COORDINATES = [None, *"0 1 1.0005 1.001 2 3 4 5 7.5 -1 -2 90 -180 180 400".split()]
 
 
 def _history(generator: random.Random, wiki: str, page: int) -> list[tuple]:
