@@ -69,7 +69,8 @@ def relation_sizes(store: Store) -> DataFrame:
     """The number of rows that each wiki has in each relation of the cross-wiki layer."""
     derived = {table.name: store.read(table) for table in layout.CROSS_WIKI_TABLES}
     wikis = {name: r.select("wiki") for name, r in (cross_wiki_relations(store) | derived).items()}
-    return tagged_union(wikis, "relname").groupBy("relname", "wiki").agg(F.expr("count(*) num_rows"))
+    rows = tagged_union(wikis, "relname")
+    return rows.groupBy("relname", "wiki").agg(F.expr("count(*) AS num_rows"))
 
 
 def table_sizes(store: Store) -> DataFrame:

@@ -68,8 +68,8 @@ def load_wikis(
         def load_groups() -> None:
             for number, group in enumerate(groups, start=1):
                 update = store.update()
-                content = _dumped_content(dumps, group, lookups)
-                _write_wiki_tables(update, content, lookups, partial(progress, len(groups) - number))
+                written = partial(progress, len(groups) - number)
+                _write_wiki_tables(update, _dumped_content(dumps, group, lookups), lookups, written)
                 update.commit([(wiki,) for wiki in group], dump_date=str(date))
 
         expected = [(wiki, date) for wiki in wikis or ()]
@@ -145,7 +145,7 @@ def _dumped_content(dumps: CheckedDumps, wikis: list[str], lookups: Lookups) ->
 def _write_wiki_tables(
     update: Update, content: _Content, lookups: Lookups, written: Callable[[str], None]
 ) -> None:
-    """Write the eight tables: independent ones side by side, the others from those stored before."""
+    """Write the eight tables: independent ones side by side, the others from stored ones."""
     spark = content.revisions.sparkSession
 
     def write(table: layout.Table, rows: DataFrame) -> DataFrame:

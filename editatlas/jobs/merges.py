@@ -114,7 +114,7 @@ class ScoreTable:
 
 
 class TagHistoryTable:
-    """Every geotag ever dumped, with when it first appeared, last changed and whether it is gone."""
+    """Every geotag ever dumped: when it first appeared, last changed and whether it is gone."""
 
     def __init__(self, spark: SparkSession, root: str):
         columns = f"wiki string, {TAG_COLUMNS}, first_seen date, last_changed date, deleted boolean"

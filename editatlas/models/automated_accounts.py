@@ -78,12 +78,13 @@ def account_behaviour(history: DataFrame, primary: DataFrame) -> DataFrame:
     )
     # People come back at the same times of day, however many hours they are active in all.
     hours_of_day = "bit_count(bit_or(shiftleft(1, int(pmod(hour, 24)))))"
+    rapid = f"sum(if(pages >= {RAPID_PAGES_PER_HOUR}, pages, 0))"
     pace = (
         edits.groupBy(*_ACCOUNT, "hour")
         .agg(F.expr("count(DISTINCT page) AS pages"))
         .groupBy(*_ACCOUNT)
         .agg(
-            F.expr(f"sum(if(pages >= {RAPID_PAGES_PER_HOUR}, pages, 0)) / sum(pages) rapid_share"),
+            F.expr(f"{rapid} / sum(pages) AS rapid_share"),
             F.expr(f"{hours_of_day} / least(count(*), 24) AS clock_spread"),
         )
     )

@@ -23,33 +23,37 @@ _COMMUNITY = ["wiki", "community"]
 
 def find_communities(reg_edits: DataFrame, passes: int = PASSES) -> DataFrame:
     """``(wiki, contributor, community)``; a community is named by the article it grew from."""
-    ties = materialize(reg_edits.selectExpr(*PAGE, "contributor", "ceil(log2(num_revisions + 1)) w"))
-    totals = lookup_side(ties.groupBy("wiki").agg(F.expr("sum(w) AS total")), row_bytes="64")
+    # A tie grows only slowly with the edits, so that one edit war does not make a community.
+    weight = "ceil(log2(num_revisions + 1)) AS weight"
+    ties = materialize(reg_edits.selectExpr(*PAGE, "contributor", weight))
+    strength = F.expr("sum(weight) AS strength")
+    pages, accounts, wikis = concurrently(
+        ties.sparkSession,
+        lambda: materialize(ties.groupBy(*PAGE).agg(strength)),
+        lambda: materialize(ties.groupBy("wiki", "contributor").agg(strength)),
+        lambda: lookup_side(ties.groupBy("wiki").agg(F.expr("sum(weight) AS total")), "64"),
+    )
 
-    def best_labels(side: str, other: str, labels: DataFrame) -> DataFrame:
+    def relabel(nodes: DataFrame, side: str, labelled: DataFrame, other_side: str) -> DataFrame:
         """Give each node the label where its ties most exceed what chance would give it."""
-        volumes = labels.groupBy(*_COMMUNITY).agg(F.expr("sum(strength) AS volume"))
-        strengths = by_side[side].select("wiki", side, "strength")
-        surplus = "w - strength * (volume / total)"
-        return materialize(
-            ties.join(labels.drop("strength"), ["wiki", other])
+        volumes = labelled.groupBy(*_COMMUNITY).agg(F.expr("sum(strength) AS volume"))
+        towards = (
+            ties.join(labelled.drop("strength"), ["wiki", other_side])
             .groupBy(*_COMMUNITY, side)
-            .agg(F.expr("sum(w) AS w"))
-            .join(materialize(volumes.join(totals, "wiki")), _COMMUNITY)
-            .join(strengths, ["wiki", side])
+            .agg(F.expr("sum(weight) AS weight"))
+        )
+        surplus = "weight - strength * (volume / total)"
+        return materialize(
+            attach(towards, volumes.join(wikis, "wiki"), _COMMUNITY)
+            .join(nodes.select("wiki", side, "strength"), ["wiki", side])
             .groupBy("wiki", side, "strength")
             .agg(F.expr(f"min_by(community, struct(-({surplus}), community)) AS community"))
         )
 
-    def strengths_of(side: str) -> DataFrame:
-        return materialize(ties.groupBy("wiki", side).agg(F.expr("sum(w) AS strength")))
-
-    sides = ("page", "contributor")
-    found = concurrently(ties.sparkSession, *[lambda s=side: strengths_of(s) for side in sides])
-    by_side = dict(zip(sides, found))
-    accounts = best_labels("contributor", "page", by_side["page"].selectExpr("*", "page community"))
+    accounts = relabel(accounts, "contributor", pages.selectExpr("*", "page AS community"), "page")
     for _ in range(passes - 1):
-        accounts = best_labels("contributor", "page", best_labels("page", "contributor", accounts))
+        pages = relabel(pages, "page", accounts, "contributor")
+        accounts = relabel(accounts, "contributor", pages, "page")
     return accounts.select("wiki", "contributor", "community")
 
 

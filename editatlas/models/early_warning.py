@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from editatlas.functions.revisions import content_hash, editor_identity, seconds_between
@@ -40,7 +40,7 @@ def early_features(history: DataFrame) -> DataFrame:
     """
     page = Window.partitionBy(*PAGE).orderBy("pos", "revision")
 
-    def among_equal(column: str) -> Window:
+    def among_equal(column: str) -> WindowSpec:
         return Window.partitionBy(*PAGE, column).orderBy("number")
 
     seen_before = F.lag("sha1").over(among_equal("sha1")).isNotNull()
@@ -66,9 +66,10 @@ def early_features(history: DataFrame) -> DataFrame:
 
 def train(store: Store, history: DataFrame, articles: DataFrame, scores: DataFrame) -> DataFrame:
     """Save a model of all articles, and give each a probability from a model that never saw it."""
+    label = f"controversy_score >= {CONTROVERSIAL_SCORE} AS controversial"
     examples = materialize(
         with_scores(early_features(history).join(articles, list(PAGE), "left_semi"), scores)
-        .selectExpr(*PAGE, f"controversy_score >= {CONTROVERSIAL_SCORE} controversial", "features")
+        .selectExpr(*PAGE, label, "features")
         .selectExpr("*", f"pmod(xxhash64(wiki, page), {FOLDS}) AS fold")
     )
 

@@ -52,10 +52,10 @@ def fit_flows(observations: DataFrame, min_observations: int = MIN_OBSERVATIONS)
     variables = (*PREDICTORS, "edits")
     determinant = _determinant(PREDICTORS)
     variances = " * ".join(f"cov_{name}_{name}" for name in PREDICTORS)
-    slopes = [
-        f"{_determinant(['edits' if p == name else p for p in PREDICTORS])} / {determinant} b_{name}"
-        for name in PREDICTORS
-    ]
+    slopes = []
+    for name in PREDICTORS:
+        replaced = ["edits" if other == name else other for other in PREDICTORS]
+        slopes.append(f"{_determinant(replaced)} / {determinant} AS b_{name}")
     fits = (
         observations.groupBy("wiki")
         .agg(

@@ -49,16 +49,16 @@ def cluster_provinces(store: Store, article_province: DataFrame, k: int = CLUSTE
         .agg(F.expr("sort_array(collect_list(struct(wiki, share))).share AS centre"))
     )
     squares = "zip_with(mix, centre, (own, mean) -> pow(own - mean, 2))"
-    return assigned.join(vectors, "cluster").selectExpr(
-        "gid", "num_articles", "cluster", f"sqrt(aggregate({squares}, 0D, (s, d) -> s + d)) distance"
-    )
+    distance = f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square)) AS distance"
+    return assigned.join(vectors, "cluster").selectExpr("gid", "num_articles", "cluster", distance)
 
 
 def _assign(provinces: DataFrame, k: int) -> DataFrame:
     some_mixes = sorted(row.mix for row in provinces.select("mix").distinct().take(k + 1))
     if len(some_mixes) <= k:
         mixes = F.lit(some_mixes).cast("array<array<double>>")
-        return provinces.withColumn("cluster", F.array_position(mixes, F.col("mix")).cast("int") - 1)
+        number = F.array_position(mixes, F.col("mix")).cast("int") - 1
+        return provinces.withColumn("cluster", number)
     vectors = provinces.withColumn("features", array_to_vector("mix"))
     for seed in range(ATTEMPTS):
         model = KMeans(k=k, seed=seed, maxIter=500, tol=1e-9, predictionCol="cluster").fit(vectors)

@@ -28,7 +28,8 @@ def connected_components(
 
     ``root`` is the smallest node of the component. Edges connect only within one ``scope``.
     """
-    links = edges.where("a != b").selectExpr(*scope, "greatest(a, b) node", "least(a, b) root")
+    downwards = ("greatest(a, b) AS node", "least(a, b) AS root")
+    links = edges.where("a != b").selectExpr(*scope, *downwards)
     while True:
         links = materialize(_merge_within_tasks(links.distinct(), scope, links_per_batch))
         if _are_stars(links, scope):

@@ -94,5 +94,8 @@ def nearest_features(points: DataFrame, layer: DataFrame) -> DataFrame:
         .withColumn("best", F.min("distance").over(Window.partitionBy(*keys)))
         .where(f"distance <= best + {TOLERANCE}")
         .groupBy(*keys)
-        .agg(F.expr("min(gid) AS gid"), F.expr(f"min(if(best < {TOLERANCE}, 0D, best)) distance"))
+        .agg(
+            F.expr("min(gid) AS gid"),
+            F.expr(f"min(if(best < {TOLERANCE}, 0D, best)) AS distance"),
+        )
     )

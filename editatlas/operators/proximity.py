@@ -38,8 +38,8 @@ def counts_within(
 
     A point counts as within its own radius.
     """
-    spots = points.groupBy("lat", "lon", F.col(label).alias("label")).agg(F.expr("count(*) weight"))
-    members = materialize(_in_space(spots))
+    spots = points.groupBy("lat", "lon", F.col(label).alias("label"))
+    members = materialize(_in_space(spots.agg(F.expr("count(*) AS weight"))))
     return (
         _reach(members, ["lat", "lon"], _chord(radius_km), sparse_members, exhaustive=True)
         .groupBy("lat", "lon", F.col("label").alias(label))
@@ -57,9 +57,8 @@ def chained_spots(
     """
     chord = _chord(radius_km)
     spots = _in_space(points.select("lat", "lon").distinct())
-    members = materialize(
-        spots.selectExpr("*", f"string({_cube(chord / 2)}) AS label", "label AS own", "1L weight")
-    )
+    label = f"string({_cube(chord / 2)}) AS label"
+    members = materialize(spots.selectExpr("*", label, "label AS own", "1L AS weight"))
     reached = _reach(members, ["own"], chord, sparse_members, exhaustive=False)
     links = reached.selectExpr("own AS a", "label AS b")
     return with_component(members, "label", links).select("lat", "lon", "component")

@@ -53,7 +53,8 @@ def yearly_series(
     return (
         counts.withColumn("until", until)
         .withColumns(running | {"until": F.least(F.lead("year").over(years) - 1, "until")})
-        .selectExpr("*", "explode(if(year <= until, sequence(0, until - year), NULL)) years_idle")
+        .where("year <= until")
+        .selectExpr("*", "explode(sequence(0, until - year)) AS years_idle")
         .selectExpr(
             *keys,
             "year + years_idle AS year",

@@ -42,5 +42,5 @@ def sql_steps(name: str) -> dict[str, str]:
 
 def sql_definition(name: str) -> str:
     """One DuckDB statement that gives a query's rows from views named like the input tables."""
-    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{text})" for step, text in sql_steps(name).items())
-    return f"WITH {steps}\nSELECT * FROM {name}"
+    steps = [f"{step} AS MATERIALIZED (\n{text})" for step, text in sql_steps(name).items()]
+    return f"WITH {', '.join(steps)}\nSELECT * FROM {name}"

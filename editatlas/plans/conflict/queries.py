@@ -96,7 +96,8 @@ def controversy_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def content_restorations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revisions that bring back an earlier version, how much they undid and how quickly."""
-    return reverts.content_restorations(open_dataset(spark, data_dir).revisions("pos", "ts", "sha1"))
+    history = open_dataset(spark, data_dir).revisions("pos", "ts", "sha1")
+    return reverts.content_restorations(history)
 
 
 def restoration_controversy(spark: SparkSession, data_dir: str) -> DataFrame:

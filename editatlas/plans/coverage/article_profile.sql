@@ -10,5 +10,6 @@ WITH activity AS (
 SELECT wiki, page, title, is_redirect, activity.* EXCLUDE (wiki, page), lat, lon,
     coalesce(gids, '') AS country_gids, controversy_score
 FROM activity JOIN page_scores USING (wiki, page)
-LEFT JOIN (SELECT DISTINCT *, redirect IS NOT NULL AS is_redirect FROM wiki_pages) USING (wiki, page)
+LEFT JOIN (SELECT DISTINCT *, redirect IS NOT NULL AS is_redirect FROM wiki_pages)
+    USING (wiki, page)
 LEFT JOIN article_geotag_primary USING (wiki, page) LEFT JOIN places USING (wiki, page)

@@ -4,11 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from editatlas.plans.dataset import open_dataset
+from editatlas.plans.dataset import open_dataset, output_store
 from editatlas.reports import coverage
-from editatlas.runtime import output_folder
 from editatlas.storage import layout
-from editatlas.storage.store import Store
 
 
 def country_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,5 +54,5 @@ def article_profile(spark: SparkSession, data_dir: str, out_dir: str | None = No
         data.article_country,
         data.scores,
     )
-    store = Store(spark, output_folder(spark, out_dir, "store"))
+    store = output_store(spark, out_dir)
     return store.replace(layout.ARTICLE_PROFILE, profile)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from editatlas.operators import PAGE, controversy, edits, geotags, reverts
 from editatlas.operators.containment import HEXAGON_BAND_DEGREES, ShapeIndex
 from editatlas.operators.geoip import IpCountryMap
-from editatlas.runtime import concurrently, empty_table, materialize
+from editatlas.runtime import concurrently, empty_table, materialize, output_folder
 from editatlas.sources.boundaries import fix_country_codes, parse_layer
 from editatlas.sources.ip_blocks import parse_networks
 from editatlas.sources.tables import SCHEMAS, distinct_revisions, read_table
@@ -24,6 +24,11 @@ def open_dataset(spark: SparkSession, folder: str) -> Dataset:
     return StoredDataset(store) if store.journal.entries() else Dataset(spark, folder)
 
 
+def output_store(spark: SparkSession, out_dir: str | None) -> Store:
+    """The store for a query's products: in ``out_dir``, or else a new one in the shared folder."""
+    return Store(spark, output_folder(spark, out_dir, "store"))
+
+
 class Dataset:
     """Methods give lazy plans. Properties are computed on first use and kept for this instance."""
 

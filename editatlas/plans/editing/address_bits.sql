@@ -15,8 +15,8 @@ WITH texts AS (
         END AS spelled
     FROM octets
 ), halves AS (
-    SELECT text,
-        list_transform(string_split(spelled, '::'), lambda h: if(h = '', [], string_split(h, ':'))) h
+    SELECT text, list_transform(
+        string_split(spelled, '::'), lambda h: if(h = '', [], string_split(h, ':'))) AS h
     FROM hexadecimal
 ), expanded AS (
     SELECT text, CASE WHEN len(h) = 1 THEN h[1] WHEN len(h) = 2 AND len(flatten(h)) < 8

@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from editatlas.operators.containment import roughly_containing
 from editatlas.operators.geotags import EARTH
-from editatlas.plans.dataset import open_dataset
+from editatlas.plans.dataset import open_dataset, output_store
 from editatlas.reports import estimates
-from editatlas.runtime import output_folder
 from editatlas.storage import layout
-from editatlas.storage.store import Store
 
 # Tags nearer than this many degrees to a border may be placed on either side of it.
 BORDER_TOLERANCE = 0.05
@@ -21,7 +19,7 @@ def approx_distinct_editors(
 ) -> DataFrame:
     """Distinct editors per edition and year, and over all years, from stored sketches."""
     revisions = open_dataset(spark, data_dir).revisions("ts", "contributor", "ip")
-    store = Store(spark, output_folder(spark, out_dir, "store"))
+    store = output_store(spark, out_dir)
     sketches = store.replace(layout.EDITOR_SKETCHES, estimates.editor_sketches(revisions))
     return estimates.distinct_editors(sketches)
 

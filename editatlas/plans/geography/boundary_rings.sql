@@ -16,4 +16,5 @@ WITH features AS (
     FROM polygons
 )
 SELECT * FROM rings
-QUALIFY bool_and(len(positions) >= 4 AND positions[1] = positions[-1]) OVER (PARTITION BY layer, gid)
+QUALIFY bool_and(len(positions) >= 4 AND positions[1] = positions[-1])
+    OVER (PARTITION BY layer, gid)

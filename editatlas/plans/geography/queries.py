@@ -5,16 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from editatlas.operators import geotags
-from editatlas.plans.dataset import open_dataset
+from editatlas.plans.dataset import open_dataset, output_store
 from editatlas.reports import places
-from editatlas.runtime import concurrently, output_folder
+from editatlas.runtime import concurrently
 from editatlas.storage import layout
-from editatlas.storage.store import Store
 
 
 def article_geotags(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the earth geotags that sit on articles, per wiki and ordered by page and id."""
-    data, store = open_dataset(spark, data_dir), Store(spark, output_folder(spark, out_dir, "store"))
+    data, store = open_dataset(spark, data_dir), output_store(spark, out_dir)
     tags = geotags.article_geotags(data.table("geo_tags"), data.articles())
     return store.replace(layout.ARTICLE_GEOTAGS, tags)
 

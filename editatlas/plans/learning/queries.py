@@ -16,22 +16,21 @@ from editatlas.models import (
 )
 from editatlas.models.training import in_test_period
 from editatlas.operators.edits import article_anon_revisions
-from editatlas.plans.dataset import Dataset, open_dataset
-from editatlas.runtime import concurrently, materialize, output_folder
-from editatlas.storage.store import Store
+from editatlas.plans.dataset import Dataset, open_dataset, output_store
+from editatlas.runtime import concurrently, materialize
 
 
 def controversy_early_warning(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """From an article's first twenty revisions, the probability that it becomes controversial."""
-    data, store = open_dataset(spark, data_dir), _store(spark, out_dir)
+    data, store = open_dataset(spark, data_dir), output_store(spark, out_dir)
     return early_warning.train(store, data.history("ts"), data.articles(), data.contested_pages())
 
 
 def undo_risk_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """For article edits of the last three years, the probability that the next edit undoes them."""
-    data, store = open_dataset(spark, data_dir), _store(spark, out_dir)
+    data, store = open_dataset(spark, data_dir), output_store(spark, out_dir)
     return undo_risk.train(store, data.history("ns", "ts"), in_test_period(data.records()))
 
 
@@ -41,7 +40,7 @@ def editor_country_model(
     """A guess at the editor's country for anonymous edits that are recent or cannot be located."""
     data = open_dataset(spark, data_dir).prepare("ip_map", "article_country")
     return editor_country.train(
-        _store(spark, out_dir),
+        output_store(spark, out_dir),
         article_anon_revisions(data.located_revisions("ts")),
         editor_country.article_homes(data.article_country, data.countries()),
         in_test_period(data.records()),
@@ -53,7 +52,7 @@ def province_language_clusters(
 ) -> DataFrame:
     """Provinces in eight language regions, by the mix of editions that write about them."""
     placed = open_dataset(spark, data_dir).placed_in("provinces")
-    return language_regions.cluster_provinces(_store(spark, out_dir), placed)
+    return language_regions.cluster_provinces(output_store(spark, out_dir), placed)
 
 
 def edit_flow_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,11 +95,7 @@ def bot_made_coverage(spark: SparkSession, data_dir: str, out_dir: str | None =
     return automated_accounts.coverage_by_creator(placed, creators, accounts)
 
 
-def _store(spark: SparkSession, out_dir: str | None) -> Store:
-    return Store(spark, output_folder(spark, out_dir, "models"))
-
-
 def _judged_accounts(data: Dataset, out_dir: str | None) -> DataFrame:
     history = data.revisions("ns", "pos", "contributor", "ts", "sha1")
     behaviour = automated_accounts.account_behaviour(history, data.primary_tags())
-    return automated_accounts.detect(_store(data.spark, out_dir), behaviour)
+    return automated_accounts.detect(output_store(data.spark, out_dir), behaviour)

@@ -14,9 +14,9 @@ from editatlas.functions.text import is_language_edition
 from editatlas.jobs import cross_wiki, exports, inventory, load, lookups, validation
 from editatlas.operators import constraints, edits, wikis
 from editatlas.operators.joins import lookup_side
-from editatlas.plans.dataset import Dataset, open_dataset
+from editatlas.plans.dataset import Dataset, open_dataset, output_store
 from editatlas.reports import dump_diff
-from editatlas.runtime import concurrently, materialize, output_folder
+from editatlas.runtime import concurrently, materialize
 from editatlas.sources.dumps import DumpTables
 from editatlas.sources.editions import parse_editions
 from editatlas.sources.history_xml import DUMP, flatten_revisions, parse_pages
@@ -31,7 +31,7 @@ def init_boundary_layers(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Store the country, province and hexagon layers, and describe every stored feature."""
-    data, store = open_dataset(spark, data_dir), _store(spark, out_dir)
+    data, store = open_dataset(spark, data_dir), output_store(spark, out_dir)
     lookups.init_boundary_layers(store, *map(data.table, ("countries", "provinces", "hexbins")))
     return lookups.describe_layers(store)
 
@@ -39,7 +39,7 @@ def init_boundary_layers(
 def ip_blocks_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the IP-to-country map as comparable ranges of IPv4 and IPv6 addresses."""
     blocks = open_dataset(spark, data_dir).table("ip_blocks")
-    return lookups.load_ip_blocks(_store(spark, out_dir), blocks)
+    return lookups.load_ip_blocks(output_store(spark, out_dir), blocks)
 
 
 def edition_list_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,36 +50,36 @@ def edition_list_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_flatten(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One row per revision of the XML pages, in document order; bad pages go to a quarantine."""
     pages = open_dataset(spark, data_dir).table("history_xml")
-    return flatten_revisions(validation.check_history(_store(spark, out_dir), pages).rows)
+    return flatten_revisions(validation.check_history(output_store(spark, out_dir), pages).rows)
 
 
 def extract_revisions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the revisions of the history dumps as CSV, with countries in place of addresses."""
-    data, store = open_dataset(spark, data_dir), _store(spark, out_dir)
+    data, store = open_dataset(spark, data_dir), output_store(spark, out_dir)
     return exports.extract_revisions(store, data.table("history_xml"), data.ip_ranges())
 
 
 def score_controversy(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score every page of the history dumps, export the scores as CSV and load those files."""
     pages = open_dataset(spark, data_dir).table("history_xml")
-    return exports.score_controversy(_store(spark, out_dir), pages)
+    return exports.score_controversy(output_store(spark, out_dir), pages)
 
 
 def load_revision_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load revision exports, rejecting each wiki that has a bad line or a repeated revision."""
     lines = open_dataset(spark, data_dir).table("revision_csv")
-    return exports.load_revision_csv(_store(spark, out_dir), lines)
+    return exports.load_revision_csv(output_store(spark, out_dir), lines)
 
 
 def load_geo_tags(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the geotag dumps, rejecting each that has a bad tuple or a repeated id."""
     lines = open_dataset(spark, data_dir).table("geotag_sql")
-    return exports.load_geo_tags(_store(spark, out_dir), lines)
+    return exports.load_geo_tags(output_store(spark, out_dir), lines)
 
 
 def validate_dumps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count each dump's good, broken and repeated records, and say whether it is sound."""
-    source, store = _dumps(open_dataset(spark, data_dir)), _store(spark, out_dir)
+    source, store = _dumps(open_dataset(spark, data_dir)), output_store(spark, out_dir)
     checked = validation.check_dumps(store, source.history(), source.geotags())
     return validation.report_dumps(store, checked)
 
@@ -93,11 +93,11 @@ def load_wiki(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
         load.load_wikis(store, source, date, shared)
         return inventory.page_inventory(store)
 
-    return _per_date(source, _store(spark, out_dir), load_date)
+    return _per_date(source, output_store(spark, out_dir), load_date)
 
 
 def load_all_wikis(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load all listed editions per date, and give the stored edits by article and editor country."""
+    """Load all listed editions per date, and give their edits by article and editor country."""
     data = open_dataset(spark, data_dir)
     source, shared = _dumps(data), _lookups(data)
 
@@ -105,12 +105,12 @@ def load_all_wikis(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         load.load_all_wikis(store, source, data.table("editions"), date, shared)
         return store.read(layout.COUNTRY_ANON_EDITS).selectExpr(f"DATE '{date}' AS dump_date", "*")
 
-    return _per_date(source, _store(spark, out_dir), load_date)
+    return _per_date(source, output_store(spark, out_dir), load_date)
 
 
 def reload_wikis(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply all dumps to one store in date order, and sum up what each wiki holds in the end."""
-    data, store = open_dataset(spark, data_dir), _store(spark, out_dir)
+    data, store = open_dataset(spark, data_dir), output_store(spark, out_dir)
     load.reload_wikis(store, _dumps(data), _lookups(data))
     return inventory.wiki_inventory(store)
 
@@ -119,7 +119,7 @@ def resume_load_all_wikis(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """A restart drill: break off the latest load amid its last editions, resume it, and report."""
-    data, store = open_dataset(spark, data_dir), _store(spark, out_dir)
+    data, store = open_dataset(spark, data_dir), output_store(spark, out_dir)
     source, shared = _dumps(data), _lookups(data)
 
     def stop_in_last_group(commits_left: int, table: str) -> None:
@@ -157,7 +157,7 @@ def multiwiki_article_revisions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """The article revisions of all editions: from records, CSV exports and the latest dumps."""
-    data, store = open_dataset(spark, data_dir), _store(spark, out_dir)
+    data, store = open_dataset(spark, data_dir), output_store(spark, out_dir)
     recorded, exported, dumped = concurrently(
         spark,
         lambda: data.located_revisions("ts"),
@@ -191,10 +191,6 @@ def history_dump_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return dump_diff.history_dump_diff(materialize(pages))
 
 
-def _store(spark: SparkSession, out_dir: str | None) -> Store:
-    return Store(spark, output_folder(spark, out_dir, "store"))
-
-
 def _dumps(data: Dataset) -> DumpTables:
     return DumpTables(data.table("history_xml"), data.table("geotag_sql"))
 
@@ -221,6 +217,7 @@ def _per_date(
 
 
 def _stored_records(data: Dataset, out_dir: str | None) -> Store:
-    store, shared = _store(data.spark, out_dir), _lookups(data)
-    load.load_records(store, data.records(), data.table("geo_tags"), data.page_controversy(), shared)
+    store, shared = output_store(data.spark, out_dir), _lookups(data)
+    scores = data.page_controversy()
+    load.load_records(store, data.records(), data.table("geo_tags"), scores, shared)
     return store

@@ -75,9 +75,8 @@ def hexbin_controversy(
 
 def conflict_groups(mutual: DataFrame) -> DataFrame:
     """The groups of a wiki's editors that are connected by mutual reverts on any of its pages."""
-    links = materialize(
-        mutual.where("editor_a != ''").selectExpr("wiki", "editor_a a", "editor_b b").distinct()
-    )
+    known = mutual.where("editor_a != ''")
+    links = materialize(known.selectExpr("wiki", "editor_a AS a", "editor_b AS b").distinct())
     editors = (
         links.selectExpr("wiki", "explode(array(a, b)) AS editor")
         .groupBy("wiki", "editor")

@@ -35,7 +35,10 @@ def country_coverage(
         .groupBy("gid", "wiki", "contributor")
         .agg(F.expr("sum(count) AS edits"))
         .groupBy("gid")
-        .agg(F.expr("sum(edits) AS num_revisions"), F.expr("count(contributor) num_contributors"))
+        .agg(
+            F.expr("sum(edits) AS num_revisions"),
+            F.expr("count(contributor) AS num_contributors"),
+        )
     )
     counts = [*articles.columns[1:], *editing.columns[1:]]
     return (
@@ -68,7 +71,7 @@ def province_dominant_edition(provinces: DataFrame, article_province: DataFrame)
 
 
 def edition_country_focus(article_country: DataFrame) -> DataFrame:
-    """A country's share of a wiki's articles over its share of all; above 1, the wiki favours it."""
+    """A country's share of a wiki's articles over its share of all; above 1, it is favoured."""
     counts = materialize(articles_per_edition(article_country))
     total = F.sum("num_articles")
     return counts.withColumns(

@@ -28,11 +28,12 @@ def history_dump_diff(pages: DataFrame) -> DataFrame:
         .where("later IS NOT NULL")
     )
     content = "struct(r.contributor, r.ip, r.ts, r.sha1)"
+    same_page = Window.partitionBy(*DUMP, "page").orderBy("seq")
     versions = (
-        pages.withColumn("copy", F.row_number().over(Window.partitionBy(*DUMP, "page").orderBy("seq")))
+        pages.withColumn("copy", F.row_number().over(same_page))
         .where("copy = 1")
         .join(lookup_side(roles, row_bytes="96"), list(DUMP))
-        .selectExpr("wiki", "later", "page", "is_new", "ns", "posexplode_outer(revisions) (pos, r)")
+        .selectExpr("*", "posexplode_outer(revisions) AS (pos, r)")
         .groupBy("wiki", "later", "page", "r.revision")
         .agg(
             F.expr("max(ns) FILTER (WHERE NOT is_new) AS old_ns"),

@@ -22,7 +22,7 @@ TRACKED_EDITORS = 8000
 
 
 def editor_sketches(revisions: DataFrame) -> DataFrame:
-    """Per wiki and year, the revisions by known editors and a HyperLogLog sketch of who they are."""
+    """Per wiki and year, the revisions by known editors and a HyperLogLog sketch of those."""
     return (
         revisions.select("wiki", F.expr("year(ts) AS year"), editor_identity())
         .where("editor != ''")

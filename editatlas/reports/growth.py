@@ -15,7 +15,10 @@ def edition_growth(page_stats: DataFrame, primary: DataFrame) -> DataFrame:
     """Each wiki's new and total pages, articles and geotagged articles in every year."""
     new = materialize(
         page_stats.groupBy(*PAGE)
-        .agg(F.expr("year(min(created_at)) AS year"), F.expr(f"bool_or({IS_ARTICLE}) is_article"))
+        .agg(
+            F.expr("year(min(created_at)) AS year"),
+            F.expr(f"bool_or({IS_ARTICLE}) AS is_article"),
+        )
         .join(primary.select(*PAGE, "id"), list(PAGE), "left")
         .groupBy("wiki", "year")
         .agg(
@@ -43,7 +46,7 @@ def annual_page_activity(revisions: DataFrame) -> DataFrame:
 
 
 def country_growth(page_stats: DataFrame, article_country: DataFrame) -> DataFrame:
-    """Each country's articles, the wikis that have any, and its share of the world in every year."""
+    """Each country's articles, the wikis that have any, and its share of the world per year."""
     created = materialize(creation_years(page_stats))
     arrivals = (
         created.join(article_country, list(PAGE))
@@ -51,7 +54,10 @@ def country_growth(page_stats: DataFrame, article_country: DataFrame) -> DataFra
         .count()
         .withColumn("first_year", F.min("year").over(Window.partitionBy("gid", "wiki")))
         .groupBy("gid", "year")
-        .agg(F.expr("sum(count) AS new_articles"), F.expr("count_if(year = first_year) new_wikis"))
+        .agg(
+            F.expr("sum(count) AS new_articles"),
+            F.expr("count_if(year = first_year) AS new_wikis"),
+        )
     )
     totals = {"new_articles": "total_articles", "new_wikis": "num_wikis"}
     world = F.sum("total_articles").over(Window.partitionBy("year"))

@@ -40,7 +40,7 @@ def geoip_coverage(records: DataFrame, ip_map: IpCountryMap) -> DataFrame:
 
 
 def undone_edits_by_country(history: DataFrame, ip_map: IpCountryMap) -> DataFrame:
-    """Per wiki and editor country, the share of anonymous article edits that were undone at once."""
+    """Per wiki and editor country, the share of anonymous article edits undone at once."""
     per_address = (
         article_anon_revisions(with_undone(history))
         .groupBy("wiki", "ip")

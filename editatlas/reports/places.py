@@ -153,7 +153,8 @@ def place_diffusion(members: DataFrame, page_stats: DataFrame) -> DataFrame:
 
 def _with_declared_country(primary: DataFrame) -> DataFrame:
     upper_case = f"translate(trim(country), '{string.ascii_lowercase}', '{string.ascii_uppercase}')"
-    return primary.selectExpr(*PAGE, "id", *_SPOT, f"{upper_case} declared").where("declared != ''")
+    tags = primary.selectExpr(*PAGE, "id", *_SPOT, f"{upper_case} AS declared")
+    return tags.where("declared != ''")
 
 
 def geotag_repairs(primary: DataFrame, shapes: ShapeIndex, countries: DataFrame) -> DataFrame:

@@ -84,9 +84,8 @@ class DumpFolder:
             return empty_table(self.spark, SCHEMAS["history_xml"])
         pieces = self._pieces(names, HISTORY_FILE, lineSep=_PAGE_END, ignoreCorruptFiles="true")
         start = f"regexp_instr(value, r'{_PAGE_START}')"
-        pages = pieces.where(f"{start} > 0").selectExpr(
-            *ELEMENT, f"concat(regexp_substr(value, r'(?s){_PAGE_START}.*'), '{_PAGE_END}') page_xml"
-        )
+        element = f"concat(regexp_substr(value, r'(?s){_PAGE_START}.*'), '{_PAGE_END}')"
+        pages = pieces.where(f"{start} > 0").selectExpr(*ELEMENT, f"{element} AS page_xml")
         closed = pieces.where(f"CASE WHEN {start} = 0 THEN value RLIKE r'{_ROOT_END}' END")
         expected = self.spark.range(1).select(F.explode(F.lit(names)).alias("file"))
         unclosed = _with_origin(expected.join(closed, "file", "left_anti"), HISTORY_FILE, "-1")
@@ -102,11 +101,11 @@ class DumpFolder:
         return lines.selectExpr(*DUMP, "seq AS line_no", "binary(value) AS raw_line")
 
     def revision_exports(self, wikis: Wikis = None, date: dt.date | None = None) -> DataFrame:
-        """``(wiki, line_no, raw_line)`` of files like ``<wiki>-<date>-history-revisions.csv.gz``."""
+        """``(wiki, line_no, raw_line)`` of each ``<wiki>-<date>-history-revisions.csv.gz``."""
         return self._csv_lines(REVISION_FILE, wikis, date)
 
     def score_exports(self, wikis: Wikis = None, date: dt.date | None = None) -> DataFrame:
-        """``(wiki, line_no, raw_line)`` of files like ``<wiki>-<date>-controversy_scores.csv.gz``."""
+        """``(wiki, line_no, raw_line)`` of each ``<wiki>-<date>-controversy_scores.csv.gz``."""
         return self._csv_lines(SCORE_FILE, wikis, date)
 
     def available(self) -> list[tuple[str, dt.date]]:

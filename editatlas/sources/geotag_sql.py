@@ -34,8 +34,16 @@ def _unquote(literal: str) -> str:
         WHEN NOT startswith(piece, '\\') OR piece IN (r'\%', r'\_') THEN piece
         WHEN instr('{_ESCAPE_LETTERS}', substr(piece, 2)) = 0 THEN substr(piece, 2)
         ELSE substr('{_ESCAPED_CHARACTERS}', instr('{_ESCAPE_LETTERS}', substr(piece, 2)), 1) END"""
-    return f"""CASE WHEN startswith({literal}, "'")
-        THEN array_join(transform({pieces}, piece -> {decoded}), '') END"""
+    return rf"""CASE WHEN NOT startswith({literal}, "'") THEN NULL
+        WHEN NOT contains({body}, '\\') AND NOT contains({body}, "'") THEN {body}
+        ELSE array_join(transform({pieces}, piece -> {decoded}), '') END"""
+
+
+def _value(literal: str, sql_type: str) -> str:
+    """SQL for the value of a MySQL literal; null if that is NULL or does not fit the type."""
+    if sql_type == "string":
+        return _unquote(literal)
+    return parse_as(f"nullif({literal}, 'NULL')", sql_type)
 
 
 def _problem() -> Column:
@@ -58,17 +66,17 @@ def parse_tuples(lines: DataFrame) -> DataFrame:
     seen. Commas, brackets and semicolons inside quoted text do not split anything.
     """
     line = [*DUMP, "line_no"]
-    values = "substr(text, nullif(instr(text, 'VALUES'), 0))"
+    values = "if(startswith(text, 'INSERT'), substr(text, nullif(instr(text, 'VALUES'), 0)), NULL)"
     tuples = f"""regexp_extract_all({values}, r"{_TUPLE_OR_STUMP}", 0)"""
     fields = f"""regexp_extract_all(tuple, r"(?s)[(,]{_FIELD}", 1)"""
     typed = [
-        f"{_unquote(f'fields[{i}]') if kind == 'string' else parse_as(f'fields[{i}]', kind)} {name}"
-        for i, (name, kind) in enumerate(TAG_FIELDS.items())
+        f"{_value(f'fields[{index}]', sql_type)} AS {name}"
+        for index, (name, sql_type) in enumerate(TAG_FIELDS.items())
     ]
     return (
         spread(lines, *line)
         .select(*line, strip_invalid_utf8("raw_line").alias("text"))
-        .selectExpr(*line, f"explode_outer(if(startswith(text, 'INSERT'), {tuples}, NULL)) tuple")
+        .selectExpr(*line, f"explode_outer({tuples}) AS tuple")
         .selectExpr("*", f"""if(tuple RLIKE r"{_ALL_FIELDS}", {fields}, NULL) AS fields""")
         .selectExpr("*", *typed)
         .withColumn("problem", _problem())

@@ -13,7 +13,8 @@ from editatlas.runtime import spread
 DUMP = ("wiki", "dump_date")
 ELEMENT = (*DUMP, "seq")
 
-_REVISION = "id: string, timestamp: string, contributor: struct<id: string, ip: string>, sha1: string"
+_CONTRIBUTOR = "id: string, ip: string"
+_REVISION = f"id: string, timestamp: string, contributor: struct<{_CONTRIBUTOR}>, sha1: string"
 _PAGE = f"ns: string, id: string, revision: array<struct<{_REVISION}>>"
 # Each row is parsed inside a root of our own, which exposes anything beside its one page.
 _DOCUMENT = f"page array<struct<{_PAGE}>>, stray_text string, malformed string"
@@ -41,7 +42,8 @@ _PROBLEM = f"""CASE
     WHEN page IS NULL THEN 'missing or invalid page id'
     WHEN exists(revisions, r -> r.revision IS NULL) THEN 'missing or invalid revision id'
     WHEN exists(revisions, r -> r.ts IS NULL) THEN 'missing or invalid timestamp'
-    WHEN exists(element.revision.contributor.id, id -> id != '' AND {parse_as("id", "bigint")} IS NULL)
+    WHEN exists(element.revision.contributor.id,
+        id -> id != '' AND {parse_as("id", "bigint")} IS NULL)
     THEN 'invalid contributor id' END"""
 
 

@@ -90,7 +90,8 @@ class Store:
             return empty_table(self.spark, f"{columns}, path string, size_bytes bigint")
         options = _FORMAT_OPTIONS[table.file_format] | {"basePath": f"{self.root}/{table.name}"}
         rows = self.spark.read.load(folders, table.file_format, columns, **options)
-        rows = rows.selectExpr("*", "_metadata.file_path path", "_metadata.file_size size_bytes")
+        file = ("_metadata.file_path AS path", "_metadata.file_size AS size_bytes")
+        rows = rows.selectExpr("*", *file)
         # Spark reads the folder of an empty name back as null.
         return rows.fillna("", list(table.unit)) if table.unit else rows
 

@@ -112,7 +112,8 @@ def pagerank(weights: dict[tuple, int], iterations: int = 20) -> dict:
         outgoing[source] += weight
     score = dict.fromkeys(nodes, 1 / len(nodes))
     for _ in range(iterations):
-        received = dict.fromkeys(nodes, sum(score[n] for n in nodes if not outgoing[n]) / len(nodes))
+        stranded = sum(score[node] for node in nodes if not outgoing[node])
+        received = dict.fromkeys(nodes, stranded / len(nodes))
         for (source, target), weight in weights.items():
             received[target] += score[source] * weight / outgoing[source]
         score = {node: 0.15 / len(nodes) + 0.85 * received[node] for node in nodes}

@@ -139,7 +139,7 @@ def page_xml(records: list[tuple]) -> str:
 
 def insert_line(*tags: tuple) -> str:
     """A dump line of flagged earth tags, each given as ``(id, page, lat, lon)``."""
-    tuples = [f"({i},{p},'earth',1,{lat},{lon},NULL,NULL,NULL,NULL,NULL)" for i, p, lat, lon in tags]
+    tuples = [f"({i},{p},'earth',1,{lat},{lon}{',NULL' * 5})" for i, p, lat, lon in tags]
     return f"INSERT INTO `geo_tags` VALUES {','.join(tuples)};"
 
 

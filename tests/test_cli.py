@@ -74,7 +74,8 @@ def test_load_query_and_reload(spark, site):
 
     for _ in range(2):
         run(site, "reload --store @store --dumps @newer")
-        assert {w: d.year for w, d in held_dumps(store).items()} == {"aawiki": 2021, "b_bwiki": 2020}
+        years = {wiki: date.year for wiki, date in held_dumps(store).items()}
+        assert years == {"aawiki": 2021, "b_bwiki": 2020}
         assert_same_rows(store.read(layout.ARTICLE_PROVINCE), [("b_bwiki", 1, 70)])
         assert store.read(layout.REVISIONS).count() == 3 + 10
     with pytest.raises(SystemExit, match="b_bwiki"):

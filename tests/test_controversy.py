@@ -64,7 +64,8 @@ def test_listed_namespace_wins_over_that_of_the_last_revision(spark):
 def test_a_score_too_large_for_its_type_saturates(spark):
     columns = "page int, editor_a string, editor_b string, num_reverts bigint, min_edits bigint"
     pairs = small_table(spark, [(1, "a", "b", 2**31, 2**30), (1, "c", "d", 2**31, 2**30)], columns)
-    scored = controversy.score_pairs(pairs.selectExpr("*", "num_reverts * min_edits weight"), ["page"])
+    weighted = pairs.selectExpr("*", "num_reverts * min_edits AS weight")
+    scored = controversy.score_pairs(weighted, ["page"])
     assert scored.first().controversy_score == controversy.MAX_SCORE
 
 

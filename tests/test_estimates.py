@@ -23,7 +23,8 @@ def test_distinct_editors(spark, medium_data, exact):
         """SELECT wiki, year, count(*), count(DISTINCT editor) FROM {} WHERE editor != ''
         GROUP BY GROUPING SETS ((wiki, year), (wiki))"""
     )
-    found = {row[:3]: row[3] for row in queries.approx_distinct_editors(spark, medium_data).collect()}
+    result = queries.approx_distinct_editors(spark, medium_data)
+    found = {row[:3]: row[3] for row in result.collect()}
     assert set(found) == {row[:3] for row in rows}
     assert all(abs(found[row[:3]] - row[3]) <= max(2, 0.05 * row[3]) for row in rows)
 
@@ -55,7 +56,8 @@ def test_edit_gap_quantiles(spark, medium_data, exact):
     gaps = dict(
         exact(
             """SELECT wiki, list(gap ORDER BY gap) FROM (
-                SELECT wiki, floor(epoch(ts - lag(ts) OVER (PARTITION BY wiki, page ORDER BY ts))) gap
+                SELECT wiki,
+                    floor(epoch(ts - lag(ts) OVER (PARTITION BY wiki, page ORDER BY ts))) AS gap
                 FROM {} WHERE ns = 0) WHERE gap IS NOT NULL GROUP BY wiki"""
         )
     )
@@ -68,7 +70,8 @@ def test_edit_gap_quantiles(spark, medium_data, exact):
 
 
 def test_frequent_editors(spark, medium_data, exact):
-    found = {row[:2]: row[2:] for row in queries.approx_frequent_editors(spark, medium_data).collect()}
+    result = queries.approx_frequent_editors(spark, medium_data)
+    found = {row[:2]: row[2:] for row in result.collect()}
     counts = exact(
         """SELECT wiki, editor, count(*), sum(count(*)) OVER (PARTITION BY wiki)
         FROM {} GROUP BY wiki, editor"""

@@ -181,6 +181,7 @@ def test_merge_geo_tags_matches_a_plain_replay(spark, small_data):
         for id, tag in (previous[wiki] | current).items():
             if previous[wiki].get(id) != current.get(id):
                 first_seen = expected[wiki, id][5] if (wiki, id) in expected else date
-                expected[wiki, id] = (wiki, *tag[:2], *tag[4:6], first_seen, date, id not in current)
+                is_gone = id not in current
+                expected[wiki, id] = (wiki, *tag[:2], *tag[4:6], first_seen, date, is_gone)
         previous[wiki] = current
     assert_same_rows(queries.merge_geo_tags(spark, small_data), expected.values())

@@ -76,7 +76,8 @@ class ParsedDumps:
         return Definitions(connection)
 
     def by_date(self, listed_only=False):
-        listed = Definitions(connect(self.data_dir)).rows("edition_list_load", "SELECT wiki FROM {}")
+        definitions = Definitions(connect(self.data_dir))
+        listed = definitions.rows("edition_list_load", "SELECT wiki FROM {}")
         sound = [dump for dump in self.sound if not listed_only or dump[:1] in listed]
         dates = sorted({date for _, date in sound})
         return {date: self.as_records(tuple(d for d in sound if d[1] == date)) for date in dates}

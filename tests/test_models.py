@@ -92,7 +92,8 @@ def test_undo_risk_model(spark, medium_data, definitions, store):
 
 @pytest.mark.parametrize("label", [False, True])
 def test_a_classifier_copes_with_a_single_class(spark, store, label):
-    examples = small_table(spark, [([1.0], label), ([2.0], label)], "features array<double>, y boolean")
+    rows = [([1.0], label), ([2.0], label)]
+    examples = small_table(spark, rows, "features array<double>, y boolean")
     training.save_classifier(store, "constant", training.fit_classifier(examples, "y"))
     scored = training.with_probability(examples, training.load_classifier(store, "constant"))
     assert all(abs(row.probability - label) < 0.5 for row in scored.collect())
@@ -239,7 +240,8 @@ def test_a_bot_too_slow_for_the_rules_is_still_found(spark, store):
     ]
     history = table(spark, "revision_history", records)
     tagged = history.selectExpr("wiki", "page", "page AS id", "7L AS gid").distinct()
-    accounts = automated_accounts.detect(store, automated_accounts.account_behaviour(history, tagged))
+    behaviour = automated_accounts.account_behaviour(history, tagged)
+    accounts = automated_accounts.detect(store, behaviour)
     assert {row.contributor for row in accounts.where("is_automated").collect()} == set(paces)
     assert accounts.where("contributor = 5").where(automated_accounts.IS_OBVIOUS_BOT).isEmpty()
 

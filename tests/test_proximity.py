@@ -17,7 +17,7 @@ def make_points():
     spots += [(0, 0)] * 40 + [(90, 0), (90, 77), (10, 180), (10, -180)]
     spots += [(10, (generator.gauss(0, 0.005) % 360) - 180) for _ in range(40)]
     spots += [(90 - generator.uniform(0, 0.008), generator.uniform(-180, 180)) for _ in range(40)]
-    return [(round(lat, 8) + 0.0, round(lon, 8) + 0.0, generator.choice("abc")) for lat, lon in spots]
+    return [(*(round(float(c), 8) for c in spot), generator.choice("abc")) for spot in spots]
 
 
 POINTS = make_points()
@@ -44,7 +44,8 @@ def test_counts_within_a_radius(points, sparse_members):
 @pytest.mark.parametrize("sparse_members", [1, 1000])
 def test_chains_of_short_steps(points, sparse_members):
     pairs = itertools.combinations(SPOTS, 2)
-    expected = brute_force.components(SPOTS, [p for p in pairs if brute_force.kilometres(*p) <= 0.1])
+    steps = [pair for pair in pairs if brute_force.kilometres(*pair) <= 0.1]
+    expected = brute_force.components(SPOTS, steps)
     found = sorted(chained_spots(points, 0.1, sparse_members).collect())
     first = {}
     assert {row[:2]: first.setdefault(row.component, row[:2]) for row in found} == expected
