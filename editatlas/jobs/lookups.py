@@ -67,7 +67,7 @@ class Lookups:
     def from_store(cls, store: Store) -> Lookups:
         """The lookups of a store that has been set up."""
         tables = (layout.IP_RANGES, layout.COUNTRIES, layout.PROVINCES)
-        missing = [table.name for table in tables if store.read(table).isEmpty()]
+        missing = [table.name for table in tables if not store.has(table)]
         if missing:
             raise ValueError(f"the store is not set up: it has no {', '.join(missing)}")
         return cls(*map(store.read, tables))

@@ -21,6 +21,17 @@ from editatlas.sources.tables import TAG_COLUMNS, TAG_FIELDS, distinct_revisions
 from editatlas.storage.changes import KeyedTable
 from editatlas.storage.store import Store
 
+_SCORED_COLUMNS = ("pos", "contributor", "ip", "sha1")
+
+
+def touched_pages(arrived: DataFrame, everything: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The pages that new rows belong to, and all rows of those pages.
+
+    Both are stored, so that later steps do not inherit the join's one partition per page.
+    """
+    touched = materialize(arrived.select(*PAGE).distinct())
+    return touched, materialize(everything.join(touched, list(PAGE), "left_semi"))
+
 
 def added_to_stored(table: KeyedTable, counts: DataFrame) -> DataFrame:
     """New ``num_revisions`` per key plus the stored ones, which stay in ``stored_revisions``."""
@@ -93,8 +104,8 @@ class ScoreTable:
         """Score anew, over their whole history, only the pages that have ``new_records``."""
         if delivery in self.table.labels():
             return
-        touched = materialize(new_records.select(*PAGE).distinct())
-        history = materialize(all_records.join(touched, list(PAGE), "left_semi"))
+        needed = all_records.select(*PAGE, "revision", *_SCORED_COLUMNS)
+        touched, history = touched_pages(new_records, needed)
         old = self.table.lookup(touched).selectExpr(*PAGE, "controversy_score AS old_score")
         self._store(self._scores(touched, history).join(old, list(PAGE), "left"), delivery)
 
@@ -106,7 +117,7 @@ class ScoreTable:
 
     @staticmethod
     def _scores(pages: DataFrame, records: DataFrame) -> DataFrame:
-        history = distinct_revisions(records, "pos", "contributor", "ip", "sha1")
+        history = distinct_revisions(records, *_SCORED_COLUMNS)
         return with_scores(pages, contested_pages(history))
 
     def _store(self, scores: DataFrame, delivery: str) -> None:

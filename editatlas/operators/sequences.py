@@ -76,6 +76,8 @@ def with_neighbours(
 
     segment = ordering.window("_segment")
     later = rows.where(~ordering.opening).withColumn("_segment", ordering.segment)
+    # Left to itself, Spark would keep an input that is partitioned by the keys alone.
+    later = later.repartition(*keys, "_segment")
     in_segment = {name: value.over(segment) for name, value in found.items()}
     if numbered:
         later = later.join(_rows_before_segments(rows, ordering), [*keys, "_segment"])

@@ -21,7 +21,7 @@ from editatlas.storage.store import Store
 def open_dataset(spark: SparkSession, folder: str) -> Dataset:
     """The relations of a folder, which holds either input tables or a store."""
     store = Store(spark, folder)
-    return StoredDataset(store) if store.journal.entries() else Dataset(spark, folder)
+    return StoredDataset(store) if store.has(layout.REVISIONS) else Dataset(spark, folder)
 
 
 def output_store(spark: SparkSession, out_dir: str | None) -> Store:

@@ -16,7 +16,7 @@ from editatlas.operators import constraints, edits, wikis
 from editatlas.operators.joins import lookup_side
 from editatlas.plans.dataset import Dataset, open_dataset, output_store
 from editatlas.reports import dump_diff
-from editatlas.runtime import concurrently, materialize
+from editatlas.runtime import concurrently
 from editatlas.sources.dumps import DumpTables
 from editatlas.sources.editions import parse_editions
 from editatlas.sources.history_xml import DUMP, flatten_revisions, parse_pages
@@ -166,7 +166,7 @@ def multiwiki_article_revisions(
     )
     edited = dumped.where("num_revisions > 0")
     latest = edited.groupBy("wiki").agg(F.expr("max(dump_date) AS dump_date"))
-    newest = edited.join(lookup_side(latest, row_bytes="64"), list(DUMP))
+    newest = dumped.join(lookup_side(latest, row_bytes="64"), list(DUMP))
     sources = [recorded, exported, exports.located_revisions(newest, data.ip_map)]
     revisions = wikis.union_all(source.select(*recorded.columns) for source in sources)
     return edits.article_revisions(revisions).where(is_language_edition())
@@ -187,8 +187,8 @@ def constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_dump_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages that were added, deleted, moved or altered between an edition's dumps."""
-    pages = parse_pages(open_dataset(spark, data_dir).table("history_xml"))
-    return dump_diff.history_dump_diff(materialize(pages))
+    pages, _ = parse_pages(open_dataset(spark, data_dir).table("history_xml"))
+    return dump_diff.history_dump_diff(pages)
 
 
 def _dumps(data: Dataset) -> DumpTables:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from editatlas.operators.joins import lookup_side
-from editatlas.sources.history_xml import DUMP
+from editatlas.operators.joins import attach, lookup_side
+from editatlas.sources.history_xml import DUMP, ELEMENT
 
 
 def history_dump_diff(pages: DataFrame) -> DataFrame:
@@ -28,10 +28,9 @@ def history_dump_diff(pages: DataFrame) -> DataFrame:
         .where("later IS NOT NULL")
     )
     content = "struct(r.contributor, r.ip, r.ts, r.sha1)"
-    same_page = Window.partitionBy(*DUMP, "page").orderBy("seq")
+    first_copies = pages.groupBy(*DUMP, "page").agg(F.expr("min(seq) AS seq"))
     versions = (
-        pages.withColumn("copy", F.row_number().over(same_page))
-        .where("copy = 1")
+        attach(pages, first_copies, ELEMENT, "left_semi")
         .join(lookup_side(roles, row_bytes="96"), list(DUMP))
         .selectExpr("*", "posexplode_outer(revisions) AS (pos, r)")
         .groupBy("wiki", "later", "page", "r.revision")

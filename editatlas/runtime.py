@@ -105,9 +105,7 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], columns: str
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Give costly parsing all cores when a scan has too few splits; large scans stay in place."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if not rows.isStreaming and rows.rdd.getNumPartitions() > cores:
-        return rows
-    return rows.repartition(cores, *keys)
+    return rows if rows.rdd.getNumPartitions() > cores else rows.repartition(cores, *keys)
 
 
 def in_background(spark: SparkSession, step: Callable[[], T]) -> Future[T]:

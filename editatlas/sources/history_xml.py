@@ -1,18 +1,28 @@
-"""History dumps: one ``<page>`` element per row, as ``(wiki, dump_date, seq, page_xml)``."""
+"""History dumps: one ``<page>`` element per row, as ``(wiki, dump_date, seq, page_xml)``.
+
+Parsed pages have one row per element, with ``ns``, ``page``, ``num_revisions`` and the array
+``revisions``. A bad page has a ``problem`` instead of revisions, and its text as ``record``, with
+addresses masked. The revisions of a very long page lie in further rows, marked ``is_fragment``.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from editatlas.functions.addresses import mask_addresses
 from editatlas.functions.text import parse_as
-from editatlas.runtime import spread
+from editatlas.runtime import materialize, materialize_measured, spread
 
 # A dump is one snapshot of one wiki; an element is one page of it, even if its id comes twice.
 DUMP = ("wiki", "dump_date")
 ELEMENT = (*DUMP, "seq")
 
+# A longer page is cut into fragments of about this size, which are parsed side by side. Spark's
+# XML parser would otherwise take one task, and time quadratic in the number of revisions.
+FRAGMENT_SETTING = "spark.editatlas.xmlFragmentBytes"
+DEFAULT_FRAGMENT_BYTES = 2 * 1024**2
+
 _CONTRIBUTOR = "id: string, ip: string"
 _REVISION = f"id: string, timestamp: string, contributor: struct<{_CONTRIBUTOR}>, sha1: string"
 _PAGE = f"ns: string, id: string, revision: array<struct<{_REVISION}>>"
@@ -34,29 +44,55 @@ _TYPED_REVISIONS = f"""transform(coalesce(element.revision, array()), r -> struc
     {parse_as("r.timestamp", "timestamp_ntz")} AS ts,
     nullif(r.sha1, '') AS sha1))"""
 
-_PROBLEM = f"""CASE
+_FLAW = f"""CASE
     WHEN document IS NULL OR document.malformed IS NOT NULL THEN 'malformed XML'
     WHEN element IS NULL OR size(document.page) > 1 OR document.stray_text RLIKE r'\\S'
     THEN 'not one page element'
-    WHEN ns IS NULL THEN 'missing or invalid namespace'
-    WHEN page IS NULL THEN 'missing or invalid page id'
     WHEN exists(revisions, r -> r.revision IS NULL) THEN 'missing or invalid revision id'
     WHEN exists(revisions, r -> r.ts IS NULL) THEN 'missing or invalid timestamp'
     WHEN exists(element.revision.contributor.id,
         id -> id != '' AND {parse_as("id", "bigint")} IS NULL)
     THEN 'invalid contributor id' END"""
 
+_PROBLEM = """CASE WHEN flaw IS NOT NULL THEN flaw
+    WHEN ns IS NULL THEN 'missing or invalid namespace'
+    WHEN page IS NULL THEN 'missing or invalid page id' END"""
+
+
+def parse_pages(elements: DataFrame) -> tuple[DataFrame, list[tuple]]:
+    """Parse the elements once, into an intermediate table. Also gives the dumps they belong to."""
+    limit = int(elements.sparkSession.conf.get(FRAGMENT_SETTING, str(DEFAULT_FRAGMENT_BYTES)))
+    # Inside a comment, CDATA or a processing instruction, a closing tag would be no place to cut.
+    is_long = f"octet_length(page_xml) > {limit} AND NOT page_xml RLIKE '<[!?]'"
+    sorted_out = spread(elements, *ELEMENT).selectExpr(
+        *ELEMENT,
+        f"if({is_long}, page_xml, NULL) AS long_xml",
+        "if(long_xml IS NULL, page_xml, '<page/>') AS xml",
+    )
+    pages, found = materialize_measured(
+        _judge(_parse(sorted_out), "long_xml"),
+        dumps=f"collect_set(struct({', '.join(DUMP)}))",
+        long_pages="count(long_xml)",
+    )
+    if found["long_pages"]:
+        long = pages.where("long_xml IS NOT NULL").selectExpr(*ELEMENT, "long_xml AS xml")
+        in_fragments = _parse_in_fragments(long, limit)
+        pages = pages.where("long_xml IS NULL").unionByName(in_fragments, allowMissingColumns=True)
+    return pages.drop("long_xml"), sorted(map(tuple, found["dumps"]))
+
 
-def parse_pages(elements: DataFrame) -> DataFrame:
-    """One typed row per element: ``ns``, ``page`` and its ``revisions`` in document order.
+def flatten_revisions(pages: DataFrame) -> DataFrame:
+    """One row per revision of each good page; ``pos`` numbers them from 0 in document order."""
+    return pages.selectExpr("*", "posexplode(revisions) AS (number, r)").selectExpr(
+        *ELEMENT, "first_pos + number AS pos", "ns", "page", "r.*"
+    )
 
-    A bad page has a ``problem`` and no revisions, and keeps its text as ``record``, with addresses
-    masked. Materialize the result if it is read more than once: parsing is the costly step.
-    """
-    document = F.from_xml(F.expr("concat('<dump>', page_xml, '</dump>')"), _DOCUMENT, _XML_OPTIONS)
+
+def _parse(rows: DataFrame) -> DataFrame:
+    """Add what the element in ``xml`` holds, and the ``flaw`` of its markup or revisions."""
+    document = F.from_xml(F.expr("concat('<dump>', xml, '</dump>')"), _DOCUMENT, _XML_OPTIONS)
     return (
-        spread(elements, *ELEMENT)
-        .withColumn("document", document)
+        rows.withColumn("document", document)
         .selectExpr("*", "get(document.page, 0) AS element")
         .selectExpr(
             "*",
@@ -64,21 +100,61 @@ def parse_pages(elements: DataFrame) -> DataFrame:
             f"{parse_as('element.id', 'bigint')} AS page",
             f"{_TYPED_REVISIONS} AS revisions",
         )
-        .selectExpr("*", f"{_PROBLEM} AS problem")
-        .select(
+        .selectExpr("*", "size(revisions) AS num_revisions", f"{_FLAW} AS flaw")
+    )
+
+
+def _judge(pages: DataFrame, *kept: str) -> DataFrame:
+    return pages.selectExpr("*", f"{_PROBLEM} AS problem").select(
+        *ELEMENT,
+        "ns",
+        "page",
+        F.expr("if(problem IS NULL, num_revisions, 0) AS num_revisions"),
+        F.expr("if(problem IS NULL, revisions, NULL) AS revisions"),
+        F.expr("0 AS first_pos"),
+        F.expr("false AS is_fragment"),
+        "problem",
+        F.when(F.expr("problem IS NOT NULL"), mask_addresses("xml")).alias("record"),
+        *kept,
+    )
+
+
+def _cut(pages: DataFrame, size: int) -> DataFrame:
+    """Cut pages after a revision, and give each fragment the page tags that it lacks."""
+    pieces = f"regexp_extract_all(xml, '(?s).{{1,{size}}}+(?:.*?</revision>|.*)', 0)"
+    opened = "if(fragment = 0, piece, concat(opening, piece))"
+    return (
+        pages.selectExpr(
             *ELEMENT,
-            "ns",
-            "page",
-            F.expr("CASE WHEN problem IS NULL THEN revisions END AS revisions"),
-            F.expr("if(problem IS NULL, size(revisions), 0) AS num_revisions"),
-            "problem",
-            F.when(F.expr("problem IS NOT NULL"), mask_addresses("page_xml")).alias("record"),
+            r"regexp_extract(xml, r'<[^>]*>', 0) AS opening",
+            r"concat('</', regexp_extract(xml, r'<([^\s>]*)', 1), '>') AS closing",
+            f"{pieces} AS pieces",
         )
+        .selectExpr("*", "size(pieces) - 1 AS last")
+        .selectExpr("* EXCEPT (pieces)", "posexplode_outer(pieces) AS (fragment, piece)")
+        .repartition(*ELEMENT, "fragment")
+        .selectExpr(*ELEMENT, "fragment", f"{opened} || if(fragment = last, '', closing) AS xml")
     )
 
 
-def flatten_revisions(pages: DataFrame) -> DataFrame:
-    """One row per revision of each good page; ``pos`` numbers them from 0 in document order."""
-    return pages.selectExpr(*ELEMENT, "posexplode(revisions) AS (pos, r)", "ns", "page").select(
-        *ELEMENT, "pos", "ns", "page", "r.*"
+def _parse_in_fragments(pages: DataFrame, size: int) -> DataFrame:
+    """The rows of long pages. Only counts and verdicts, not revisions, are gathered per page."""
+    key = [*ELEMENT, "fragment"]
+    facts = ["ns", "page", "num_revisions", "flaw"]
+    fragments = materialize(_parse(_cut(pages, size)).select(*key, *facts, "revisions"))
+    totals = fragments.groupBy(*ELEMENT).agg(
+        F.expr("max(ns) AS ns"),
+        F.expr("max(page) AS page"),
+        F.expr("int(sum(num_revisions)) AS num_revisions"),
+        F.expr("min(flaw) AS flaw"),
+    )
+    judged = _judge(pages.join(totals, list(ELEMENT)).withColumn("revisions", F.lit(None)))
+    whole = materialize(judged.drop("revisions"))
+    so_far = F.sum("num_revisions").over(Window.partitionBy(*ELEMENT).orderBy("fragment"))
+    first_pos = (so_far - F.col("num_revisions")).cast("int")
+    places = fragments.select(*key, first_pos.alias("first_pos"))
+    good = whole.where("problem IS NULL").selectExpr(
+        *ELEMENT, "ns", "page", "0 AS num_revisions", "true AS is_fragment"
     )
+    rest = fragments.select(*key, "revisions").join(places.join(good, list(ELEMENT)), key)
+    return whole.unionByName(materialize(rest), allowMissingColumns=True)

@@ -45,6 +45,10 @@ class Store:
         self.journal = Journal(spark, self.root)
         self._listed: dict[Table, tuple[tuple, DataFrame]] = {}
 
+    def has(self, table: Table) -> bool:
+        """Whether the table was ever written."""
+        return any(table.name in entry["tables"] for entry in self.journal.entries())
+
     def read(self, table: Table) -> DataFrame:
         """The table across all wikis, as one scan. A table never written is empty."""
         return self._live_rows(table).selectExpr(*schema_of(table.columns).names)

@@ -34,11 +34,12 @@ class DumpIngestStream(TableStream):
         self._ip_map = ip_map
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return parse_pages(stream)
+        return stream
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        self.quarantine.append(batch.where("problem IS NOT NULL"), label)
+        pages, _ = parse_pages(batch)
+        self.quarantine.append(pages.where("problem IS NOT NULL"), label)
         versions = Window.partitionBy(*self.table.keys).orderBy(*map(F.desc, _VERSION))
-        revisions = located_revisions(batch, self._ip_map)
+        revisions = located_revisions(pages, self._ip_map)
         newest = revisions.withColumn("age", F.row_number().over(versions)).where("age = 1")
         self.table.upsert(newest, label)

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editatlas.functions.revisions import IS_ANONYMOUS, IS_ARTICLE, month_of
-from editatlas.jobs.merges import added_to_stored
+from editatlas.jobs.merges import added_to_stored, touched_pages
 from editatlas.operators import PAGE
 from editatlas.operators.bursts import HOURLY_COLUMNS, edit_bursts, hourly_activity
 from editatlas.operators.controversy import contested_pages, with_scores
 from editatlas.operators.edits import revision_counts
 from editatlas.operators.geoip import IpCountryMap
-from editatlas.runtime import materialize
 from editatlas.storage.changes import AppendTable, KeyedTable
 from editatlas.streaming.base import TableStream
 
@@ -71,9 +70,12 @@ class MonthlyCountryEditsStream(TableStream):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         counts = (
-            self._ip_map.locate(batch.join(self._article_country, list(PAGE)))
+            self._ip_map.locate(batch)
+            .groupBy(*PAGE, "month", "iso2")
+            .count()
+            .join(self._article_country, list(PAGE))
             .groupBy("month", "wiki", F.expr("gid AS country_gid"), F.expr("iso2 AS editor_iso2"))
-            .agg(F.expr("count(*) AS num_revisions"))
+            .agg(F.expr("sum(count) AS num_revisions"))
         )
         self.table.upsert(added_to_stored(self.table, counts), label)
 
@@ -102,8 +104,7 @@ class ControversyStream(TableStream):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         self._history.append(batch.sortWithinPartitions(*PAGE, "pos"), label)
-        touched = materialize(batch.select(*PAGE).distinct())
-        history = self._history.read().join(touched, list(PAGE), "left_semi")
+        _, history = touched_pages(batch, self._history.read())
         self.table.upsert(with_scores(revision_counts(history), contested_pages(history)), label)
 
 
@@ -123,6 +124,5 @@ class EditBurstStream(TableStream):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         self._activity.append(hourly_activity(batch), label)
-        touched = materialize(batch.select(*PAGE).distinct())
-        activity = self._activity.read().join(touched, list(PAGE), "left_semi")
+        touched, activity = touched_pages(batch, self._activity.read())
         self.table.replace(touched, edit_bursts(activity), label)

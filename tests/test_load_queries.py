@@ -7,6 +7,7 @@ from functools import cache
 import pytest
 
 from editatlas.plans.loading import queries
+from editatlas.sources.history_xml import FRAGMENT_SETTING
 from editatlas.storage import layout
 from editatlas.storage.store import Store
 from tests import brute_force
@@ -98,6 +99,12 @@ def exported(small_data):
     return [(wiki, *row) for wiki in clean for row in lines[wiki]]
 
 
+@pytest.fixture(params=[10**9, 4000])
+def whole_and_in_fragments(request, setting):
+    setting(FRAGMENT_SETTING, request.param)
+
+
+@pytest.mark.usefixtures("whole_and_in_fragments")
 def test_validate_dumps(spark, small_data, dumps, tmp_path):
     assert_same_rows(queries.validate_dumps(spark, small_data, str(tmp_path)), dumps.report)
     store = Store(spark, str(tmp_path))
@@ -119,6 +126,7 @@ def test_extract_revisions(spark, small_data, dumps, tmp_path):
     assert headers == {b"ns,pageid,revisionid,contributorid,iso2,timestamp"}
 
 
+@pytest.mark.usefixtures("whole_and_in_fragments")
 def test_score_controversy(spark, small_data, dumps):
     expected = [
         (*dump, ns, page, score(revisions))
@@ -148,6 +156,7 @@ def test_multiwiki_article_revisions(spark, small_data, dumps, exported):
     assert_same_rows(queries.multiwiki_article_revisions(spark, small_data), expected)
 
 
+@pytest.mark.usefixtures("whole_and_in_fragments")
 def test_history_dump_diff(spark, small_data, dumps):
     def snapshot(dump):
         pages = [page for _, page in sorted(dumps.pages[dump].items(), reverse=True)]

@@ -3,10 +3,12 @@
 import datetime as dt
 import gzip
 
+import pytest
+
 from editatlas.sources.dumps import DumpFolder
 from editatlas.sources.editions import parse_editions, read_edition_file
 from editatlas.sources.geotag_sql import good_tags, parse_tuples
-from editatlas.sources.history_xml import flatten_revisions, parse_pages
+from editatlas.sources.history_xml import FRAGMENT_SETTING, flatten_revisions, parse_pages
 from editatlas.sources.revision_csv import REVISION_FIELDS, parse_lines
 from editatlas.sources.tables import SCHEMAS, TAG_FIELDS
 from tests import brute_force
@@ -33,6 +35,8 @@ GOOD_PAGES = [
     PAGE,
     PAGE.replace("<page>", '<page xmlns="urn:example">'),
     PAGE.replace("<id>0</id>", "<id/>"),
+    PAGE.replace("<comment>", "<comment><![CDATA[</revision>]]>"),
+    PAGE.replace("<ns>0</ns>", "").replace("</page>", "<ns>0</ns></page>"),
     '<m:page xmlns:m="urn:example"><m:ns>-1</m:ns><m:id>3</m:id></m:page>',
 ]
 BAD_PAGES = [
@@ -110,14 +114,23 @@ CSV_LINES = [
 ]
 
 
-def test_pages_parse_like_the_standard_library(spark):
+@pytest.mark.parametrize("fragment_bytes", [10**6, 300, 1])
+def test_pages_parse_like_the_standard_library(spark, setting, fragment_bytes):
+    setting(FRAGMENT_SETTING, fragment_bytes)
     texts = GOOD_PAGES + BAD_PAGES
     rows = table(spark, "history_xml", [("aawiki", DELIVERY, *row) for row in enumerate(texts)])
-    for row in parse_pages(rows).collect():
-        parsed = None if row.problem else (row.ns, row.page, list(map(tuple, row.revisions)))
-        assert parsed == brute_force.parse_page(texts[row.seq]), texts[row.seq]
-        assert (parsed is None) == (texts[row.seq] in BAD_PAGES)
-        assert "192.0.2.1" not in (row.record or "")
+    pages, dumps = parse_pages(rows)
+    assert dumps == [("aawiki", DELIVERY)]
+    assert pages.where("is_fragment").isEmpty() == (fragment_bytes == 10**6)
+    elements = pages.where("NOT is_fragment").orderBy("seq").collect()
+    assert [row.problem is None for row in elements] == [text in GOOD_PAGES for text in texts]
+    assert not any("192.0.2.1" in row.record for row in elements if row.problem)
+    assert not any(map(brute_force.parse_page, BAD_PAGES))
+    expected = []
+    for seq, (ns, page, revisions) in enumerate(map(brute_force.parse_page, GOOD_PAGES)):
+        assert elements[seq][3:6] == (ns, page, len(revisions))
+        expected += [(seq, pos, ns, page, *revision) for pos, revision in enumerate(revisions)]
+    assert_same_rows(flatten_revisions(pages).drop("wiki", "dump_date"), expected)
 
 
 def parse_sql(spark, lines):
@@ -158,7 +171,7 @@ def test_a_split_file_keeps_its_pages_in_order(spark, tmp_path, setting):
         (tmp_path / name).write_text(f"<mediawiki><siteinfo/>{''.join(some)}</mediawiki>")
     history = DumpFolder(spark, str(tmp_path)).history()
     assert [row.page_xml for row in history.orderBy("seq").collect()] == pages
-    assert flatten_revisions(parse_pages(history)).count() == 180
+    assert flatten_revisions(parse_pages(history)[0]).count() == 180
 
 
 def test_damaged_files_give_bad_pages_and_spare_the_others(spark, tmp_path):
@@ -175,7 +188,7 @@ def test_damaged_files_give_bad_pages_and_spare_the_others(spark, tmp_path):
     for wiki, content in damaged.items():
         (tmp_path / f"{wiki}-20200120-stub-meta-history.xml.gz").write_bytes(content)
     folder = DumpFolder(spark, str(tmp_path))
-    parsed = parse_pages(folder.history()).collect()
+    parsed = parse_pages(folder.history())[0].collect()
     assert {row.wiki for row in parsed if row.problem} == set(damaged)
     assert sum(row.wiki == "wholewiki" for row in parsed) == 300
     assert folder.history(date=dt.date(2021, 1, 1)).isEmpty()
