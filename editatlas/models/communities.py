@@ -1,13 +1,15 @@
 """Communities of accounts that work on the same articles.
 
 Accounts are never paired with each other: one popular article would make that quadratic. Labels
-instead pass back and forth between accounts and articles. Each side in turn takes the label that
-adds most to the bipartite modularity (Barber, "Modularity and community detection in bipartite
-networks", 2007), which keeps busy articles and accounts from merging everything into one.
+instead pass between accounts and articles, and then small communities merge into larger ones. Each
+choice is the one that adds most to the bipartite modularity (Barber, "Modularity and community
+detection in bipartite networks", 2007), which keeps busy articles from merging everything into one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,13 +17,15 @@ from editatlas.operators import PAGE
 from editatlas.operators.joins import attach, lookup_side
 from editatlas.runtime import concurrently, materialize
 
-PASSES = 3
+MERGE_PASSES = 3
 LISTED_COUNTRIES = 3
 
+_ACCOUNT = ["wiki", "contributor"]
 _COMMUNITY = ["wiki", "community"]
+_WEIGHT = "sum(weight) AS weight"
 
 
-def find_communities(reg_edits: DataFrame, passes: int = PASSES) -> DataFrame:
+def find_communities(reg_edits: DataFrame, merge_passes: int = MERGE_PASSES) -> DataFrame:
     """``(wiki, contributor, community)``; a community is named by the article it grew from."""
     # A tie grows only slowly with the edits, so that one edit war does not make a community.
     weight = "ceil(log2(num_revisions + 1)) AS weight"
@@ -29,32 +33,73 @@ def find_communities(reg_edits: DataFrame, passes: int = PASSES) -> DataFrame:
     strength = F.expr("sum(weight) AS strength")
     pages, accounts, wikis = concurrently(
         ties.sparkSession,
-        lambda: materialize(ties.groupBy(*PAGE).agg(strength)),
-        lambda: materialize(ties.groupBy("wiki", "contributor").agg(strength)),
+        lambda: materialize(ties.groupBy(*PAGE).agg(strength).selectExpr("*", "page AS community")),
+        lambda: materialize(ties.groupBy(*_ACCOUNT).agg(strength)),
         lambda: lookup_side(ties.groupBy("wiki").agg(F.expr("sum(weight) AS total")), "64"),
     )
+    accounts = _relabel(accounts, _ACCOUNT, pages, PAGE, ties, wikis)
+    pages = _relabel(pages, PAGE, accounts, _ACCOUNT, ties, wikis)
+    links = ties.join(accounts, _ACCOUNT).join(
+        pages.selectExpr(*PAGE, "community AS other"), list(PAGE)
+    )
+    for _ in range(merge_passes):
+        links = materialize(links.groupBy(*_COMMUNITY, "other").agg(F.expr(_WEIGHT)))
+        merges = _best_merges(links, wikis)
+        links = _merged(_merged(links, "community", merges), "other", merges)
+        pages = _merged(pages, "community", merges)
+    return _relabel(accounts, _ACCOUNT, materialize(pages), PAGE, ties, wikis).drop("strength")
+
+
+def _relabel(
+    nodes: DataFrame,
+    key: Sequence[str],
+    others: DataFrame,
+    other_key: Sequence[str],
+    ties: DataFrame,
+    wikis: DataFrame,
+) -> DataFrame:
+    """Put each node in the community of ``others`` where its ties most exceed those by chance."""
+    volumes = others.groupBy(*_COMMUNITY).agg(F.expr("sum(strength) AS volume"))
+    towards = ties.join(others, list(other_key)).groupBy(*key, "community").agg(F.expr(_WEIGHT))
+    surplus = "weight - strength * (volume / total)"
+    return materialize(
+        attach(towards, volumes.join(wikis, "wiki"), _COMMUNITY)
+        .join(nodes.select(*key, "strength"), list(key))
+        .groupBy(*key, "strength")
+        .agg(F.expr(f"min_by(community, struct(-({surplus}), community)) AS community"))
+    )
+
+
+def _best_merges(links: DataFrame, wikis: DataFrame) -> DataFrame:
+    """The ``target`` of each community that would gain most by joining a larger one.
+
+    ``links`` weigh the ties from the accounts of a ``community`` to the articles of an ``other``.
+    """
+    ends = links.selectExpr(
+        "wiki",
+        """stack(2, community, other, weight, 0L, other, community, 0L, weight)
+        AS (community, other, given, taken)""",
+    )
+    volume = F.expr("struct(sum(given) AS given, sum(taken) AS taken) AS own")
+    volumes = materialize(ends.groupBy(*_COMMUNITY).agg(volume).join(wikis, "wiki"))
+    surplus = "weight - own.given * (its.taken / total) - its.given * (own.taken / total)"
+    is_larger = "array(its.given + its.taken, other) > array(own.given + own.taken, community)"
+    return materialize(
+        ends.where("community != other")
+        .groupBy(*_COMMUNITY, "other")
+        .agg(F.expr("sum(given + taken) AS weight"))
+        .join(volumes, _COMMUNITY)
+        .join(volumes.selectExpr("wiki", "community AS other", "own AS its"), ["wiki", "other"])
+        .groupBy(*_COMMUNITY)
+        .agg(F.expr(f"max(struct({surplus} AS surplus, other, {is_larger} AS is_larger)) AS best"))
+        .where("best.surplus > 0 AND best.is_larger")
+        .selectExpr(*_COMMUNITY, "best.other AS target")
+    )
 
-    def relabel(nodes: DataFrame, side: str, labelled: DataFrame, other_side: str) -> DataFrame:
-        """Give each node the label where its ties most exceed what chance would give it."""
-        volumes = labelled.groupBy(*_COMMUNITY).agg(F.expr("sum(strength) AS volume"))
-        towards = (
-            ties.join(labelled.drop("strength"), ["wiki", other_side])
-            .groupBy(*_COMMUNITY, side)
-            .agg(F.expr("sum(weight) AS weight"))
-        )
-        surplus = "weight - strength * (volume / total)"
-        return materialize(
-            attach(towards, volumes.join(wikis, "wiki"), _COMMUNITY)
-            .join(nodes.select("wiki", side, "strength"), ["wiki", side])
-            .groupBy("wiki", side, "strength")
-            .agg(F.expr(f"min_by(community, struct(-({surplus}), community)) AS community"))
-        )
 
-    accounts = relabel(accounts, "contributor", pages.selectExpr("*", "page AS community"), "page")
-    for _ in range(passes - 1):
-        pages = relabel(pages, "page", accounts, "contributor")
-        accounts = relabel(accounts, "contributor", pages, "page")
-    return accounts.select("wiki", "contributor", "community")
+def _merged(rows: DataFrame, label: str, merges: DataFrame) -> DataFrame:
+    moved = rows.join(merges.withColumnRenamed("community", label), ["wiki", label], "left")
+    return moved.withColumn(label, F.coalesce("target", label)).drop("target")
 
 
 def describe_communities(
@@ -65,7 +110,7 @@ def describe_communities(
     ``top_gids`` lists the countries with the most of its revisions, foremost first, and
     ``top_share`` is the first one's share of its revisions about any country.
     """
-    work = materialize(reg_edits.join(members, ["wiki", "contributor"]))
+    work = materialize(reg_edits.join(members, _ACCOUNT))
     sizes = work.groupBy(*_COMMUNITY).agg(
         F.expr("count(DISTINCT contributor) AS community_size"),
         F.expr("count(DISTINCT page) AS community_articles"),
@@ -87,4 +132,4 @@ def describe_communities(
         .withColumn("top_gids", F.array_join("top_gids", ","))
     )
     facts = sizes.join(countries, _COMMUNITY, "left").fillna({"num_countries": 0, "top_gids": ""})
-    return attach(members, facts, _COMMUNITY).select("wiki", "contributor", *facts.columns[1:])
+    return attach(members, facts, _COMMUNITY).select(*_ACCOUNT, *facts.columns[1:])
