@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import argparse
-import datetime as dt
 import inspect
 import logging
 from collections.abc import Sequence
@@ -11,13 +10,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from editatlas.jobs import cross_wiki, exports, inventory, load, lookups, validation
+from editatlas.literals import empty_table
 from editatlas.operators.wikis import tagged_union
 from editatlas.plans.catalog import named_queries
 from editatlas.plans.dataset import open_dataset
-from editatlas.runtime import empty_table, materialize
+from editatlas.runtime import materialize
 from editatlas.session import build_session
 from editatlas.sources import boundaries
-from editatlas.sources.dumps import DumpFolder, DumpSource, DumpTables
+from editatlas.sources.dumps import DumpFolder, DumpSource, DumpTables, parse_date
 from editatlas.sources.editions import read_edition_file
 from editatlas.sources.ip_blocks import parse_networks, read_block_files
 from editatlas.sources.tables import SCHEMAS, read_table
@@ -40,17 +40,12 @@ STREAMS = {
     ),
 }
 
-
-def _date(text: str) -> dt.date:
-    return dt.datetime.strptime(text.replace("-", ""), "%Y%m%d").date()
-
-
 # A command takes the options that its function has parameters for; those without a default are
 # required. The first line of its docstring is its help.
 OPTIONS = {
     "store": {"help": "folder of the store"},
     "dumps": {"help": "folder of dump files, or of the tables history_xml and geotag_sql"},
-    "date": {"type": _date, "help": "dump date, like 20240120"},
+    "date": {"type": parse_date, "help": "dump date, like 20240120"},
     "wikis": {"nargs": "+", "help": "names of wikis, like dewiki"},
     "countries": {"help": "line-delimited GeoJSON, or a .parquet table"},
     "provinces": {"help": "line-delimited GeoJSON, or a .parquet table"},

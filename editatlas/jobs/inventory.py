@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from editatlas.functions.text import sorted_list
 from editatlas.jobs.load import held_dumps
+from editatlas.literals import small_table
 from editatlas.operators import PAGE
 from editatlas.operators.wikis import union_all
-from editatlas.runtime import small_table
 from editatlas.storage import layout
 from editatlas.storage.store import Store
 

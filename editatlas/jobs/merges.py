@@ -1,16 +1,17 @@
-"""Bring stored results up to date with a new delivery, without rebuilding them.
+"""Bring stored results up to date with new deliveries, without rebuilding them.
 
-Only changed rows are written, and every table records the deliveries that it has seen.
+Only changed rows are written. Every table records the date of the newest delivery that it holds, so
+a run takes in exactly the later ones, and running it again adds nothing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from editatlas.functions.revisions import IS_ANONYMOUS, IS_ARTICLE
 from editatlas.jobs.validation import check_geotags
 from editatlas.operators import PAGE, edits
 from editatlas.operators.controversy import contested_pages, with_scores
@@ -21,7 +22,19 @@ from editatlas.sources.tables import TAG_COLUMNS, TAG_FIELDS, distinct_revisions
 from editatlas.storage.changes import KeyedTable
 from editatlas.storage.store import Store
 
-_SCORED_COLUMNS = ("pos", "contributor", "ip", "sha1")
+
+def newest_delivery(records: DataFrame) -> dt.date | None:
+    """The latest ``dump_date`` of revision records."""
+    return records.agg(F.max("dump_date")).first()[0]
+
+
+def _merged_until(table: KeyedTable) -> str:
+    return max(table.labels(), default="")
+
+
+def _unmerged(table: KeyedTable, records: DataFrame) -> DataFrame:
+    until = _merged_until(table)
+    return records.where(f"dump_date > DATE '{until}'") if until else records
 
 
 def touched_pages(arrived: DataFrame, everything: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -57,30 +70,33 @@ class ArticleEditTables:
         self.registered = table("article_reg_edits", "contributor", "bigint")
         self.anonymous = table("article_anon_edits", "iso2", "string")
 
-    def merge(self, records: DataFrame, delivery: str, ip_map: IpCountryMap) -> None:
-        """Add the revision records of a delivery, unless one of that name was added before."""
-        anonymous = records.where(f"{IS_ARTICLE} AND {IS_ANONYMOUS}")
-        located = ip_map.locate(anonymous.select(*PAGE, "revision", "ns", "contributor", "ip"))
-        registered = edits.article_reg_edits(distinct_revisions(records, "ns", "contributor"))
+    def catch_up(self, records: DataFrame, ip_map: IpCountryMap) -> None:
+        """Add the counts of those revision records whose delivery the tables do not hold yet."""
+        delivery = str(newest_delivery(records) or "")
+
+        def by_account(new: DataFrame) -> DataFrame:
+            return edits.article_reg_edits(distinct_revisions(new, "ns", "contributor"))
+
+        def by_country(new: DataFrame) -> DataFrame:
+            located = ip_map.locate(new.select(*PAGE, "revision", "ns", "contributor", "ip"))
+            return edits.article_anon_edits(located)
 
-        def add(table: KeyedTable, counts: DataFrame) -> None:
-            applied = table.labels()
-            if delivery in applied:
-                return
-            if applied:
-                counts = added_to_stored(table, counts)
-            table.upsert(counts.withColumn("delivery", F.lit(delivery)), delivery)
+        def add(table: KeyedTable, count: Callable[[DataFrame], DataFrame]) -> None:
+            if delivery > _merged_until(table):
+                counts = count(_unmerged(table, records))
+                totals = added_to_stored(table, counts) if table.labels() else counts
+                table.upsert(totals.withColumn("delivery", F.lit(delivery)), delivery)
 
         concurrently(
             self._spark,
-            lambda: add(self.registered, registered),
-            lambda: add(self.anonymous, edits.article_anon_edits(located)),
+            lambda: add(self.registered, by_account),
+            lambda: add(self.anonymous, by_country),
         )
 
-    def after(self, delivery: str) -> DataFrame:
-        """The rows of both tables, each with the ``action`` that the latest delivery took on it."""
+    def read(self) -> DataFrame:
+        """The rows of both tables, each with the ``action`` that the latest merge took on it."""
         action = (
-            F.when(F.col("delivery") != delivery, "kept")
+            F.when(F.col("delivery") != _merged_until(self.registered), "kept")
             .when(F.col("stored_revisions").isNull(), "inserted")
             .otherwise("updated")
         )
@@ -96,33 +112,28 @@ class ScoreTable:
             delivery string"""
         self.table = KeyedTable(spark, f"{root}/page_controversy", columns, PAGE)
 
-    def build(self, records: DataFrame, delivery: str) -> None:
-        """Score all pages of the revision records."""
-        self._store(self._scores(records.select(*PAGE).distinct(), records), delivery)
-
-    def rescore(self, all_records: DataFrame, new_records: DataFrame, delivery: str) -> None:
-        """Score anew, over their whole history, only the pages that have ``new_records``."""
-        if delivery in self.table.labels():
+    def catch_up(self, records: DataFrame) -> None:
+        """Score anew, over their whole history, only the pages that new deliveries touch."""
+        delivery = str(newest_delivery(records) or "")
+        if delivery <= _merged_until(self.table):
             return
-        needed = all_records.select(*PAGE, "revision", *_SCORED_COLUMNS)
-        touched, history = touched_pages(new_records, needed)
-        old = self.table.lookup(touched).selectExpr(*PAGE, "controversy_score AS old_score")
-        self._store(self._scores(touched, history).join(old, list(PAGE), "left"), delivery)
-
-    def after(self, delivery: str) -> DataFrame:
-        """Every page's score before and after the latest delivery, and whether it was rescored."""
-        rows = self.table.read().withColumn("rescored", F.col("delivery") == delivery)
+        history = records.select(*PAGE, "revision", "pos", "contributor", "ip", "sha1")
+        if self.table.labels():
+            pages, history = touched_pages(_unmerged(self.table, records), history)
+            stored = self.table.lookup(pages).selectExpr(*PAGE, "controversy_score AS old_score")
+            pages = pages.join(stored, list(PAGE), "left")
+        else:
+            pages = records.select(*PAGE).distinct()
+        scores = with_scores(pages, contested_pages(history.distinct()))
+        self.table.upsert(scores.withColumn("delivery", F.lit(delivery)), delivery)
+
+    def read(self) -> DataFrame:
+        """Every page's score before and after the latest merge, and whether that rescored it."""
+        rescored = F.col("delivery") == _merged_until(self.table)
         old_score = "if(rescored, old_score, controversy_score) AS old_score"
+        rows = self.table.read().withColumn("rescored", rescored)
         return rows.selectExpr(*PAGE, old_score, "controversy_score", "rescored")
 
-    @staticmethod
-    def _scores(pages: DataFrame, records: DataFrame) -> DataFrame:
-        history = distinct_revisions(records, *_SCORED_COLUMNS)
-        return with_scores(pages, contested_pages(history))
-
-    def _store(self, scores: DataFrame, delivery: str) -> None:
-        self.table.upsert(scores.withColumn("delivery", F.lit(delivery)), delivery)
-
 
 class TagHistoryTable:
     """Every geotag ever dumped: when it first appeared, last changed and whether it is gone."""

@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from editatlas.runtime import small_table
+from editatlas.literals import small_table
 from editatlas.storage import layout
 from editatlas.storage.journal import new_write_id
 from editatlas.storage.store import Store

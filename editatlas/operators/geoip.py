@@ -17,39 +17,43 @@ from editatlas.runtime import materialize_measured
 from editatlas.sources.ip_blocks import PREFIX_BITS
 
 _RANGE_BYTES = 192
+
+# The stem lengths that an IPv4 address has to look up, and those that any other address has to.
 _WITHIN_IPV4 = f"startswith(_stem, '{IPV4_PREFIX}')"
 _AROUND_IPV4 = f"startswith('{IPV4_PREFIX}', _stem)"
+_IPV4_LENGTHS = f"collect_set(if({_WITHIN_IPV4} OR {_AROUND_IPV4}, length(_stem), NULL))"
+_IPV6_LENGTHS = f"collect_set(if({_WITHIN_IPV4}, NULL, length(_stem)))"
+
+
+def _array(values: Iterable[object], sql_type: str) -> str:
+    return f"CAST(array({', '.join(map(quoted, values))}) AS array<{sql_type}>)"
 
 
 class IpCountryMap:
-    """Address ranges (see ``parse_networks``), prepared once for any number of lookups."""
+    """Address ranges (see ``parse_networks``), prepared once for any number of lookups.
+
+    Each range gets a rank that orders matches by narrowness, then by smallest code, with null last.
+    The best match is then a plain maximum, which needs no sort, and its code is read off the rank.
+    """
 
     def __init__(self, ranges: DataFrame):
-        lengths = "collect_set(CASE WHEN {} THEN length(_stem) END)"
+        stem = f"left(lo, int({PREFIX_BITS} DIV 4)) AS _stem"
         ranges, found = materialize_measured(
-            ranges.selectExpr(
-                f"left(lo, int({PREFIX_BITS} DIV 4)) AS _stem",
-                f"{PREFIX_BITS} AS bits",
-                "lo AS _lo",
-                "hi AS _hi",
-                "iso2",
-            ),
+            ranges.selectExpr(stem, f"{PREFIX_BITS} AS bits", "lo", "hi", "iso2"),
             num_ranges="count(*)",
-            codes="sort_array(collect_set(iso2), false)",
-            ipv4_lengths=lengths.format(f"{_WITHIN_IPV4} OR {_AROUND_IPV4}"),
-            ipv6_lengths=lengths.format(f"NOT {_WITHIN_IPV4}"),
+            codes="collect_set(iso2)",
+            ipv4_lengths=_IPV4_LENGTHS,
+            ipv6_lengths=_IPV6_LENGTHS,
         )
-        ipv4, ipv6 = (", ".join(map(str, sorted(found[f"ipv{v}_lengths"]))) for v in (4, 6))
-        self._stem_lengths = f"""CAST(CASE startswith(address, '{IPV4_PREFIX}')
-            WHEN true THEN array({ipv4}) WHEN false THEN array({ipv6}) END AS array<int>)"""
-
-        # One number orders the matches by narrowness, then by smallest code, with null last. The
-        # best match is then a plain maximum, which needs no sort, and the code is read back off it.
-        self._codes = f"CAST(array({', '.join(map(quoted, found['codes']))}) AS array<string>)"
+        self._stem_lengths = f"""CASE startswith(address, '{IPV4_PREFIX}')
+            WHEN true THEN {_array(sorted(found["ipv4_lengths"]), "int")}
+            WHEN false THEN {_array(sorted(found["ipv6_lengths"]), "int")} END"""
+        self._codes = _array(sorted(found["codes"], reverse=True), "string")
         self._code_slots = len(found["codes"]) + 1
-        rank = f"bits * {self._code_slots}L + coalesce(array_position({self._codes}, iso2), 0)"
-        ranked = ranges.selectExpr("_stem", "_lo", "_hi", f"{rank} AS _rank")
         self._broadcast = fits_broadcast(ranges.sparkSession, found["num_ranges"] * _RANGE_BYTES)
+
+        rank = f"bits * {self._code_slots}L + coalesce(array_position({self._codes}, iso2), 0)"
+        ranked = ranges.selectExpr("_stem", "lo AS _lo", "hi AS _hi", f"{rank} AS _rank")
         self._ranges = ranked.hint("broadcast" if self._broadcast else "merge")
 
     def locate(self, rows: DataFrame) -> DataFrame:

@@ -7,10 +7,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from editatlas.literals import empty_table
 from editatlas.operators import PAGE, controversy, edits, geotags, reverts
 from editatlas.operators.containment import HEXAGON_BAND_DEGREES, ShapeIndex
 from editatlas.operators.geoip import IpCountryMap
-from editatlas.runtime import concurrently, empty_table, materialize, output_folder
+from editatlas.runtime import concurrently, materialize, output_folder
 from editatlas.sources.boundaries import fix_country_codes, parse_layer
 from editatlas.sources.ip_blocks import parse_networks
 from editatlas.sources.tables import SCHEMAS, distinct_revisions, read_table

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from editatlas.jobs.merges import ArticleEditTables, ScoreTable, TagHistoryTable
+from editatlas.jobs.merges import ArticleEditTables, ScoreTable, TagHistoryTable, newest_delivery
 from editatlas.plans.dataset import open_dataset
 from editatlas.runtime import concurrently, materialize, output_folder
 from editatlas.streaming.geotags import ArticlePlacementStream
@@ -75,12 +75,10 @@ def merge_article_edits(
 ) -> DataFrame:
     """Store per-article edit counts, merge the newest delivery in, and say what it changed."""
     data = open_dataset(spark, data_dir)
-    earlier, newest, date = _split_off_newest(data.records())
     tables = ArticleEditTables(spark, output_folder(spark, out_dir, "merge"))
-    if not tables.registered.labels() or not tables.anonymous.labels():
-        tables.merge(earlier, "initial", data.ip_map)
-    tables.merge(newest, date, data.ip_map)
-    return tables.after(date)
+    tables.catch_up(_without_newest_delivery(data.records()), data.ip_map)
+    tables.catch_up(data.records(), data.ip_map)
+    return tables.read()
 
 
 def rescore_changed_pages(
@@ -88,11 +86,10 @@ def rescore_changed_pages(
 ) -> DataFrame:
     """Store controversy scores, then update only the pages that the newest delivery touches."""
     records = open_dataset(spark, data_dir).records()
-    earlier, newest, date = _split_off_newest(records)
     scores = ScoreTable(spark, output_folder(spark, out_dir, "merge"))
-    scores.build(earlier, "initial")
-    scores.rescore(records, newest, date)
-    return scores.after(date)
+    scores.catch_up(_without_newest_delivery(records))
+    scores.catch_up(records)
+    return scores.read()
 
 
 def merge_geo_tags(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -104,8 +101,5 @@ def merge_geo_tags(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     )
 
 
-def _split_off_newest(records: DataFrame) -> tuple[DataFrame, DataFrame, str]:
-    """The records of earlier deliveries, those of the newest one, and its date."""
-    date = records.agg(F.max("dump_date")).first()[0]
-    is_newest = F.col("dump_date") == F.lit(date)
-    return records.where(~is_newest), records.where(is_newest), str(date)
+def _without_newest_delivery(records: DataFrame) -> DataFrame:
+    return records.where(F.col("dump_date") < F.lit(newest_delivery(records)))

@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-import json
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
-from functools import cache
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from editatlas.storage import files
 
@@ -83,25 +80,6 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             files.remove_now(spark, folder)
 
 
-@cache
-def schema_of(columns: str) -> StructType:
-    """The schema that a list like ``"wiki string, page bigint"`` declares."""
-    return StructType.fromDDL(columns)
-
-
-def empty_table(spark: SparkSession, columns: str) -> DataFrame:
-    """No rows, with the declared columns."""
-    return spark.range(0).selectExpr(f"CAST(NULL AS struct<{columns}>) AS row").select("row.*")
-
-
-def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], columns: str) -> DataFrame:
-    """A few rows as part of the plan, so that reading them needs no Python workers."""
-    names = schema_of(columns).names
-    document = json.dumps([dict(zip(names, row)) for row in rows], default=str)
-    parsed = F.from_json(F.lit(document), f"array<struct<{columns}>>", {"mode": "FAILFAST"})
-    return spark.range(1, numPartitions=1).select(F.inline(parsed))
-
-
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Give costly parsing all cores when a scan has too few splits; large scans stay in place."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -4,25 +4,27 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from collections import defaultdict
 from collections.abc import Collection
 from dataclasses import dataclass
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from editatlas.runtime import empty_table, materialize
+from editatlas.literals import empty_table, small_table
+from editatlas.runtime import materialize
 from editatlas.sources.history_xml import DUMP, ELEMENT
-from editatlas.sources.tables import SCHEMAS
 from editatlas.storage import files
 
 # File names give the wiki, the date and, where a large wiki comes in parts, the part's number.
-_DATED = r"^(.+)-(\d{4}-?\d\d-?\d\d)-"
-HISTORY_FILE = _DATED + r"stub-meta-history(\d{0,4})\.xml(?:\.gz|\.bz2)?$"
-GEOTAG_FILE = _DATED + r"geo_tags(\d{0,4})\.sql(?:\.gz|\.bz2)?$"
-REVISION_FILE = _DATED + r"history-revisions(\d{0,4})\.csv(?:\.gz|\.bz2)?$"
-SCORE_FILE = _DATED + r"controversy_scores(\d{0,4})\.csv(?:\.gz|\.bz2)?$"
+_FILE_NAME = r"(.+)-(\d{{4}}-?\d\d-?\d\d)-{}(\d{{0,4}})\.{}(?:\.gz|\.bz2)?"
+HISTORY_FILE = _FILE_NAME.format("stub-meta-history", "xml")
+GEOTAG_FILE = _FILE_NAME.format("geo_tags", "sql")
+REVISION_FILE = _FILE_NAME.format("history-revisions", "csv")
+SCORE_FILE = _FILE_NAME.format("controversy_scores", "csv")
 
+_PIECE_COLUMNS = "name string, wiki string, dump_date date, seq bigint, text string"
 _PAGE_END = "</page>"
 _PAGE_START = r"<page[\s>]"
 _ROOT_END = r"</mediawiki>\s*\z|^\s*</[\w:.-]+>\s*\z"
@@ -66,88 +68,106 @@ def _of_dumps(rows: DataFrame, wikis: Wikis, date: dt.date | None) -> DataFrame:
     return rows if date is None else rows.where(f"dump_date = DATE '{date}'")
 
 
+class _File(NamedTuple):
+    """A file of a dump. Part 0 is the whole dump."""
+
+    name: str
+    wiki: str
+    dump_date: dt.date
+    part: int
+
+
 @dataclass(frozen=True)
 class DumpFolder:
     """Files like ``<wiki>-<date>-stub-meta-history.xml.gz`` and ``<wiki>-<date>-geo_tags.sql.gz``.
 
     Gzip cannot be split, so the task that reads a file only cuts it into rows and stores them.
     Parsing then runs on all cores. Plain and bzip2 files are read in parallel from the start.
+    Where a dump is there both whole and in numbered parts, the parts are read.
+
+    Only a history shows by its content where it should end. Any other file that cannot be read to
+    its end therefore fails the job.
     """
 
     spark: SparkSession
     folder: str
 
     def history(self, wikis: Wikis = None, date: dt.date | None = None) -> DataFrame:
-        """A file that is damaged or ends before its root does gets one more row, a bad page."""
-        names = self._names(HISTORY_FILE, wikis, date)
-        if not names:
-            return empty_table(self.spark, SCHEMAS["history_xml"])
-        pieces = self._pieces(names, HISTORY_FILE, lineSep=_PAGE_END, ignoreCorruptFiles="true")
-        start = f"regexp_instr(value, r'{_PAGE_START}')"
-        element = f"concat(regexp_substr(value, r'(?s){_PAGE_START}.*'), '{_PAGE_END}')"
-        pages = pieces.where(f"{start} > 0").selectExpr(*ELEMENT, f"{element} AS page_xml")
-        closed = pieces.where(f"CASE WHEN {start} = 0 THEN value RLIKE r'{_ROOT_END}' END")
-        expected = self.spark.range(1).select(F.explode(F.lit(names)).alias("file"))
-        unclosed = _with_origin(expected.join(closed, "file", "left_anti"), HISTORY_FILE, "-1")
-        return pages.unionByName(
-            unclosed.selectExpr(*ELEMENT, "concat(file, ' ends too early') AS page_xml")
+        """A missing part, or a file that ends before its root element does, gives a bad page."""
+        found = self._files(HISTORY_FILE, wikis, date)
+        gzipped = [file for file in found if file.name.endswith(".gz")]
+        splittable = [file for file in found if file not in gzipped]
+        # Damage to a gzip file always costs its closing tag, so it can safely be read leniently.
+        pieces = self._pieces(gzipped, _PAGE_END, lenient=True).unionByName(
+            self._pieces(splittable, _PAGE_END)
+        )
+        is_end = F.expr(f"NOT text RLIKE r'{_PAGE_START}' AND text RLIKE r'{_ROOT_END}'")
+        element = f"coalesce(regexp_substr(text, r'(?s){_PAGE_START}.*'), text) || '{_PAGE_END}'"
+        pages = pieces.where(~is_end).selectExpr(*ELEMENT, f"{element} AS page_xml")
+        unfinished = self._table(found + _missing_parts(found)).join(
+            materialize(pieces.where(is_end).select("name")), "name", "left_anti"
         )
+        complaint = "name || ' is missing or ends too early' AS page_xml"
+        return pages.unionByName(unfinished.selectExpr(*DUMP, "-1 - part AS seq", complaint))
 
     def geotags(self, wikis: Wikis = None, date: dt.date | None = None) -> DataFrame:
-        names = self._names(GEOTAG_FILE, wikis, date)
-        if not names:
-            return empty_table(self.spark, SCHEMAS["geotag_sql"])
-        lines = self._pieces(names, GEOTAG_FILE, lineSep="\n")
-        return lines.selectExpr(*DUMP, "seq AS line_no", "binary(value) AS raw_line")
+        lines = self._pieces(self._files(GEOTAG_FILE, wikis, date), "\n")
+        return lines.selectExpr(*DUMP, "seq AS line_no", "binary(text) AS raw_line")
 
     def revision_exports(self, wikis: Wikis = None, date: dt.date | None = None) -> DataFrame:
         """``(wiki, line_no, raw_line)`` of each ``<wiki>-<date>-history-revisions.csv.gz``."""
-        return self._csv_lines(REVISION_FILE, wikis, date)
+        return self._csv_lines(self._files(REVISION_FILE, wikis, date))
 
     def score_exports(self, wikis: Wikis = None, date: dt.date | None = None) -> DataFrame:
         """``(wiki, line_no, raw_line)`` of each ``<wiki>-<date>-controversy_scores.csv.gz``."""
-        return self._csv_lines(SCORE_FILE, wikis, date)
+        return self._csv_lines(self._files(SCORE_FILE, wikis, date))
 
     def available(self) -> list[tuple[str, dt.date]]:
-        return sorted({_origin(HISTORY_FILE, name) for name in self._names(HISTORY_FILE)})
-
-    def _csv_lines(self, pattern: str, wikis: Wikis, date: dt.date | None) -> DataFrame:
-        names = self._names(pattern, wikis, date)
-        if not names:
-            return empty_table(self.spark, SCHEMAS["revision_csv"])
-        lines = self._pieces(names, pattern, lineSep="\n")
-        return lines.selectExpr("wiki", "seq AS line_no", "value AS raw_line")
-
-    def _names(self, pattern: str, wikis: Wikis = None, date: dt.date | None = None) -> list[str]:
-        names = [n for n in files.list_names(self.spark, self.folder) if re.match(pattern, n)]
-        origins = {name: _origin(pattern, name) for name in names}
-        return [
-            name
-            for name, (wiki, dumped) in origins.items()
-            if (wikis is None or wiki in wikis) and date in (None, dumped)
-        ]
-
-    def _pieces(self, names: list[str], pattern: str, **options: str) -> DataFrame:
-        """The files cut at a separator, with ``seq`` rising through each dump.
+        return sorted({(file.wiki, file.dump_date) for file in self._files(HISTORY_FILE)})
+
+    def _files(self, pattern: str, wikis: Wikis = None, date: dt.date | None = None) -> list[_File]:
+        dumps: dict[tuple, dict[int, _File]] = defaultdict(dict)
+        for name in files.list_names(self.spark, self.folder):
+            if match := re.fullmatch(pattern, name):
+                file = _File(name, match[1], parse_date(match[2]), int(match[3] or 0))
+                if (wikis is None or file.wiki in wikis) and date in (None, file.dump_date):
+                    dumps[file.wiki, file.dump_date].setdefault(file.part, file)
+        return [f for parts in dumps.values() for f in parts.values() if f.part or len(parts) == 1]
+
+    def _table(self, found: list[_File]) -> DataFrame:
+        return small_table(self.spark, found, "name string, wiki string, dump_date date, part long")
+
+    def _csv_lines(self, found: list[_File]) -> DataFrame:
+        return self._pieces(found, "\n").selectExpr("wiki", "seq AS line_no", "text AS raw_line")
+
+    def _pieces(self, found: list[_File], separator: str, lenient: bool = False) -> DataFrame:
+        """The ``text`` of the files between separators, with ``seq`` rising through each dump.
 
         A split has more bytes than pieces, so its offset plus a row counter keeps the file order.
         """
-        text = self.spark.read.options(**options).text([f"{self.folder}/{name}" for name in names])
+        if not found:
+            return empty_table(self.spark, _PIECE_COLUMNS)
+        paths = [f"{self.folder}/{file.name}" for file in found]
+        text = self.spark.read.option("ignoreCorruptFiles", lenient).text(paths, lineSep=separator)
         offset = f"_metadata.file_block_start + (monotonically_increasing_id() & {2**33 - 1})"
-        pieces = text.selectExpr("value", "_metadata.file_name AS file", f"{offset} AS place")
-        return materialize(_with_origin(pieces, pattern, "place"))
+        name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+        return materialize(
+            text.selectExpr("value AS text", f"{name} AS name", f"{offset} AS place")
+            .join(F.broadcast(self._table(found)), "name", "left")
+            .selectExpr("name", *DUMP, "shiftleft(part, 48) + place AS seq", "text")
+        )
 
 
-def _origin(pattern: str, name: str) -> tuple[str, dt.date]:
-    wiki, date, _ = re.match(pattern, name).groups()
-    return wiki, dt.datetime.strptime(date.replace("-", ""), "%Y%m%d").date()
+def parse_date(text: str) -> dt.date:
+    """A dump date written like ``20240120`` or ``2024-01-20``."""
+    return dt.datetime.strptime(text.replace("-", ""), "%Y%m%d").date()
 
 
-def _with_origin(rows: DataFrame, pattern: str, place: str) -> DataFrame:
-    wiki, date, part = (f"regexp_extract(file, r'{pattern}', {group})" for group in (1, 2, 3))
-    return rows.selectExpr(
-        "*",
-        f"{wiki} AS wiki",
-        f"to_date(replace({date}, '-', ''), 'yyyyMMdd') AS dump_date",
-        f"shiftleft(bigint(concat('0', {part})), 48) + {place} AS seq",
-    )
+def _missing_parts(found: list[_File]) -> list[_File]:
+    """The parts whose number is skipped before one that is there."""
+    present = {file[1:] for file in found}
+    return [
+        _File(f"part {part - 1}", wiki, date, part - 1)
+        for _, wiki, date, part in found
+        if part > 1 and (wiki, date, part - 1) not in present
+    ]

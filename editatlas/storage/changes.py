@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from editatlas.runtime import empty_table, schema_of
+from editatlas.literals import empty_table, schema_of
 from editatlas.storage.journal import Journal, new_write_id
 
 # After this many batches, the current rows are written out so that readers can skip the rest.

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editatlas.functions.text import TIME_FORMAT, is_one_of
-from editatlas.runtime import empty_table, schema_of
+from editatlas.literals import empty_table, schema_of
 from editatlas.storage import files
 from editatlas.storage.journal import Journal, new_write_id
 from editatlas.storage.layout import Table

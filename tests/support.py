@@ -13,8 +13,8 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from editatlas.literals import small_table
 from editatlas.plans.catalog import sql_steps
-from editatlas.runtime import small_table
 from editatlas.sources.tables import SCHEMAS
 
 START = dt.datetime(2020, 1, 1)

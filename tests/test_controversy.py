@@ -2,9 +2,9 @@ import random
 
 import pytest
 
+from editatlas.literals import small_table
 from editatlas.operators import controversy, reverts
 from editatlas.operators.sequences import SEGMENT_SETTING
-from editatlas.runtime import small_table
 from editatlas.sources.tables import distinct_revisions
 from tests import brute_force
 from tests.support import assert_same_rows, page_records, table

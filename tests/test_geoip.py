@@ -6,9 +6,9 @@ import random
 import pytest
 
 from editatlas.functions.addresses import mask_addresses, with_address
+from editatlas.literals import small_table
 from editatlas.operators.geoip import IpCountryMap
 from editatlas.operators.joins import BROADCAST_LIMIT_SETTING
-from editatlas.runtime import small_table
 from editatlas.sources.ip_blocks import parse_networks
 from tests import brute_force
 from tests.support import assert_same_rows, table

@@ -3,10 +3,10 @@ import random
 
 import pytest
 
+from editatlas.literals import small_table
 from editatlas.operators.containment import ShapeIndex, roughly_containing
 from editatlas.operators.joins import BROADCAST_LIMIT_SETTING
 from editatlas.operators.nearest import nearest_features
-from editatlas.runtime import small_table
 from editatlas.sources.boundaries import fix_country_codes, parse_layer, read_feature_files
 from tests import brute_force
 from tests.support import assert_same_rows, box, multi_polygon, polygon, table

@@ -4,12 +4,12 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from editatlas.literals import small_table
 from editatlas.operators import pagerank
 from editatlas.operators.camps import conflict_camps
 from editatlas.operators.components import connected_components
 from editatlas.plans.conflict import queries
 from editatlas.reports.conflicts import revert_rank
-from editatlas.runtime import small_table
 from tests import brute_force
 from tests.support import Definitions, assert_same_rows, connect
 

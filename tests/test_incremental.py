@@ -7,10 +7,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from editatlas.jobs.merges import ArticleEditTables, ScoreTable, TagHistoryTable
+from editatlas.literals import small_table
 from editatlas.operators.containment import ShapeIndex
 from editatlas.operators.geoip import IpCountryMap
 from editatlas.plans.incremental import queries
-from editatlas.runtime import small_table
 from editatlas.sources.boundaries import parse_layer
 from editatlas.sources.ip_blocks import parse_networks
 from editatlas.sources.tables import SCHEMAS
@@ -113,14 +113,20 @@ def test_a_failed_batch_counts_once_after_a_restart(spark, tmp_path, ip_map, aft
     assert_same_rows(deliver(job, records[1:]), [(START.date(), "aawiki", 7, "NA", 3)])
 
 
-def test_merging_a_delivery_twice_adds_it_once(spark, tmp_path, ip_map):
+def delivered(spark, *deliveries):
+    """Revision records that came in one delivery a year."""
+    rows = [(*record[:-1], date) for date, some in zip(YEARS, deliveries) for record in some]
+    return table(spark, "revision_history", rows)
+
+
+def test_a_merge_takes_in_every_missed_delivery_once(spark, tmp_path, ip_map):
     records = page_records(1, "ABc-" + "AD-", "x" * 7)
     tables = ArticleEditTables(spark, str(tmp_path))
-    tables.merge(table(spark, "revision_history", records[:4]), "january", ip_map)
+    tables.catch_up(delivered(spark, records[:4]), ip_map)
     for _ in range(2):
-        tables.merge(table(spark, "revision_history", records[4:] * 2), "february", ip_map)
+        tables.catch_up(delivered(spark, records[:4], records[4:5], records[5:] * 2), ip_map)
     assert_same_rows(
-        tables.after("february").drop("wiki", "page"),
+        tables.read().drop("wiki", "page"),
         [
             (ord("A"), None, 2, "updated"),
             (ord("B"), None, 1, "kept"),
@@ -134,12 +140,11 @@ def test_merging_a_delivery_twice_adds_it_once(spark, tmp_path, ip_map):
 def test_rescoring_twice_keeps_the_old_score(spark, tmp_path):
     *earlier, newest = page_records(2, "BABAcA", "yyyyyy") + page_records(1, "AABABcB", "xxxxxxx")
     scores = ScoreTable(spark, str(tmp_path))
-    scores.build(table(spark, "revision_history", earlier), "january")
-    new = table(spark, "revision_history", [newest, *page_records(3, "A", "x")])
+    scores.catch_up(delivered(spark, earlier))
     for _ in range(2):
-        scores.rescore(table(spark, "revision_history", earlier).union(new), new, "february")
+        scores.catch_up(delivered(spark, earlier, [newest, *page_records(3, "A", "x")]))
     assert_same_rows(
-        scores.after("february").drop("wiki"),
+        scores.read().drop("wiki"),
         [(1, 0, 6, True), (2, 6, 6, False), (3, None, 0, True)],
     )
 

@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from editatlas.literals import small_table
 from editatlas.models import (
     automated_accounts,
     communities,
@@ -20,7 +21,6 @@ from editatlas.models import (
 )
 from editatlas.plans.dataset import Dataset
 from editatlas.plans.learning import queries
-from editatlas.runtime import small_table
 from editatlas.storage import layout
 from editatlas.storage.store import Store
 from tests.support import START, Definitions, assert_same_rows, connect, page_records, table

@@ -1,5 +1,6 @@
 """The dump text here is made up for the tests, and much of it is deliberately corrupted."""
 
+import bz2
 import datetime as dt
 import gzip
 
@@ -163,15 +164,17 @@ def test_csv_lines_parse_like_the_standard_library(spark):
         assert found.get(number, "header") == brute_force.parse_csv_line(line), line
 
 
-def test_a_split_file_keeps_its_pages_in_order(spark, tmp_path, setting):
-    setting("spark.sql.files.maxPartitionBytes", 3000)
+def test_split_files_and_parts_keep_their_pages_in_order(spark, tmp_path, setting):
+    setting("spark.sql.files.maxPartitionBytes", 1000)
     pages = [page_xml(page_records(page, "Ab-", "xy_")) for page in range(60)]
-    for part, some in ((2, pages[:40]), (10, pages[40:])):
-        name = f"aawiki-20200120-stub-meta-history{part}.xml"
+    parts = {part + 1: pages[5 * part : 5 * part + 5] for part in range(12)} | {"": pages}
+    for part, some in parts.items():
+        name = f"a+ éwiki-20200120-stub-meta-history{part}.xml"
         (tmp_path / name).write_text(f"<mediawiki><siteinfo/>{''.join(some)}</mediawiki>")
     history = DumpFolder(spark, str(tmp_path)).history()
     assert [row.page_xml for row in history.orderBy("seq").collect()] == pages
-    assert flatten_revisions(parse_pages(history)[0]).count() == 180
+    parsed, dumps = parse_pages(history)
+    assert dumps == [("a+ éwiki", DELIVERY)] and flatten_revisions(parsed).count() == 180
 
 
 def test_damaged_files_give_bad_pages_and_spare_the_others(spark, tmp_path):
@@ -184,13 +187,17 @@ def test_damaged_files_give_bad_pages_and_spare_the_others(spark, tmp_path):
         "midpagewiki": gzip.compress(f"<mediawiki>{pages[0]}{pages[1][:-7]}".encode()),
         "unclosedwiki": gzip.compress(f"<mediawiki>{pages[0]}".encode()),
         "junkwiki": b"not gzip",
+        "headlesswiki": gzip.compress(f"<mediawiki>{pages[0]}{pages[1][4:]}</mediawiki>".encode()),
     }
     for wiki, content in damaged.items():
         (tmp_path / f"{wiki}-20200120-stub-meta-history.xml.gz").write_bytes(content)
+    (tmp_path / "gapwiki-20200120-stub-meta-history2.xml.gz").write_bytes(whole)
+    in_bzip2 = bz2.compress(gzip.decompress(whole))
+    (tmp_path / "bzipwiki-20200120-stub-meta-history.xml.bz2").write_bytes(in_bzip2)
     folder = DumpFolder(spark, str(tmp_path))
     parsed = parse_pages(folder.history())[0].collect()
-    assert {row.wiki for row in parsed if row.problem} == set(damaged)
-    assert sum(row.wiki == "wholewiki" for row in parsed) == 300
+    assert {row.wiki for row in parsed if row.problem} == {*damaged, "gapwiki"}
+    assert sum(row.wiki in ("wholewiki", "bzipwiki") for row in parsed) == 600
     assert folder.history(date=dt.date(2021, 1, 1)).isEmpty()
     assert good_tags(parse_tuples(folder.geotags(["wholewiki"], DELIVERY))).count() == 1
 

@@ -4,8 +4,8 @@ from collections import Counter
 
 import pytest
 
+from editatlas.literals import small_table
 from editatlas.operators.proximity import chained_spots, counts_within
-from editatlas.runtime import small_table
 from tests import brute_force
 from tests.support import assert_same_rows
 

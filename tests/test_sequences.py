@@ -4,13 +4,13 @@ import random
 
 import pytest
 
+from editatlas.literals import small_table
 from editatlas.operators.sequences import (
     SEGMENT_SETTING,
     document_order,
     earlier_matches,
     with_neighbours,
 )
-from editatlas.runtime import small_table
 from tests.support import assert_same_rows
 
 COLUMNS = "wiki string, page bigint, pos bigint, revision bigint, value string"

@@ -5,7 +5,7 @@ from urllib.parse import unquote, urlparse
 import pytest
 
 from editatlas import runtime
-from editatlas.runtime import small_table
+from editatlas.literals import small_table
 from editatlas.storage import layout
 from editatlas.storage.changes import KeyedTable
 from editatlas.storage.store import Store

@@ -5,7 +5,7 @@ from hypothesis import strategies as st
 
 from editatlas.functions import text
 from editatlas.functions.revisions import hour_number, month_of, seconds_between
-from editatlas.runtime import small_table
+from editatlas.literals import small_table
 
 
 def evaluate(spark, column, cases, sql_type="string"):
