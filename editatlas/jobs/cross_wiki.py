@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from editatlas.functions.text import is_language_edition, size_pretty
 from editatlas.operators import edits
-from editatlas.operators.wikis import tagged_union, wiki_stats
+from editatlas.operators.wikis import list_wikis, tagged_union, wiki_stats
 from editatlas.operators.years import page_years
 from editatlas.runtime import concurrently
 from editatlas.storage import layout
@@ -21,17 +21,30 @@ _OFFERED_TABLES = (
     layout.ARTICLE_COUNTRY,
     layout.ARTICLE_PROVINCE,
 )
-_OTHER_VIEWS = (
-    layout.REVISIONS,
-    layout.GEO_TAGS,
+_QUERYABLE_TABLES = (
+    *layout.WIKI_TABLES,
+    *layout.CROSS_WIKI_TABLES,
     layout.COUNTRIES,
     layout.PROVINCES,
     layout.HEXBINS,
+    layout.IP_RANGES,
+    layout.MALFORMED_NETWORKS,
+    layout.PAGE_CONTROVERSY_BY_DUMP,
+    layout.GEO_TAGS_BY_DUMP,
     layout.DUMP_REPORTS,
-    *layout.CROSS_WIKI_TABLES,
+    layout.HISTORY_QUARANTINE,
+    layout.GEOTAG_QUARANTINE,
+    layout.REVISION_CSV_QUARANTINE,
+    layout.SCORE_CSV_QUARANTINE,
 )
 
 
+def stored_wikis(store: Store) -> DataFrame:
+    """The language editions of the store, and whether each has revisions, tags and scores."""
+    tables = (layout.PAGE_STATS, layout.GEO_TAGS, layout.PAGE_CONTROVERSY)
+    return list_wikis({table.name: store.read(table) for table in tables})
+
+
 def cross_wiki_relations(store: Store) -> dict[str, DataFrame]:
     """Seven relations over all stored language editions, each a single scan."""
     relations = {"view_article_revisions": edits.article_revisions(store.read(layout.REVISIONS))}
@@ -88,11 +101,19 @@ def wiki_sizes(store: Store) -> DataFrame:
 
 
 def register_views(store: Store) -> list[str]:
-    """Offer the store's tables and relations to ``spark.sql``, and give their names."""
-    views = {table.name: store.read(table) for table in _OTHER_VIEWS} | cross_wiki_relations(store)
-    views["view_article_anon_revisions"] = edits.article_anon_revisions(views["revisions"])
-    views["table_sizes"] = table_sizes(store)
-    views["wiki_sizes"] = wiki_sizes(store)
+    """Offer the store to ``spark.sql``, and give the names of the views.
+
+    Tables keep their names and show all wikis; ``cross_wiki_<name>`` shows the language editions.
+    """
+    views = {table.name.replace("/", "_"): store.read(table) for table in _QUERYABLE_TABLES}
+    views |= {f"cross_wiki_{name}": rows for name, rows in cross_wiki_relations(store).items()}
+    views |= {
+        "view_article_revisions": edits.article_revisions(views["revisions"]),
+        "view_article_anon_revisions": edits.article_anon_revisions(views["revisions"]),
+        "stored_wikis": stored_wikis(store),
+        "table_sizes": table_sizes(store),
+        "wiki_sizes": wiki_sizes(store),
+    }
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
     return sorted(views)

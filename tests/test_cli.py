@@ -71,6 +71,7 @@ def test_load_query_and_reload(spark, site):
     statement = "SELECT count(*) FROM view_article_anon_revisions JOIN wiki_sizes USING (wiki)"
     main(["sql", "--store", store.root, "--statement", statement, "--save", f"{site}/count"])
     assert spark.read.parquet(f"{site}/count").first()[0] == 8
+    assert_same_rows(spark.table("stored_wikis").select("name"), [("aawiki",), ("b_bwiki",)])
 
     for _ in range(2):
         run(site, "reload --store @store --dumps @newer")
