@@ -29,11 +29,6 @@ def article_geotag_primary(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_dataset(spark, data_dir).primary_tags(*geotags.TAG_ATTRIBUTES)
 
 
-def country_code_fix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The countries' ISO codes, with those that the world map lacks filled in."""
-    return open_dataset(spark, data_dir).countries().drop("pop_est")
-
-
 def point_in_polygon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every earth geotag, on any page, with exactly the countries that strictly contain it."""
     data = open_dataset(spark, data_dir)
