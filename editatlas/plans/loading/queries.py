@@ -20,6 +20,7 @@ from editatlas.runtime import concurrently
 from editatlas.sources.dumps import DumpTables
 from editatlas.sources.editions import parse_editions
 from editatlas.sources.history_xml import DUMP, flatten_revisions, parse_pages
+from editatlas.sources.revision_csv import good_records
 from editatlas.storage import layout
 from editatlas.storage.store import Store
 
@@ -167,7 +168,7 @@ def multiwiki_article_revisions(
     edited = dumped.where("num_revisions > 0")
     latest = edited.groupBy("wiki").agg(F.expr("max(dump_date) AS dump_date"))
     newest = dumped.join(lookup_side(latest, row_bytes="64"), list(DUMP))
-    sources = [recorded, exported, exports.located_revisions(newest, data.ip_map)]
+    sources = [recorded, good_records(exported), exports.located_revisions(newest, data.ip_map)]
     revisions = wikis.union_all(source.select(*recorded.columns) for source in sources)
     return edits.article_revisions(revisions).where(is_language_edition())
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -67,6 +67,12 @@ def materialize_measured(rows: DataFrame, **metrics: str) -> tuple[DataFrame, di
     return materialize(rows.observe(observation, *columns)), observation.get
 
 
+def materialize_listing(rows: DataFrame, unit: Sequence[str]) -> tuple[DataFrame, list[tuple]]:
+    """Like ``materialize``, also giving the few wikis or dumps that the columns ``unit`` name."""
+    rows, found = materialize_measured(rows, units=f"collect_set(struct({', '.join(unit)}))")
+    return rows, sorted(map(tuple, found["units"]))
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """On leaving the block, remove the tables that ``materialize`` itself created within it."""

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from editatlas.functions.text import parse_as, strip_invalid_utf8
-from editatlas.runtime import spread
+from editatlas.runtime import materialize_listing, spread
 from editatlas.sources.history_xml import DUMP
 from editatlas.sources.tables import TAG_FIELDS
 
@@ -59,11 +59,12 @@ def _problem() -> Column:
     return F.expr(f"CASE {' '.join(checks)} END")
 
 
-def parse_tuples(lines: DataFrame) -> DataFrame:
-    """One typed row per tuple of the INSERT lines; a bad one has a ``problem`` and its ``record``.
+def parse_tuples(lines: DataFrame) -> tuple[DataFrame, list[tuple]]:
+    """Parse the INSERT lines once, into an intermediate table. Also gives the dumps seen.
 
-    A line without tuples gives one row with ``is_tuple`` false, so that an empty dump is still
-    seen. Commas, brackets and semicolons inside quoted text do not split anything.
+    Each tuple is one typed row; a bad one has a ``problem`` and its text as ``record``. A line
+    without tuples gives one row with ``is_tuple`` false, so that an empty dump is still seen.
+    Commas, brackets and semicolons inside quoted text do not split anything.
     """
     line = [*DUMP, "line_no"]
     values = "if(startswith(text, 'INSERT'), substr(text, nullif(instr(text, 'VALUES'), 0)), NULL)"
@@ -73,7 +74,7 @@ def parse_tuples(lines: DataFrame) -> DataFrame:
         f"{_value(f'fields[{index}]', sql_type)} AS {name}"
         for index, (name, sql_type) in enumerate(TAG_FIELDS.items())
     ]
-    return (
+    parsed = (
         spread(lines, *line)
         .select(*line, strip_invalid_utf8("raw_line").alias("text"))
         .selectExpr(*line, f"explode_outer({tuples}) AS tuple")
@@ -88,6 +89,7 @@ def parse_tuples(lines: DataFrame) -> DataFrame:
             "CASE WHEN problem IS NOT NULL THEN tuple END AS record",
         )
     )
+    return materialize_listing(parsed, DUMP)
 
 
 def good_tags(tuples: DataFrame) -> DataFrame:

@@ -13,7 +13,10 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "6g",
-        # Thousands of tiny jobs gain nothing from large memory pages or the optimising compiler.
+        # The rest lowers the fixed cost of thousands of tiny jobs.
+        "spark.default.parallelism": "3",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.buffer.pageSize": "2m",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }

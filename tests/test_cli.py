@@ -99,6 +99,10 @@ def test_exported_files_load_again(spark, site):
     assert_same_rows(reloaded.read(layout.REVISIONS), revisions)
     assert_same_rows(reloaded.read(layout.PAGE_CONTROVERSY).drop("wiki"), [(0, 1, 6), (0, 2, 0)])
 
+    (site / "csv" / "aawiki-20210120-controversy_scores.csv").write_text("ns,pageid,controversy\n")
+    run(site, "load-scores --store @reloaded --dumps @csv --date 20210120")
+    assert reloaded.read(layout.PAGE_CONTROVERSY).isEmpty()
+
 
 def test_list_describes_every_query(capsys):
     main(["list"])

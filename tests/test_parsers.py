@@ -136,7 +136,7 @@ def test_pages_parse_like_the_standard_library(spark, setting, fragment_bytes):
 
 def parse_sql(spark, lines):
     rows = [("aawiki", DELIVERY, *row) for row in enumerate(lines)]
-    return parse_tuples(spark.createDataFrame(rows, SCHEMAS["geotag_sql"]))
+    return parse_tuples(spark.createDataFrame(rows, SCHEMAS["geotag_sql"]))[0]
 
 
 def test_tuples_parse_like_a_character_scanner(spark):
@@ -158,7 +158,7 @@ def test_csv_lines_parse_like_the_standard_library(spark):
     lines = table(spark, "revision_csv", [("aawiki", *row) for row in enumerate(CSV_LINES)])
     found = {
         row.line_no: None if row.problem else tuple(row[name] for name in REVISION_FIELDS)
-        for row in parse_lines(lines).collect()
+        for row in parse_lines(lines)[0].where("NOT is_header").collect()
     }
     for number, line in enumerate(CSV_LINES):
         assert found.get(number, "header") == brute_force.parse_csv_line(line), line
@@ -199,7 +199,7 @@ def test_damaged_files_give_bad_pages_and_spare_the_others(spark, tmp_path):
     assert {row.wiki for row in parsed if row.problem} == {*damaged, "gapwiki"}
     assert sum(row.wiki in ("wholewiki", "bzipwiki") for row in parsed) == 600
     assert folder.history(date=dt.date(2021, 1, 1)).isEmpty()
-    assert good_tags(parse_tuples(folder.geotags(["wholewiki"], DELIVERY))).count() == 1
+    assert good_tags(parse_tuples(folder.geotags(["wholewiki"], DELIVERY))[0]).count() == 1
 
 
 def test_edition_file(spark, tmp_path):
