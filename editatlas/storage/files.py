@@ -36,7 +36,15 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
-    if not system.rename(draft, _locate(spark, path)[1]):
+    publish(spark, f"{path}.draft", path)
+
+
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a file or folder that this application has just written its final, unused name."""
+    system, target = _locate(spark, path)
+    if not system.exists(target.getParent()):
+        system.mkdirs(target.getParent())
+    if not system.rename(_locate(spark, draft)[1], target):
         raise OSError(f"could not publish {path}")
 
 

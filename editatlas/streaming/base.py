@@ -11,7 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from editatlas.runtime import materialize, scratch_scope
 from editatlas.sources.tables import SCHEMAS
+from editatlas.storage import files
 from editatlas.storage.changes import KeyedTable
+from editatlas.storage.journal import new_write_id
 
 # A copy may follow its original by years, so no watermark may forget a key. Unless the session
 # says otherwise, that state is kept on disk rather than on the executors' heaps.
@@ -50,7 +52,7 @@ class TableStream(ABC):
     def follow(
         self, folder: str, files_per_batch: int | None = None, interval: str | None = None
     ) -> StreamingQuery:
-        """Process the Parquet files that arrive in ``folder``.
+        """Process the Parquet files that arrive in ``folder`` or below it.
 
         With an ``interval`` like ``"1 minute"`` the query runs until it is stopped; without one
         it ends when it has caught up.
@@ -60,7 +62,7 @@ class TableStream(ABC):
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
-            self.prepare(reader.parquet(folder))
+            self.prepare(reader.parquet(folder, recursiveFileLookup=True))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.root}/progress")
             .foreachBatch(self._on_batch)
@@ -75,9 +77,13 @@ class TableStream(ABC):
         The rows arrive in several deliveries, in no useful order. The query stops after each and
         restarts from its saved progress, as it does when a scheduler runs it.
         """
-        arrivals = f"{self.root}/arrivals"
-        for delivery in rows.randomSplit([1.0] * deliveries, seed=0):
-            delivery.write.mode("append").parquet(arrivals)
+        write_id = new_write_id()
+        drafts, arrivals = f"{self.root}/drafts/{write_id}", f"{self.root}/arrivals"
+        dealt = rows.selectExpr("*", f"int(rand(0) * {deliveries}) AS delivery")
+        dealt.write.partitionBy("delivery").parquet(drafts)
+        folders = [n for n in files.list_names(self.spark, drafts) if n.startswith("delivery=")]
+        for number, folder in enumerate(folders):
+            files.publish(self.spark, f"{drafts}/{folder}", f"{arrivals}/{write_id}-{number}")
             self.follow(arrivals).awaitTermination()
         return self.table.read()
 
