@@ -34,20 +34,12 @@ class Form:
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """A run of these ASCII characters is a secret if some ``window`` of it has ``min_bits``."""
+    """A run of these characters is a secret if some ``window`` of it has ``min_bits``."""
 
-    characters: str
+    alphabet: str
     window: int
     min_bits: float
 
-    @property
-    def alphabet(self) -> str:
-        return "".join(re.findall(f"[{self.characters}]", string.printable))
-
-    @property
-    def run_pattern(self) -> str:
-        return f"(?<![{self.characters}])[{self.characters}]{{{self.window},}}+"
-
 
 @dataclass(frozen=True)
 class SecretRules:
@@ -66,9 +58,9 @@ class SecretRules:
     )
     # Hexadecimal, base 32 or 36, and base 64. Random strings exceed these entropies; words do not.
     classes: tuple[CharacterClass, ...] = (
-        CharacterClass("0-9a-fA-F", window=20, min_bits=3.0),
-        CharacterClass("A-Z0-9", window=20, min_bits=3.5),
-        CharacterClass("A-Za-z0-9+/_=-", window=24, min_bits=4.1),
+        CharacterClass(string.hexdigits, window=20, min_bits=3.0),
+        CharacterClass(string.ascii_uppercase + string.digits, window=20, min_bits=3.5),
+        CharacterClass(string.ascii_letters + string.digits + "+/_=-", window=24, min_bits=4.1),
     )
     # Numbers, words in one case, names in camel case, UUIDs, placeholders and counting strings.
     allowed: tuple[str, ...] = (
@@ -180,9 +172,18 @@ def _random_runs(text: Column, rules: SecretRules) -> Column:
             is_random = peak_entropy(run["value"], characters) >= characters.min_bits
             return ~run["value"].rlike(allowed) & is_random
 
-        return F.filter(_matches(text, characters.run_pattern), is_secret)
+        runs = _matches(text, _run_pattern(characters.alphabet, characters.window))
+        return F.filter(runs, is_secret)
+
+    # Few texts have a long run of any class, and one pass over all alphabets rules out the rest.
+    alphabets = "".join(characters.alphabet for characters in rules.classes)
+    has_run = text.rlike(_run_pattern(alphabets, min(c.window for c in rules.classes)))
+    return F.when(has_run, F.concat(*map(of_class, rules.classes))).otherwise(F.array())
+
 
-    return F.concat(*map(of_class, rules.classes))
+def _run_pattern(alphabet: str, min_length: int) -> str:
+    member = f"[{re.escape(alphabet)}]"
+    return f"(?<!{member}){member}{{{min_length},}}+"
 
 
 def _matches(text: Column, pattern: str) -> Column:

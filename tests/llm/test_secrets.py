@@ -43,7 +43,7 @@ def all_spans(text):
     random_runs = {
         ("entropy", *run.span())
         for kind in SecretRules().classes
-        for run in re.finditer(f"[{kind.characters}]{{{kind.window},}}", text)
+        for run in re.finditer(f"[{kind.alphabet}]{{{kind.window},}}", text)
         if "example" not in run[0] and entropy(run[0], kind.window) >= kind.min_bits
     }
     return sorted(known_forms(text) + sorted(random_runs), key=lambda span: span[1])
