@@ -26,17 +26,22 @@ _LOCAL_NORMALIZERS = {"NFC", "NFD", "Lowercase", "StripAccents"}
 _LOCAL_PRE_TOKENIZERS = {"ByteLevel", "Digits", "Punctuation"}
 _SPACE_COLLAPSER = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 
-# Pre-tokenizers that cut at all white space and drop it.
-_WORD_SPLITTERS = [
-    {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
-    {
-        "type": "Split",
-        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-        "behavior": "Removed",
-        "invert": True,
-    },
-]
+# Pre-tokenizers that cut at all white space and drop it. The first also cuts marks off letters.
+_LETTER_SPLITTER = {
+    "type": "Split",
+    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+    "behavior": "Removed",
+    "invert": True,
+}
+_WORD_SPLITTERS = [_LETTER_SPLITTER, {"type": "Whitespace"}, {"type": "WhitespaceSplit"}]
+
+# Latin-1 letters, perhaps followed by marks. Such a word is already in composed form.
+_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,;:!?]*$"
+_MARKS = ".,;:!?"
+
+# Byte-level tokenizers spell the unprintable bytes with the code points from 256 on.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SPELLING = {byte: 256 + number for number, byte in enumerate(_UNPRINTABLE)}
 
 
 def shared_encoder(spark: SparkSession, tokenizer_path: str | None) -> Callable[[], Encoder]:
@@ -65,7 +70,9 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _encodes_words_apart(json.loads(definition))
+        config = json.loads(definition)
+        self._by_word = _encodes_words_apart(config)
+        self._knows_plain_words = _only_lowers_and_spells(config)
         self._cache_bytes = cache_bytes
         self._words = pa.array([], pa.string())
         self._ids = np.empty(0, "<u4")
@@ -100,29 +107,53 @@ class Encoder:
         entries = np.full(len(vocabulary), -1)
         entries[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
         missing = np.flatnonzero(entries < 0)
-        entries[missing] = len(self._words) + np.arange(len(missing))
-        self._add(vocabulary.take(missing))
-        return entries
-
-    def _add(self, words: pa.Array) -> None:
+        is_plain = pc.match_substring_regex(vocabulary.take(missing), _PLAIN_WORD)
+        is_plain = is_plain.to_numpy(zero_copy_only=False) & self._knows_plain_words
+        plain, other = missing[is_plain], missing[~is_plain]
         ids, lengths = [self._ids], [np.diff(self._offsets)]
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = as_list(words[start : start + _WORDS_PER_CALL])
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, "<u4"))
-            lengths.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
-        self._words = pa.concat_arrays([self._words, words])
+        for some, encode in ((plain, self._by_model), (other, self._in_full)):
+            for start in range(0, len(some), _WORDS_PER_CALL):
+                new_ids, counts = encode(as_list(vocabulary.take(some[start:][:_WORDS_PER_CALL])))
+                ids.append(np.array(new_ids, "<u4"))
+                lengths.append(counts)
+        added = np.append(plain, other)
+        entries[added] = len(self._words) + np.arange(len(added))
+        self._words = pa.concat_arrays([self._words, vocabulary.take(added)])
         self._ids, self._offsets = np.concatenate(ids), offsets_of(np.concatenate(lengths))
+        return entries
 
+    def _in_full(self, words: list[str]) -> tuple[list[int], np.ndarray]:
+        """The ids of the words end to end, and how many each has."""
+        encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        return encoded.ids, np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words))
+
+    def _by_model(self, words: list[str]) -> tuple[list[int], np.ndarray]:
+        """Like ``_in_full`` for plain words, which need none of the costly earlier steps."""
+        tokenize, ids, ends = self._tokenizer.model.tokenize, [], [0]
+        for word in map(str.lower, words):
+            if not word.isascii():
+                word = word.encode().decode("latin-1").translate(_BYTE_SPELLING)
+            letters = word.rstrip(_MARKS)
+            ids += [token.id for token in tokenize(letters)]
+            if letters != word:
+                ids += [token.id for token in tokenize(word[len(letters) :])]
+            ends.append(len(ids))
+        return ids, np.diff(ends)
+
+
+def _steps(config: dict) -> tuple[list[dict], dict | None, list[dict]]:
+    """The normalizers, the first pre-tokenizer and the later ones."""
+
+    def listed(stage: dict | None, key: str) -> list[dict]:
+        return stage.get(key, [stage]) if stage else []
 
-def _encodes_words_apart(config: dict) -> bool:
-    """Whether a text's ids are those of its white-space-separated words, end to end."""
+    splitter, *later = listed(config["pre_tokenizer"], "pretokenizers") or [None]
+    return listed(config["normalizer"], "normalizers"), splitter, later
 
-    def steps(stage: dict | None, key: str) -> list[dict]:
-        return stage.get(key, [stage]) if stage else []
 
-    normalizers = steps(config["normalizer"], "normalizers")
-    splitter, *later = steps(config["pre_tokenizer"], "pretokenizers") or [None]
+def _encodes_words_apart(config: dict) -> bool:
+    """Whether a text's ids are those of its white-space-separated words, end to end."""
+    normalizers, splitter, later = _steps(config)
     return (
         splitter in _WORD_SPLITTERS
         and all(s["type"] in _LOCAL_NORMALIZERS or s == _SPACE_COLLAPSER for s in normalizers)
@@ -130,3 +161,14 @@ def _encodes_words_apart(config: dict) -> bool:
         and all([token["content"]] == token["content"].split() for token in config["added_tokens"])
         and not config["model"].get("dropout")
     )
+
+
+def _only_lowers_and_spells(config: dict) -> bool:
+    """Whether a plain word reaches the model as the bytes of its lower-case letters and marks."""
+    normalizers, splitter, later = _steps(config)
+    return (
+        splitter == _LETTER_SPLITTER
+        and {s["type"] for s in normalizers if s != _SPACE_COLLAPSER} - {"NFC"} == {"Lowercase"}
+        and [(s["type"], s.get("add_prefix_space")) for s in later] == [("ByteLevel", False)]
+        and all(token["content"].startswith("<") for token in config["added_tokens"])
+    )
