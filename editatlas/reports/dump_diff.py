@@ -37,8 +37,8 @@ def history_dump_diff(pages: DataFrame) -> DataFrame:
         .agg(
             F.expr("max(ns) FILTER (WHERE NOT is_new) AS old_ns"),
             F.expr("max(ns) FILTER (WHERE is_new) AS new_ns"),
-            F.expr(f"min_by({content}, pos) FILTER (WHERE NOT is_new) AS old"),
-            F.expr(f"min_by({content}, pos) FILTER (WHERE is_new) AS new"),
+            F.expr(f"min_by({content}, first_pos + pos) FILTER (WHERE NOT is_new) AS old"),
+            F.expr(f"min_by({content}, first_pos + pos) FILTER (WHERE is_new) AS new"),
         )
     )
     differences = {

@@ -9,6 +9,7 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from typing import NamedTuple, Protocol
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,10 +25,14 @@ GEOTAG_FILE = _FILE_NAME.format("geo_tags", "sql")
 REVISION_FILE = _FILE_NAME.format("history-revisions", "csv")
 SCORE_FILE = _FILE_NAME.format("controversy_scores", "csv")
 
-_PIECE_COLUMNS = "name string, wiki string, dump_date date, seq bigint, text string"
+# A text that names all files of a dump, such as the published list of checksums.
+_LISTING = r"(.+)-(\d{4}-?\d\d-?\d\d)-(?:files|md5sums|sha1sums)\.txt"
+
+_PIECE_COLUMNS = "name string, wiki string, dump_date date, seq bigint, is_cut boolean, text string"
 _PAGE_END = "</page>"
-_PAGE_START = r"<page[\s>]"
-_ROOT_END = r"</mediawiki>\s*\z|^\s*</[\w:.-]+>\s*\z"
+_PAGE_START = r"<(?:[\w.-]++:)?page[\s/>]"
+_ROOT_END = r"</(?:[\w.-]++:)?mediawiki>\s*\z|^\s*</[\w:.-]+>\s*\z"
+_COMPLAINT = "name || ' is missing or ends too early'"
 
 Wikis = Collection[str] | None
 
@@ -83,10 +88,10 @@ class DumpFolder:
 
     Gzip cannot be split, so the task that reads a file only cuts it into rows and stores them.
     Parsing then runs on all cores. Plain and bzip2 files are read in parallel from the start.
-    Where a dump is there both whole and in numbered parts, the parts are read.
 
-    Only a history shows by its content where it should end. Any other file that cannot be read to
-    its end therefore fails the job.
+    A whole file is preferred to numbered parts. Parts alone count only if a listing
+    ``<wiki>-<date>-files.txt`` (or ``md5sums``, ``sha1sums``) shows that none is missing. A file
+    that is missing or cannot be read to its end gives a bad record, which rejects just its dump.
     """
 
     spark: SparkSession
@@ -95,66 +100,131 @@ class DumpFolder:
     def history(self, wikis: Wikis = None, date: dt.date | None = None) -> DataFrame:
         """A missing part, or a file that ends before its root element does, gives a bad page."""
         found = self._files(HISTORY_FILE, wikis, date)
-        gzipped = [file for file in found if file.name.endswith(".gz")]
-        splittable = [file for file in found if file not in gzipped]
-        # Damage to a gzip file always costs its closing tag, so it can safely be read leniently.
-        pieces = self._pieces(gzipped, _PAGE_END, lenient=True).unionByName(
-            self._pieces(splittable, _PAGE_END)
+        pieces, lacking = self._read(found, HISTORY_FILE, _PAGE_END, cut_before=_PAGE_START)
+        pieces = pieces.selectExpr("*", f"NOT is_cut AND text RLIKE r'{_ROOT_END}' AS is_end")
+        per_file = materialize(
+            pieces.groupBy("name").agg(F.expr("min(seq) AS first"), F.expr("max(is_end) AS ended"))
+        )
+        is_header = f"seq = first AND NOT text RLIKE r'^{_PAGE_START}' AND (is_cut OR is_end)"
+        element = f"""CASE WHEN is_end THEN regexp_replace(text, r'{_ROOT_END}', '')
+            WHEN is_cut THEN text ELSE text || '{_PAGE_END}' END"""
+        pages = (
+            pieces.join(F.broadcast(per_file), "name")
+            .where(f"NOT ({is_header})")
+            .selectExpr(*ELEMENT, f"{element} AS page_xml")
+            .where(r"NOT page_xml RLIKE r'(?s)^(?:\s++|(?><!--.*?-->))*+\z'")
         )
-        is_end = F.expr(f"NOT text RLIKE r'{_PAGE_START}' AND text RLIKE r'{_ROOT_END}'")
-        element = f"coalesce(regexp_substr(text, r'(?s){_PAGE_START}.*'), text) || '{_PAGE_END}'"
-        pages = pieces.where(~is_end).selectExpr(*ELEMENT, f"{element} AS page_xml")
-        unfinished = self._table(found + _missing_parts(found)).join(
-            materialize(pieces.where(is_end).select("name")), "name", "left_anti"
+        unfinished = self._table(sorted({*found, *lacking})).join(
+            per_file.where("ended"), "name", "left_anti"
         )
-        complaint = "name || ' is missing or ends too early' AS page_xml"
-        return pages.unionByName(unfinished.selectExpr(*DUMP, "-1 - part AS seq", complaint))
+        complaints = unfinished.selectExpr(*DUMP, "-1 - part AS seq", f"{_COMPLAINT} AS page_xml")
+        return pages.unionByName(complaints)
 
     def geotags(self, wikis: Wikis = None, date: dt.date | None = None) -> DataFrame:
-        lines = self._pieces(self._files(GEOTAG_FILE, wikis, date), "\n")
-        return lines.selectExpr(*DUMP, "seq AS line_no", "binary(text) AS raw_line")
+        cut_off_tuple = f"'INSERT VALUES (' || {_COMPLAINT}"
+        lines = self._lines(GEOTAG_FILE, wikis, date, cut_off_tuple)
+        return lines.selectExpr(*DUMP, "line_no", "binary(raw_line) AS raw_line")
 
     def revision_exports(self, wikis: Wikis = None, date: dt.date | None = None) -> DataFrame:
         """``(wiki, line_no, raw_line)`` of each ``<wiki>-<date>-history-revisions.csv.gz``."""
-        return self._csv_lines(self._files(REVISION_FILE, wikis, date))
+        return self._lines(REVISION_FILE, wikis, date, _COMPLAINT).drop("dump_date")
 
     def score_exports(self, wikis: Wikis = None, date: dt.date | None = None) -> DataFrame:
         """``(wiki, line_no, raw_line)`` of each ``<wiki>-<date>-controversy_scores.csv.gz``."""
-        return self._csv_lines(self._files(SCORE_FILE, wikis, date))
+        return self._lines(SCORE_FILE, wikis, date, _COMPLAINT).drop("dump_date")
 
     def available(self) -> list[tuple[str, dt.date]]:
         return sorted({(file.wiki, file.dump_date) for file in self._files(HISTORY_FILE)})
 
     def _files(self, pattern: str, wikis: Wikis = None, date: dt.date | None = None) -> list[_File]:
         dumps: dict[tuple, dict[int, _File]] = defaultdict(dict)
+        for file in _matching(files.list_names(self.spark, self.folder), pattern):
+            if (wikis is None or file.wiki in wikis) and date in (None, file.dump_date):
+                dumps[file.wiki, file.dump_date].setdefault(file.part, file)
+        return [
+            f for parts in dumps.values() for f in parts.values() if not f.part or 0 not in parts
+        ]
+
+    def _missing(self, found: list[_File], pattern: str) -> list[_File]:
+        """The listed parts that are not there, and the listings that dumps in parts lack."""
+        listed: dict[tuple, list[_File]] = {file[1:3]: [] for file in found if file.part}
         for name in files.list_names(self.spark, self.folder):
-            if match := re.fullmatch(pattern, name):
-                file = _File(name, match[1], parse_date(match[2]), int(match[3] or 0))
-                if (wikis is None or file.wiki in wikis) and date in (None, file.dump_date):
-                    dumps[file.wiki, file.dump_date].setdefault(file.part, file)
-        return [f for parts in dumps.values() for f in parts.values() if f.part or len(parts) == 1]
+            match = re.fullmatch(_LISTING, name)
+            if match and (dump := (match[1], parse_date(match[2]))) in listed:
+                lines = files.read_text(self.spark, f"{self.folder}/{name}").splitlines()
+                names = [re.sub(r"^[0-9a-f]{32,}\s+\*?", "", line) for line in lines]
+                listed[dump] += [f for f in _matching(names, pattern) if f.part and f[1:3] == dump]
+        present = {file[1:] for file in found}
+        absent = {f[1:]: f for parts in listed.values() for f in parts if f[1:] not in present}
+        unlisted = [
+            _File("the list of parts", *dump, 0) for dump, parts in listed.items() if not parts
+        ]
+        return [*absent.values(), *unlisted]
 
     def _table(self, found: list[_File]) -> DataFrame:
         return small_table(self.spark, found, "name string, wiki string, dump_date date, part long")
 
-    def _csv_lines(self, found: list[_File]) -> DataFrame:
-        return self._pieces(found, "\n").selectExpr("wiki", "seq AS line_no", "text AS raw_line")
+    def _lines(self, pattern: str, wikis: Wikis, date: dt.date | None, complaint: str) -> DataFrame:
+        pieces, lacking = self._read(self._files(pattern, wikis, date), pattern, "\n")
+        bad = self._table(lacking).selectExpr(
+            *DUMP, "-1 - part AS line_no", f"{complaint} AS raw_line"
+        )
+        return pieces.selectExpr(*DUMP, "seq AS line_no", "text AS raw_line").unionByName(bad)
+
+    def _read(
+        self, found: list[_File], pattern: str, separator: str, cut_before: str | None = None
+    ) -> tuple[DataFrame, list[_File]]:
+        """The pieces of the files that can be read to their end, and the files that are lacking.
+
+        All are read in one job. Only if that fails do the executors try each file on its own.
+        """
+        missing = self._missing(found, pattern)
+        try:
+            return self._pieces(found, separator, cut_before), missing
+        except Py4JJavaError as error:
+            if not _is_read_failure(error):
+                raise
+        broken = [file for file in found if not self._is_readable(file, separator)]
+        whole = [file for file in found if file not in broken]
+        return self._pieces(whole, separator, cut_before), missing + broken
+
+    def _is_readable(self, file: _File, separator: str) -> bool:
+        try:
+            self._text([file], separator).count()
+        except Py4JJavaError as error:
+            if not _is_read_failure(error):
+                raise
+            return False
+        return True
+
+    def _text(self, found: list[_File], separator: str) -> DataFrame:
+        paths = [f"{self.folder}/{file.name}" for file in found]
+        return self.spark.read.option("ignoreCorruptFiles", False).text(paths, lineSep=separator)
 
-    def _pieces(self, found: list[_File], separator: str, lenient: bool = False) -> DataFrame:
+    def _pieces(self, found: list[_File], separator: str, cut_before: str | None) -> DataFrame:
         """The ``text`` of the files between separators, with ``seq`` rising through each dump.
 
+        A piece ``is_cut`` if it ends before a match of ``cut_before`` and not at a separator.
         A split has more bytes than pieces, so its offset plus a row counter keeps the file order.
         """
         if not found:
             return empty_table(self.spark, _PIECE_COLUMNS)
-        paths = [f"{self.folder}/{file.name}" for file in found]
-        text = self.spark.read.option("ignoreCorruptFiles", lenient).text(paths, lineSep=separator)
-        offset = f"_metadata.file_block_start + (monotonically_increasing_id() & {2**33 - 1})"
+        cuts = f"split(value, r'(?={cut_before})')" if cut_before else "array(value)"
         name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
         return materialize(
-            text.selectExpr("value AS text", f"{name} AS name", f"{offset} AS place")
+            self._text(found, separator)
+            .selectExpr(f"{cuts} AS cuts", f"{name} AS name", "_metadata.file_block_start AS start")
+            .selectExpr("name", "start", "size(cuts) AS count", "cuts")
+            .selectExpr("* EXCEPT (cuts)", "posexplode_outer(cuts) AS (number, text)")
+            .selectExpr("*", f"start + (monotonically_increasing_id() & {2**33 - 1}) AS place")
             .join(F.broadcast(self._table(found)), "name", "left")
-            .selectExpr("name", *DUMP, "shiftleft(part, 48) + place AS seq", "text")
+            .selectExpr(
+                "name",
+                *DUMP,
+                "shiftleft(part, 48) + place AS seq",
+                "number < count - 1 AS is_cut",
+                "text",
+            )
         )
 
 
@@ -163,11 +233,10 @@ def parse_date(text: str) -> dt.date:
     return dt.datetime.strptime(text.replace("-", ""), "%Y%m%d").date()
 
 
-def _missing_parts(found: list[_File]) -> list[_File]:
-    """The parts whose number is skipped before one that is there."""
-    present = {file[1:] for file in found}
-    return [
-        _File(f"part {part - 1}", wiki, date, part - 1)
-        for _, wiki, date, part in found
-        if part > 1 and (wiki, date, part - 1) not in present
-    ]
+def _matching(names: list[str], pattern: str) -> list[_File]:
+    matches = filter(None, (re.fullmatch(pattern, name) for name in names))
+    return [_File(m[0], m[1], parse_date(m[2]), int(m[3] or 0)) for m in matches]
+
+
+def _is_read_failure(error: Py4JJavaError) -> bool:
+    return "FAILED_READ_FILE" in str(error)

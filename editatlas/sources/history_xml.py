@@ -54,6 +54,13 @@ _FLAW = f"""CASE
         id -> id != '' AND {parse_as("id", "bigint")} IS NULL)
     THEN 'invalid contributor id' END"""
 
+# The flaws in the order in which ``_FLAW`` tests them. A misplaced cut can cause the first two.
+_FLAWS = """array('malformed XML', 'not one page element', 'missing or invalid revision id',
+    'missing or invalid timestamp', 'invalid contributor id')"""
+
+_OPENING_TAG = r"""<([^\s<>!?/]++)(?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
+_BETWEEN_REVISIONS = r"</(?:[\w.-]++:)?revision\s*+>(?=\s*+<(?:!--|(?:[\w.-]++:)?revision[\s>]))"
+
 _PROBLEM = """CASE WHEN flaw IS NOT NULL THEN flaw
     WHEN ns IS NULL THEN 'missing or invalid namespace'
     WHEN page IS NULL THEN 'missing or invalid page id' END"""
@@ -62,8 +69,7 @@ _PROBLEM = """CASE WHEN flaw IS NOT NULL THEN flaw
 def parse_pages(elements: DataFrame) -> tuple[DataFrame, list[tuple]]:
     """Parse the elements once, into an intermediate table. Also gives the dumps they belong to."""
     limit = int(elements.sparkSession.conf.get(FRAGMENT_SETTING, str(DEFAULT_FRAGMENT_BYTES)))
-    # Inside a comment, CDATA or a processing instruction, a closing tag would be no place to cut.
-    is_long = f"octet_length(page_xml) > {limit} AND NOT page_xml RLIKE '<[!?]'"
+    is_long = f"octet_length(page_xml) > {limit}"
     sorted_out = spread(elements, *ELEMENT).selectExpr(
         *ELEMENT,
         f"if({is_long}, page_xml, NULL) AS long_xml",
@@ -121,14 +127,14 @@ def _judge(pages: DataFrame, *kept: str) -> DataFrame:
 
 def _cut(pages: DataFrame, size: int) -> DataFrame:
     """Cut pages after a revision, and give each fragment the page tags that it lacks."""
-    pieces = f"regexp_extract_all(xml, '(?s).{{1,{size}}}+(?:.*?</revision>|.*)', 0)"
+    pieces = f"regexp_extract_all(xml, r'(?s).{{1,{size}}}+(?:.*?{_BETWEEN_REVISIONS}|.*)', 0)"
     opened = "if(fragment = 0, piece, concat(opening, piece))"
     return (
-        pages.selectExpr(
+        pages.select(
             *ELEMENT,
-            r"regexp_extract(xml, r'<[^>]*>', 0) AS opening",
-            r"concat('</', regexp_extract(xml, r'<([^\s>]*)', 1), '>') AS closing",
-            f"{pieces} AS pieces",
+            F.regexp_extract("xml", _OPENING_TAG, 0).alias("opening"),
+            F.format_string("</%s>", F.regexp_extract("xml", _OPENING_TAG, 1)).alias("closing"),
+            F.expr(pieces).alias("pieces"),
         )
         .selectExpr("*", "size(pieces) - 1 AS last")
         .selectExpr("* EXCEPT (pieces)", "posexplode_outer(pieces) AS (fragment, piece)")
@@ -138,18 +144,28 @@ def _cut(pages: DataFrame, size: int) -> DataFrame:
 
 
 def _parse_in_fragments(pages: DataFrame, size: int) -> DataFrame:
-    """The rows of long pages. Only counts and verdicts, not revisions, are gathered per page."""
+    """The rows of long pages. Only counts and verdicts, not revisions, are gathered per page.
+
+    If every fragment is well-formed, every cut lay between two children of the page. Otherwise a
+    cut may have fallen into a comment or a nested element, and the page is judged in one piece.
+    """
     key = [*ELEMENT, "fragment"]
-    facts = ["ns", "page", "num_revisions", "flaw"]
-    fragments = materialize(_parse(_cut(pages, size)).select(*key, *facts, "revisions"))
+    facts = ["ns", "page", "num_revisions", f"int(array_position({_FLAWS}, flaw)) AS flaw_number"]
+    present = ["element.ns IS NOT NULL AS has_ns", "element.id IS NOT NULL AS has_id"]
+    fragments = materialize(
+        _parse(_cut(pages, size)).selectExpr(*key, *facts, *present, "revisions")
+    )
     totals = fragments.groupBy(*ELEMENT).agg(
-        F.expr("max(ns) AS ns"),
-        F.expr("max(page) AS page"),
+        F.expr("max_by(ns, fragment) FILTER (WHERE has_ns) AS ns"),
+        F.expr("max_by(page, fragment) FILTER (WHERE has_id) AS page"),
         F.expr("int(sum(num_revisions)) AS num_revisions"),
-        F.expr("min(flaw) AS flaw"),
+        F.expr(f"get({_FLAWS}, min(flaw_number) - 1) AS flaw"),
+        F.expr("coalesce(min(flaw_number) <= 2, false) AS is_doubtful"),
     )
-    judged = _judge(pages.join(totals, list(ELEMENT)).withColumn("revisions", F.lit(None)))
+    summed = pages.join(totals, list(ELEMENT))
+    judged = _judge(summed.where("NOT is_doubtful").withColumn("revisions", F.lit(None)))
     whole = materialize(judged.drop("revisions"))
+    uncut = _judge(_parse(summed.where("is_doubtful").select(*ELEMENT, "xml")))
     so_far = F.sum("num_revisions").over(Window.partitionBy(*ELEMENT).orderBy("fragment"))
     first_pos = (so_far - F.col("num_revisions")).cast("int")
     places = fragments.select(*key, first_pos.alias("first_pos"))
@@ -157,4 +173,5 @@ def _parse_in_fragments(pages: DataFrame, size: int) -> DataFrame:
         *ELEMENT, "ns", "page", "0 AS num_revisions", "true AS is_fragment"
     )
     rest = fragments.select(*key, "revisions").join(places.join(good, list(ELEMENT)), key)
-    return whole.unionByName(materialize(rest), allowMissingColumns=True)
+    rest = materialize(uncut.unionByName(rest, allowMissingColumns=True))
+    return whole.unionByName(rest, allowMissingColumns=True)

@@ -6,6 +6,7 @@ import gzip
 
 import pytest
 
+from editatlas.reports.dump_diff import history_dump_diff
 from editatlas.sources.dumps import DumpFolder
 from editatlas.sources.editions import parse_editions, read_edition_file
 from editatlas.sources.geotag_sql import good_tags, parse_tuples
@@ -35,6 +36,10 @@ PAGE = """<page><title>T</title><ns>0</ns><id>4294967300</id><redirect title="U"
 GOOD_PAGES = [
     PAGE,
     PAGE.replace("<page>", '<page xmlns="urn:example">'),
+    PAGE.replace("<page>", '<page note="a>b">'),
+    PAGE.replace("<title>", "<other><revision></revision><revision></revision></other><title>"),
+    PAGE.replace("<title>", "<!-- </revision><revision> --><title>"),
+    PAGE.replace("<page>", '<page xmlns:m="urn:example">').replace("revision>", "m:revision>"),
     PAGE.replace("<id>0</id>", "<id/>"),
     PAGE.replace("<comment>", "<comment><![CDATA[</revision>]]>"),
     PAGE.replace("<ns>0</ns>", "").replace("</page>", "<ns>0</ns></page>"),
@@ -134,6 +139,18 @@ def test_pages_parse_like_the_standard_library(spark, setting, fragment_bytes):
     assert_same_rows(flatten_revisions(pages).drop("wiki", "dump_date"), expected)
 
 
+@pytest.mark.parametrize("fragment_bytes", [10**6, 1])
+def test_repeats_within_a_page_count_alike_at_any_size(spark, setting, fragment_bytes):
+    setting(FRAGMENT_SETTING, fragment_bytes)
+    records = page_records(9, "ABC", "xyz")
+    again = page_xml(records + page_records(9, "DD", "ww")[1:])
+    texts = [xml.replace("</page>", "<id>5</id></page>") for xml in (page_xml(records), again)]
+    rows = [("aawiki", DELIVERY + dt.timedelta(days), 0, xml) for days, xml in enumerate(texts)]
+    pages, _ = parse_pages(table(spark, "history_xml", rows))
+    assert {row.page for row in pages.collect()} == {5}
+    assert history_dump_diff(pages).collect() == []
+
+
 def parse_sql(spark, lines):
     rows = [("aawiki", DELIVERY, *row) for row in enumerate(lines)]
     return parse_tuples(spark.createDataFrame(rows, SCHEMAS["geotag_sql"]))[0]
@@ -202,6 +219,45 @@ def test_damaged_files_give_bad_pages_and_spare_the_others(spark, tmp_path):
     assert good_tags(parse_tuples(folder.geotags(["wholewiki"], DELIVERY))[0]).count() == 1
 
 
+def test_a_dump_is_read_in_full_or_has_a_bad_page(spark, tmp_path):
+    pages = [page_xml(page_records(page, "AB", "xy")) for page in range(3)]
+    prefixed = [pages[0], GOOD_PAGES[-1], "<!-- a note -->", pages[1], GOOD_PAGES[-1]]
+    histories = {
+        ("beside", ""): pages,
+        ("beside", 1): pages[:1],
+        ("listed", 1): pages[:1],
+        ("listed", 2): pages[1:],
+        ("short", 1): pages[:1],
+        ("unlisted", 1): pages[:1],
+        ("prefixed", ""): prefixed,
+        ("cut", ""): [pages[0], pages[1][:60], pages[2]],
+    }
+    name = "{}-20200120-stub-meta-history{}.xml".format
+    for key, some in histories.items():
+        (tmp_path / name(*key)).write_text(f"<mediawiki><siteinfo/>{''.join(some)}</mediawiki>")
+    for wiki in ("listed", "short"):
+        listing = f"{name(wiki, 1)}\n{'0' * 32}  {name(wiki, 2)}\n"
+        (tmp_path / f"{wiki}-20200120-md5sums.txt").write_text(listing)
+    parsed, _ = parse_pages(DumpFolder(spark, str(tmp_path)).history())
+    counts = parsed.groupBy("wiki", parsed.problem.isNull()).count()
+    good = {"beside": 3, "listed": 3, "short": 1, "unlisted": 1, "prefixed": 4, "cut": 2}
+    bad = [(wiki, False, 1) for wiki in ("short", "unlisted", "cut")]
+    assert_same_rows(counts, bad + [(wiki, True, count) for wiki, count in good.items()])
+
+
+def test_a_truncated_gzip_of_lines_spoils_only_its_own_wiki(spark, tmp_path):
+    for name, line in (
+        ("geo_tags.sql", INSERT + TAG), ("history-revisions.csv", CSV_LINE.encode())
+    ):
+        whole = gzip.compress((line + b"\n") * 50)
+        (tmp_path / f"wholewiki-20200120-{name}.gz").write_bytes(whole)
+        (tmp_path / f"cutwiki-20200120-{name}.gz").write_bytes(whole[:-12])
+    folder = DumpFolder(spark, str(tmp_path))
+    for rows, _ in (parse_tuples(folder.geotags()), parse_lines(folder.revision_exports())):
+        counts = rows.groupBy("wiki", rows.problem.isNull()).count()
+        assert_same_rows(counts, [("wholewiki", True, 50), ("cutwiki", False, 1)])
+
+
 def test_edition_file(spark, tmp_path):
     path = tmp_path / "editions.tsv"
     path.write_text(
