@@ -41,7 +41,7 @@ FEATURES = (
 def edit_features(history: DataFrame) -> DataFrame:
     """``features`` of each article revision but a page's first; ``undone`` is null for its last."""
     edits = history.withColumns({"sha1": content_hash(), "editor": editor_identity()})
-    ordering = document_order(history.sparkSession)
+    ordering = document_order()
     gaps = {
         "gap": seconds_between("before.ts", "ts"),
         "gap_before": seconds_between("before_2.ts", "before.ts"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from editatlas.functions.revisions import content_hash, editor_identity, seconds_between
 from editatlas.operators import PAGE
+from editatlas.operators.joins import attach
 from editatlas.operators.sequences import document_order, earlier_matches, with_neighbours
 
 # True for a revision whose successor brings back exactly what its predecessor had.
@@ -21,7 +22,7 @@ IS_UNDONE = "coalesce(before.sha1 = after.sha1 AND sha1 != after.sha1, false)"
 
 def with_parent_hash(history: DataFrame, keys: Sequence[str] = PAGE) -> DataFrame:
     """Add ``prev_sha1``: the hash of the version that the revision was made on, or null."""
-    ordering = document_order(history.sparkSession, keys)
+    ordering = document_order(keys)
     hashed = history.withColumn("sha1", content_hash())
     return with_neighbours(hashed, ordering, before=["sha1"]).selectExpr(
         "* EXCEPT (before)", "before.sha1 AS prev_sha1"
@@ -37,7 +38,7 @@ def revert_events(
     is compared is thus the preceding revision's hash, not the revision's own.
     """
     edits = history.select(*keys, "pos", "revision", "sha1", editor_identity(), *keep)
-    ordering = document_order(history.sparkSession, keys)
+    ordering = document_order(keys)
     reverts = earlier_matches(
         with_parent_hash(edits, keys), ordering, "prev_sha1", ["editor", "revision"]
     )
@@ -61,12 +62,8 @@ def with_edit_counts(
 ) -> DataFrame:
     """Add ``<role>_edits`` for each of the editor columns named in ``roles``."""
     counts = [F.expr(f"max(num_edits) FILTER (WHERE editor = {r}) AS {r}_edits") for r in roles]
-    return (
-        pairs.withColumn("editor", F.explode(F.array(*roles)))
-        .join(edit_counts, [*keys, "editor"])
-        .groupBy(*pairs.columns)
-        .agg(*counts)
-    )
+    ends = pairs.withColumn("editor", F.explode(F.array(*roles)))
+    return attach(ends, edit_counts, [*keys, "editor"]).groupBy(*pairs.columns).agg(*counts)
 
 
 def revert_pairs(events: DataFrame, edit_counts: DataFrame) -> DataFrame:
@@ -77,7 +74,7 @@ def revert_pairs(events: DataFrame, edit_counts: DataFrame) -> DataFrame:
 
 def _restorations(versions: DataFrame, fact: str) -> DataFrame:
     """The revisions that bring back a version, with ``first_undone``: that revision's ``fact``."""
-    ordering = document_order(versions.sparkSession)
+    ordering = document_order()
     numbered = with_neighbours(versions, ordering, after=[fact], numbered=True)
     return (
         earlier_matches(numbered, ordering, "sha1", ["revision", "ordinal", "after"])
@@ -115,5 +112,5 @@ def with_undone(history: DataFrame) -> DataFrame:
     """Add ``undone``: whether the very next revision took this one back."""
     hashed = history.withColumn("sha1", content_hash())
     return with_neighbours(
-        hashed, document_order(history.sparkSession), before=["sha1"], after=["sha1"]
+        hashed, document_order(), before=["sha1"], after=["sha1"]
     ).selectExpr(*history.columns, f"{IS_UNDONE} AS undone")

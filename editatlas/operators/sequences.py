@@ -18,38 +18,42 @@ from pyspark.sql import functions as F
 
 from editatlas.functions.revisions import hour_number
 from editatlas.operators import PAGE
+from editatlas.operators.joins import fits_broadcast
+from editatlas.runtime import materialize_measured
 
-SEGMENT_SETTING = "spark.editatlas.segmentPositions"
-DEFAULT_SEGMENT_POSITIONS = 65536
+SEGMENT_SETTING = "spark.editatlas.segmentRows"
+DEFAULT_SEGMENT_ROWS = 65536
+
+# Cuts are chosen from a sample with this many rows per segment. They change no result.
+_SAMPLES_PER_SEGMENT = 256
+_CUT_BYTES = 128
 
 
 @dataclass(frozen=True)
 class Ordering:
     """How rows form sequences, and where these may be cut.
 
-    ``segment`` never falls along ``order``. ``opening`` is true for a bounded number of leading
-    rows of each sequence, and should be simple enough to reach the scan.
+    The rows of one ``segment`` must be consecutive in ``order``. Without one, sequences are cut by
+    the number of their rows.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
-    segment: Column
-    opening: Column
+    segment: Column | None = None
 
     def window(self, *within: str | Column) -> WindowSpec:
         """The ordered window over a part of each sequence."""
         return Window.partitionBy(*self.keys, *within).orderBy(*self.order)
 
 
-def document_order(spark: SparkSession, keys: Sequence[str] = PAGE) -> Ordering:
+def document_order(keys: Sequence[str] = PAGE) -> Ordering:
     """The revisions of each page by ``pos``, then ``revision``."""
-    width = int(spark.conf.get(SEGMENT_SETTING, str(DEFAULT_SEGMENT_POSITIONS)))
-    return Ordering(keys, ("pos", "revision"), F.expr(f"pos DIV {width}"), F.expr(f"pos < {width}"))
+    return Ordering(keys, ("pos", "revision"))
 
 
 def time_order(keys: Sequence[str] = PAGE) -> Ordering:
     """Revisions by ``ts``, cut at every full hour."""
-    return Ordering(keys, ("ts", "page", "revision"), hour_number(), F.lit(False))
+    return Ordering(keys, ("ts", "page", "revision"), hour_number())
 
 
 def with_neighbours(
@@ -63,8 +67,8 @@ def with_neighbours(
     """Add the structs ``before`` and ``after``: the named columns of the adjacent rows, or null.
 
     A longer ``look_back`` adds ``before_2`` and so on. With ``numbered``, ``ordinal`` counts each
-    sequence's rows from 1. Rows must be distinct in their order. The columns ``_lane`` and
-    ``_is_cut`` are left for ``earlier_matches``.
+    sequence's rows from 1. Rows must be distinct in their order. The columns ``_lane``,
+    ``_is_cut`` and ``_is_joint`` are left for ``earlier_matches``.
     """
     keys = ordering.keys
     found = {}
@@ -75,9 +79,9 @@ def with_neighbours(
         found["after"] = F.lead(F.struct(*after))
 
     segment = ordering.window("_segment")
-    later = rows.where(~ordering.opening).withColumn("_segment", ordering.segment)
+    rows = _with_segments(rows, ordering)
     # Left to itself, Spark would keep an input that is partitioned by the keys alone.
-    later = later.repartition(*keys, "_segment")
+    later = rows.where("_segment IS NOT NULL").repartition(*keys, "_segment")
     in_segment = {name: value.over(segment) for name, value in found.items()}
     if numbered:
         later = later.join(_rows_before_segments(rows, ordering), [*keys, "_segment"])
@@ -91,17 +95,48 @@ def with_neighbours(
     whole_lane = lane.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     in_lane = {name: F.coalesce(name, value.over(lane)) for name, value in found.items()}
     return (
-        rows.where(ordering.opening)
+        rows.where("_segment IS NULL")
         .unionByName(later, allowMissingColumns=True)
         .withColumns(in_lane | {"_is_cut": F.max("_segment").over(whole_lane).isNotNull()})
+        .withColumn("_is_joint", F.expr("_lane IS NULL AND _segment IS NOT NULL"))
         .drop("_segment", "_offset")
     )
 
 
+def _with_segments(rows: DataFrame, ordering: Ordering) -> DataFrame:
+    """Add ``_segment``, which is null in the opening segment of a sequence."""
+    if ordering.segment is not None:
+        return rows.withColumn("_segment", ordering.segment)
+    width = int(rows.sparkSession.conf.get(SEGMENT_SETTING, str(DEFAULT_SEGMENT_ROWS)))
+    stride = max(width // _SAMPLES_PER_SEGMENT, 1)
+    place = F.struct(*ordering.order)
+    cuts, found = materialize_measured(
+        rows.where(F.pmod(F.xxhash64(*ordering.keys, *ordering.order), stride) == 0)
+        .withColumn("_number", F.row_number().over(ordering.window()))
+        .where(F.col("_number") % (width // stride) == 0)
+        .groupBy(*ordering.keys)
+        .agg(F.sort_array(F.collect_list(place)).alias("_cuts")),
+        most="max(size(_cuts))",
+        total="sum(size(_cuts))",
+    )
+    if not found["most"]:
+        return rows.withColumn("_segment", F.lit(None).cast("int"))
+    small = fits_broadcast(rows.sparkSession, found["total"] * _CUT_BYTES)
+    searched = rows.join(cuts.hint("broadcast" if small else "merge"), list(ordering.keys), "left")
+    # A binary search for the number of cuts up to the row.
+    steps = F.lit([2**bit for bit in reversed(range(found["most"].bit_length()))])
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get("_cuts", passed + step - 1) <= place, passed + step).otherwise(passed)
+
+    searched = searched.withColumn("_passed", F.aggregate(steps, F.lit(0), advance))
+    return searched.selectExpr(*rows.columns, "if(_passed > 0, _passed, NULL) AS _segment")
+
+
 def _rows_before_segments(rows: DataFrame, ordering: Ordering) -> DataFrame:
     segments = Window.partitionBy(*ordering.keys).orderBy(F.asc_nulls_first("_segment"))
     return (
-        rows.groupBy(*ordering.keys, F.when(~ordering.opening, ordering.segment).alias("_segment"))
+        rows.groupBy(*ordering.keys, "_segment")
         .count()
         .withColumn("_offset", F.sum("count").over(segments) - F.col("count"))
         .drop("count")
@@ -122,7 +157,6 @@ def earlier_matches(
     across = ordering.window(match, "_is_open", F.expr("if(_is_open, NULL, _lane)"))
     return (
         rows.where(f"{match} IS NOT NULL")
-        .withColumn("_is_joint", F.col("_lane").isNull() & ~ordering.opening)
         .withColumns(
             {
                 "earlier": F.when(~F.col("_is_joint"), F.lag(values).over(lane)),

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from editatlas.operators.joins import BROADCAST_LIMIT_SETTING, lookup_side
+from editatlas.operators.sequences import SEGMENT_SETTING
 from editatlas.plans.conflict import queries as conflict
 from editatlas.plans.editing import queries as editing
 from editatlas.plans.geography import queries as geography
@@ -28,11 +29,17 @@ def test_locating_revisions_takes_one_shuffle_after_a_pruned_scan(spark, tiny_da
     assert "sha1" not in plan
 
 
-def test_no_shuffle_gathers_a_whole_history(spark, tiny_data, plan_of):
+def test_no_shuffle_gathers_a_long_history(spark, tiny_data, plan_of, setting):
+    setting(SEGMENT_SETTING, 50)
     for query in (conflict.revert_pairs, editing.undone_edits_by_country):
         plan = plan_of(query(spark, tiny_data))
         assert not re.search(r"hashpartitioning\(wiki, (page, )?\d+\)|SinglePartition", plan)
-        assert "GreaterThanOrEqual(pos," in plan
+        assert "hashpartitioning(wiki, page, _segment" in plan
+
+
+def test_short_histories_are_scored_from_two_scans(spark, tiny_data, plan_of):
+    plan = plan_of(conflict.page_controversy(spark, tiny_data))
+    assert plan.count("revision_history.parquet") <= 2
 
 
 def test_top_articles_are_trimmed_before_their_shuffle(spark, tiny_data, plan_of):

@@ -40,7 +40,7 @@ def rows(request, spark, setting):
 
 def test_neighbours_and_ordinals(spark, rows):
     found = with_neighbours(
-        rows, document_order(spark), ["revision"], ["revision"], numbered=True, look_back=3
+        rows, document_order(), ["revision"], ["revision"], numbered=True, look_back=3
     )
     expected = [
         (row[1], n, n + 1, *[k if 0 <= k < len(page) else None for k in (n - 3, n - 1, n + 1)])
@@ -52,7 +52,7 @@ def test_neighbours_and_ordinals(spark, rows):
 
 
 def test_earlier_matches(spark, rows):
-    ordering = document_order(spark)
+    ordering = document_order()
     in_lanes = with_neighbours(rows, ordering, ["value"])
     found = earlier_matches(in_lanes, ordering, "value", ["revision"])
     expected = []
@@ -65,8 +65,9 @@ def test_earlier_matches(spark, rows):
     assert_same_rows(found.select("page", "revision", "earlier.revision"), expected)
 
 
-def test_no_lane_holds_a_long_page(spark, setting):
+@pytest.mark.parametrize("pos", ["id", "id * 100000", "7L", "-id"])
+def test_no_lane_holds_a_long_page(spark, setting, pos):
     setting(SEGMENT_SETTING, 500)
-    rows = spark.range(50_000).selectExpr("'aawiki' wiki", "1L page", "id pos", "id revision")
-    lanes = with_neighbours(rows, document_order(spark), ["revision"]).groupBy("_lane").count()
+    rows = spark.range(50_000).selectExpr("'aawiki' wiki", "1L page", f"{pos} pos", "id revision")
+    lanes = with_neighbours(rows, document_order(), ["revision"]).groupBy("_lane").count()
     assert max(row["count"] for row in lanes.collect()) <= 500 + 2 * 100
