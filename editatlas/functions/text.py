@@ -51,6 +51,12 @@ def parse_as(text: str, sql_type: str) -> str:
     return f"try_cast({text} AS {sql_type})"
 
 
+def exact_bigint(decimal: str, keys: Sequence[str]) -> str:
+    """SQL for a whole decimal as a bigint. If it does not fit, the job fails and names the keys."""
+    complaint = f"'a number exceeds 64 bits for ' || to_json(struct({', '.join(keys)}))"
+    return f"coalesce(try_cast({decimal} AS bigint), raise_error({complaint}))"
+
+
 def published_count(text: str) -> Column:
     """The number in a text like ``1,234,567``, or null."""
     digits = rf"regexp_extract(trim(replace({text}, ',', '')), r'^[0-9]{{1,18}}\z', 0)"

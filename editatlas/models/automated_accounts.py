@@ -18,8 +18,10 @@ from editatlas.runtime import concurrently, materialize
 from editatlas.storage.store import Store
 
 NAME = "automated_accounts"
-# Fewer revisions than this say too little to call an account automated.
-MIN_REVISIONS = 20
+# The classifier learns only from accounts with this many revisions, but judges all.
+MIN_TRAINING_REVISIONS = 20
+# The overall share of obvious bots weighs as much as this many of an account's revisions.
+PRIOR_REVISIONS = 20
 # An hour in which an account edits this many pages is an hour at machine pace.
 RAPID_PAGES_PER_HOUR = 30
 # One in this many of the obvious cases is held out to measure the classifier.
@@ -62,7 +64,7 @@ def account_behaviour(history: DataFrame, primary: DataFrame) -> DataFrame:
     """Each account's volume, reach across its wiki, pace, undoing and creation of articles."""
     hashed = history.withColumn("sha1", content_hash())
     edits = materialize(
-        with_neighbours(hashed, document_order(history.sparkSession), ["sha1"], look_back=2)
+        with_neighbours(hashed, document_order(), ["sha1"], look_back=2)
         .where(IS_REGISTERED)
         .select(
             *_ACCOUNT,
@@ -110,7 +112,7 @@ def detect(store: Store, behaviour: DataFrame) -> DataFrame:
     accounts = materialize(
         behaviour.select("*", training.feature_array(FEATURES), F.expr(obvious).alias("is_bot"))
     )
-    is_active = F.expr(f"num_revisions >= {MIN_REVISIONS}")
+    is_active = F.expr(f"num_revisions >= {MIN_TRAINING_REVISIONS}")
     cases = accounts.where(is_active).where("is_bot IS NOT NULL")
     is_held_out = F.expr(f"pmod(xxhash64(wiki, contributor), {HOLD_OUT_EVERY}) = 0")
 
@@ -121,9 +123,11 @@ def detect(store: Store, behaviour: DataFrame) -> DataFrame:
 
     model, _ = concurrently(store.spark, lambda: training.fit_classifier(cases, "is_bot"), measure)
     training.save_classifier(store, NAME, model)
+    base_rate = accounts.selectExpr("(count_if(is_bot) + 0.5D) / (count(*) + 1)").scalar()
+    trust = F.col("num_revisions") / (F.col("num_revisions") + PRIOR_REVISIONS)
     return (
         training.with_probability(accounts.drop("is_bot"), model, untrained=0.0)
-        .withColumn("probability", F.when(is_active, F.col("probability")).otherwise(0.0))
+        .withColumn("probability", trust * F.col("probability") + (1 - trust) * base_rate)
         .withColumn("is_automated", F.expr(f"probability >= 0.5 OR {IS_OBVIOUS_BOT}"))
     )
 

@@ -17,7 +17,6 @@ from editatlas.operators import PAGE
 from editatlas.operators.joins import attach, lookup_side
 from editatlas.runtime import concurrently, materialize
 
-MERGE_PASSES = 3
 LISTED_COUNTRIES = 3
 
 _ACCOUNT = ["wiki", "contributor"]
@@ -25,7 +24,7 @@ _COMMUNITY = ["wiki", "community"]
 _WEIGHT = "sum(weight) AS weight"
 
 
-def find_communities(reg_edits: DataFrame, merge_passes: int = MERGE_PASSES) -> DataFrame:
+def find_communities(reg_edits: DataFrame) -> DataFrame:
     """``(wiki, contributor, community)``; a community is named by the article it grew from."""
     # A tie grows only slowly with the edits, so that one edit war does not make a community.
     weight = "ceil(log2(num_revisions + 1)) AS weight"
@@ -42,12 +41,15 @@ def find_communities(reg_edits: DataFrame, merge_passes: int = MERGE_PASSES) ->
     links = ties.join(accounts, _ACCOUNT).join(
         pages.selectExpr(*PAGE, "community AS other"), list(PAGE)
     )
-    for _ in range(merge_passes):
+    # Every pass leaves fewer communities, so this ends.
+    while True:
         links = materialize(links.groupBy(*_COMMUNITY, "other").agg(F.expr(_WEIGHT)))
         merges = _best_merges(links, wikis)
+        if merges.isEmpty():
+            break
         links = _merged(_merged(links, "community", merges), "other", merges)
-        pages = _merged(pages, "community", merges)
-    return _relabel(accounts, _ACCOUNT, materialize(pages), PAGE, ties, wikis).drop("strength")
+        pages = materialize(_merged(pages, "community", merges))
+    return _relabel(accounts, _ACCOUNT, pages, PAGE, ties, wikis).drop("strength")
 
 
 def _relabel(

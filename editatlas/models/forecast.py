@@ -13,12 +13,9 @@ from editatlas.functions.revisions import month_of
 from editatlas.runtime import materialize
 
 HORIZON_MONTHS = 12
-HISTORY_MONTHS = 24
 HALF_LIFE_MONTHS = 8
 # The growth of all wikis weighs as much as this many of a wiki's own revisions in a year.
 GROWTH_PRIOR_REVISIONS = 2000
-# A year's growth is taken to stay within this factor, up or down.
-MAX_GROWTH = 2.0
 
 
 def backtest_activity(revisions: DataFrame) -> DataFrame:
@@ -34,7 +31,7 @@ def backtest_activity(revisions: DataFrame) -> DataFrame:
         .groupBy("wiki", "start")
         .agg(
             F.expr("map_from_entries(collect_list(struct(step, count))) AS counts"),
-            F.expr(f"greatest(min(step), -{HISTORY_MONTHS}) AS first_step"),
+            F.expr("min(step) AS first_step"),
             F.expr("sum(if(step BETWEEN -12 AND -1, count, 0)) AS last_year"),
             F.expr("sum(if(step BETWEEN -24 AND -13, count, 0)) AS year_before"),
         )
@@ -56,7 +53,7 @@ def backtest_activity(revisions: DataFrame) -> DataFrame:
 
     return (
         series.withColumn("pooled", pooled)
-        .selectExpr("*", f"least(greatest({growth}, {1 / MAX_GROWTH}D), {MAX_GROWTH}D) AS growth")
+        .selectExpr("*", f"{growth} AS growth")
         .selectExpr("*", f"{weighted_sum(count('past'))} / {weighted_sum(scale('past'))} AS level")
         .selectExpr("*", f"explode(sequence(0, {HORIZON_MONTHS - 1})) AS step")
         .selectExpr(

@@ -6,9 +6,6 @@ Every change puts more reverts between the camps, so this ends, in a locally max
 
 from __future__ import annotations
 
-from collections import defaultdict
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,63 +13,16 @@ from editatlas.operators import PAGE
 from editatlas.operators.joins import attach
 from editatlas.runtime import materialize, materialize_measured
 
-# A page with up to this many pairs is settled inside one task; a larger one by joins.
-PAIRS_PER_TASK = 50_000
-
 _EDITOR = [*PAGE, "editor"]
 _OPPONENT = [*PAGE, "opponent"]
 
 
-def conflict_camps(mutual: DataFrame, pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
+def conflict_camps(mutual: DataFrame) -> DataFrame:
     """Each disputant's ``camp``, 0 or 1, with their reverts in all and across the camps.
 
     ``mutual`` comes from ``mutual_reverts``. A page's first editor by name is in camp 0.
+    Many editors change in each pass, but never two opponents who are in the same camp.
     """
-    mutual = materialize(mutual)
-    large_pages, found = materialize_measured(
-        mutual.groupBy(*PAGE).count().where(f"count > {pairs_per_task}"), pages="count(*)"
-    )
-    camps = _settle_in_tasks(mutual.join(large_pages, list(PAGE), "left_anti"))
-    if found["pages"]:
-        camps = camps.unionByName(_settle_by_joins(mutual.join(large_pages, list(PAGE), "semi")))
-    return camps.select(*_EDITOR, "num_reverts", "camp", "reverts_across")
-
-
-def _settle_in_tasks(mutual: DataFrame) -> DataFrame:
-    def settle(pairs) -> list[dict]:
-        opponents = defaultdict(dict)
-        for pair in pairs:
-            a, b, reverts = pair["editor_a"], pair["editor_b"], pair["num_reverts"]
-            opponents[a][b] = opponents[b][a] = reverts
-        total = {editor: sum(against.values()) for editor, against in opponents.items()}
-        camp, across = dict.fromkeys(total, 0), dict.fromkeys(total, 0)
-        waiting = sorted(total, key=total.get)
-        while waiting:
-            editor = waiting.pop()
-            if 2 * across[editor] < total[editor]:
-                camp[editor] ^= 1
-                across[editor] = total[editor] - across[editor]
-                for other, reverts in opponents[editor].items():
-                    across[other] += reverts if camp[other] != camp[editor] else -reverts
-                    waiting.append(other)
-        first = camp[min(camp)]
-        return [
-            dict(editor=e, num_reverts=total[e], camp=camp[e] ^ first, reverts_across=across[e])
-            for e in camp
-        ]
-
-    disputant = "editor: string, num_reverts: bigint, camp: int, reverts_across: bigint"
-
-    @F.pandas_udf(f"array<struct<{disputant}>>")
-    def settle_pages(pages: pd.Series) -> pd.Series:
-        return pages.map(settle)
-
-    pairs = F.expr("sort_array(collect_list(struct(editor_a, editor_b, num_reverts))) AS pairs")
-    return mutual.groupBy(*PAGE).agg(pairs).select(*PAGE, F.inline(settle_pages("pairs")))
-
-
-def _settle_by_joins(mutual: DataFrame) -> DataFrame:
-    """Let many editors change at once, but never two opponents who are in the same camp."""
     both_ways = "stack(2, editor_a, editor_b, editor_b, editor_a) AS (editor, opponent)"
     arcs = materialize(mutual.selectExpr(*PAGE, both_ways, "num_reverts"))
 

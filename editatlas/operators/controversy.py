@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from editatlas.functions.text import exact_bigint
 from editatlas.operators import PAGE
 from editatlas.operators.joins import attach
 from editatlas.operators.reverts import editor_edit_counts, revert_events, with_edit_counts
@@ -22,12 +23,14 @@ from editatlas.runtime import materialize
 
 # The score from which an article counts as controversial.
 CONTROVERSIAL_SCORE = 1000
-# A score too large for a bigint is given as the largest one, rather than failing the job.
-MAX_SCORE = 2**63 - 1
 
 PAIR = ("editor_a", "editor_b")
 
 
+def _weight(keys: Sequence[str]) -> str:
+    return f"{exact_bigint('CAST(num_reverts AS decimal(19, 0)) * min_edits', keys)} AS weight"
+
+
 def _reverts_both_ways(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     return (
         events.where("reverter != reverted")
@@ -59,7 +62,7 @@ def pair_weights(
     return (
         with_edit_counts(mutual, edit_counts, PAIR, keys)
         .selectExpr(*mutual.columns, "least(editor_a_edits, editor_b_edits) AS min_edits")
-        .selectExpr("*", "num_reverts * min_edits AS weight")
+        .selectExpr("*", _weight(keys))
     )
 
 
@@ -67,9 +70,10 @@ def score_pairs(weighted: DataFrame, keys: Sequence[str] = PAGE) -> DataFrame:
     """``num_pairs``, ``num_editors`` and ``controversy_score`` of each page that has a pair.
 
     Among pairs with equally many reverts, the one with the larger ``min_edits`` is left out, so
-    the score never depends on the editors' names.
+    the score never depends on the editors' names. A score beyond 64 bits fails the job.
     """
-    rest = "sum(if(side = 0, weight, 0)) - max(struct(num_reverts, min_edits, weight)).weight"
+    total = "sum(CAST(if(side = 0, weight, 0) AS decimal(19, 0)))"
+    rest = f"{total} - max(struct(num_reverts, min_edits, weight)).weight"
     return (
         weighted.selectExpr("*", "posexplode(array(editor_a, editor_b)) AS (side, editor)")
         .groupBy(*keys)
@@ -80,7 +84,7 @@ def score_pairs(weighted: DataFrame, keys: Sequence[str] = PAGE) -> DataFrame:
         )
         .selectExpr(
             "* EXCEPT (rest)",
-            f"coalesce(try_multiply(rest, num_editors), {MAX_SCORE}) AS controversy_score",
+            f"{exact_bigint('try_multiply(rest, num_editors)', keys)} AS controversy_score",
         )
     )
 
@@ -158,7 +162,7 @@ def scores_by_year(history: DataFrame) -> DataFrame:
             f"{so_far('reverts', 'num_reverts')} AS num_reverts",
             f"least({edits_a}, {edits_b}) AS min_edits",
         )
-        .selectExpr("*", "num_reverts * min_edits AS weight")
+        .selectExpr("*", _weight(by_year))
     )
     return (
         score_pairs(weighted, by_year)

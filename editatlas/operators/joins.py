@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editatlas.runtime import materialize, materialize_measured
@@ -12,9 +12,6 @@ from editatlas.runtime import materialize, materialize_measured
 BROADCAST_LIMIT_SETTING = "spark.editatlas.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 256 * 1024**2
 
-# Reports with a row for every two editions refuse to run on more than this many.
-MAX_COMPARED_EDITIONS = 5000
-
 
 def fits_broadcast(spark: SparkSession, num_bytes: int | None) -> bool:
     """Whether a lookup table of this measured size may be sent to every executor."""
@@ -45,18 +42,17 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "i
 def edition_pairs(summaries: DataFrame) -> DataFrame:
     """Set one-row-per-wiki summaries side by side, as structs ``a`` and ``b`` in name order.
 
-    The result depends on the number of editions only, which is checked, not on their size.
+    Editions are dealt into blocks, and every two blocks meet under a join key of their own.
     """
-    summaries, size = materialize_measured(summaries, editions="count(*)")
-    if size["editions"] > MAX_COMPARED_EDITIONS:
-        raise ValueError(f"cannot compare every two of {size['editions']} editions")
-    later = Window.orderBy("wiki").rowsBetween(1, Window.unboundedFollowing)
-    pairs = (
-        summaries.select("wiki", F.collect_list("wiki").over(later).alias("later"))
-        .selectExpr("wiki AS wiki_a", "explode(later) AS wiki_b")
-        .repartition(summaries.sparkSession.sparkContext.defaultParallelism, "wiki_a", "wiki_b")
-    )
-    for side in "ab":
-        summary = summaries.selectExpr(f"wiki AS wiki_{side}", f"struct(*) AS {side}")
-        pairs = pairs.join(summary, f"wiki_{side}")
+    summaries = materialize(summaries)
+    blocks = summaries.sparkSession.sparkContext.defaultParallelism
+
+    def side(own: str, other: str) -> DataFrame:
+        return summaries.selectExpr(
+            f"wiki AS wiki_{own}",
+            f"struct(*) AS {own}",
+            f"pmod(hash(wiki), {blocks}) AS block_{own}",
+        ).withColumn(f"block_{other}", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+
+    pairs = side("a", "b").join(side("b", "a"), ["block_a", "block_b"]).where("wiki_a < wiki_b")
     return pairs.select("wiki_a", "wiki_b", "a", "b")

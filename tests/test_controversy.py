@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.errors import PySparkException
 
 from editatlas.literals import small_table
 from editatlas.operators import controversy, reverts
@@ -61,12 +62,13 @@ def test_listed_namespace_wins_over_that_of_the_last_revision(spark):
     assert_same_rows(pages.select("page", "ns"), [(1, 4), (2, 6), (3, 0)])
 
 
-def test_a_score_too_large_for_its_type_saturates(spark):
+def test_a_score_too_large_for_its_type_fails_with_its_page(spark):
     columns = "page int, editor_a string, editor_b string, num_reverts bigint, min_edits bigint"
     pairs = small_table(spark, [(1, "a", "b", 2**31, 2**30), (1, "c", "d", 2**31, 2**30)], columns)
     weighted = pairs.selectExpr("*", "num_reverts * min_edits AS weight")
     scored = controversy.score_pairs(weighted, ["page"])
-    assert scored.first().controversy_score == controversy.MAX_SCORE
+    with pytest.raises(PySparkException, match='exceeds 64 bits for {"page":1}'):
+        scored.collect()
 
 
 @pytest.mark.parametrize("segment", [7, 10**6])

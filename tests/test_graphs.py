@@ -86,7 +86,7 @@ def test_camps_of_the_records(spark, small_data, definitions):
     assert_stable_camps(queries.conflict_camps(spark, small_data), pairs)
 
 
-def test_camps_of_pages_too_large_for_one_task(spark):
+def test_camps_of_a_page_do_not_depend_on_the_other_pages(spark):
     generator = random.Random(8)
     pairs = [
         ("aawiki", page, a, b, generator.randint(2, 9))
@@ -94,4 +94,7 @@ def test_camps_of_pages_too_large_for_one_task(spark):
         for a, b in itertools.combinations(editors, 2)
     ]
     columns = "wiki string, page bigint, editor_a string, editor_b string, num_reverts bigint"
-    assert_stable_camps(conflict_camps(small_table(spark, pairs, columns), pairs_per_task=5), pairs)
+    mutual = small_table(spark, pairs, columns)
+    camps = conflict_camps(mutual)
+    assert_stable_camps(camps, pairs)
+    assert_same_rows(conflict_camps(mutual.where("page = 2")), camps.where("page = 2"))

@@ -193,6 +193,17 @@ def test_edition_activity_forecast(spark, medium_data, definitions):
     assert_same_rows(unmoved, [(row.wiki, row.month, row.forecast) for row in rows])
 
 
+def test_a_forecast_follows_steep_growth_and_minds_old_months(spark):
+    def total(years):
+        ts = f"make_timestamp_ntz({years}, id % 12 + 1, 1, 0, 0, 0) AS ts"
+        revisions = spark.range(120_012).selectExpr("'aawiki' AS wiki", ts)
+        return sum(row.forecast for row in forecast.backtest_activity(revisions).collect())
+
+    fourfold = "if(id = 0, 2023, if(id < 12, {}, if(id < 24012, 2020, 2021)))"
+    with_older, with_newer = (total(fourfold.format(year)) for year in (2015, 2019))
+    assert with_older != with_newer and 3 * 96_000 < with_older < 5 * 96_000
+
+
 def test_planted_communities_survive_a_popular_article(spark):
     generator = random.Random(9)
     edits = [("aawiki", 999, account, 1) for account in range(60)]
@@ -250,6 +261,7 @@ def test_bot_made_coverage_splits_the_articles_by_their_creators(spark, small_da
     accounts = queries.automated_account_detection(spark, small_data).collect()
     bots = {(row.wiki, row.contributor) for row in accounts if row.is_automated}
     assert 0 < len(bots) < 0.02 * len(accounts)
+    assert all(0 < row.probability < 1 for row in accounts)
     definitions = Definitions(connect(small_data))
     firsts = "SELECT wiki, page, contributor FROM {} WHERE number = 1"
     creator = {row[:2]: row[2] for row in definitions.rows("ordered_revisions", firsts)}
