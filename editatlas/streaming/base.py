@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -75,16 +75,22 @@ class TableStream(ABC):
         """Stream all of a stored table through the job, and give the resulting table.
 
         The rows arrive in several deliveries, in no useful order. The query stops after each and
-        restarts from its saved progress, as it does when a scheduler runs it.
+        restarts from its saved progress, as it does when a scheduler runs it. The deliveries hold
+        addresses, so they are removed at the end.
         """
         write_id = new_write_id()
         drafts, arrivals = f"{self.root}/drafts/{write_id}", f"{self.root}/arrivals"
         dealt = rows.selectExpr("*", f"int(rand(0) * {deliveries}) AS delivery")
         dealt.write.partitionBy("delivery").parquet(drafts)
         folders = [n for n in files.list_names(self.spark, drafts) if n.startswith("delivery=")]
-        for number, folder in enumerate(folders):
-            files.publish(self.spark, f"{drafts}/{folder}", f"{arrivals}/{write_id}-{number}")
-            self.follow(arrivals).awaitTermination()
+        with ExitStack() as staged:
+            staged.callback(files.remove_now, self.spark, drafts)
+            for number, folder in enumerate(folders):
+                delivery = f"{arrivals}/{write_id}-{number}"
+                files.publish(self.spark, f"{drafts}/{folder}", delivery)
+                self.follow(arrivals).awaitTermination()
+                # A delivery whose batch failed stays, since a restart reads it again.
+                staged.callback(files.remove_now, self.spark, delivery)
         return self.table.read()
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:

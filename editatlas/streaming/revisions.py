@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from editatlas.functions.revisions import IS_ANONYMOUS, IS_ARTICLE, month_of
+from editatlas.functions.revisions import IS_ANONYMOUS, IS_ARTICLE, editor_identity, month_of
 from editatlas.jobs.merges import added_to_stored, touched_pages
 from editatlas.operators import PAGE
 from editatlas.operators.bursts import HOURLY_COLUMNS, edit_bursts, hourly_activity
@@ -22,6 +22,12 @@ def _first_copies(records: DataFrame, *columns: str) -> DataFrame:
     return records.select(*key, *columns).dropDuplicates(key)
 
 
+def _with_editor_digests(records: DataFrame) -> DataFrame:
+    """Let a digest in ``ip`` tell all editors apart, so that state need not spell out addresses."""
+    no_account = F.lit(None).cast("bigint")
+    return records.withColumns({"ip": F.sha2(editor_identity(), 256), "contributor": no_account})
+
+
 class PageStatsStream(TableStream):
     """Each page's first and last edit and its number of revisions, per namespace."""
 
@@ -100,7 +106,7 @@ class ControversyStream(TableStream):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return _first_copies(stream, "pos", "contributor", "ip", "sha1")
+        return _first_copies(_with_editor_digests(stream), "pos", "contributor", "ip", "sha1")
 
     def apply(self, batch: DataFrame, label: str) -> None:
         self._history.append(batch.sortWithinPartitions(*PAGE, "pos"), label)
@@ -120,7 +126,8 @@ class EditBurstStream(TableStream):
         self._activity = AppendTable(spark, f"{root}/state/hourly_activity", HOURLY_COLUMNS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return _first_copies(stream.where(IS_ARTICLE), "ts", "contributor", "ip")
+        articles = _with_editor_digests(stream.where(IS_ARTICLE))
+        return _first_copies(articles, "ts", "contributor", "ip")
 
     def apply(self, batch: DataFrame, label: str) -> None:
         self._activity.append(hourly_activity(batch), label)

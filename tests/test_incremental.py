@@ -3,6 +3,7 @@
 import datetime as dt
 from collections import defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -70,6 +71,14 @@ def test_a_late_revision_joins_two_bursts(spark, tmp_path):
     assert_same_rows(deliver(job, records[9:]), [("aawiki", 1, START, records[9][7], 11, 4)])
 
 
+@pytest.mark.parametrize("job", [ControversyStream, EditBurstStream])
+def test_a_backfill_leaves_no_address_behind(spark, tmp_path, job):
+    records = table(spark, "revision_history", page_records(1, "cdcdAc", "xxxxxx"))
+    assert job(spark, str(tmp_path)).backfill(records, deliveries=1).count() == 1
+    stored = [pq.read_table(file).to_pylist() for file in tmp_path.rglob("*.parquet")]
+    assert stored and "192.0.2" not in str(stored)
+
+
 def test_later_tags_move_and_remove_articles(spark, tmp_path):
     shapes = [(1, polygon(box(0, 0, 2, 2))), (2, polygon(box(2, 0, 4, 2)))]
     countries = ShapeIndex(parse_layer(small_table(spark, shapes, "gid bigint, geojson string")))
