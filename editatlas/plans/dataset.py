@@ -70,6 +70,10 @@ class Dataset:
     def page_stats(self) -> DataFrame:
         return edits.page_stats(self.revisions("ns", "ts"))
 
+    def first_edits(self) -> DataFrame:
+        """``page_stats`` without the counts, for which no copies have to be removed."""
+        return edits.page_stats(self.records()).drop("num_revisions")
+
     def articles(self) -> DataFrame:
         return edits.articles(self.records())
 
@@ -191,6 +195,9 @@ class StoredDataset(Dataset):
     def page_stats(self) -> DataFrame:
         return self._read(layout.PAGE_STATS)
 
+    def first_edits(self) -> DataFrame:
+        return self.page_stats().drop("num_revisions")
+
     def articles(self) -> DataFrame:
         return edits.articles(self.page_stats())
 

@@ -12,12 +12,12 @@ from editatlas.sources.editions import parse_editions
 
 def year_spine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The years that the yearly series span: from the first to the last creation of any page."""
-    return years.year_spine(open_dataset(spark, data_dir).page_stats())
+    return years.year_spine(open_dataset(spark, data_dir).first_edits())
 
 
 def page_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """A row for every page and year of its existence, flagging the year of its creation."""
-    return years.page_years(open_dataset(spark, data_dir).page_stats())
+    return years.page_years(open_dataset(spark, data_dir).first_edits())
 
 
 def edition_growth(spark: SparkSession, data_dir: str) -> DataFrame:
