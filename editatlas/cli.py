@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from editatlas.jobs import cross_wiki, exports, inventory, load, lookups, validation
+from editatlas.jobs import cross_wiki, exports, inventory, ip_map, layers, load, lookups, validation
 from editatlas.literals import empty_table
 from editatlas.operators.wikis import tagged_union
 from editatlas.plans.catalog import named_queries
@@ -51,6 +51,12 @@ OPTIONS = {
     "provinces": {"help": "line-delimited GeoJSON, or a .parquet table"},
     "hexbins": {"nargs": "+", "help": "LAYER=GEOJSON for each grid, or one .parquet table"},
     "ip_blocks": {"help": "CSV with the columns network and iso2, or a .parquet table"},
+    "locations": {"help": "CSV with location_id and iso2; the blocks then have location_id"},
+    "layer": {"help": "name of a boundary layer"},
+    "features": {"help": "line-delimited GeoJSON"},
+    "attributes": {"help": "the properties to keep, like 'name string, area double'"},
+    "number_by": {"help": "the property by which features without ids are numbered"},
+    "exported": {"help": "the store to which extract-revisions and score wrote"},
     "editions": {"help": "the tab-separated list of editions, or a .parquet table"},
     "commits": {"type": int, "help": "commit the editions in this many groups"},
     "statement": {"help": "Spark SQL over the store's tables"},
@@ -87,6 +93,33 @@ def init(spark, store, countries, provinces, ip_blocks, hexbins=()):
     return lookups.describe_layers(store).groupBy("layer").count()
 
 
+def add_layer(spark, store, layer, features, attributes, number_by=None):
+    """Add any polygon layer, and place the stored articles in it."""
+    _, placed = layers.add_layer(store, layer, features, attributes, number_by)
+    return placed.groupBy("wiki").count()
+
+
+def replace_layer(spark, store, layer, features):
+    """Put in a new release of the countries or provinces, and refresh what depends on it."""
+    declared = {
+        "countries": boundaries.COUNTRY_ATTRIBUTES, "provinces": boundaries.PROVINCE_ATTRIBUTES
+    }
+    if layer not in declared:
+        raise SystemExit(f"{layer} is neither countries nor provinces; see the command 'add-layer'")
+    release = _parquet_or(boundaries.read_feature_files, spark, features, declared[layer])
+    layers.replace_layer(store, layer, boundaries.parse_layer(release))
+
+
+def build_ip_map(spark, store, ip_blocks, locations):
+    """Replace the IP map by one from network blocks and a separate table of locations."""
+
+    def read_csv(spark: SparkSession, path: str) -> DataFrame:
+        return spark.read.csv(path, header=True, mode="FAILFAST")
+
+    tables = [_parquet_or(read_csv, spark, path) for path in (ip_blocks, locations)]
+    return ip_map.build_ip_map(store, *tables).groupBy("iso2").count()
+
+
 def validate(spark, store, dumps, date=None, wikis=None):
     """Check dumps and quarantine what is wrong with them, without loading anything."""
     source = _source(spark, dumps)
@@ -119,6 +152,12 @@ def load_scores(spark, store, dumps, date, wikis=None):
     return exports.load_score_csv(store, lines).groupBy("wiki").count()
 
 
+def load_exports(spark, store, exported, date, wikis=None):
+    """Load the revision and score exports of another store, as they were written."""
+    exports.load_exports(store, Store(spark, exported), date, wikis)
+    return store.read(layout.REVISIONS).groupBy("wiki").count()
+
+
 def load_geotags(spark, store, dumps, date=None, wikis=None):
     """Load geotag dumps on their own, per wiki and date."""
     lines = _source(spark, dumps).geotags(wikis, date)
@@ -184,11 +223,15 @@ def query(spark, name, data, out=None, save=None):
 
 COMMANDS = (
     init,
+    add_layer,
+    replace_layer,
+    build_ip_map,
     validate,
     extract_revisions,
     score,
     load_revisions,
     load_scores,
+    load_exports,
     load_geotags,
     load_wiki,
     load_all,

@@ -28,6 +28,8 @@ _QUERYABLE_TABLES = (
     layout.PROVINCES,
     layout.HEXBINS,
     layout.IP_RANGES,
+    layout.IP_RUNS,
+    layout.UNKNOWN_LOCATIONS,
     layout.MALFORMED_NETWORKS,
     layout.PAGE_CONTROVERSY_BY_DUMP,
     layout.GEO_TAGS_BY_DUMP,

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from editatlas.functions.text import exact_bigint
 from editatlas.functions.text import sorted_list
 from editatlas.jobs.load import held_dumps
 from editatlas.literals import small_table
@@ -13,6 +16,8 @@ from editatlas.operators.wikis import union_all
 from editatlas.storage import layout
 from editatlas.storage.store import Store
 
+TOTAL_SCORE = "coalesce(sum(CAST(controversy_score AS decimal(19, 0))), 0)"
+
 
 def _held(store: Store) -> DataFrame:
     return small_table(store.spark, held_dumps(store).items(), "wiki string, dump_date date")
@@ -87,7 +92,38 @@ def wiki_inventory(store: Store) -> DataFrame:
             F.expr("count(ts) AS num_revisions"),
             F.expr("max(ts) AS last_ts"),
             F.expr("count(controversy_score) AS num_pages"),
-            F.expr("coalesce(sum(controversy_score), 0) AS total_score"),
+            F.expr(f"{exact_bigint(TOTAL_SCORE, ['wiki'])} AS total_score"),
             *[F.expr(f"count({name}) AS {name}") for name in counted],
         )
     )
+
+
+def export_inventory(store: Store, exports: Store, date: dt.date, outcomes: DataFrame) -> DataFrame:
+    """Set each dump's ``status`` in ``outcomes`` beside what was exported and what was stored."""
+    of_date = F.col("dump_date") == date
+    parts = [
+        outcomes,
+        exports.read(layout.REVISION_EXPORT).where(of_date).selectExpr(
+            "wiki", "1 AS revision_line"
+        ),
+        exports.read(layout.SCORE_EXPORT).where(of_date).selectExpr("wiki", "1 AS score_line"),
+        store.read(layout.REVISIONS).select("wiki", "contributor", "iso2", "ts"),
+        store.read(layout.PAGE_STATS).select("wiki", "page"),
+        store.read(layout.PAGE_CONTROVERSY).select("wiki", "controversy_score"),
+    ]
+    return (
+        union_all(parts)
+        .groupBy("wiki", F.lit(date).alias("dump_date"))
+        .agg(
+            F.expr("max(status) AS status"),
+            F.expr("count(revision_line) AS exported_revisions"),
+            F.expr("count(score_line) AS exported_scores"),
+            F.expr("count(ts) AS num_revisions"),
+            F.expr("count(ts) - count(contributor) AS num_anon"),
+            F.expr("count(iso2) AS num_located"),
+            F.expr("max(ts) AS last_ts"),
+            F.expr("count(page) AS num_edited_pages"),
+            F.expr("count(controversy_score) AS num_scores"),
+            F.expr(f"{exact_bigint(TOTAL_SCORE, ['wiki'])} AS total_score"),
+        )
+    )

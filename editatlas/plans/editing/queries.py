@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from editatlas.operators import edits, wikis
 from editatlas.plans.dataset import open_dataset
-from editatlas.reports import origins
+from editatlas.reports import distances, origins
+from editatlas.sources.boundaries import fix_country_codes
 
 
 def geoip_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +47,7 @@ def country_anon_edits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wiki_page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each edition's edited pages, and how many of them are articles."""
-    return wikis.wiki_page_counts(open_dataset(spark, data_dir).page_stats())
+    return wikis.wiki_page_counts(open_dataset(spark, data_dir).first_edits())
 
 
 def wiki_geotagged_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +63,7 @@ def wiki_controversial_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def wiki_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each edition's pages, articles and shares of geotagged and controversial ones, by name."""
     data = open_dataset(spark, data_dir)
-    stats = wikis.wiki_stats(data.page_stats(), data.primary_tags(), data.page_controversy())
+    stats = wikis.wiki_stats(data.first_edits(), data.primary_tags(), data.page_controversy())
     return stats.orderBy("wiki")
 
 
@@ -98,3 +99,11 @@ def top_editor_countries(spark: SparkSession, data_dir: str) -> DataFrame:
 def editor_countries_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the countries of each edition's anonymous editors shift over the years."""
     return origins.editor_countries_by_year(geoip_country(spark, data_dir))
+
+
+def editor_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per edition and year, how far anonymous editors are from the places they write about."""
+    data = open_dataset(spark, data_dir)
+    anonymous = edits.article_anon_revisions(data.located_revisions("ts"))
+    countries = fix_country_codes(data.layer("countries"))
+    return distances.editor_distance(anonymous, data.primary_tags("lat", "lon"), countries)

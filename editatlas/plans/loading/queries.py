@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from editatlas.functions.text import is_language_edition
 from editatlas.jobs import cross_wiki, exports, inventory, load, lookups, validation
+from editatlas.literals import small_table
 from editatlas.operators import constraints, edits, wikis
 from editatlas.operators.joins import lookup_side
 from editatlas.plans.dataset import Dataset, open_dataset, output_store
@@ -72,6 +73,28 @@ def load_revision_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
     return exports.load_revision_csv(output_store(spark, out_dir), lines)
 
 
+def load_score_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load score exports, rejecting each wiki that has a bad line."""
+    lines = open_dataset(spark, data_dir).table("score_csv")
+    return exports.load_score_csv(output_store(spark, out_dir), lines)
+
+
+def export_and_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export all history dumps, load those very files, and reconcile what came out and went in."""
+    data, exported = open_dataset(spark, data_dir), output_store(spark, out_dir)
+    dumps = exports.export_dumps(exported, data.table("history_xml"), data.ip_ranges())
+    written = exported.origins(layout.SCORE_EXPORT)
+
+    def load_date(store: Store, date: dt.date) -> DataFrame:
+        status = {wiki: "failed" for wiki, dumped in dumps if dumped == date}
+        status |= {wiki: "rejected" for wiki in status if (wiki, str(date)) in written}
+        status |= dict.fromkeys(exports.load_exports(store, exported, date), "loaded")
+        outcomes = small_table(spark, status.items(), "wiki string, status string")
+        return inventory.export_inventory(store, exported, date, outcomes)
+
+    return _per_date(_dumps(data), exported, load_date)
+
+
 def load_geo_tags(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the geotag dumps, rejecting each that has a bad tuple or a repeated id."""
     lines = open_dataset(spark, data_dir).table("geotag_sql")

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from editatlas.functions.geometry import parse_shape
-from editatlas.runtime import spread
+from editatlas.runtime import materialize_measured, spread
 
 # ISO codes (alpha-2, alpha-3) of the countries that the world map leaves without one.
 COUNTRY_CODE_FIXES = {"France": ("FR", "FRA"), "Norway": ("NO", "NOR")}
@@ -33,6 +33,29 @@ def read_feature_files(spark: SparkSession, path: str, attributes: str = "") ->
     )
 
 
+def read_numbered_features(
+    spark: SparkSession, path: str, attributes: str, number_by: str | None = None
+) -> DataFrame:
+    """Any layer from line-delimited GeoJSON: ``gid``, the struct ``properties`` and ``geojson``.
+
+    Unless every feature has a numeric id, they are numbered from 1: by the property ``number_by``
+    with nulls last, then in file order. Only the keys of a layer, not its shapes, meet in one task.
+    """
+    schema = f"id string, properties struct<{attributes}>, geometry string"
+    place = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id())"
+    features, found = materialize_measured(
+        spark.read.json(path, schema, mode="FAILFAST").selectExpr(
+            "try_cast(id AS long) AS gid", "properties", "geometry AS geojson", f"{place} AS place"
+        ),
+        unnumbered="count_if(gid IS NULL)",
+    )
+    if found["unnumbered"]:
+        key = [F.col("properties")[number_by].asc_nulls_last()] if number_by else []
+        gid = F.row_number().over(Window.orderBy(*key, "place")).cast("bigint")
+        features = features.select("place", gid.alias("gid")).join(features.drop("gid"), "place")
+    return features.drop("place")
+
+
 def parse_layer(features: DataFrame) -> DataFrame:
     """Replace ``geojson`` by ``shape``. A feature without a usable shape stays, with a null."""
     return spread(features, "gid").withColumn("shape", parse_shape("geojson")).drop("geojson")

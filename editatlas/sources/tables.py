@@ -28,6 +28,7 @@ SCHEMAS = {
     "history_xml": "wiki string, dump_date date, seq bigint, page_xml string",
     "geotag_sql": "wiki string, dump_date date, line_no bigint, raw_line binary",
     "revision_csv": "wiki string, line_no bigint, raw_line string",
+    "score_csv": "wiki string, line_no bigint, raw_line string",
     "ip_blocks": "network string, iso2 string, registered_iso2 string",
     "countries": """gid bigint, name string, iso_a2 string, iso_a3 string, pop_est bigint,
         geojson string""",

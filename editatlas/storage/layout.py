@@ -32,6 +32,13 @@ def _per_dump(name: str, columns: str, *sort_by: str, **options) -> Table:
     return Table(name, columns, ("wiki", "dump_date"), sort_by, **options)
 
 
+def own_layer(name: str, attributes: str) -> tuple[Table, Table]:
+    """The features of a layer that a user added, and the articles that lie in them."""
+    columns = f"gid bigint, properties struct<{attributes}>, shape {SHAPE_TYPE}"
+    placements = _per_wiki(f"layer_articles/{name}", "page bigint, gid bigint", "page", "gid")
+    return Table(f"layers/{name}", columns), placements
+
+
 _ARTICLE_TAG = """id bigint, page bigint, is_primary boolean, lat decimal(11,8), lon decimal(11,8),
     dim int, type string, name string, country string, region string"""
 _SCORE = "ns int, page bigint, controversy_score bigint"
@@ -47,6 +54,8 @@ HEXBINS = Table("hexbins", f"layer string, gid bigint, shape {SHAPE_TYPE}", ("la
 IP_RANGES = Table(
     "ip_ranges", "network string, family int, prefix_len int, lo string, hi string, iso2 string"
 )
+IP_RUNS = Table("ip_runs", "lo string, hi string, iso2 string", sort_by=("lo",))
+UNKNOWN_LOCATIONS = Table("unknown_locations", "network string, location_id string")
 MALFORMED_NETWORKS = Table("malformed_networks", "network string, iso2 string")
 
 # The eight tables of every loaded wiki.
