@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import os
+import re
+import string
 from collections.abc import Callable
 from pathlib import Path
 
@@ -36,8 +38,9 @@ _LETTER_SPLITTER = {
 _WORD_SPLITTERS = [_LETTER_SPLITTER, {"type": "Whitespace"}, {"type": "WhitespaceSplit"}]
 
 # Latin-1 letters, perhaps followed by marks. Such a word is already in composed form.
-_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,;:!?]*$"
-_MARKS = ".,;:!?"
+# The marks leave out the apostrophe and "<", which can begin a contraction or a special token.
+_MARKS = "".join(mark for mark in string.punctuation if mark not in "'<")
+_PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-ÿ]+[{re.escape(_MARKS)}]*$"
 
 # Byte-level tokenizers spell the unprintable bytes with the code points from 256 on.
 _UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
@@ -130,13 +133,16 @@ class Encoder:
     def _by_model(self, words: list[str]) -> tuple[list[int], np.ndarray]:
         """Like ``_in_full`` for plain words, which need none of the costly earlier steps."""
         tokenize, ids, ends = self._tokenizer.model.tokenize, [], [0]
+        of_marks: dict[str, list[int]] = {"": []}
         for word in map(str.lower, words):
             if not word.isascii():
                 word = word.encode().decode("latin-1").translate(_BYTE_SPELLING)
             letters = word.rstrip(_MARKS)
+            marks = word[len(letters) :]
+            if marks not in of_marks:
+                of_marks[marks] = [token.id for token in tokenize(marks)]
             ids += [token.id for token in tokenize(letters)]
-            if letters != word:
-                ids += [token.id for token in tokenize(word[len(letters) :])]
+            ids += of_marks[marks]
             ends.append(len(ids))
         return ids, np.diff(ends)
 

@@ -73,8 +73,9 @@ def write_token_store(
     def write_payload(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return store.write_shards(rows, encoder(), end_id, shard_text_bytes)
 
-    in_order = one_row_per_id(id_and_text(docs)).repartitionByRange("doc_id")
-    written = in_order.sortWithinPartitions("doc_id").mapInArrow(write_payload, _LOCATIONS)
+    keyed = one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text"))
+    in_order = keyed.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    written = id_and_text(in_order).mapInArrow(write_payload, _LOCATIONS)
     written.write.parquet(f"{store.folder}/catalog")
 
     catalog = store.catalog(spark)

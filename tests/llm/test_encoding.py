@@ -21,7 +21,7 @@ def test_ids_equal_the_tokenizers_own_while_the_cache_overflows(name):
     @settings(deadline=None, max_examples=200, database=None)
     @given(st.lists(TEXTS, min_size=1, max_size=5))
     @example(ODD_TEXTS[1:])
-    @example([f"{chr(point)} a{chr(point)}b;" for point in range(300)])
+    @example([f"{chr(point)} a{chr(point)}b; c{chr(point)}." for point in range(300)])
     def agrees(texts):
         ids, offsets = encoder.encode(pa.array(texts))
         assert [ids[a:b].tolist() for a, b in pairwise(offsets)] == [encode(t, name) for t in texts]
