@@ -37,7 +37,7 @@ def test_no_shuffle_gathers_a_long_history(spark, tiny_data, plan_of, setting):
         assert "hashpartitioning(wiki, page, _segment" in plan
 
 
-def test_short_histories_are_scored_from_two_scans(spark, tiny_data, plan_of):
+def test_the_last_job_of_scoring_short_histories_has_two_scans(spark, tiny_data, plan_of):
     plan = plan_of(conflict.page_controversy(spark, tiny_data))
     assert plan.count("revision_history.parquet") <= 2
 
