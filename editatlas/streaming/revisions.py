@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editatlas.functions.revisions import IS_ANONYMOUS, IS_ARTICLE, editor_identity, month_of
-from editatlas.jobs.merges import added_to_stored, touched_pages
+from editatlas.jobs.merges import added_to_stored
 from editatlas.operators import PAGE
 from editatlas.operators.bursts import HOURLY_COLUMNS, edit_bursts, hourly_activity
 from editatlas.operators.controversy import contested_pages, with_scores
 from editatlas.operators.edits import revision_counts
 from editatlas.operators.geoip import IpCountryMap
-from editatlas.storage.changes import AppendTable, KeyedTable
+from editatlas.runtime import materialize
+from editatlas.storage.changes import BucketedTable, KeyedTable
 from editatlas.streaming.base import TableStream
 
 
@@ -28,6 +29,12 @@ def _with_editor_digests(records: DataFrame) -> DataFrame:
     return records.withColumns({"ip": F.sha2(editor_identity(), 256), "contributor": no_account})
 
 
+def _touched_state(batch: DataFrame, state: BucketedTable) -> tuple[DataFrame, DataFrame]:
+    """The pages of a batch and all their rows in ``state``, stored for the steps that follow."""
+    touched = materialize(batch.select(*PAGE).distinct())
+    return touched, materialize(state.lookup(touched))
+
+
 class PageStatsStream(TableStream):
     """Each page's first and last edit and its number of revisions, per namespace."""
 
@@ -98,19 +105,20 @@ class ControversyStream(TableStream):
     def __init__(self, spark: SparkSession, root: str):
         columns = "wiki string, page bigint, num_revisions bigint, controversy_score bigint"
         super().__init__(spark, root, KeyedTable(spark, f"{root}/page_controversy", columns, PAGE))
-        self._history = AppendTable(
+        self._history = BucketedTable(
             spark,
             f"{root}/state/history",
             """wiki string, page bigint, revision bigint, pos bigint, contributor bigint,
             ip string, sha1 string""",
+            PAGE,
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return _first_copies(_with_editor_digests(stream), "pos", "contributor", "ip", "sha1")
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        self._history.append(batch.sortWithinPartitions(*PAGE, "pos"), label)
-        _, history = touched_pages(batch, self._history.read())
+        self._history.append(batch, label)
+        _, history = _touched_state(batch, self._history)
         self.table.upsert(with_scores(revision_counts(history), contested_pages(history)), label)
 
 
@@ -123,7 +131,7 @@ class EditBurstStream(TableStream):
         columns = """wiki string, page bigint, started_at timestamp_ntz, ended_at timestamp_ntz,
             num_revisions bigint, num_editors bigint"""
         super().__init__(spark, root, KeyedTable(spark, f"{root}/edit_bursts", columns, PAGE))
-        self._activity = AppendTable(spark, f"{root}/state/hourly_activity", HOURLY_COLUMNS)
+        self._activity = BucketedTable(spark, f"{root}/state/hourly_activity", HOURLY_COLUMNS, PAGE)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         articles = _with_editor_digests(stream.where(IS_ARTICLE))
@@ -131,5 +139,5 @@ class EditBurstStream(TableStream):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         self._activity.append(hourly_activity(batch), label)
-        touched, activity = touched_pages(batch, self._activity.read())
+        touched, activity = _touched_state(batch, self._activity)
         self.table.replace(touched, edit_bursts(activity), label)

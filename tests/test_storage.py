@@ -7,7 +7,7 @@ import pytest
 from editatlas import runtime
 from editatlas.literals import small_table
 from editatlas.storage import layout
-from editatlas.storage.changes import KeyedTable
+from editatlas.storage.changes import BUCKETS_SETTING, BucketedTable, KeyedTable
 from editatlas.storage.store import Store
 from tests.support import assert_same_rows
 
@@ -82,6 +82,27 @@ def test_precedence_beats_arrival(spark, tmp_path):
     assert_same_rows(keyed.read(), [("a", 2), ("b", 1)])
 
 
+def test_many_batches_leave_few_folders_and_a_lookup_opens_one_bucket(spark, tmp_path, setting):
+    def reopen():
+        return BucketedTable(spark, str(tmp_path), COLUMNS, ["key"], writes_per_merge=3)
+
+    wanted = small_table(spark, [("a",)], "key string")
+    assert reopen().lookup(wanted).isEmpty()
+    folders_read = []
+    for batch in range(10):
+        setting(BUCKETS_SETTING, 4 + batch)
+        rows = small_table(spark, [(key, batch) for key in "abcdefgh"], COLUMNS)
+        for _ in range(2):
+            reopen().append(rows, f"batch-{batch}")
+        folders = {Path(file).parent for file in reopen().lookup(wanted).inputFiles()}
+        assert len({folder.name for folder in folders}) == 1
+        folders_read.append(len(folders))
+    assert folders_read == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert 1 < len({folder.name for folder in tmp_path.glob("*/bucket=*")}) <= 4
+    reopen().append(rows.limit(0), "empty")
+    assert_same_rows(reopen().lookup(rows), [(key, n) for key in "abcdefgh" for n in range(10)])
+
+
 def test_intermediates_go_to_the_shared_folder(spark, tmp_path, setting):
     setting("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     setting(runtime.SHARED_FOLDER_SETTING, tmp_path)
