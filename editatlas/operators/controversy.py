@@ -89,10 +89,15 @@ def score_pairs(weighted: DataFrame, keys: Sequence[str] = PAGE) -> DataFrame:
     )
 
 
+def weighted_pairs(history: DataFrame, keys: Sequence[str] = PAGE) -> DataFrame:
+    """``pair_weights`` straight from a history."""
+    mutual = mutual_reverts(revert_events(history, keys), keys)
+    return pair_weights(mutual, editor_edit_counts(history, keys), keys)
+
+
 def contested_pages(history: DataFrame, keys: Sequence[str] = PAGE) -> DataFrame:
     """``score_pairs`` straight from a history."""
-    mutual = mutual_reverts(revert_events(history, keys), keys)
-    return score_pairs(pair_weights(mutual, editor_edit_counts(history, keys), keys), keys)
+    return score_pairs(weighted_pairs(history, keys), keys)
 
 
 def with_scores(pages: DataFrame, contested: DataFrame, keys: Sequence[str] = PAGE) -> DataFrame:

@@ -34,8 +34,9 @@ def revert_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revert_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's directed, weighted graph of reverts, with both editors' edit counts."""
-    data = open_dataset(spark, data_dir)
-    return reverts.revert_pairs(data.revert_events(), data.edit_counts())
+    history = open_dataset(spark, data_dir).stored_history
+    edit_counts = reverts.editor_edit_counts(history)
+    return reverts.revert_pairs(reverts.revert_events(history), edit_counts)
 
 
 def mutual_reverts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,9 +103,10 @@ def content_restorations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restoration_controversy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The controversy formula applied to true restorations, for the pages with a mutual pair."""
-    data = open_dataset(spark, data_dir)
-    mutual = controversy.mutual_reverts(reverts.restoration_events(data.history()))
-    return controversy.score_pairs(controversy.pair_weights(mutual, data.edit_counts()))
+    history = open_dataset(spark, data_dir).stored_history
+    mutual = controversy.mutual_reverts(reverts.restoration_events(history))
+    weighted = controversy.pair_weights(mutual, reverts.editor_edit_counts(history))
+    return controversy.score_pairs(weighted)
 
 
 def conflict_groups(spark: SparkSession, data_dir: str) -> DataFrame:

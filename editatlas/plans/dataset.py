@@ -139,8 +139,13 @@ class Dataset:
     def mutual_reverts(self) -> DataFrame:
         return controversy.mutual_reverts(self.revert_events())
 
+    @cached_property
+    def stored_history(self) -> DataFrame:
+        """``history`` with ``ns``, read and rid of copies once for plans that use it repeatedly."""
+        return materialize(self.history("ns"))
+
     def pair_weights(self) -> DataFrame:
-        return controversy.pair_weights(self.mutual_reverts(), self.edit_counts())
+        return controversy.weighted_pairs(self.stored_history)
 
     def contested_pages(self) -> DataFrame:
         """The scores of the pages that have a mutual pair."""
@@ -151,7 +156,7 @@ class Dataset:
         return materialize(self.contested_pages())
 
     def page_controversy(self) -> DataFrame:
-        pages = controversy.page_namespaces(self.records(), self.table("wiki_pages"))
+        pages = controversy.page_namespaces(self.stored_history, self.table("wiki_pages"))
         return controversy.with_scores(pages, self.contested_pages())
 
 

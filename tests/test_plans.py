@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from editatlas.operators.joins import BROADCAST_LIMIT_SETTING, lookup_side
 from editatlas.operators.sequences import SEGMENT_SETTING
@@ -42,6 +43,19 @@ def test_the_last_job_of_scoring_short_histories_has_two_scans(spark, tiny_data,
     assert plan.count("revision_history.parquet") <= 2
 
 
+@pytest.mark.parametrize("query, scans", [(conflict.page_controversy, 1), (editing.wiki_stats, 3)])
+def test_scans_of_the_history_in_all_jobs(spark, tiny_data, plan_of, monkeypatch, query, scans):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, *args, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    plans.append(plan_of(query(spark, tiny_data)))
+    assert "".join(plans).count("revision_history.parquet") == scans
+
+
 def test_top_articles_are_trimmed_before_their_shuffle(spark, tiny_data, plan_of):
     plan = plan_of(conflict.top_controversial_articles(spark, tiny_data))
     assert re.search(r"WindowGroupLimit \[wiki\].*Partial", plan)
