@@ -9,7 +9,7 @@ from __future__ import annotations
 import pickle
 from collections.abc import Callable, Iterator
 from itertools import pairwise
-from typing import Any, NamedTuple
+from typing import Any, NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +19,13 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 CHUNK_BYTES = 4 * 1024**2
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # What a row counts for besides its text, so that a chunk of empty texts is bounded too.
 _ROW_BYTES = 256
 
+T = TypeVar("T")
+
 
 class Words(NamedTuple):
     """Texts as runs of numbers into their distinct words."""
@@ -32,6 +35,26 @@ class Words(NamedTuple):
     offsets: np.ndarray
 
 
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Have Spark send Python about one chunk at a time, unless the session names another size.
+
+    A running task holds its batch several times over, all of it outside the executor's heap. The
+    setting stays, because a plan reads it only when it runs.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(CHUNK_BYTES))
+
+
+def then_release(batches: Iterator[T]) -> Iterator[T]:
+    """A task's batches. After the last, the memory that it has freed goes back to the system.
+
+    Python workers outlive their tasks, and their allocators would keep the most they ever needed.
+    """
+    yield from batches
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def once_per_worker(spark: SparkSession, build: Callable[[], Any]) -> Callable[[], Any]:
     """A getter for tasks. Each Python worker calls ``build`` once and keeps the result.
 
@@ -52,8 +75,9 @@ def over_texts(
 ) -> Callable[[Column], Column]:
     """A column function that hands ``compute`` bounded chunks of whole, non-null texts."""
 
-    def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[rows]) for rows in chunks(texts, chunk_bytes)])
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in then_release(batches):
+            yield pa.concat_arrays([compute(texts[rows]) for rows in chunks(texts, chunk_bytes)])
 
     # Only this mark keeps the optimizer from repeating the call for each use of its result.
     return F.arrow_udf(apply, returns).asNondeterministic()
@@ -68,7 +92,7 @@ def chunked(
     batches: Iterator[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """The batches, cut into ``chunks`` of their column ``text``."""
-    for batch in batches:
+    for batch in then_release(batches):
         for rows in chunks(batch["text"], chunk_bytes):
             yield batch[rows]
 

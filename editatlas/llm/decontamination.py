@@ -103,6 +103,7 @@ def _matchers(
     benchmark: DataFrame, rule: MatchRule, block_characters: int
 ) -> Iterator[tuple[Callable[[Column], Column], bool]]:
     """A column function for each block of the benchmark, and whether that block is the last."""
+    batches.limit_batch_bytes(benchmark.sparkSession)
     items = benchmark.select(
         F.col("item_id").cast("long").alias("item_id"), text_of().alias("text")
     )

@@ -74,6 +74,7 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
     however long. Rows without an id are left out; of rows that share one, the text that sorts last
     counts. Other columns are ignored, and an empty table gives no rows.
     """
+    batches.limit_batch_bytes(docs.sparkSession)
     texts = one_row_per_id(id_and_text(docs))
     sketches = materialize(_sketch(spread_texts(texts), minhash))
     originals = materialize(

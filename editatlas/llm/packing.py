@@ -92,10 +92,11 @@ def pack_examples(
     one piece. Null texts and prompts are empty, which leaves the end id. Of equally good pieces the
     earlier is placed first. Other columns are ignored, and an empty table gives no rows.
     """
+    batches.limit_batch_bytes(examples.sparkSession)
     encoder = shared_encoder(examples.sparkSession, tokenizer_path)
 
     def pack(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rows:
+        for batch in batches.then_release(rows):
             sizes = sum(pc.binary_length(batch[name]).to_numpy() for name in ("prompt", "text"))
             weights = np.maximum(sizes, _MIN_EXAMPLE_BYTES)
             for pool in batches.slices_by_weight(weights, ENCODING_CHUNK_BYTES):

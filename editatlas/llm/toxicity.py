@@ -68,6 +68,7 @@ class ToxicityModel:
 
     def gatherer(self, spark: SparkSession) -> Callable[[Column], Column]:
         """A column function from a non-null text to its evidence and counts of words and hits."""
+        batches.limit_batch_bytes(spark)
         lexicon, context = self.lexicon, self.context
         matcher = batches.once_per_worker(spark, lambda: Matcher(lexicon))
         return batches.over_texts(lambda texts: _gather(texts, matcher(), context), _EVIDENCE)

@@ -57,6 +57,7 @@ def train_toxicity(
     copied toxic text are not taken for abuse. Other columns are ignored. Without examples, the
     model has only the ``known_terms`` and the default calibration.
     """
+    batches.limit_batch_bytes(docs.sparkSession)
     verdicts = (
         labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("boolean"))
         .dropna()
