@@ -5,12 +5,15 @@ times the smaller of their edit counts on the page. The pair with the most rever
 that a private feud scores nothing. The score is the sum of the other weights, times the number of
 editors in any pair.
 
-Every step after finding the reverts is an aggregation that combines rows before it shuffles them.
+A page that fits into one segment is scored after a single shuffle. On longer pages, every step after
+finding the reverts is an aggregation that combines rows before it shuffles them. The formula and the
+results are the same for both.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +21,13 @@ from pyspark.sql import functions as F
 from editatlas.functions.text import exact_bigint
 from editatlas.operators import PAGE
 from editatlas.operators.joins import attach
-from editatlas.operators.reverts import editor_edit_counts, revert_events, with_edit_counts
+from editatlas.operators.reverts import (
+    editor_edit_counts,
+    revert_events,
+    short_page_reverts,
+    with_edit_counts,
+)
+from editatlas.operators.sequences import split_by_length
 from editatlas.runtime import materialize
 
 # The score from which an article counts as controversial.
@@ -89,15 +98,26 @@ def score_pairs(weighted: DataFrame, keys: Sequence[str] = PAGE) -> DataFrame:
     )
 
 
+def _pairs_by_page_length(history: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
+    """``pair_weights`` of the short pages, and then of the long ones if there are any."""
+    short, long = split_by_length(history, keys)
+    # All reverts of a pair have the same min_edits, so it can pass as a key.
+    mutual = mutual_reverts(short_page_reverts(short, keys), [*keys, "min_edits"])
+    yield mutual.selectExpr(*keys, *PAIR, "num_reverts", "min_edits", _weight(keys))
+    if long is not None:
+        mutual = mutual_reverts(revert_events(long, keys), keys)
+        yield pair_weights(mutual, editor_edit_counts(long, keys), keys)
+
+
 def weighted_pairs(history: DataFrame, keys: Sequence[str] = PAGE) -> DataFrame:
     """``pair_weights`` straight from a history."""
-    mutual = mutual_reverts(revert_events(history, keys), keys)
-    return pair_weights(mutual, editor_edit_counts(history, keys), keys)
+    return reduce(DataFrame.unionByName, _pairs_by_page_length(history, keys))
 
 
 def contested_pages(history: DataFrame, keys: Sequence[str] = PAGE) -> DataFrame:
     """``score_pairs`` straight from a history."""
-    return score_pairs(weighted_pairs(history, keys), keys)
+    scores = (score_pairs(pairs, keys) for pairs in _pairs_by_page_length(history, keys))
+    return reduce(DataFrame.unionByName, scores)
 
 
 def with_scores(pages: DataFrame, contested: DataFrame, keys: Sequence[str] = PAGE) -> DataFrame:

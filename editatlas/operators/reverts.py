@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from editatlas.functions.revisions import content_hash, editor_identity, seconds_between
@@ -52,6 +52,30 @@ def revert_events(
     )
 
 
+def short_page_reverts(history: DataFrame, keys: Sequence[str] = PAGE) -> DataFrame:
+    """The editors of ``revert_events``, with ``min_edits``: the smaller of their edit counts.
+
+    Every page must be short enough for one task. The first window brings its rows together, and
+    neither the other windows nor later aggregations by page have to move them again.
+    """
+    ordering = document_order(keys)
+    editor = F.struct("editor", "num_edits")
+    return (
+        history.select(*keys, "pos", "revision", content_hash(), editor_identity())
+        .select("*", F.lag("sha1").over(ordering.window()).alias("prev_sha1"))
+        .withColumn("num_edits", F.count("*").over(Window.partitionBy(*keys, "editor")))
+        .where("prev_sha1 IS NOT NULL")
+        .withColumn("earlier", F.lag(editor).over(ordering.window("prev_sha1")))
+        .where("earlier IS NOT NULL")
+        .selectExpr(
+            *keys,
+            "editor AS reverter",
+            "earlier.editor AS reverted",
+            "least(num_edits, earlier.num_edits) AS min_edits",
+        )
+    )
+
+
 def editor_edit_counts(history: DataFrame, keys: Sequence[str] = PAGE) -> DataFrame:
     """``num_edits``: the revisions of each editor on each page, reverts included."""
     return history.groupBy(*keys, editor_identity()).agg(F.expr("count(*) AS num_edits"))

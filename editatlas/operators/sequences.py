@@ -56,6 +56,22 @@ def time_order(keys: Sequence[str] = PAGE) -> Ordering:
     return Ordering(keys, ("ts", "page", "revision"), hour_number())
 
 
+def split_by_length(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the sequences that fit into one segment, and those of the others, if any.
+
+    A single shuffle on ``keys`` can serve every step on the former. Counting reads only the keys.
+    """
+    spark = rows.sparkSession
+    lengths = rows.groupBy(*keys).agg(F.expr("count(*) AS _length"))
+    too_long = lengths.where(F.col("_length") > _segment_rows(spark)).select(*keys)
+    too_long, found = materialize_measured(too_long, sequences="count(*)")
+    if not found["sequences"]:
+        return rows, None
+    small = fits_broadcast(spark, found["sequences"] * _CUT_BYTES)
+    too_long = too_long.hint("broadcast" if small else "merge")
+    return rows.join(too_long, list(keys), "anti"), rows.join(too_long, list(keys), "semi")
+
+
 def with_neighbours(
     rows: DataFrame,
     ordering: Ordering,
@@ -103,11 +119,15 @@ def with_neighbours(
     )
 
 
+def _segment_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(SEGMENT_SETTING, str(DEFAULT_SEGMENT_ROWS)))
+
+
 def _with_segments(rows: DataFrame, ordering: Ordering) -> DataFrame:
     """Add ``_segment``, which is null in the opening segment of a sequence."""
     if ordering.segment is not None:
         return rows.withColumn("_segment", ordering.segment)
-    width = int(rows.sparkSession.conf.get(SEGMENT_SETTING, str(DEFAULT_SEGMENT_ROWS)))
+    width = _segment_rows(rows.sparkSession)
     stride = max(width // _SAMPLES_PER_SEGMENT, 1)
     place = F.struct(*ordering.order)
     cuts, found = materialize_measured(

@@ -149,7 +149,7 @@ class Dataset:
 
     def contested_pages(self) -> DataFrame:
         """The scores of the pages that have a mutual pair."""
-        return controversy.score_pairs(self.pair_weights())
+        return controversy.contested_pages(self.stored_history)
 
     @cached_property
     def scores(self) -> DataFrame:

@@ -8,12 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from editatlas.operators.controversy import contested_pages
 from editatlas.operators.joins import BROADCAST_LIMIT_SETTING, lookup_side
 from editatlas.operators.sequences import SEGMENT_SETTING
 from editatlas.plans.conflict import queries as conflict
 from editatlas.plans.editing import queries as editing
 from editatlas.plans.geography import queries as geography
 from editatlas.runtime import concurrently, materialize, scratch_scope
+from editatlas.sources.tables import read_table
 
 
 @pytest.fixture
@@ -56,6 +58,11 @@ def test_scans_of_the_history_in_all_jobs(spark, tiny_data, plan_of, monkeypatch
     assert "".join(plans).count("revision_history.parquet") == scans
 
 
+def test_short_pages_are_scored_after_one_shuffle(spark, tiny_data, plan_of):
+    plan = plan_of(contested_pages(read_table(spark, tiny_data, "revision_history")))
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
 def test_top_articles_are_trimmed_before_their_shuffle(spark, tiny_data, plan_of):
     plan = plan_of(conflict.top_controversial_articles(spark, tiny_data))
     assert re.search(r"WindowGroupLimit \[wiki\].*Partial", plan)

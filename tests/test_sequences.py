@@ -9,6 +9,7 @@ from editatlas.operators.sequences import (
     SEGMENT_SETTING,
     document_order,
     earlier_matches,
+    split_by_length,
     with_neighbours,
 )
 from tests.support import assert_same_rows
@@ -71,3 +72,14 @@ def test_no_lane_holds_a_long_page(spark, setting, pos):
     rows = spark.range(50_000).selectExpr("'aawiki' wiki", "1L page", f"{pos} pos", "id revision")
     lanes = with_neighbours(rows, document_order(), ["revision"]).groupBy("_lane").count()
     assert max(row["count"] for row in lanes.collect()) <= 500 + 2 * 100
+
+
+def test_only_pages_beyond_one_segment_are_set_apart(spark, setting):
+    rows = spark.range(21).selectExpr("'aawiki' wiki", "if(id < 10, 1, 2) page", "id revision")
+    setting(SEGMENT_SETTING, 10)
+    short, long = split_by_length(rows, ["wiki", "page"])
+    assert_same_rows(short, [("aawiki", 1, revision) for revision in range(10)])
+    assert_same_rows(long, [("aawiki", 2, revision) for revision in range(10, 21)])
+    setting(SEGMENT_SETTING, 11)
+    short, long = split_by_length(rows, ["wiki", "page"])
+    assert short.count() == 21 and long is None
