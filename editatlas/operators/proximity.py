@@ -1,34 +1,39 @@
 """Which points lie within a great-circle distance of each other, without listing the pairs.
 
 Points become positions in space, so longitude 180 and the poles are nothing special, and equal
-points become one weighted position. Each position probes the eight grid cubes that its radius can
-reach. A cube wholly in reach is taken by its totals, and a sparse cube is compared member by
-member. A crowded cube that is partly in reach is divided, and its parts are probed in turn.
+points become one weighted position. Positions fall into grid cubes, and cubes are compared before
+their members are. If two cubes are wholly in reach of each other, their totals settle it. If they
+are partly in reach and either is crowded, both are divided and their parts are compared in turn.
+Only sparse cubes on the rim of each other's reach are compared member by member, as small matrices.
 """
 
 from __future__ import annotations
 
-import itertools
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from editatlas.operators.components import with_component
+from editatlas.operators.joins import attach
 from editatlas.operators.wikis import union_all
-from editatlas.runtime import materialize, materialize_measured, spread
+from editatlas.runtime import materialize, materialize_measured
 
 EARTH_RADIUS_KM = 6371.0
 IS_ON_GLOBE = "lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180"
 
 # A cube with more members than this is crowded. It is divided by this factor along each axis.
-SPARSE_CUBE_MEMBERS = 256
+SPARSE_CUBE_MEMBERS = 1024
 DIVISIONS = 4
 # Cubes are not divided below this size, where doubles no longer tell positions apart.
 SMALLEST_CUBE_KM = 1e-11
 
 _AXES = ("x", "y", "z")
+_MEMBERS_AT_ONCE = 256
 
 
 def counts_within(
@@ -77,44 +82,65 @@ def _in_space(points: DataFrame) -> DataFrame:
     )
 
 
-def _cube(side: float, shift: Sequence[float] = (0, 0, 0)) -> str:
-    """SQL for the grid cube around a position, after moving it by ``shift`` cube sides."""
-    indexes = (f"floor({a} / {side!r}D + {s}D) AS {a}" for a, s in zip(_AXES, shift))
-    return f"struct({', '.join(indexes)})"
+def _cube(side: float) -> str:
+    """SQL for the grid cube around a position."""
+    return f"struct({', '.join(f'floor({axis} / {side!r}D) AS {axis}' for axis in _AXES)})"
 
 
-def _summaries(members: DataFrame) -> DataFrame:
+def _summaries(placed: DataFrame) -> DataFrame:
     """Per cube: its number of members, the box around them and their total weight per label."""
     box = {f"{end}_{axis}": (end, axis) for end in ("min", "max") for axis in _AXES}
     return (
-        members.groupBy("probed", "cube", "label")
+        placed.groupBy("parent", "cube", "label")
         .agg(
             F.expr("count(*) AS size"),
             F.expr("sum(weight) AS weight"),
             *[F.expr(f"{end}({axis}) AS {name}") for name, (end, axis) in box.items()],
         )
-        .groupBy("probed", "cube")
+        .groupBy("parent", "cube")
         .agg(
             F.expr("sum(size) AS size"),
             F.expr("collect_list(struct(label, weight)) AS totals"),
+            F.expr("if(count(*) = 1, max(label), NULL) AS only_label"),
             *[F.expr(f"{end}({name}) AS {name}") for name, (end, _) in box.items()],
         )
     )
 
 
-def _first_probes(members: DataFrame, source: list[str], side: float) -> DataFrame:
-    """Each position ``(px, py, pz)`` with the eight cubes within half a side of it."""
-    around = ", ".join(_cube(side, shift) for shift in itertools.product((-0.5, 0.5), repeat=3))
-    position = [f"{axis} AS p{axis}" for axis in _AXES]
-    distinct = members.select(*source, *_AXES).distinct()
-    return distinct.selectExpr(*source, *position, f"explode(array({around})) AS probed")
+def _cube_pairs(
+    cubes: DataFrame, undecided: DataFrame | None, side: float, chord: float
+) -> DataFrame:
+    """The cubes ``a`` and ``b`` whose boxes are in reach, and whether that ``is_whole`` for both.
+
+    They are the parts of the ``undecided`` pairs of the coarser grid, or at first any neighbours.
+    """
 
+    def within(gap: str) -> str:
+        squares = " + ".join(f"pow({gap.format(axis)}, 2)" for axis in _AXES)
+        return f"{squares} <= {chord * chord!r}D"
 
-def _unless_reached(probes: DataFrame, reached: DataFrame, source: list[str]) -> DataFrame:
-    """Drop the probes of cubes whose only label their source has reached already."""
-    known = materialize(reached.select(*source, "label").distinct())
-    labelled = probes.selectExpr("*", "if(size(totals) = 1, totals[0].label, NULL) AS label")
-    return labelled.join(known, known.columns, "left_anti")
+    own, other = (cubes.drop("totals").selectExpr(f"struct(*) AS {n}") for n in ("own", "other"))
+    if undecided is None:
+        for axis in _AXES:
+            first = F.floor((F.col(f"own.min_{axis}") - chord) / side)
+            last = F.floor((F.col(f"own.max_{axis}") + chord) / side)
+            own = own.withColumn(axis, F.explode(F.sequence(first, last)))
+        probes = own.select("own", F.struct(*_AXES).alias("b"))
+    else:
+        probes = undecided.join(own, F.expr("a = own.parent"))
+    return (
+        probes.join(other, F.expr("b = other.parent"))
+        .where(within("greatest(other.min_{0} - own.max_{0}, own.min_{0} - other.max_{0}, 0D)"))
+        .selectExpr(
+            "own.cube AS a",
+            "other.cube AS b",
+            "own.only_label AS label_a",
+            "other.only_label AS label_b",
+            "greatest(own.size, other.size) AS size",
+            within("greatest(other.max_{0} - own.min_{0}, own.max_{0} - other.min_{0})")
+            + " AS is_whole",
+        )
+    )
 
 
 def _reach(
@@ -122,47 +148,99 @@ def _reach(
 ) -> DataFrame:
     """Rows ``(*source, label, weight)`` that add up to the weight within reach of each position.
 
-    Unless ``exhaustive``, a source stops probing for a label once it has reached that label.
+    Unless ``exhaustive``, two labels are not compared further once they are known to be in reach.
     """
-
-    def within(term: str) -> str:
-        squares = " + ".join(f"pow({term.format(axis)}, 2)" for axis in _AXES)
-        return f"{squares} <= {chord * chord!r}D"
-
-    def by_totals(touched: DataFrame) -> DataFrame:
-        return touched.where("is_whole").selectExpr(*source, "inline(totals)")
-
-    def by_members(touched: DataFrame, placed: DataFrame) -> DataFrame:
-        pairs = touched.where("NOT is_whole").join(placed, "cube").where(within("p{0} - {0}"))
-        return pairs.select(*source, "label", "weight")
-
-    side = probed_side = 2 * chord
-    probes, found = _first_probes(members, source, side), []
-    probe = [*source, "px", "py", "pz"]
-    is_touched = within("greatest(min_{0} - p{0}, p{0} - max_{0}, 0D)")
-    is_whole = within("greatest(p{0} - min_{0}, max_{0} - p{0})")
+    side = parent_side = 2 * chord
+    undecided, found = None, []
     while True:
-        placed = members.selectExpr(
-            *_AXES, "label", "weight", f"{_cube(probed_side)} AS probed", f"{_cube(side)} AS cube"
-        )
-        cubes, largest = materialize_measured(_summaries(placed), size="coalesce(max(size), 0)")
-        touched = (
-            probes.join(cubes, "probed")
-            .where(is_touched)
-            .selectExpr(*probe, "cube", "size", "totals", f"{is_whole} AS is_whole")
+        grids = f"{_cube(parent_side)} AS parent", f"{_cube(side)} AS cube"
+        placed = members.selectExpr("*", *grids)
+        cubes = materialize(_summaries(placed))
+        is_crowded = f"size > {sparse_members}" if side >= SMALLEST_CUBE_KM else "false"
+        pairs, counts = materialize_measured(
+            _cube_pairs(cubes, undecided, side, chord),
+            sparse=f"count_if(NOT is_whole AND NOT {is_crowded})",
+            crowded=f"count_if(NOT is_whole AND {is_crowded})",
         )
-        if largest["size"] <= sparse_members or side < SMALLEST_CUBE_KM:
-            return union_all([*found, by_totals(touched), by_members(touched, placed)])
-
-        is_crowded = F.col("size") > sparse_members
-        placed = materialize(placed.join(cubes.select("cube", "size"), "cube"))
-        sparse = touched.where(~is_crowded), placed.where(~is_crowded)
-        found += [by_totals(touched), by_members(*sparse)]
-        undecided = touched.where(is_crowded & ~F.col("is_whole"))
+        whole, partial = pairs.where("is_whole"), pairs.where("NOT is_whole")
         if not exhaustive:
-            undecided = _unless_reached(undecided, by_totals(touched), source)
-        probes = materialize(undecided.selectExpr(*probe, "cube AS probed"))
-        if probes.isEmpty():
+            linked = whole.select("label_a", "label_b").distinct()
+            partial = attach(partial, linked, linked.columns, "left_anti")
+        found.append(_by_totals(whole, cubes, placed, source))
+        if counts["sparse"]:
+            found.append(_by_members(partial.where(f"NOT {is_crowded}"), placed, source, chord))
+        if not counts["crowded"]:
             return union_all(found)
-        probes, members = spread(probes, *probe), placed.where(is_crowded)
-        probed_side, side = side, side / DIVISIONS
+        undecided = partial.where(is_crowded).select("a", "b")
+        divided = undecided.selectExpr("explode(array(a, b)) AS cube")
+        members = materialize(placed.join(divided, "cube", "left_semi").drop("parent", "cube"))
+        parent_side, side = side, side / DIVISIONS
+
+
+def _by_totals(
+    pairs: DataFrame, cubes: DataFrame, placed: DataFrame, source: list[str]
+) -> DataFrame:
+    """What each cube ``a`` wholly reaches is summed once, and then given to all its members."""
+    reached = (
+        pairs.join(cubes.selectExpr("cube AS b", "totals"), "b")
+        .selectExpr("a AS cube", "inline(totals)")
+        .groupBy("cube", "label")
+        .agg(F.expr("sum(weight) AS weight"))
+    )
+    receivers = placed.select("cube", *source).distinct()
+    return receivers.join(reached, "cube").select(*source, "label", "weight")
+
+
+def _by_members(pairs: DataFrame, placed: DataFrame, source: list[str], chord: float) -> DataFrame:
+    """Compare the members of sparse cubes. A row holds two cubes, so no row or group is large."""
+
+    def members_of(end: str) -> DataFrame:
+        return placed.withColumnRenamed("cube", end).join(pairs.select(end), end, "left_semi")
+
+    own = members_of("a").groupBy("a").agg(F.collect_set(F.struct(*_AXES, *source)).alias("own"))
+    weighted = F.collect_list(F.struct(*_AXES, "label", "weight")).alias("others")
+    return (
+        pairs.join(members_of("b").groupBy("b").agg(weighted), "b")
+        .repartition("a")
+        .join(own, "a")
+        .sortWithinPartitions("a")
+        .select("a", "own", "others")
+        .mapInArrow(_comparison(source, chord), placed.select(*source, "label", "weight").schema)
+    )
+
+
+def _comparison(source: list[str], chord: float) -> Callable[[Iterator], Iterator]:
+    """A task that sums, per label, the ``others`` which each of a cube's ``own`` positions reaches.
+
+    It calls nothing else of this package, so executors do not need the package.
+    """
+
+    def coordinates(positions: pa.StructArray) -> np.ndarray:
+        return np.column_stack([positions.field(axis).to_numpy() for axis in _AXES])
+
+    def weights_in_reach(own: pa.StructArray, others: pa.StructArray) -> pa.RecordBatch:
+        here, there = coordinates(own), coordinates(others)
+        # From an origin nearby, squared distances can be multiplied out without losing precision.
+        here, there = here - here[0], there - here[0]
+        slack = chord**2 - (here**2).sum(axis=1, keepdims=True)
+        labels = others.field("label").dictionary_encode(null_encoding="encode")
+        codes, weights = labels.indices.to_numpy(), others.field("weight").to_numpy().astype(float)
+        totals = np.zeros((len(here), len(labels.dictionary)))
+        for start in range(0, len(there), _MEMBERS_AT_ONCE):
+            some = slice(start, start + _MEMBERS_AT_ONCE)
+            in_reach = (there[some] ** 2).sum(axis=1) - 2 * here @ there[some].T <= slack
+            by_label = (codes[some, None] == np.arange(totals.shape[1])) * weights[some, None]
+            totals += in_reach.astype(float) @ by_label
+        rows, columns = np.nonzero(totals)
+        found = [own.field(name).take(rows) for name in source]
+        found += [labels.dictionary.take(columns), totals[rows, columns].astype(np.int64)]
+        return pa.record_batch(found, names=[*source, "label", "weight"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            changes = np.flatnonzero(np.diff(coordinates(batch["a"]), axis=0).any(axis=1)) + 1
+            for start, stop in pairwise([0, *changes.tolist(), len(batch)]):
+                others = batch["others"][start:stop].flatten()
+                yield weights_in_reach(batch["own"][start].values, others)
+
+    return compare

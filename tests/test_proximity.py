@@ -2,6 +2,7 @@ import itertools
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from editatlas.literals import small_table
@@ -50,3 +51,16 @@ def test_chains_of_short_steps(points, sparse_members):
     first = {}
     assert {row[:2]: first.setdefault(row.component, row[:2]) for row in found} == expected
     assert len(found) == len(SPOTS)
+
+
+def test_a_crowd_of_distinct_points_is_counted_exactly(spark):
+    generator = np.random.default_rng(7)
+    spots = generator.uniform((48, 11), (48.02, 11.03), (3000, 2))
+    lat, lon = np.radians(spots).T
+    haversine = np.sin((lat[:, None] - lat) / 2) ** 2
+    haversine += np.cos(lat[:, None]) * np.cos(lat) * np.sin((lon[:, None] - lon) / 2) ** 2
+    expected = (2 * 6371 * np.arcsin(np.sqrt(haversine)) <= 1).sum(axis=1).tolist()
+    rows = [(*spot, "aawiki") for spot in spots.tolist()]
+    crowd = small_table(spark, rows, "lat double, lon double, wiki string")
+    found = counts_within(crowd, "wiki", 1.0, sparse_members=300)
+    assert_same_rows(found, [(*row, count) for row, count in zip(rows, expected)])
