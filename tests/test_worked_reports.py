@@ -1,6 +1,7 @@
-"""Coverage, growth and origin reports against rows worked out by hand on a tiny made-up world."""
+"""Reports against rows worked out by hand on a tiny made-up world."""
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 
@@ -10,6 +11,7 @@ from tests.odd_tables import write_tables
 from tests.support import DELIVERY, assert_same_rows, box, polygon
 
 AA, BB, CC = "aawiki", "bbwiki", "ccwiki"
+UNLISTED = NOWHERE = (None, None)
 ADDRESSES = {"AA": "192.0.2.1", "BB": "192.0.2.200", "NA": "198.51.100.1"}
 
 
@@ -22,6 +24,12 @@ def tag(wiki, tag_id, page, lon):
     return (wiki, tag_id, page, "earth", False, 1.0, lon, *[None] * 5)
 
 
+def profile(wiki, page, listed, years, counts, spot, gids):
+    times = [dt.datetime(year, 12, 31, 23) for year in years]
+    degrees = [None if value is None else Decimal(value) for value in spot]
+    return (wiki, page, *listed, *times, *counts, *degrees, gids, 0)
+
+
 def strip(west, east):
     return polygon(box(west, 0, east, 4))
 
@@ -46,6 +54,7 @@ TABLES = {
         edit(BB, 2, 4, 2020, account=7),
         *[edit(CC, page, page, 2020) for page in range(1, 6)],
     ],
+    "wiki_pages": [*[(AA, 1, 0, "One", None)] * 2, (AA, 2, 0, "Two", "One")],
     "geo_tags": [
         *[tag(AA, page, page, lon) for page, lon in ((1, 1.0), (2, 3.5), (3, 6.0), (4, 1.0))],
         *[tag(BB, 1, 1, 1.0)] * 5,
@@ -160,6 +169,19 @@ EXPECTED = {
         (BB, 2, 0, 0, 0, 1, 1, 0),
         (CC, 5, 1, 1, 1, 0, 2, 0),
     ],
+    "place_diffusion": [(AA, 2, 2, 0.0), (BB, 1, 0, 365.0), (CC, 1, 1, 0.0)],
+    "article_profile": [
+        profile(AA, 1, ("One", False), (2018, 2022), (5, 2, 2, 2), (1, 1), "1"),
+        profile(AA, 2, ("Two", True), (2020, 2021), (3, 1, 2, 1), (1, 3.5), "1,2"),
+        profile(AA, 3, UNLISTED, (2020, 2020), (1, 0, 1, 0), (1, 6), "2"),
+        profile(BB, 1, UNLISTED, (2019, 2019), (3, 2, 1, 1), (1, 1), "1"),
+        profile(BB, 2, UNLISTED, (2020, 2020), (1, 0, 1, 0), (1, 0), ""),
+        profile(CC, 1, UNLISTED, (2020, 2020), (1, 1, 0, 0), (1, 6), "2"),
+        profile(CC, 2, UNLISTED, (2020, 2020), (1, 1, 0, 0), (1, 7), "2"),
+        profile(CC, 3, UNLISTED, (2020, 2020), (1, 1, 0, 0), NOWHERE, ""),
+        profile(CC, 4, UNLISTED, (2020, 2020), (1, 1, 0, 0), NOWHERE, ""),
+        profile(CC, 5, UNLISTED, (2020, 2020), (1, 1, 0, 0), (1, None), ""),
+    ],
     "hexbin_regions": [
         (AA, "hexbins2", 1, 2, 2),
         (AA, "hexbins2", 4, 1, 1),
@@ -179,6 +201,38 @@ def test_report_gives_the_rows_worked_out_by_hand(spark, world, name):
     assert_same_rows(named_queries()[name](spark, world), EXPECTED[name])
 
 
+def test_the_pair_left_out_is_decided_anew_each_year(spark, tmp_path):
+    # All versions are alike, so from the third on each revision reverts the one before it.
+    accounts = {2018: [1, 1, 2, 1, 2], 2019: [3, 2], 2021: [3, 2], 2022: [1]}
+    edits = [(year, account) for year, some in accounts.items() for account in some]
+    records = [(*edit(AA, 1, n, *made)[:-2], "x", DELIVERY) for n, made in enumerate(edits)]
+    folder = write_tables(tmp_path, {"revision_history": records * 2})
+    assert_same_rows(
+        named_queries()["controversy_by_year"](spark, folder),
+        [
+            (AA, 1, 2019, 2, 3, 6),  # the first pair has more reverts
+            (AA, 1, 2021, 2, 3, 27),  # the second overtakes it
+            (AA, 1, 2022, 2, 3, 24),  # they tie, and the first has more edits
+        ],
+    )
+
+
+def test_only_tags_that_a_swap_or_sign_puts_in_their_country_are_repaired(spark, tmp_path):
+    repairable = [(6, 1, "bb"), (1, -6, "BB"), (-1, 6, " BB"), (-1, -6, "BB")]
+    others = [(1, 2, "AA"), (50, 50, "BB"), (6, 1, ""), (6, 1, None), (None, 1, "AA")]
+    tags = [
+        (AA, page, page, "earth", True, lat, lon, None, None, None, declared, None)
+        for page, (lat, lon, declared) in enumerate(repairable + others)
+    ]
+    records = [edit(AA, page, page, 2020) for page in range(len(tags))]
+    folder = write_tables(tmp_path, TABLES | {"revision_history": records, "geo_tags": tags})
+    repairs = ["swap", "negate_lon", "negate_lat", "negate_both"]
+    assert_same_rows(
+        named_queries()["geotag_repairs"](spark, folder),
+        [(AA, page, page, "BB", how, Decimal(1), Decimal(6)) for page, how in enumerate(repairs)],
+    )
+
+
 def test_thousands_of_editions_are_all_paired(spark):
     editions = spark.range(5001).selectExpr("concat(id, 'wiki') AS wiki")
     assert edition_pairs(editions).count() == 5001 * 5000 // 2
