@@ -17,16 +17,14 @@ from __future__ import annotations
 
 import json
 import math
-import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyarrow.fs import FileSystem, FileType
+from pyarrow.fs import FileType
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,6 +32,7 @@ from pyspark.sql import functions as F
 from editatlas.llm import batches, perfect_hash
 from editatlas.llm.documents import id_and_text, one_row_per_id
 from editatlas.llm.encoding import ENCODING_CHUNK_BYTES, Encoder, shared_encoder, with_end_id
+from editatlas.llm.shared_files import locate, published
 from editatlas.storage import files
 
 SHARD_TEXT_BYTES = 512 * 1024**2
@@ -101,7 +100,7 @@ class TokenStore:
 
     @classmethod
     def open(cls, folder: str) -> TokenStore:
-        system, path = _locate(f"{folder}/store.json")
+        system, path = locate(f"{folder}/store.json")
         with system.open_input_stream(path) as description:
             return cls(folder, **json.loads(description.read()))
 
@@ -155,15 +154,12 @@ class TokenStore:
         numbered = enumerate(batches.chunked(rows, chunk_bytes))
         for number, chunks in groupby(numbered, lambda c: c[0] * chunk_bytes // shard_text_bytes):
             shard, written = TaskContext.get().partitionId() << 32 | number, 0
-            with _published(self._shard_path(shard)) as file:
+            with published(self._shard_path(shard)) as file:
                 for _, chunk in chunks:
                     ids, offsets = with_end_id(*encoder.encode(chunk["text"]), end_id)
                     file.write(ids.astype(self.id_type))
-                    yield _location_batch(
-                        chunk["doc_id"], np.full(
-                            len(chunk), shard
-                        ), written + offsets[:-1], np.diff(offsets)
-                    )
+                    shards, starts = np.full(len(chunk), shard), written + offsets[:-1]
+                    yield _location_batch(chunk["doc_id"], shards, starts, np.diff(offsets))
                     written += len(ids)
 
     def write_index(self, locations: pa.Table) -> pa.Table:
@@ -175,14 +171,14 @@ class TokenStore:
         records["fingerprint"][slots] = perfect_hash.fingerprints(keys)
         for field in RECORD.names[1:]:
             records[field][slots] = locations[field].to_numpy()
-        with _published(self._index_path(locations["part"][0].as_py())) as file:
+        with published(self._index_path(locations["part"][0].as_py())) as file:
             for section in (np.array([size], _KEY_COUNT), pilots, records):
                 file.write(section.tobytes())
         return locations.select(["part"])[:1]
 
     def _look_up(self, part: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Those of the keys that a part holds, and their records."""
-        system, path = _locate(self._index_path(part))
+        system, path = locate(self._index_path(part))
         if system.get_file_info(path).type == FileType.NotFound:
             return keys[:0], np.empty(0, RECORD)
         with system.open_input_file(path) as file:
@@ -215,7 +211,7 @@ class TokenStore:
                 )
 
     def _read_ids(self, shard: int, offset: int, count: int) -> np.ndarray:
-        system, path = _locate(self._shard_path(shard))
+        system, path = locate(self._shard_path(shard))
         width = np.dtype(self.id_type).itemsize
         with system.open_input_file(path) as file:
             raw = file.read_at(count * width, offset * width)
@@ -237,20 +233,3 @@ def _read_items(file: pa.NativeFile, base: int, item: np.dtype, numbers: np.ndar
     first, count = numbers.min(), np.ptp(numbers) + 1
     raw = file.read_at(count * item.itemsize, base + first * item.itemsize)
     return np.frombuffer(raw, item, count)[numbers - first]
-
-
-def _locate(location: str) -> tuple[FileSystem, str]:
-    """Arrow's file system and path for a location as Hadoop writes it."""
-    return FileSystem.from_uri(location.removeprefix("file:").replace("s3a://", "s3://", 1))
-
-
-@contextmanager
-def _published(location: str) -> Iterator[pa.NativeFile]:
-    """A file to write, which gets its name only once it is whole."""
-    system, path = _locate(location)
-    parent, _, name = path.rpartition("/")
-    system.create_dir(parent)
-    draft = f"{parent}/_{name}.{uuid.uuid4().hex}"
-    with system.open_output_stream(draft, compression=None) as file:
-        yield file
-    system.move(draft, path)
