@@ -5,8 +5,9 @@ Each tree is a sorted array of long strings of random-hyperplane bits (Bawa, Con
 then ascends in all trees together. It stops once a better neighbour is unlikely to have been missed
 (Aumüller et al., "PUFFINN", 2019), so recall does not depend on the size or shape of the data.
 
-Rows are dealt into bounded shards by id, so equal vectors spread evenly. Every block of queries
-visits every shard, and only each shard's best few results are shuffled.
+Rows are dealt into bounded shards by id, so equal vectors spread evenly. Each shard is shuffled and
+indexed once, however many queries there are: its task reads them block by block from a table in the
+shared folder. Only each shard's best few results are shuffled on.
 """
 
 from __future__ import annotations
@@ -20,7 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from editatlas.llm.batches import distinct, ranges, starts_run
+from editatlas.llm.batches import distinct, ranges
+from editatlas.llm.shared_files import parquet_blocks
+from editatlas.runtime import materialize
 
 HASH_BITS = 48
 
@@ -56,28 +59,26 @@ def nearest_neighbours(
     non-finite component. Of equally long vectors with one id, the one that sorts first counts.
     Other columns are ignored, and an empty table on either side gives no rows.
     """
-    vectors, queries = _usable(vectors), _usable(queries)
-    shards = max(1, math.ceil(vectors.count() / settings.shard_rows))
-    blocks = max(1, math.ceil(queries.count() / settings.block_queries))
-
-    def dealt(rows: DataFrame, own: str, parts: int, other: str, copies: int):
-        return rows.select(
-            F.size("embedding").alias("dimensions"),
-            F.pmod(F.xxhash64("vec_id"), parts).cast("int").alias(own),
-            F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias(other),
-            "vec_id",
-            "embedding",
-        ).groupBy("dimensions", "shard", "block")
-
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        if not len(shard) or not len(block):
-            return _FOUND.empty_table()
-        forest = _Forest(*_distinct_rows(shard, copies=k + 1), settings)
-        return forest.search(*_distinct_rows(block, copies=len(block)), k)
+    vectors = _usable(vectors)
+    per_id = vectors.groupBy("vec_id").count()
+    ids, most_rows = per_id.agg(F.count("*"), F.max("count")).first()
+    if ids and most_rows > 1:
+        vectors = _one_per_id(vectors)
+    shards = max(1, math.ceil(ids / settings.shard_rows))
+    query_files = sorted(materialize(_one_per_id(_usable(queries))).inputFiles())
+
+    def search(shard: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, matrix = _first_copies(*_as_matrix(pa.concat_batches(list(shard))), copies=k + 1)
+        forest = _Forest(ids, matrix, settings)
+        for block in parquet_blocks(query_files, settings.block_queries):
+            fitting = block.filter(block["embedding"].value_lengths().to_numpy() == matrix.shape[1])
+            if len(fitting):
+                yield forest.search(*_as_matrix(fitting), k)
 
     found = (
-        dealt(vectors, "shard", shards, "block", blocks)
-        .cogroup(dealt(queries, "block", blocks, "shard", shards))
+        vectors.withColumn("dimensions", F.size("embedding"))
+        .withColumn("shard", F.pmod(F.xxhash64("vec_id"), shards))
+        .groupBy("dimensions", "shard")
         .applyInArrow(search, "query_id bigint, vec_id bigint, score double")
     )
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
@@ -102,19 +103,28 @@ def _usable(rows: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_rows(rows: pa.Table, copies: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and vectors, one per id. Of equal vectors, only the first ``copies`` can win a tie."""
-    ids = rows["vec_id"].to_numpy()
-    flat = rows["embedding"].combine_chunks().flatten().to_numpy()
-    vectors, numbers = np.unique(flat.reshape(len(ids), -1), axis=0, return_inverse=True)
-    order = np.lexsort((numbers, ids))
-    order = order[starts_run(ids[order])]
-    order = order[np.argsort(numbers[order], kind="stable")]
-    order = order[np.arange(len(order)) - np.searchsorted(numbers[order], numbers[order]) < copies]
-    vectors = vectors[numbers[order]].astype(np.float64)
+def _one_per_id(rows: DataFrame) -> DataFrame:
+    """The first vector of each id and length. Repeats of an id combine before the shuffle."""
+    per_id = rows.groupBy("vec_id", F.size("embedding"))
+    return per_id.agg(F.min("embedding").alias("embedding")).select("vec_id", "embedding")
+
+
+def _as_matrix(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of equally long vectors, and the vectors in double precision."""
+    vectors = rows["embedding"].flatten().to_numpy().reshape(len(rows), -1).astype(np.float64)
     # Scaling by a power of two changes no cosine, and keeps squares from overflowing.
     _, exponents = np.frexp(np.abs(vectors).max(axis=1, keepdims=True))
-    return ids[order], np.ldexp(vectors, -exponents)
+    return rows["vec_id"].to_numpy(), np.ldexp(vectors, -exponents)
+
+
+def _first_copies(
+    ids: np.ndarray, vectors: np.ndarray, copies: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Of equal vectors, the ``copies`` with the smallest ids. No other can win a tie."""
+    _, numbers = np.unique(vectors.view(f"V{vectors[0].nbytes}").ravel(), return_inverse=True)
+    order = np.lexsort((ids, numbers))
+    order = order[np.arange(len(order)) - np.searchsorted(numbers[order], numbers[order]) < copies]
+    return ids[order], vectors[order]
 
 
 class _Forest:
@@ -130,12 +140,12 @@ class _Forest:
         self._keys = np.take_along_axis(keys, order, axis=1).ravel()
         self._rows = order.astype(np.int32).ravel()
 
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> pa.Table:
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> pa.RecordBatch:
         """The ``k`` best rows of the shard for each query."""
         found = [self._nearest(*query, k) for query in zip(query_ids, queries, self._hash(queries))]
         ids, scores = zip(*found)
         asked = np.repeat(query_ids, [len(some) for some in ids])
-        return pa.table([asked, np.concatenate(ids), np.concatenate(scores)], schema=_FOUND)
+        return pa.record_batch([asked, np.concatenate(ids), np.concatenate(scores)], schema=_FOUND)
 
     def _hash(self, vectors: np.ndarray) -> np.ndarray:
         keys = np.zeros((len(vectors), self._settings.trees, 8), np.uint8)

@@ -44,6 +44,24 @@ def test_shards_and_blocks_with_a_third_of_all_vectors_equal(spark):
     assert measure_recall(rows, queries, settings=ForestSettings(**small)) >= 0.95
 
 
+def test_an_id_repeated_in_most_rows_counts_once(spark):
+    rows = spark.range(30_000).selectExpr("least(id, 3) AS vec_id", "array(1D, id) AS embedding")
+    found = nearest_neighbours(rows, rows.where("vec_id = 3")).collect()
+    assert sorted(row[:3] for row in found) == [(3, 1, 2), (3, 2, 1), (3, 3, 0)]
+    assert min(row.score for row in found) == pytest.approx(0.1**0.5)
+
+
+def test_more_blocks_of_queries_copy_no_vectors_and_change_no_result(spark):
+    scattered = "transform(sequence(1, 8), axis -> double(hash(id, axis))) AS embedding"
+    rows = spark.range(300).selectExpr("id AS vec_id", scattered)
+    in_one, in_many = (
+        nearest_neighbours(rows, rows, settings=ForestSettings(8, shard_rows=100, block_queries=n))
+        for n in (300, 7)
+    )
+    assert "Generate" not in in_many._jdf.queryExecution().executedPlan().toString()
+    assert sorted(in_many.collect()) == sorted(in_one.collect())
+
+
 def test_odd_vectors_ties_and_few_candidates(spark):
     unusable = [None, [], [0, 0], [1, None], [1, float("nan")], [1, float("inf")]]
     rows = [(0, [1, 0]), (1, [1e300, 0]), (2, [2, 0]), (2, [2, 0]), (3, [-1, 0]), (3, [5, 0])]
