@@ -28,7 +28,7 @@ BLOCK_CHARACTERS = 2_000_000
 _MATCHES = "array<struct<item_id bigint, passage int, edits int, start int, end int>>"
 _CHUNK_BYTES = 2 * 1024**2
 _HITS_AT_ONCE = 2_000_000
-_BANDS_AT_ONCE = 4096
+_BANDS_AT_ONCE = 256
 
 # Beyond Unicode, so it matches nothing. A run of it keeps alignments within one text.
 _WALL = 0x110000
@@ -39,11 +39,11 @@ class MatchRule:
     """What counts as a leak.
 
     Texts are compared in lower case, with one blank for each run of other characters than letters
-    and digits. An item is cut into equal passages of ``passage_length`` characters or up to twice
-    that; a shorter item is one passage. A passage leaks where it occurs with at most
-    ``error_percent`` edits per 100 characters, so an item copied whole at that rate is found. Under
-    about 40 characters the budget is lowered until a q-gram must survive. Items under
-    ``min_length`` characters occur by chance and match nothing.
+    and digits. A passage begins at any offset of an item, and has ``passage_length`` characters or
+    any number under twice that; a shorter item is one passage. A passage leaks where it occurs with
+    at most ``error_percent`` edits per 100 characters. Every longer copy at that rate holds such a
+    passage, so it is found too. Under about 40 characters the budget is lowered until a q-gram must
+    survive. Items under ``min_length`` characters occur by chance and match nothing.
     """
 
     q: int = 8
@@ -58,6 +58,9 @@ class MatchRule:
     def edit_budget(self, length: np.ndarray | int) -> np.ndarray:
         return np.minimum(length * self.error_percent // 100, length // self.q - 1)
 
+    def surviving_grams(self, length: np.ndarray | int, q: int) -> np.ndarray:
+        return length + 1 - q * (self.edit_budget(length) + 1)
+
 
 def find_leaks(
     docs: DataFrame,
@@ -65,10 +68,11 @@ def find_leaks(
     rule: MatchRule = MatchRule(),
     block_characters: int = BLOCK_CHARACTERS,
 ) -> DataFrame:
-    """``(doc_id, item_id, passage, edits, start, end)`` for each passage that a document holds.
+    """``(doc_id, item_id, passage, edits, start, end)`` for the passages that a document holds.
 
-    ``passage`` counts from 0 within the item. The span is that of the occurrence with the fewest
-    edits, the first on ties, in code points of the original text and end exclusive.
+    ``passage`` is the offset in the item divided by ``passage_length``, rounded down. Passages of
+    one number overlap, and share the row of the one with the fewest edits: the longest on ties,
+    then the first. Its span is in code points of the original text and end exclusive.
 
     Every row of ``docs`` is searched whole and on its own, whether its id is null or repeated.
     Null and empty texts match nothing, on either side. Repeated benchmark rows count once, and an
@@ -132,63 +136,88 @@ def _normalize(texts: pa.Array, wall: int) -> tuple[np.ndarray, np.ndarray, np.n
     return symbols.take(sources), sources, offsets
 
 
+def _read(symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The symbols at these places, with walls beyond both ends."""
+    return np.where(places < 0, _WALL, symbols.take(places, mode="clip"))
+
+
+def _best(matches: np.ndarray, *groups: np.ndarray) -> np.ndarray:
+    """Where each group has its match with the fewest edits: the longest on ties, then the first."""
+    _, edits, offsets, lengths, ends = matches
+    order = np.lexsort((offsets, ends, -lengths, edits, *reversed(groups)))
+    return order[batches.starts_run(*(group[order] for group in groups))]
+
+
 class _PassageIndex:
-    """The q-grams of one block of the benchmark, in a hash table."""
+    """The q-grams of one block of the benchmark, in a hash table.
+
+    Items are indexed whole. The passages of one number are aligned together, as a section: it has
+    ``passage_length`` offsets to begin at, and reaches as far as any of its passages does.
+    """
 
     def __init__(self, items: pa.Table, rule: MatchRule):
-        self._q = rule.q
+        self._rule, self._q = rule, rule.q
+        self._longest = 2 * rule.passage_length - 1
+        lengths = np.arange(rule.passage_length, self._longest + 1)
+        # A match stays one when it is shortened to the least length with the same budget.
+        self._least_lengths = lengths[batches.starts_run(rule.edit_budget(lengths))]
+        self._bin = int(rule.edit_budget(self._longest)) + 1
+        self._reach = self._longest + 2 * self._bin
+
         self._symbols, _, _ = _normalize(items["text"].combine_chunks(), wall=1)
         ends = np.flatnonzero(self._symbols == _WALL)
-        starts = np.concatenate([[0], ends + 1])[:-1]
-        sizes = ends - starts - (self._symbols[ends - 1] == 0)
+        self._item_starts = np.concatenate([[0], ends + 1])[:-1]
+        sizes = ends - self._item_starts - (self._symbols[ends - 1] == 0)
         counts = np.maximum(sizes // rule.passage_length, 1) * (sizes >= rule.min_length)
-        item = batches.owners(batches.offsets_of(counts))
+        bound = rule.surviving_grams(lengths, rule.q).min()
+        is_short = sizes < rule.passage_length
+        self._bounds = np.where(is_short, rule.surviving_grams(sizes, rule.q), bound)
+        self._lowest_bound = int(self._bounds[counts > 0].min(initial=bound))
+
+        self._item_sections = batches.offsets_of(counts)
+        item = batches.owners(self._item_sections)
         self._item_ids = items["item_id"].combine_chunks().take(item)
         self._numbers = batches.ranges(np.zeros_like(counts), counts)
-        self._starts, stops = (
-            starts[item] + sizes[item] * (self._numbers + step) // counts[item] for step in (0, 1)
-        )
-        self._lengths = stops - self._starts
-        self._budgets = rule.edit_budget(self._lengths)
-        self._bounds = self._lengths + 1 - rule.q * (self._budgets + 1)
-        self._bin = int(self._budgets.max(initial=0)) + 1
-        self._reach = int(self._lengths.max(initial=0)) + 2 * self._bin
-
-        grams = self._lengths + 1 - rule.q
-        places = batches.ranges(self._starts, grams)
+        self._starts = self._item_starts[item] + self._numbers * rule.passage_length
+        self._remaining = sizes[item] - self._numbers * rule.passage_length
+
+        places = batches.ranges(self._item_starts, (sizes + 1 - rule.q) * (counts > 0))
         self._bits = min(max(32 * len(places), 2).bit_length(), 23)
         slots = self._slots(self._symbols)[places]
-        order = np.argsort(slots)
-        self._gram_passages = batches.owners(batches.offsets_of(grams))[order]
-        self._gram_places = places[order] - self._starts[self._gram_passages]
+        self._gram_places = places[np.argsort(slots)]
         per_slot = np.bincount(slots, minlength=1 << self._bits)
         self._slot_offsets = batches.offsets_of(per_slot).astype(np.int32)
         self._is_filled = per_slot > 0
 
     def search(self, texts: pa.Array) -> pa.Array:
-        """For each text, the best occurrence of each passage that it holds."""
+        """For each text, the best passage that it holds of each section."""
         symbols, sources, offsets = _normalize(texts, wall=self._bin)
-        aligned = [np.empty((4, 0), np.int64)]
-        for passages, diagonals in self._crowded_bands(symbols):
-            for at in range(0, len(passages), _BANDS_AT_ONCE):
+        aligned = [np.empty((5, 0), np.int64)]
+        for sections, diagonals in self._crowded_bands(symbols):
+            for at in range(0, len(sections), _BANDS_AT_ONCE):
                 some = slice(at, at + _BANDS_AT_ONCE)
-                aligned.append(self._align(symbols, passages[some], diagonals[some]))
-        passages, edits, starts, ends = np.hstack(aligned)
+                aligned.extend(self._align(symbols, sections[some], diagonals[some]))
+        found = np.hstack(aligned)
 
         bounds = np.searchsorted(sources, offsets)
-        rows = np.searchsorted(bounds, (starts + ends) // 2, side="right") - 1
-        starts = np.maximum(starts, bounds[rows])
+        rows = np.searchsorted(bounds, found[-1]) - 1
+        best = _best(found, rows, found[0])
+        found, rows = found[:, best], rows[best]
+        sections, edits, _, lengths, ends = found
+        starts = ends - lengths
+        edited = np.flatnonzero(edits)
+        for at in range(0, len(edited), _BANDS_AT_ONCE):
+            some = edited[at : at + _BANDS_AT_ONCE]
+            starts[some] = self._trace_back(symbols, found[:, some])
         ends = np.minimum(ends, bounds[rows + 1] - self._bin)
-        order = np.lexsort((ends, starts, edits, passages, rows))
-        best = order[batches.starts_run(rows[order], passages[order])]
         matches = batches.structs(
-            item_id=self._item_ids.take(passages),
-            passage=self._numbers[passages].astype(np.int32),
+            item_id=self._item_ids.take(sections),
+            passage=self._numbers[sections].astype(np.int32),
             edits=edits.astype(np.int32),
             start=(sources[starts] - offsets[rows]).astype(np.int32),
             end=(sources[ends - 1] + 1 - offsets[rows]).astype(np.int32),
         )
-        return batches.lists(matches.take(best), np.searchsorted(rows[best], range(len(offsets))))
+        return batches.lists(matches, np.searchsorted(rows, range(len(offsets))))
 
     def _slots(self, symbols: np.ndarray) -> np.ndarray:
         """The hash slot of the q-gram at each position. Collisions only add to the counts."""
@@ -200,11 +229,12 @@ class _PassageIndex:
         return slots.view(np.int64)
 
     def _crowded_bands(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The passages and first diagonals of the bands with as many hits as the lemma demands.
+        """The sections and first diagonals of the bands with as many hits as the lemma demands.
 
         A band is two neighbouring bins of diagonals, and a bin is wider than any edit budget, so
         every match lies within some band. Repetitive text is counted a stretch at a time.
         """
+        width = 2 * self._bin
         slots = self._slots(symbols)
         places = np.flatnonzero(self._is_filled.take(slots))
         firsts = self._slot_offsets[slots[places]]
@@ -212,37 +242,105 @@ class _PassageIndex:
         for stretch in batches.slices_by_weight(counts, _HITS_AT_ONCE):
             overlap = np.searchsorted(places, places[stretch.stop - 1] + self._reach)
             some = slice(stretch.start, overlap)
-            grams = batches.ranges(firsts[some], counts[some])
-            diagonals = np.repeat(places[some], counts[some]) - self._gram_places[grams]
-            cells = self._gram_passages[grams] << 32 | (diagonals + self._reach) // self._bin
-            cells, hits = np.unique(cells, return_counts=True)
-            with_next = hits + np.append(hits[1:] * (np.diff(cells) == 1), 0)
-            bounds = self._bounds[cells >> 32]
-            bands = np.union1d(cells[with_next >= bounds], cells[hits >= bounds] - 1)
-            yield bands >> 32, (bands & 0xFFFFFFFF) * self._bin - self._reach
+            grams = self._gram_places[batches.ranges(firsts[some], counts[some])]
+            diagonals = np.repeat(places[some], counts[some]) - grams
+            for shift in (0, self._bin):
+                cells = self._crowded_cells(np.sort((diagonals + shift) // width << 32 | grams))
+                sections = cells & 0xFFFFFFFF
+                yield sections, (cells >> 32) * width - shift + self._starts[sections]
+
+    def _crowded_cells(self, hits: np.ndarray) -> np.ndarray:
+        """``band << 32 | section`` wherever enough hits lie within the length of one passage.
+
+        ``hits`` are sorted, each as ``band << 32 | the q-gram's place in the benchmark``.
+        """
+        room = self._longest - self._q
+        later = hits[self._lowest_bound - 1 :]
+        firsts = np.flatnonzero(later - hits[: len(later)] <= room)
+        places = hits[firsts] & 0xFFFFFFFF
+        items = np.searchsorted(self._item_starts, places, side="right") - 1
+        lasts = firsts + self._bounds[items] - 1
+        # A passage with all of these hits begins at most this far before the first.
+        lead = room - (hits.take(lasts, mode="clip") - hits[firsts])
+        offsets = places - self._item_starts[items]
+        lowest, highest = (
+            self._item_sections[items] + offset // self._rule.passage_length
+            for offset in (np.maximum(offsets - lead, 0), offsets)
+        )
+        counts = np.minimum(highest + 1, self._item_sections[items + 1]) - lowest
+        counts *= (counts > 0) & (lead >= 0) & (lasts < len(hits))
+        bands = np.repeat(hits[firsts] >> 32, counts)
+        return batches.distinct(bands << 32 | batches.ranges(lowest, counts))
 
     def _align(
-        self, symbols: np.ndarray, passages: np.ndarray, diagonals: np.ndarray
-    ) -> np.ndarray:
-        """Rows of passage, edits, start and end for the bands that hold a match.
+        self, symbols: np.ndarray, sections: np.ndarray, diagonals: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """Rows of section, edits, offset, length and end for the bands that hold a match.
 
-        All bands advance together, one character of their passage at a time. A cell holds
-        ``edits * width + the diagonal on which its alignment began``, so one minimum tracks both.
+        All offsets of all bands advance together, one edit at a time. Each keeps the furthest
+        character that it reaches on every diagonal (Landau and Vishkin, 1989), which settles all
+        lengths at once. A band is done with the first number of edits that gives it a match.
         """
-        width = 2 * self._bin
-        lanes = np.arange(width)[:, None]
-        lengths = self._lengths[passages]
-        window = diagonals + np.arange(lengths.max() + width)[:, None]
-        text = np.where(window < 0, _WALL, symbols.take(window, mode="clip"))
-        cells = np.repeat(lanes, len(passages), axis=1)
-        last_cells = np.empty_like(cells)
+        rule, width = self._rule, 2 * self._bin
+        height = 3 * rule.passage_length
+        lanes, rows = np.arange(width)[:, None], np.arange(height, dtype=np.int32)[:, None]
+        text = _read(symbols, diagonals + np.arange(height + width)[:, None])
+        wanted = self._symbols.take(self._starts[sections] + rows, mode="clip")
+        same = np.array([text[lane : lane + height] == wanted for lane in range(width)])
+        remaining = self._remaining[sections]
+        shortest = np.minimum(remaining, rule.passage_length)
+
+        is_possible = self._possible_offsets(same, remaining)
+        kept = np.flatnonzero(is_possible.any(axis=0))
+        offsets, columns = np.nonzero(is_possible[:, kept])
+        differences = np.where(same[:, :, kept], height, rows)
+        next_difference = np.minimum.accumulate(differences[:, ::-1], axis=1)[:, ::-1]
+        reached = np.tile(offsets, (width, 1))
+        edits = 0
+        while len(offsets):
+            bands = kept[columns]
+            limits = np.minimum(offsets + self._longest, remaining[bands])
+            reached = np.minimum(next_difference[lanes, reached, columns], limits)
+            lengths = reached.max(axis=0) - offsets
+            is_match = (lengths >= shortest[bands]) & (rule.edit_budget(lengths) >= edits)
+            ends = diagonals[bands] + reached.argmax(axis=0) + offsets + lengths
+            found = np.array([sections[bands], np.full_like(ends, edits), offsets, lengths, ends])
+            found, done = found[:, is_match], bands[is_match]
+            yield found[:, _best(found, done)]
+
+            edits += 1
+            is_open = ~np.isin(bands, done) & (rule.edit_budget(limits - offsets) >= edits)
+            offsets, columns, before = offsets[is_open], columns[is_open], reached[:, is_open]
+            reached = before + 1
+            np.maximum(reached[:-1], before[1:] + 1, out=reached[:-1])
+            np.maximum(reached[1:], before[:-1], out=reached[1:])
+
+    def _possible_offsets(self, same: np.ndarray, remaining: np.ndarray) -> np.ndarray:
+        """By offset and band, whether some passage meets the lemma's bound for shorter q-grams.
+
+        One common phrase can crowd a band, but these must cover most of a passage.
+        """
+        rule, q = self._rule, (self._q + 1) // 2
+        count, places = rule.passage_length, same.shape[1] + 1 - q
+        is_shared = reduce(np.logical_and, (same[:, at : at + places] for at in range(q)))
+        before = np.zeros((places + 1, len(remaining)), np.int32)
+        np.cumsum(is_shared.any(axis=0), axis=0, out=before[1:])
+        is_possible = np.zeros((count, len(remaining)), bool)
+        for length in self._least_lengths:
+            shared = before[length + 1 - q :][:count] - before[:count]
+            is_possible |= shared >= rule.surviving_grams(np.minimum(length, remaining), q)
+        return is_possible & (np.arange(count)[:, None] <= np.maximum(remaining - count, 0))
+
+    def _trace_back(self, symbols: np.ndarray, matches: np.ndarray) -> np.ndarray:
+        """Where each match begins, the latest on ties, by aligning it backwards from its end."""
+        sections, _, offsets, lengths, ends = matches
+        stops = self._starts[sections] + offsets + lengths
+        taken = np.arange(lengths.max() + self._bin, dtype=np.int32)[:, None]
+        text = _read(symbols, ends - taken[1:])
+        costs = np.repeat(taken, len(ends), axis=1)
         for row in range(lengths.max()):
-            wanted = self._symbols.take(self._starts[passages] + row, mode="clip")
-            stepped = cells + width * (text[row : row + width] != wanted)
-            np.minimum(stepped[:-1], cells[1:] + width, out=stepped[:-1])
-            cells = np.minimum.accumulate(stepped - width * lanes) + width * lanes
-            np.copyto(last_cells, cells, where=lengths == row + 1)
-        edits, began = np.divmod(last_cells.min(axis=0), width)
-        ends = diagonals + last_cells.argmin(axis=0) + lengths
-        matches = np.array([passages, edits, diagonals + began, ends])
-        return matches[:, edits <= self._budgets[passages]]
+            wanted = self._symbols.take(stops - 1 - row, mode="clip")
+            stepped = costs + 1
+            np.minimum(stepped[1:], costs[:-1] + (text != wanted), out=stepped[1:])
+            np.copyto(costs, np.minimum.accumulate(stepped - taken) + taken, where=row < lengths)
+        return ends - costs.argmin(axis=0)

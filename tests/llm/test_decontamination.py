@@ -1,6 +1,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from editatlas.literals import small_table
@@ -25,6 +26,24 @@ def damaged(text, edits, chance):
     return text
 
 
+def leaked_parts(item, text, rule):
+    """``(edits, start, stop)`` of every part of the item that leaks, each by the textbook table."""
+    shortest = min(len(item), rule.passage_length)
+    wanted, letters = (np.array([*map(ord, some)]) for some in (item, text))
+    columns = np.arange(len(text) + 1, dtype=np.int16)
+    rows = np.zeros((len(item) + 1 - shortest, len(columns)), np.int16)
+    for length in range(1, len(item) + 1):
+        rows = rows[: len(item) + 1 - length]
+        below = rows + 1
+        differs = wanted[length - 1 :][: len(rows), None] != letters
+        below[:, 1:] = np.minimum(below[:, 1:], rows[:, :-1] + differs)
+        rows = np.minimum.accumulate(below - columns, axis=1) + columns
+        if length >= shortest:
+            edits = rows.min(axis=1)
+            for start in np.flatnonzero(edits <= rule.edit_budget(length)).tolist():
+                yield int(edits[start]), start, start + length
+
+
 @pytest.mark.parametrize("rule", [MatchRule(), MatchRule(q=3, error_percent=20, passage_length=40)])
 def test_matches_equal_a_full_alignment_of_everything(spark, rule):
     chance = random.Random(rule.q)
@@ -34,28 +53,55 @@ def test_matches_equal_a_full_alignment_of_everything(spark, rule):
         item = chance.choice(items)
         copy = damaged(item, chance.randint(0, len(item) * rule.error_percent // 60), chance)
         texts.append(sentence(seed, seed % 5) + copy + sentence(-seed, seed % 3))
-    passages = {}
-    for item_id, item in enumerate(items):
-        count = max(len(item) // rule.passage_length, 1)
-        for n in range(count):
-            passages[item_id, n] = item[len(item) * n // count : len(item) * (n + 1) // count]
-    expected = {
-        (doc_id, *key, edits)
-        for doc_id, text in enumerate(texts)
-        for key, passage in passages.items()
-        if (
-            edits := min(edit_distances(passage, normal(text), True))
-        ) <= rule.edit_budget(len(passage))
-    }
+    for seed in range(220, 280):
+        length = rule.passage_length + chance.randint(-12, 40)
+        at = chance.randrange(len(items[-1]) - length)
+        edits = chance.randint(0, length * rule.error_percent // 70)
+        copy = damaged(items[-1][at : at + length], edits, chance)
+        texts.append(sentence(seed, seed % 5) + copy + sentence(-seed, seed % 3))
+    pairs, passages = set(), {}
+    for doc_id, text in enumerate(texts):
+        for item_id, item in enumerate(items):
+            for edits, start, stop in leaked_parts(item, normal(text), rule):
+                pairs.add((doc_id, item_id))
+                if stop - start < 2 * rule.passage_length:
+                    key = (doc_id, item_id, start // rule.passage_length)
+                    passages.setdefault(key, []).append((edits, start - stop, item[start:stop]))
+    expected = {(*key, min(some)[0]) for key, some in passages.items()}
     docs = documents(spark, enumerate(texts))
     found = find_leaks(
         docs, benchmark(spark, enumerate(items)), rule, block_characters=200
     ).collect()
     assert sorted(row[:4] for row in found) == sorted(expected)
+    assert {row[:2] for row in found} == pairs
     assert 30 < len({row.doc_id for row in found}) < len(texts)
     for row in found:
-        span = normal(texts[row.doc_id][row.start : row.end])
-        assert edit_distances(passages[row.item_id, row.passage], span)[-1] <= row.edits + 1
+        span = re.sub(" +", " ", texts[row.doc_id][row.start : row.end])
+        rank = min(passages[row[:3]])[:2]
+        best = [passage[2] for passage in passages[row[:3]] if passage[:2] == rank]
+        assert any(edit_distances(passage, span)[-1] == row.edits for passage in best)
+
+
+def test_an_excerpt_is_found_at_every_offset(spark):
+    items, length = [sentence(1, 24), sentence(2, 70)], MatchRule().passage_length
+    excerpts = [(n, at) for n, item in enumerate(items) for at in range(len(item) + 1 - length)]
+    texts = [f"{'x' * 20}{items[n][at : at + length]}{'y' * 20}" for n, at in excerpts]
+    docs, table = documents(spark, enumerate(texts)), benchmark(spark, enumerate(items))
+    assert sorted(find_leaks(docs, table).where("edits = 0").collect()) == [
+        (doc_id, n, at // length, 0, 20, 20 + length) for doc_id, (n, at) in enumerate(excerpts)
+    ]
+    assert drop_contaminated(docs, table).collect() == []
+
+
+def test_a_longer_excerpt_has_the_budget_of_its_own_length(spark):
+    # Deliberately corrupted copies, made up for the test. Any 80 characters hold all their edits.
+    item, texts = sentence(3, 90).replace(" ", ""), []
+    for edits in (10, 11):
+        copy = list(item[35:135])
+        copy[24 : 24 + 5 * edits : 5] = "x" * edits
+        texts.append("".join(copy))
+    found = find_leaks(documents(spark, enumerate(texts)), benchmark(spark, [(7, item)]))
+    assert found.collect() == [(0, 7, 0, 10, 0, 100)]
 
 
 def test_odd_rows_and_the_end_of_a_long_text(spark):
