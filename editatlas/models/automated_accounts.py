@@ -6,7 +6,9 @@ side, and a classifier learns from their whole behaviour to judge the accounts i
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from editatlas.functions.revisions import IS_ARTICLE, IS_REGISTERED, content_hash, hour_number
@@ -125,13 +127,28 @@ def detect(store: Store, behaviour: DataFrame) -> DataFrame:
     training.save_classifier(store, NAME, model)
     base_rate = accounts.selectExpr("(count_if(is_bot) + 0.5D) / (count(*) + 1)").scalar()
     trust = F.col("num_revisions") / (F.col("num_revisions") + PRIOR_REVISIONS)
+    shrunk = trust * F.col("probability") + (1 - trust) * base_rate
+    # That mean keeps small accounts under one half, so strong evidence may raise it. A classifier
+    # that has not seen both bots and people has none, however certain it is.
+    if model is not None and math.isfinite(model.intercept):
+        shrunk = F.greatest(shrunk, _mix_log_odds(F.col("probability"), base_rate, trust))
     return (
         training.with_probability(accounts.drop("is_bot"), model, untrained=0.0)
-        .withColumn("probability", trust * F.col("probability") + (1 - trust) * base_rate)
+        .withColumn("probability", shrunk)
         .withColumn("is_automated", F.expr(f"probability >= 0.5 OR {IS_OBVIOUS_BOT}"))
     )
 
 
+def _mix_log_odds(probability: Column, prior: Column, trust: Column) -> Column:
+    """The probability whose log-odds are the weighted mean of the two.
+
+    Log-odds have no ceiling, so strong enough evidence outweighs the prior at any trust.
+    """
+    yes = probability**trust * prior ** (1 - trust)
+    no = (1 - probability) ** trust * (1 - prior) ** (1 - trust)
+    return yes / (yes + no)
+
+
 def coverage_by_creator(
     article_country: DataFrame, creators: DataFrame, accounts: DataFrame
 ) -> DataFrame:

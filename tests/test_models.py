@@ -257,6 +257,41 @@ def test_a_bot_too_slow_for_the_rules_is_still_found(spark, store):
     assert accounts.where("contributor = 5").where(automated_accounts.IS_OBVIOUS_BOT).isEmpty()
 
 
+def test_strong_evidence_marks_a_bot_with_few_revisions(spark, store):
+    generator, edits = random.Random(11), defaultdict(list)
+    bots, small_bot, newcomer = range(1, 31), 50, 51
+    for account, pages in (dict.fromkeys(bots, 50) | {small_bot: 19, newcomer: 1}).items():
+        for n in range(pages):
+            edits[1000 * account + n].append((account, START + dt.timedelta(seconds=n), "stub"))
+    stubs = sorted(edits)
+    for bot in bots:
+        for page in generator.sample(stubs, 10) * 2:
+            edits[page].append((bot, START + dt.timedelta(minutes=5), f"fix{len(edits[page])}"))
+    for person in range(100, 120):
+        for n, page in enumerate(generator.sample(stubs, generator.randint(30, 70)) * 3):
+            evening = START + dt.timedelta(days=n, hours=generator.randint(18, 22))
+            edits[page].append((person, evening, f"text{len(edits[page])}"))
+    for visitor in range(1000, 3000):
+        edits[generator.choice(stubs)].append((visitor, START, f"note{visitor}"))
+    records = [
+        ("aawiki", 0, page, pos, pos, account, None, ts, sha1)
+        for page, history in edits.items()
+        for pos, (account, ts, sha1) in enumerate(history)
+    ]
+    history = table(spark, "revision_history", records)
+    tagged = history.selectExpr("wiki", "page", "page AS id", "7L AS gid").distinct()
+    behaviour = automated_accounts.account_behaviour(history, tagged)
+    accounts = automated_accounts.detect(store, behaviour)
+    assert {row.contributor for row in accounts.collect() if row.is_automated} == {*bots, small_bot}
+    creators = automated_accounts.article_creators(history)
+    coverage = automated_accounts.coverage_by_creator(tagged, creators, accounts).first()
+    assert (coverage.num_by_bots, coverage.num_by_people) == (30 * 50 + 19, 1)
+
+    no_people = behaviour.where("contributor NOT BETWEEN 100 AND 119")
+    one_sided = automated_accounts.detect(store, no_people)
+    assert {row.contributor for row in one_sided.collect() if row.is_automated} == set(bots)
+
+
 def test_bot_made_coverage_splits_the_articles_by_their_creators(spark, small_data):
     accounts = queries.automated_account_detection(spark, small_data).collect()
     bots = {(row.wiki, row.contributor) for row in accounts if row.is_automated}
