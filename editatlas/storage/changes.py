@@ -6,13 +6,12 @@ carries labels, such as a delivery date; one whose labels are already recorded i
 
 from __future__ import annotations
 
-from collections.abc import Container, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from editatlas.literals import empty_table, schema_of
-from editatlas.storage import files
 from editatlas.storage.journal import Journal, new_write_id
 
 # After this many batches, the current rows are written out so that readers can skip the rest.
@@ -20,7 +19,6 @@ BATCHES_PER_SNAPSHOT = 24
 
 BUCKETS_SETTING = "spark.editatlas.stateBuckets"
 DEFAULT_BUCKETS = 16
-WRITES_PER_MERGE = 8
 
 
 class AppendTable:
@@ -40,9 +38,8 @@ class AppendTable:
         """Add a batch. A snapshot takes the place of all batches before it."""
         if labels and self.labels().issuperset(labels):
             return
-        write_id = new_write_id()
-        rows.to(schema_of(self._columns)).write.parquet(f"{self._folder}/{write_id}")
-        self._journal.add(write_id, labels=labels, is_snapshot=is_snapshot)
+        typed = rows.to(schema_of(self._columns))
+        self._write(typed, new_write_id(), labels=labels, is_snapshot=is_snapshot)
 
     def num_batches(self) -> int:
         """How many batches were ever added."""
@@ -54,7 +51,7 @@ class AppendTable:
         for entry in self._journal.entries():
             if entry["is_snapshot"]:
                 folders.clear()
-            folders.append(f"{self._folder}/{entry['write_id']}")
+            folders.append(self._folder_of(entry["write_id"]))
         return folders
 
     def read(self) -> DataFrame:
@@ -64,14 +61,19 @@ class AppendTable:
             return empty_table(self.spark, self._columns)
         return self.spark.read.schema(self._columns).parquet(*folders)
 
+    def _folder_of(self, write_id: str) -> str:
+        return f"{self._folder}/{write_id}"
 
-class BucketedTable:
+    def _write(self, rows: DataFrame, write_id: str, **facts: object) -> None:
+        rows.write.parquet(self._folder_of(write_id))
+        self._journal.add(write_id, **facts)
+
+
+class BucketedTable(AppendTable):
     """A table to which batches add rows, and from which they read back the rows of some keys.
 
-    Rows are filed by a hash of their ``keys``, and a lookup opens only the buckets of its own. The
-    first batch fixes the number of buckets. Every ``writes_per_merge`` writes of one generation
-    merge into one of the next, so both the folders to read and the times that a row is rewritten
-    grow only with the logarithm of the number of batches.
+    It is partitioned by a hash of the ``keys``, so Spark reads only the buckets that a lookup asks
+    for. The first batch fixes the number of buckets.
     """
 
     def __init__(
@@ -80,31 +82,29 @@ class BucketedTable:
         folder: str,
         columns: str,
         keys: Sequence[str],
-        writes_per_merge: int = WRITES_PER_MERGE,
+        batches_per_snapshot: int = BATCHES_PER_SNAPSHOT,
     ):
-        if writes_per_merge < 2:
-            raise ValueError("a merge takes at least two writes")
-        self.spark = spark
-        self._folder = folder
-        self._columns = columns
+        super().__init__(spark, folder, columns)
         self._keys = list(keys)
-        self._writes_per_merge = writes_per_merge
-        self._journal = Journal(spark, folder)
+        self._batches_per_snapshot = batches_per_snapshot
         earlier = self._journal.entries()
         chosen = int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
         self._num_buckets = earlier[0]["num_buckets"] if earlier else chosen
 
-    def append(self, rows: DataFrame, label: str) -> None:
-        """Add a batch, unless its label is already recorded."""
-        if all(entry["label"] != label for entry in self._journal.entries()):
-            self._write(rows, label, merged=[])
-        while due := self._due_for_merge():
-            self._write(self._read(due, range(self._num_buckets)), None, merged=due)
+    def append(self, rows: DataFrame, *labels: str, is_snapshot: bool = False) -> None:
+        """Add a batch, and then a snapshot if one is due."""
+        super().append(rows, *labels, is_snapshot=is_snapshot)
+        if len(self.live_folders()) > self._batches_per_snapshot:
+            super().append(self.read(), is_snapshot=True)
+
+    def read(self) -> DataFrame:
+        """The rows of all buckets."""
+        return self._read_where(F.lit(True))
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """All rows of the non-null keys in ``wanted``."""
-        buckets = {row[0] for row in wanted.select(self._bucket()).distinct().collect()}
-        rows = self._read(self._live_writes(), buckets)
+        buckets = [row[0] for row in wanted.select(self._bucket()).distinct().collect()]
+        rows = self._read_where(F.col("bucket").isin(buckets))
         return rows.join(wanted.select(*self._keys), self._keys, "left_semi")
 
     def _bucket(self) -> Column:
@@ -112,44 +112,24 @@ class BucketedTable:
         typed = [F.col(key).cast(schema[key].dataType) for key in self._keys]
         return F.pmod(F.xxhash64(*typed), self._num_buckets)
 
-    def _live_writes(self) -> list[dict]:
-        entries = self._journal.entries()
-        replaced = {write_id for entry in entries for write_id in entry["replaces"]}
-        return [entry for entry in entries if entry["write_id"] not in replaced]
-
-    def _due_for_merge(self) -> list[dict]:
-        generations: dict[int, list[dict]] = {}
-        for write in self._live_writes():
-            generations.setdefault(write["generation"], []).append(write)
-        return next((g for g in generations.values() if len(g) >= self._writes_per_merge), [])
-
-    def _write(self, rows: DataFrame, label: str | None, merged: list[dict]) -> None:
-        write_id = new_write_id()
-        folder = f"{self._folder}/{write_id}"
-        filed = rows.to(schema_of(self._columns)).withColumn("bucket", self._bucket())
+    def _folder_of(self, write_id: str) -> str:
+        # Spark reads partitioned folders as one table only if they are named as partitions too.
+        return f"{self._folder}/write={write_id}"
+
+    def _write(self, rows: DataFrame, write_id: str, **facts: object) -> None:
+        filed = rows.withColumn("bucket", self._bucket())
         # Unlike a repartition, this lets several tasks share the bucket of a very common key.
         dealt = filed.hint("rebalance", "bucket").sortWithinPartitions("bucket", *self._keys)
-        dealt.write.partitionBy("bucket").parquet(folder)
-        names = files.list_names(self.spark, folder)
-        self._journal.add(
-            write_id,
-            label=label,
-            num_buckets=self._num_buckets,
-            buckets=[int(n.removeprefix("bucket=")) for n in names if n.startswith("bucket=")],
-            generation=merged[0]["generation"] + 1 if merged else 0,
-            replaces=[write["write_id"] for write in merged],
-        )
-
-    def _read(self, writes: list[dict], buckets: Container[int]) -> DataFrame:
-        folders = [
-            f"{self._folder}/{write['write_id']}/bucket={bucket}"
-            for write in writes
-            for bucket in write["buckets"]
-            if bucket in buckets
-        ]
+        dealt.write.partitionBy("bucket").parquet(self._folder_of(write_id))
+        self._journal.add(write_id, num_buckets=self._num_buckets, **facts)
+
+    def _read_where(self, condition: Column) -> DataFrame:
+        folders = self.live_folders()
         if not folders:
             return empty_table(self.spark, self._columns)
-        return self.spark.read.schema(self._columns).parquet(*folders)
+        reader = self.spark.read.schema(f"{self._columns}, write string, bucket int")
+        rows = reader.option("basePath", self._folder).parquet(*folders)
+        return rows.where(condition).drop("write", "bucket")
 
 
 class KeyedTable:

@@ -1,3 +1,4 @@
+import re
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import unquote, urlparse
@@ -82,9 +83,11 @@ def test_precedence_beats_arrival(spark, tmp_path):
     assert_same_rows(keyed.read(), [("a", 2), ("b", 1)])
 
 
-def test_many_batches_leave_few_folders_and_a_lookup_opens_one_bucket(spark, tmp_path, setting):
+def test_many_batches_leave_few_folders_and_a_lookup_opens_one_bucket(
+    spark, tmp_path, setting, capsys
+):
     def reopen():
-        return BucketedTable(spark, str(tmp_path), COLUMNS, ["key"], writes_per_merge=3)
+        return BucketedTable(spark, str(tmp_path), COLUMNS, ["key"], batches_per_snapshot=3)
 
     wanted = small_table(spark, [("a",)], "key string")
     assert reopen().lookup(wanted).isEmpty()
@@ -94,13 +97,22 @@ def test_many_batches_leave_few_folders_and_a_lookup_opens_one_bucket(spark, tmp
         rows = small_table(spark, [(key, batch) for key in "abcdefgh"], COLUMNS)
         for _ in range(2):
             reopen().append(rows, f"batch-{batch}")
-        folders = {Path(file).parent for file in reopen().lookup(wanted).inputFiles()}
-        assert len({folder.name for folder in folders}) == 1
-        folders_read.append(len(folders))
-    assert folders_read == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+        found = reopen().lookup(wanted)
+        found.explain()
+        plan = capsys.readouterr().out
+        (bucket,) = re.findall(r"PartitionFilters: [^]]*bucket#\d+ = (\d+)", plan)
+        folders_read.append(len({Path(file).parent.parent for file in found.inputFiles()}))
+    assert folders_read == [1, 2, 3, 1, 2, 3, 1, 2, 3, 1]
     assert 1 < len({folder.name for folder in tmp_path.glob("*/bucket=*")}) <= 4
     reopen().append(rows.limit(0), "empty")
     assert_same_rows(reopen().lookup(rows), [(key, n) for key in "abcdefgh" for n in range(10)])
+    assert reopen().lookup(wanted.limit(0)).isEmpty()
+
+    # Deliberately corrupted files, made up for the test: opening any other bucket would fail.
+    for file in tmp_path.glob("*/bucket=*/*.parquet"):
+        if file.parent.name != f"bucket={bucket}":
+            file.write_bytes(b"not a table")
+    assert_same_rows(reopen().lookup(wanted), [("a", n) for n in range(10)])
 
 
 def test_intermediates_go_to_the_shared_folder(spark, tmp_path, setting):
