@@ -21,6 +21,10 @@ ENTROPY_KIND = "entropy"
 # Sums of count * log2(count) are kept in whole multiples of this, so sliding never drifts.
 _MASS_UNIT = 2**-32
 
+_BASE_64 = string.ascii_letters + string.digits + "+/_=-"
+# Paths, slugs and names: between separators stand words, numbers, or words that end in a number.
+_WORDY = r"^(?:(?>(?:[A-Z]?[a-z]{2,}+)++|[A-Z]++|[a-z]?)[0-9]*+(?:[+/_=-]|$))++$"
+
 
 @dataclass(frozen=True)
 class Form:
@@ -34,11 +38,15 @@ class Form:
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """A run of these characters is a secret if some ``window`` of it has ``min_bits``."""
+    """A run of these characters is a secret if some ``window`` of it has ``min_bits``.
+
+    A run that matches ``unless`` is left to the other classes.
+    """
 
     alphabet: str
     window: int
     min_bits: float
+    unless: str = "(?!)"
 
 
 @dataclass(frozen=True)
@@ -56,11 +64,17 @@ class SecretRules:
         Form("access", r"AKIA[A-Z0-9]{16,}+"),
         Form("hex", r"[0-9a-f]{24,}+"),
     )
-    # Hexadecimal, base 32 or 36, and base 64. Random strings exceed these entropies; words do not.
+    # Hexadecimal, base 32 or 36 in either case, and base 64. For windows of 20, the bar is the
+    # entropy that 99 in 100 random keys of that length reach, rounded down; longer keys do better.
+    # Words and numbers can reach it too, so the last class holds them to a higher one.
     classes: tuple[CharacterClass, ...] = (
-        CharacterClass(string.hexdigits, window=20, min_bits=3.0),
-        CharacterClass(string.ascii_uppercase + string.digits, window=20, min_bits=3.5),
-        CharacterClass(string.ascii_letters + string.digits + "+/_=-", window=24, min_bits=4.1),
+        CharacterClass(string.hexdigits, window=20, min_bits=2.9),
+        CharacterClass(string.ascii_uppercase + string.digits, window=20, min_bits=3.3),
+        CharacterClass(
+            string.ascii_lowercase + string.digits, window=20, min_bits=3.3, unless=_WORDY
+        ),
+        CharacterClass(_BASE_64, window=20, min_bits=3.6, unless=_WORDY),
+        CharacterClass(_BASE_64, window=24, min_bits=4.1),
     )
     # Numbers, words in one case, names in camel case, UUIDs, placeholders and counting strings.
     allowed: tuple[str, ...] = (
@@ -170,7 +184,7 @@ def _random_runs(text: Column, rules: SecretRules) -> Column:
     def of_class(characters: CharacterClass) -> Column:
         def is_secret(run: Column) -> Column:
             is_random = peak_entropy(run["value"], characters) >= characters.min_bits
-            return ~run["value"].rlike(allowed) & is_random
+            return ~run["value"].rlike(f"{allowed}|(?:{characters.unless})") & is_random
 
         runs = _matches(text, _run_pattern(characters.alphabet, characters.window))
         return F.filter(runs, is_secret)

@@ -2,6 +2,7 @@ import hashlib
 import math
 import random
 import re
+import string
 from collections import Counter
 
 import pytest
@@ -45,6 +46,7 @@ def all_spans(text):
         for kind in SecretRules().classes
         for run in re.finditer(f"[{kind.alphabet}]{{{kind.window},}}", text)
         if "example" not in run[0] and entropy(run[0], kind.window) >= kind.min_bits
+        if not re.search(kind.unless, run[0])
     }
     return sorted(known_forms(text) + sorted(random_runs), key=lambda span: span[1])
 
@@ -90,6 +92,34 @@ def test_the_allow_list_excuses_entropy_but_no_known_form(spark):
     assert [row.spans for row in found] == [[], [], [], [("assign", 0, 13)], [("entropy", 0, 24)]]
 
 
+def test_nearly_all_random_keys_are_redacted_without_a_keyword(spark):
+    chance, count = random.Random(2), 400
+    letters = ["abcdef", string.ascii_lowercase, string.ascii_uppercase, string.ascii_letters]
+    alphabets = [some + string.digits for some in (*letters, f"{string.ascii_letters}+/")]
+    kinds = [(alphabet, length) for alphabet in alphabets for length in (20, 23, 24, 32, 40)]
+    rows = [
+        (kind, f"use {''.join(chance.choices(alphabet, k=length))} here")
+        for kind, (alphabet, length) in enumerate(kinds)
+        for _ in range(count)
+    ]
+    cleaned = redact_secrets(documents(spark, rows).repartition(8)).collect()
+    caught = Counter(row.doc_id for row in cleaned if row.text == "use [SECRET] here")
+    for kind, (alphabet, length) in enumerate(kinds):
+        assert caught[kind] / count >= (0.98 if length < 32 else 0.995), (alphabet, length)
+
+
+def test_paths_and_names_with_numbers_are_no_keys(spark):
+    texts = [
+        "org/questions/31415/how-to-read-a-date",
+        "reports/2023/Annual_Report_v2",
+        "parseResponseHeaderLines2",
+        "MAX_RETRY_COUNT_FOR_HTTP2_STREAMS",
+        "weltmeisterschaftsfinale2014",
+        "ab1/" * 2000,
+    ]
+    assert not any(row.spans for row in scan_secrets(documents(spark, enumerate(texts))).collect())
+
+
 def test_a_long_text_full_of_secrets_and_an_empty_table(spark):
     docs = documents(spark, [(1, "é token=hunter22 " * 30_000)])
     assert redact_secrets(docs).first().text == "é [SECRET] " * 30_000
