@@ -12,6 +12,7 @@ from editatlas.operators.bursts import HOURLY_COLUMNS, edit_bursts, hourly_activ
 from editatlas.operators.controversy import contested_pages, with_scores
 from editatlas.operators.edits import revision_counts
 from editatlas.operators.geoip import IpCountryMap
+from editatlas.operators.sequences import DEFAULT_SEGMENT_ROWS
 from editatlas.runtime import materialize
 from editatlas.storage.changes import BucketedTable, KeyedTable
 from editatlas.streaming.base import TableStream
@@ -30,9 +31,28 @@ def _with_editor_digests(records: DataFrame) -> DataFrame:
 
 
 def _touched_state(batch: DataFrame, state: BucketedTable) -> tuple[DataFrame, DataFrame]:
-    """The pages of a batch and all their rows in ``state``, stored for the steps that follow."""
-    touched = materialize(batch.select(*PAGE).distinct())
-    return touched, materialize(state.lookup(touched))
+    """The pages of a batch, and all rows in ``state`` of these and perhaps of further pages.
+
+    The rows are picked out and stored only if most rows of their buckets belong to other pages.
+    Otherwise that copy would cost more than reworking the others, so the buckets are read in place.
+    """
+    touched = materialize(batch.select(*PAGE).distinct(), read_in=state.spark)
+    if not state.num_batches():
+        return touched, state.read()
+    buckets = state.buckets_of(touched)
+    marked = touched.withColumn("is_touched", F.lit(True))
+    (mostly_others,) = (
+        buckets.groupBy(*PAGE)
+        .count()
+        .join(marked.hint("shuffle_hash"), list(PAGE), "left")
+        .selectExpr("sum(if(is_touched, -count, count)) > 0")
+        .first()
+    )
+    return touched, materialize(state.lookup(touched)) if mostly_others else buckets
+
+
+def _of_pages(results: DataFrame, touched: DataFrame) -> DataFrame:
+    return results.join(touched.hint("shuffle_hash"), list(PAGE), "left_semi")
 
 
 class PageStatsStream(TableStream):
@@ -97,10 +117,12 @@ class ControversyStream(TableStream):
     """Each page's controversy score.
 
     A late revision changes the reverts around it, so histories are kept in a table, and the pages
-    that a batch touches are scored anew by the same plan as in a batch job.
+    that a batch touches are scored anew by the same plan as in a batch job. That table also tells
+    which revisions have arrived before, so the stream itself keeps no state.
     """
 
     input_table = "revision_history"
+    stores_batches = False
 
     def __init__(self, spark: SparkSession, root: str):
         columns = "wiki string, page bigint, num_revisions bigint, controversy_score bigint"
@@ -114,12 +136,15 @@ class ControversyStream(TableStream):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return _first_copies(_with_editor_digests(stream), "pos", "contributor", "ip", "sha1")
+        return stream.select(*PAGE, "revision", "pos", "contributor", "ip", "sha1")
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        self._history.append(batch, label)
-        _, history = _touched_state(batch, self._history)
-        self.table.upsert(with_scores(revision_counts(history), contested_pages(history)), label)
+        touched, earlier = _touched_state(batch, self._history)
+        arrived, block = _with_editor_digests(batch), F.expr(f"pos DIV {DEFAULT_SEGMENT_ROWS}")
+        added = self._history.append_unseen(arrived, label, earlier, "revision", block)
+        history = earlier.unionByName(added)
+        pages = _of_pages(revision_counts(history), touched)
+        self.table.upsert(with_scores(pages, contested_pages(history)), label)
 
 
 class EditBurstStream(TableStream):
@@ -140,4 +165,4 @@ class EditBurstStream(TableStream):
     def apply(self, batch: DataFrame, label: str) -> None:
         self._activity.append(hourly_activity(batch), label)
         touched, activity = _touched_state(batch, self._activity)
-        self.table.replace(touched, edit_bursts(activity), label)
+        self.table.replace(touched, _of_pages(edit_bursts(activity), touched), label)

@@ -6,6 +6,7 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from editatlas.jobs.merges import ArticleEditTables, ScoreTable, TagHistoryTable
 from editatlas.literals import small_table
@@ -15,6 +16,7 @@ from editatlas.plans.incremental import queries
 from editatlas.sources.boundaries import parse_layer
 from editatlas.sources.ip_blocks import parse_networks
 from editatlas.sources.tables import SCHEMAS
+from editatlas.storage.changes import BUCKETS_SETTING
 from editatlas.streaming.geotags import ArticlePlacementStream
 from editatlas.streaming.pages import DumpIngestStream
 from editatlas.streaming.revisions import (
@@ -59,6 +61,46 @@ def test_a_late_revision_can_lower_a_score(spark, tmp_path):
     assert_same_rows(deliver(job, [late, records[0]]), [("aawiki", 1, 8, 0)])
 
 
+def test_large_batches_store_each_revision_once(spark, tmp_path, monkeypatch):
+    stored, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, folder):
+        write(writer, folder)
+        if "revision" in writer._df.columns and not folder.endswith("arrivals"):
+            stored.extend(row.revision for row in spark.read.parquet(folder).collect())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    job = ControversyStream(spark, str(tmp_path))
+    records = page_records(1, "AABABcB", "xxxxxxx")
+    deliver(job, records[:4] * 2)
+    assert_same_rows(deliver(job, records[2:] * 2), [("aawiki", 1, 7, 6)])
+    assert sorted(stored) == [record[4] for record in records]
+    assert not (tmp_path / "progress" / "state").exists()
+
+
+def test_a_batch_upserts_only_its_own_pages(spark, tmp_path, setting):
+    setting(BUCKETS_SETTING, 1)
+    job = ControversyStream(spark, str(tmp_path))
+    large, small = page_records(1, "AABABcB", "xxxxxxx"), page_records(2, "AB", "xy")
+    deliver(job, large[1:] + small)
+    deliver(job, large[:2])
+    assert_same_rows(deliver(job, small[:1]), [("aawiki", 1, 7, 6), ("aawiki", 2, 2, 0)])
+    changes = spark.read.parquet(f"{tmp_path}/page_controversy/w*")
+    assert_same_rows(changes.select("_batch", "page"), [(0, 1), (0, 2), (1, 1), (2, 2)])
+
+
+def test_revisions_stored_by_a_failed_batch_count_once(spark, tmp_path, monkeypatch):
+    def fail(*_):
+        raise OSError("the job was lost")
+
+    failing = ControversyStream(spark, str(tmp_path))
+    monkeypatch.setattr(failing.table, "upsert", fail)
+    with pytest.raises(StreamingQueryException):
+        deliver(failing, page_records(1, "AABABcB", "xxxxxxx"))
+    job = ControversyStream(spark, str(tmp_path))
+    assert_same_rows(deliver(job, []), [("aawiki", 1, 7, 6)])
+
+
 def test_a_late_revision_joins_two_bursts(spark, tmp_path):
     minutes = [0, 1, 2, 3, 63, 183, 184, 185, 186, 187, 123, 247 + 1 / 60]
     records = [

@@ -16,6 +16,7 @@ from editatlas.plans.editing import queries as editing
 from editatlas.plans.geography import queries as geography
 from editatlas.runtime import concurrently, materialize, scratch_scope
 from editatlas.sources.tables import read_table
+from tests.support import assert_same_rows, page_records, table
 
 
 @pytest.fixture
@@ -58,6 +59,24 @@ def test_scans_of_the_history_in_all_jobs(spark, tiny_data, plan_of, monkeypatch
     assert "".join(plans).count("revision_history.parquet") == scans
 
 
+def test_long_pages_are_picked_out_of_a_history_once(
+    spark, tmp_path, plan_of, setting, monkeypatch
+):
+    setting(SEGMENT_SETTING, 3)
+    records = page_records(1, "AABABcB", "xxxxxxx") + page_records(2, "AB", "xy")
+    table(spark, "revision_history", records).write.parquet(f"{tmp_path}/revision_history.parquet")
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, folder):
+        plans.append(plan_of(writer._df))
+        write(writer, folder)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    scores = contested_pages(read_table(spark, str(tmp_path), "revision_history"))
+    assert "".join([*plans, plan_of(scores)]).count("revision_history.parquet") == 3
+    assert_same_rows(scores.select("page", "controversy_score"), [(1, 6)])
+
+
 def test_short_pages_are_scored_after_one_shuffle(spark, tiny_data, plan_of):
     plan = plan_of(contested_pages(read_table(spark, tiny_data, "revision_history")))
     assert plan.count("Exchange") == 1 and "Join" not in plan
