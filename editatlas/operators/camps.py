@@ -22,14 +22,15 @@ def conflict_camps(mutual: DataFrame) -> DataFrame:
 
     ``mutual`` comes from ``mutual_reverts``. A page's first editor by name is in camp 0.
     Many editors change in each pass, but never two opponents who are in the same camp.
+    Passes join by shuffles, since a broadcast would send the editors through the driver every time.
     """
     both_ways = "stack(2, editor_a, editor_b, editor_b, editor_a) AS (editor, opponent)"
     arcs = materialize(mutual.selectExpr(*PAGE, both_ways, "num_reverts"))
 
     def with_both_ends(editors: DataFrame, *columns: str) -> DataFrame:
         theirs = [f"{name} AS their_{name}" for name in columns]
-        return arcs.join(editors.select(*_EDITOR, *columns), _EDITOR).join(
-            editors.selectExpr(*PAGE, "editor AS opponent", *theirs), _OPPONENT
+        return arcs.join(editors.select(*_EDITOR, *columns).hint("merge"), _EDITOR).join(
+            editors.selectExpr(*PAGE, "editor AS opponent", *theirs).hint("merge"), _OPPONENT
         )
 
     camps = arcs.selectExpr(*_EDITOR, "pmod(hash(editor), 2) AS camp").distinct()
@@ -53,7 +54,7 @@ def conflict_camps(mutual: DataFrame) -> DataFrame:
             "camp = their_camp AND claim < their_claim"
         )
         waiting = outranked.selectExpr(*_EDITOR, "true AS waits").distinct()
-        camps = standings.join(waiting, _EDITOR, "left").selectExpr(
+        camps = standings.join(waiting.hint("merge"), _EDITOR, "left").selectExpr(
             *_EDITOR, "if(gain > 0 AND waits IS NULL, 1 - camp, camp) AS camp"
         )
     firsts = standings.groupBy(*PAGE).agg(F.expr("min_by(camp, editor) AS first_camp"))

@@ -3,6 +3,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from editatlas.literals import small_table
 from editatlas.operators import pagerank
@@ -98,3 +99,20 @@ def test_camps_of_a_page_do_not_depend_on_the_other_pages(spark):
     camps = conflict_camps(mutual)
     assert_stable_camps(camps, pairs)
     assert_same_rows(conflict_camps(mutual.where("page = 2")), camps.where("page = 2"))
+
+
+def test_no_pass_over_the_camps_sends_editors_through_the_driver(spark, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, folder):
+        # Adaptive execution settles on its joins only while the plan runs.
+        writer._df.collect()
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, folder)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    pairs = [("aawiki", 1, "hub", editor, 2) for editor in "abcdefgh"]
+    columns = "wiki string, page bigint, editor_a string, editor_b string, num_reverts bigint"
+    assert_stable_camps(conflict_camps(small_table(spark, pairs, columns)), pairs)
+    assert any("their_claim" in plan for plan in plans)
+    assert not any("Broadcast" in plan for plan in plans)
