@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from editatlas.functions.revisions import IS_ANONYMOUS, IS_ARTICLE, editor_identity, month_of
+from editatlas.functions.revisions import IS_ANONYMOUS, IS_ARTICLE, month_of
 from editatlas.jobs.merges import added_to_stored
 from editatlas.operators import PAGE
 from editatlas.operators.bursts import HOURLY_COLUMNS, edit_bursts, hourly_activity
@@ -25,9 +25,22 @@ def _first_copies(records: DataFrame, *columns: str) -> DataFrame:
 
 
 def _with_editor_digests(records: DataFrame) -> DataFrame:
-    """Let a digest in ``ip`` tell all editors apart, so that state need not spell out addresses."""
-    no_account = F.lit(None).cast("bigint")
-    return records.withColumns({"ip": F.sha2(editor_identity(), 256), "contributor": no_account})
+    """Put a 128-bit digest in place of each ``ip``, so that state need not spell out addresses.
+
+    Digests do not compress, so accounts keep their ids. An ``ip`` that is empty or a plain number
+    stays too: it is no address, and names the same editor as a hidden one or as that account.
+    """
+    digest = "base64(unhex(left(sha2(ip, 256), 32)))"
+    kept_or_digest = rf"if(ip RLIKE r'^-?[0-9]{{0,19}}\z', ip, {digest})"
+    return records.withColumn("ip", F.expr(f"if({IS_ANONYMOUS}, {kept_or_digest}, NULL)"))
+
+
+def _open_state(job: TableStream, name: str, columns: str) -> BucketedTable:
+    """A job's state by page. It must hold every batch that went into the job's results."""
+    state = BucketedTable(job.spark, f"{job.root}/state/{name}", columns, PAGE)
+    if not state.labels() >= job.table.labels():
+        raise ValueError(f"the state in {job.root} is missing or outdated; start in a new folder")
+    return state
 
 
 def _touched_state(batch: DataFrame, state: BucketedTable) -> tuple[DataFrame, DataFrame]:
@@ -127,12 +140,11 @@ class ControversyStream(TableStream):
     def __init__(self, spark: SparkSession, root: str):
         columns = "wiki string, page bigint, num_revisions bigint, controversy_score bigint"
         super().__init__(spark, root, KeyedTable(spark, f"{root}/page_controversy", columns, PAGE))
-        self._history = BucketedTable(
-            spark,
-            f"{root}/state/history",
+        self._history = _open_state(
+            self,
+            "revisions",
             """wiki string, page bigint, revision bigint, pos bigint, contributor bigint,
             ip string, sha1 string""",
-            PAGE,
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -156,7 +168,7 @@ class EditBurstStream(TableStream):
         columns = """wiki string, page bigint, started_at timestamp_ntz, ended_at timestamp_ntz,
             num_revisions bigint, num_editors bigint"""
         super().__init__(spark, root, KeyedTable(spark, f"{root}/edit_bursts", columns, PAGE))
-        self._activity = BucketedTable(spark, f"{root}/state/hourly_activity", HOURLY_COLUMNS, PAGE)
+        self._activity = _open_state(self, "activity", HOURLY_COLUMNS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         articles = _with_editor_digests(stream.where(IS_ARTICLE))

@@ -121,6 +121,28 @@ def test_a_backfill_leaves_no_address_behind(spark, tmp_path, job):
     assert stored and "192.0.2" not in str(stored)
 
 
+def test_state_tells_editors_apart_by_short_names(spark, tmp_path):
+    editors = [(65, None), (65, "192.0.2.9"), (None, "65"), (None, "065"), (None, None), (None, "")]
+    editors += [(None, ip) for ip in ("192.0.2.1", "192.0.2.1", "2001:db8::a", "2001:DB8::A")]
+    records = [
+        (*record[:5], *editor, *record[7:])
+        for record, editor in zip(page_records(1, "A" * 10, "x" * 10), editors, strict=True)
+    ]
+    bursts = deliver(EditBurstStream(spark, str(tmp_path)), records)
+    assert_same_rows(bursts.select("num_revisions", "num_editors"), [(10, 6)])
+    (file,) = (tmp_path / "state").rglob("*.parquet")
+    names = pq.read_table(file)["editor"].to_pylist()
+    assert sorted(map(len, names)) == [0, 2, 3, 24, 24, 24]
+
+
+@pytest.mark.parametrize("job", [ControversyStream, EditBurstStream])
+def test_results_without_their_state_are_not_resumed(spark, tmp_path, job):
+    results = job(spark, str(tmp_path)).table
+    results.upsert(results.read(), "batch-0")
+    with pytest.raises(ValueError, match="missing or outdated"):
+        job(spark, str(tmp_path))
+
+
 def test_later_tags_move_and_remove_articles(spark, tmp_path):
     shapes = [(1, polygon(box(0, 0, 2, 2))), (2, polygon(box(2, 0, 4, 2)))]
     countries = ShapeIndex(parse_layer(small_table(spark, shapes, "gid bigint, geojson string")))
