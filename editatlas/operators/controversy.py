Count stored histories once per batch (stream_page_controversy)

Symptom: Every batch counted the stored revisions per page three times, and read all of them once more just to pick out the long pages.
Evidence: On 2.0 million revisions in three batches the job read 28.8 million rows, with 24 scans of its stored history.
Fix: Keep the first count, add the batch's new revisions to it, and use it both for the result and to name the long pages, which are then read from their own buckets only.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1961 -> 1305 s, shuffle 4.64 -> 4.62 GB, spill 0.00 -> 0.00 GB, read 7.14 -> 5.45 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 645 -> 645 MB; at 6 GB of input CPU 6664 -> 4263 s, shuffle 28.15 -> 27.93 GB, spill 0.00 -> 0.00 GB, read 42.52 -> 32.53 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 678 -> 678 MB; with hot keys, at 1 GB of input CPU 1853 -> 1179 s, shuffle 4.56 -> 4.54 GB, spill 0.00 -> 0.00 GB, read 7.07 -> 5.40 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 686 -> 686 MB.

@@ -27,7 +27,7 @@ from editatlas.operators.reverts import (
     short_page_reverts,
     with_edit_counts,
 )
-from editatlas.operators.sequences import split_by_length
+from editatlas.operators.sequences import Narrowing, split_by_length
 from editatlas.runtime import materialize
 
 # The score from which an article counts as controversial.
@@ -98,9 +98,14 @@ def score_pairs(weighted: DataFrame, keys: Sequence[str] = PAGE) -> DataFrame:
     )
 
 
-def _pairs_by_page_length(history: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
+def _pairs_by_page_length(
+    history: DataFrame,
+    keys: Sequence[str],
+    lengths: DataFrame | None = None,
+    narrow: Narrowing | None = None,
+) -> Iterator[DataFrame]:
     """``pair_weights`` of the short pages, and then of the long ones if there are any."""
-    short, long = split_by_length(history, keys)
+    short, long = split_by_length(history, keys, lengths, narrow)
     # All reverts of a pair have the same min_edits, so it can pass as a key.
     mutual = mutual_reverts(short_page_reverts(short, keys), [*keys, "min_edits"])
     yield mutual.selectExpr(*keys, *PAIR, "num_reverts", "min_edits", _weight(keys))
@@ -116,10 +121,18 @@ def weighted_pairs(history: DataFrame, keys: Sequence[str] = PAGE) -> DataFrame:
     return reduce(DataFrame.unionByName, _pairs_by_page_length(history, keys))
 
 
-def contested_pages(history: DataFrame, keys: Sequence[str] = PAGE) -> DataFrame:
-    """``score_pairs`` straight from a history."""
-    scores = (score_pairs(pairs, keys) for pairs in _pairs_by_page_length(history, keys))
-    return reduce(DataFrame.unionByName, scores)
+def contested_pages(
+    history: DataFrame,
+    keys: Sequence[str] = PAGE,
+    lengths: DataFrame | None = None,
+    narrow: Narrowing | None = None,
+) -> DataFrame:
+    """``score_pairs`` straight from a history.
+
+    ``lengths`` and ``narrow`` each save a scan of it; see ``split_by_length``.
+    """
+    by_length = _pairs_by_page_length(history, keys, lengths, narrow)
+    return reduce(DataFrame.unionByName, (score_pairs(pairs, keys) for pairs in by_length))
 
 
 def with_scores(pages: DataFrame, contested: DataFrame, keys: Sequence[str] = PAGE) -> DataFrame:

@@ -10,7 +10,7 @@ are shuffled once, just as by a plain window.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -28,6 +28,9 @@ DEFAULT_SEGMENT_ROWS = 65536
 _SAMPLES_PER_SEGMENT = 256
 _CUT_BYTES = 128
 
+# Given some keys, the part of a table that holds all of their rows, such as a few partitions.
+Narrowing = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Ordering:
@@ -56,20 +59,29 @@ def time_order(keys: Sequence[str] = PAGE) -> Ordering:
     return Ordering(keys, ("ts", "page", "revision"), hour_number())
 
 
-def split_by_length(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+def split_by_length(
+    rows: DataFrame,
+    keys: Sequence[str],
+    lengths: DataFrame | None = None,
+    narrow: Narrowing | None = None,
+) -> tuple[DataFrame, DataFrame | None]:
     """The rows of the sequences that fit into one segment, and those of the others, if any.
 
-    A single shuffle on ``keys`` can serve every step on the former. Counting reads only the keys.
+    A single shuffle on ``keys`` can serve every step on the former. Counting reads only the keys,
+    and is left out if ``lengths`` gives each sequence's ``num_revisions``. With ``narrow``, the
+    long sequences are looked for only in the part of ``rows`` that it gives.
     """
     spark = rows.sparkSession
-    lengths = rows.groupBy(*keys).agg(F.expr("count(*) AS _length"))
-    too_long = lengths.where(F.col("_length") > _segment_rows(spark)).select(*keys)
+    if lengths is None:
+        lengths = rows.groupBy(*keys).agg(F.expr("count(*) AS num_revisions"))
+    too_long = lengths.where(F.col("num_revisions") > _segment_rows(spark)).select(*keys)
     too_long, found = materialize_measured(too_long, sequences="count(*)")
     if not found["sequences"]:
         return rows, None
+    searched = narrow(too_long) if narrow else rows
     small = fits_broadcast(spark, found["sequences"] * _CUT_BYTES)
     too_long = too_long.hint("broadcast" if small else "merge")
-    return rows.join(too_long, list(keys), "anti"), rows.join(too_long, list(keys), "semi")
+    return rows.join(too_long, list(keys), "anti"), searched.join(too_long, list(keys), "semi")
 
 
 def with_neighbours(

@@ -13,7 +13,7 @@ from editatlas.operators.controversy import contested_pages, with_scores
 from editatlas.operators.edits import revision_counts
 from editatlas.operators.geoip import IpCountryMap
 from editatlas.operators.sequences import DEFAULT_SEGMENT_ROWS
-from editatlas.runtime import materialize
+from editatlas.runtime import materialize, materialize_measured
 from editatlas.storage.changes import BucketedTable, KeyedTable
 from editatlas.streaming.base import TableStream
 
@@ -44,24 +44,30 @@ def _open_state(job: TableStream, name: str, columns: str) -> BucketedTable:
 
 
 def _touched_state(batch: DataFrame, state: BucketedTable) -> tuple[DataFrame, DataFrame]:
-    """The pages of a batch, and all rows in ``state`` of these and perhaps of further pages.
+    """The pages of a batch, and all rows of the buckets of ``state`` in which these lie."""
+    touched = materialize(batch.select(*PAGE).distinct(), read_in=state.spark)
+    return touched, state.buckets_of(touched) if state.num_batches() else state.read()
+
 
-    The rows are picked out and stored only if most rows of their buckets belong to other pages.
-    Otherwise that copy would cost more than reworking the others, so the buckets are read in place.
+def _page_lengths(buckets: DataFrame, touched: DataFrame) -> tuple[DataFrame, bool]:
+    """Each page's rows in ``buckets``, and whether most rows belong to untouched pages.
+
+    Only then is it worth picking out the touched pages and storing them. Otherwise that copy would
+    cost more than reworking the others.
     """
-    touched = materialize(batch.select(*PAGE).distinct(), read_in=state.spark)
-    if not state.num_batches():
-        return touched, state.read()
-    buckets = state.buckets_of(touched)
     marked = touched.withColumn("is_touched", F.lit(True))
-    (mostly_others,) = (
-        buckets.groupBy(*PAGE)
-        .count()
-        .join(marked.hint("shuffle_hash"), list(PAGE), "left")
-        .selectExpr("sum(if(is_touched, -count, count)) > 0")
-        .first()
+    lengths, found = materialize_measured(
+        revision_counts(buckets).join(marked.hint("shuffle_hash"), list(PAGE), "left"),
+        mostly_others="sum(if(is_touched, -num_revisions, num_revisions)) > 0",
     )
-    return touched, materialize(state.lookup(touched)) if mostly_others else buckets
+    return lengths, bool(found["mostly_others"])
+
+
+def _lengthened(lengths: DataFrame, added: DataFrame) -> DataFrame:
+    """The pages' ``lengths`` once the ``added`` revisions are counted in."""
+    ones = added.select(*PAGE, F.lit(1).alias("num_revisions"))
+    counted = lengths.select(*ones.columns).unionByName(ones)
+    return counted.groupBy(*PAGE).agg(F.expr("sum(num_revisions) AS num_revisions"))
 
 
 def _of_pages(results: DataFrame, touched: DataFrame) -> DataFrame:
@@ -132,6 +138,9 @@ class ControversyStream(TableStream):
     A late revision changes the reverts around it, so histories are kept in a table, and the pages
     that a batch touches are scored anew by the same plan as in a batch job. That table also tells
     which revisions have arrived before, so the stream itself keeps no state.
+
+    A batch counts the stored revisions once. These counts decide whether buckets are read in place,
+    tell which pages are too long for one task, and go into the result.
     """
 
     input_table = "revision_history"
@@ -152,11 +161,18 @@ class ControversyStream(TableStream):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         touched, earlier = _touched_state(batch, self._history)
+        lengths, mostly_others = revision_counts(earlier), False
+        if self._history.num_batches():
+            lengths, mostly_others = _page_lengths(earlier, touched)
+        if mostly_others:
+            earlier = materialize(self._history.lookup(touched))
+            lengths = lengths.where("is_touched")
         arrived, block = _with_editor_digests(batch), F.expr(f"pos DIV {DEFAULT_SEGMENT_ROWS}")
         added = self._history.append_unseen(arrived, label, earlier, "revision", block)
-        history = earlier.unionByName(added)
-        pages = _of_pages(revision_counts(history), touched)
-        self.table.upsert(with_scores(pages, contested_pages(history)), label)
+        lengths = materialize(_lengthened(lengths, added))
+        narrow = None if mostly_others else self._history.buckets_of
+        contested = contested_pages(earlier.unionByName(added), lengths=lengths, narrow=narrow)
+        self.table.upsert(with_scores(_of_pages(lengths, touched), contested), label)
 
 
 class EditBurstStream(TableStream):
@@ -177,4 +193,7 @@ class EditBurstStream(TableStream):
     def apply(self, batch: DataFrame, label: str) -> None:
         self._activity.append(hourly_activity(batch), label)
         touched, activity = _touched_state(batch, self._activity)
+        _, mostly_others = _page_lengths(activity, touched)
+        if mostly_others:
+            activity = materialize(self._activity.lookup(touched))
         self.table.replace(touched, _of_pages(edit_bursts(activity), touched), label)

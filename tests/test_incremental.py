@@ -12,6 +12,7 @@ from editatlas.jobs.merges import ArticleEditTables, ScoreTable, TagHistoryTable
 from editatlas.literals import small_table
 from editatlas.operators.containment import ShapeIndex
 from editatlas.operators.geoip import IpCountryMap
+from editatlas.operators.sequences import SEGMENT_SETTING
 from editatlas.plans.incremental import queries
 from editatlas.sources.boundaries import parse_layer
 from editatlas.sources.ip_blocks import parse_networks
@@ -89,6 +90,20 @@ def test_a_batch_upserts_only_its_own_pages(spark, tmp_path, setting):
     assert_same_rows(changes.select("_batch", "page"), [(0, 1), (0, 2), (1, 1), (2, 2)])
 
 
+@pytest.mark.parametrize("others", [1, 40])
+def test_counts_carry_over_with_copies_nulls_and_long_pages(spark, tmp_path, setting, others):
+    setting(BUCKETS_SETTING, 1)
+    setting(SEGMENT_SETTING, 6)
+    job = ControversyStream(spark, str(tmp_path))
+    war = page_records(1, "AABABcB", "xxxxxxx")
+    untouched = page_records(2, "A" * others, "x" * others)
+    # One revision has no page, and the other nothing but a page.
+    odd = [("aawiki", 0, None, 0, 1), ("aawiki", None, 3)]
+    deliver(job, war[:5] + untouched + odd)
+    expected = [("aawiki", 1, 7, 6), ("aawiki", 2, others, 0), ("aawiki", 3, 1, 0)]
+    assert_same_rows(deliver(job, (war[3:] + odd) * 2), expected)
+
+
 def test_revisions_stored_by_a_failed_batch_count_once(spark, tmp_path, monkeypatch):
     def fail(*_):
         raise OSError("the job was lost")

@@ -16,6 +16,7 @@ from editatlas.plans.editing import queries as editing
 from editatlas.plans.geography import queries as geography
 from editatlas.runtime import concurrently, materialize, scratch_scope
 from editatlas.sources.tables import read_table
+from editatlas.streaming.revisions import ControversyStream
 from tests.support import assert_same_rows, page_records, table
 
 
@@ -26,6 +27,32 @@ def plan_of(setting):
     return lambda rows: re.sub(r"#\d+L?", "", rows._jdf.queryExecution().executedPlan().toString())
 
 
+@pytest.fixture
+def scans_in(spark, plan_of, monkeypatch):
+    """The file scans in the plans of all that a step writes or collects."""
+
+    def run(step):
+        plans = []
+
+        def record(owner, name, rows_of):
+            action = getattr(owner, name)
+
+            def recorded(self, *args, **options):
+                plans.append(plan_of(rows_of(self)))
+                return action(self, *args, **options)
+
+            patch.setattr(owner, name, recorded)
+
+        with monkeypatch.context() as patch:
+            record(DataFrameWriter, "parquet", lambda writer: writer._df)
+            record(DataFrameWriter, "save", lambda writer: writer._df)
+            record(type(spark.range(0)), "collect", lambda rows: rows)
+            step()
+        return re.findall(r"FileScan .*", "\n".join(plans))
+
+    return run
+
+
 def test_locating_revisions_takes_one_shuffle_after_a_pruned_scan(spark, tiny_data, plan_of):
     plan = plan_of(editing.article_anon_revisions(spark, tiny_data))
     assert plan.count("Exchange hashpartitioning") == plan.count("BroadcastHashJoin") == 1
@@ -77,6 +104,24 @@ def test_long_pages_are_picked_out_of_a_history_once(
     assert_same_rows(scores.select("page", "controversy_score"), [(1, 6)])
 
 
+def test_a_batch_counts_histories_once_and_finds_long_ones_by_bucket(
+    spark, tmp_path, setting, scans_in
+):
+    setting(SEGMENT_SETTING, 6)
+    pages = [page_records(1, "AABABcB", "xxxxxxx")]
+    pages += [page_records(page, "AB", "xy") for page in range(2, 6)]
+    job = ControversyStream(spark, str(tmp_path))
+    job.apply(table(spark, "revision_history", [r for page in pages for r in page[1:]]), "first")
+    late = table(spark, "revision_history", [page[0] for page in pages])
+    scans = [scan for scan in scans_in(lambda: job.apply(late, "late")) if "/state/" in scan]
+    # The earlier and the added rows are each counted once and scored once.
+    assert sum("ReadSchema: struct<wiki:string,page:bigint>" in scan for scan in scans) == 2
+    whole = [scan for scan in scans if "sha1" in scan]
+    assert len(whole) == 3 and re.search(r"PartitionFilters: [^]]*bucket = \d+", whole[0])
+    expected = [(1, 7, 6), *[(page, 2, 0) for page in range(2, 6)]]
+    assert_same_rows(job.table.read().drop("wiki"), expected)
+
+
 def test_short_pages_are_scored_after_one_shuffle(spark, tiny_data, plan_of):
     plan = plan_of(contested_pages(read_table(spark, tiny_data, "revision_history")))
     assert plan.count("Exchange") == 1 and "Join" not in plan
