@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from editatlas.functions.text import is_language_edition, size_pretty
+from editatlas.literals import small_table
 from editatlas.operators import edits
 from editatlas.operators.wikis import list_wikis, tagged_union, wiki_stats
 from editatlas.operators.years import page_years
@@ -122,10 +123,19 @@ def register_views(store: Store) -> list[str]:
 
 
 def _sizes(store: Store, key: str, *counts: str) -> DataFrame:
+    """Bytes come from the file system, so a plan that uses none of the counts scans no table."""
     files = {table.name: store.data_files(table) for table in layout.WIKI_TABLES}
+    counted = tagged_union(files, "relname").groupBy(key).agg(*map(F.expr, counts))
+    folders = [
+        (table.name, wiki, size)
+        for table in layout.WIKI_TABLES
+        for wiki, size in store.wiki_bytes(table).items()
+    ]
     return (
-        tagged_union(files, "relname")
+        small_table(store.spark, folders, "relname string, wiki string, size_bytes bigint")
         .groupBy(key)
-        .agg(*map(F.expr, counts), F.expr("sum(size_bytes) AS size_bytes"))
+        .agg(F.expr("sum(size_bytes) AS size_bytes"))
+        .join(counted, key, "left")
+        .select(*counted.columns, "size_bytes")
         .withColumn("size", size_pretty("size_bytes"))
     )

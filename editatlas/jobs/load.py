@@ -20,7 +20,7 @@ from editatlas.jobs.exports import located_revisions, page_scores
 from editatlas.jobs.lookups import Lookups
 from editatlas.jobs.validation import CheckedDumps, check_dumps, report_dumps
 from editatlas.operators import edits, geotags
-from editatlas.runtime import concurrently, scratch_scope
+from editatlas.runtime import concurrently, in_background, scratch_scope
 from editatlas.sources.dumps import DumpSource
 from editatlas.sources.editions import parse_editions
 from editatlas.sources.geotag_sql import good_tags
@@ -113,9 +113,7 @@ def load_records(
 ) -> None:
     """Fill the store, in place of all it held, from editions that arrive as records."""
     revisions = records.select("wiki", "ns", "page", "revision", "contributor", "ip", "ts")
-    content = _Content(
-        lookups.ip_map.locate(revisions), edits.articles(records), geo_tags.distinct(), scores
-    )
+    content = _Content(lookups.ip_map.locate(revisions), None, geo_tags.distinct(), scores)
     with scratch_scope(store.spark):
         update = store.update()
         _write_wiki_tables(update, content, lookups, partial(_log_progress, 0))
@@ -126,7 +124,8 @@ class _Content(NamedTuple):
     """What the eight tables of some wikis are made of."""
 
     revisions: DataFrame
-    articles: DataFrame
+    # None if finding them would take a scan of all revisions; the page statistics then tell them.
+    articles: DataFrame | None
     geo_tags: DataFrame
     scores: DataFrame
 
@@ -153,11 +152,15 @@ def _write_wiki_tables(
         written(table.name)
         return stored
 
-    def write_history() -> None:
-        write(layout.PAGE_STATS, edits.page_stats(write(layout.REVISIONS, content.revisions)))
+    def write_history() -> DataFrame:
+        revisions = write(layout.REVISIONS, content.revisions)
+        return write(layout.PAGE_STATS, edits.page_stats(revisions))
+
+    stats = in_background(spark, write_history)
 
     def write_geography() -> None:
-        on_articles = geotags.article_geotags(content.geo_tags, content.articles)
+        articles = edits.articles(stats.result()) if content.articles is None else content.articles
+        on_articles = geotags.article_geotags(content.geo_tags, articles)
         tags = write(layout.ARTICLE_GEOTAGS, on_articles)
         primary = write(layout.ARTICLE_GEOTAG_PRIMARY, geotags.primary_tags(tags))
         place = partial(geotags.place_articles, primary)
@@ -169,7 +172,7 @@ def _write_wiki_tables(
 
     concurrently(
         spark,
-        write_history,
+        stats.result,
         write_geography,
         lambda: write(layout.GEO_TAGS, content.geo_tags),
         lambda: write(layout.PAGE_CONTROVERSY, content.scores),

@@ -8,6 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from editatlas.jobs.cross_wiki import build_cross_wiki_tables
+from editatlas.jobs.load import load_records
+from editatlas.jobs.lookups import Lookups
+from editatlas.literals import empty_table
 from editatlas.operators.controversy import contested_pages
 from editatlas.operators.joins import BROADCAST_LIMIT_SETTING, lookup_side
 from editatlas.operators.sequences import SEGMENT_SETTING
@@ -15,7 +19,11 @@ from editatlas.plans.conflict import queries as conflict
 from editatlas.plans.editing import queries as editing
 from editatlas.plans.geography import queries as geography
 from editatlas.runtime import concurrently, materialize, scratch_scope
+from editatlas.sources.boundaries import parse_layer
+from editatlas.sources.ip_blocks import parse_networks
 from editatlas.sources.tables import read_table
+from editatlas.storage import layout
+from editatlas.storage.store import Store
 from editatlas.streaming.revisions import ControversyStream
 from tests.support import assert_same_rows, page_records, table
 
@@ -122,6 +130,32 @@ def test_a_batch_counts_histories_once_and_finds_long_ones_by_bucket(
     assert_same_rows(job.table.read().drop("wiki"), expected)
 
 
+def test_a_store_is_built_without_scans_for_articles_or_sizes(spark, tmp_path, scans_in):
+    # An article with copies, a talk page, a page that moved, and revisions with missing keys.
+    records = page_records(1, "Ac", "xy") * 2 + page_records(2, "A", "x", ns=1)
+    records += page_records(3, "A", "x", ns=1) + page_records(3, "AB", "xy")[1:]
+    records += [("aawiki", 0, None, 0, 1), ("aawiki", None, 4, 0, 2)]
+    table(spark, "revision_history", records).write.parquet(f"{tmp_path}/revision_history.parquet")
+    tags = [("aawiki", id, page, "earth", True) for id, page in enumerate([None, 1, 2, 3, 4, 5])]
+    layer = parse_layer(table(spark, "countries", []))
+    lookups = Lookups(parse_networks(table(spark, "ip_blocks", [])), layer, layer)
+    store = Store(spark, f"{tmp_path}/store")
+    history = read_table(spark, str(tmp_path), "revision_history")
+    scores = empty_table(spark, layout.PAGE_CONTROVERSY.columns)
+
+    def build():
+        load_records(store, history, table(spark, "geo_tags", tags * 2), scores, lookups)
+        build_cross_wiki_tables(store)
+
+    scans = "".join(scans_in(build))
+    assert scans.count("revision_history.parquet") == 1
+    # Page statistics, registered edits and anonymous edits.
+    assert scans.count("/store/revisions/") == 3
+    assert "/store/geo_tags/" not in scans
+    assert_same_rows(store.read(layout.ARTICLE_GEOTAGS).select("page"), [(1,), (3,)])
+    assert store.read(layout.WIKI_STATS).first().size.endswith((" bytes", " kB"))
+
+
 def test_short_pages_are_scored_after_one_shuffle(spark, tiny_data, plan_of):
     plan = plan_of(contested_pages(read_table(spark, tiny_data, "revision_history")))
     assert plan.count("Exchange") == 1 and "Join" not in plan

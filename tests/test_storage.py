@@ -59,6 +59,17 @@ def test_a_filter_on_wiki_reads_only_that_wiki_and_sizes_are_real(store):
         assert file.num_rows == {"aa": 2, "bb": 1}[file.wiki]
 
 
+def test_listed_sizes_are_those_of_the_live_files(store):
+    assert store.wiki_bytes(PLACES) == {}
+    names = [None, "007", "a/b", "a=b c+", "é%20", "null", "replaced", "emptied"]
+    put(store, [(name, 1, 1) for name in names * 2])
+    newer = [("replaced", page, 1) for page in range(50)] + [("unnamed", 1, 1)]
+    put(store, newer, wikis=["replaced", "emptied"])
+    scanned = store.data_files(PLACES).groupBy("wiki").sum("size_bytes").collect()
+    assert store.wiki_bytes(PLACES) == dict(scanned)
+    assert set(dict(scanned)) == {"", *names[1:-1]}
+
+
 @pytest.mark.parametrize("batches_per_snapshot", [1, 2, 24])
 def test_keyed_table(spark, tmp_path, batches_per_snapshot):
     def reopen():
