@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from editatlas.functions.revisions import IS_ANONYMOUS, IS_ARTICLE, month_of
 from editatlas.jobs.merges import added_to_stored
+from editatlas.literals import empty_table
 from editatlas.operators import PAGE
 from editatlas.operators.bursts import HOURLY_COLUMNS, edit_bursts, hourly_activity
 from editatlas.operators.controversy import contested_pages, with_scores
@@ -17,6 +18,10 @@ from editatlas.runtime import materialize, materialize_measured
 from editatlas.storage.changes import BucketedTable, KeyedTable
 from editatlas.streaming.base import TableStream
 
+# The touched pages are picked out and stored only if most rows of their buckets belong to others.
+# Otherwise that copy would cost more than reworking the others, so the buckets are read in place.
+_MOSTLY_OTHERS = "sum(if(is_touched, -num_revisions, num_revisions)) > 0"
+
 
 def _first_copies(records: DataFrame, *columns: str) -> DataFrame:
     """Each revision when it first arrives. State is keyed by revision, so no page is a hot key."""
@@ -49,18 +54,10 @@ def _touched_state(batch: DataFrame, state: BucketedTable) -> tuple[DataFrame, D
     return touched, state.buckets_of(touched) if state.num_batches() else state.read()
 
 
-def _page_lengths(buckets: DataFrame, touched: DataFrame) -> tuple[DataFrame, bool]:
-    """Each page's rows in ``buckets``, and whether most rows belong to untouched pages.
-
-    Only then is it worth picking out the touched pages and storing them. Otherwise that copy would
-    cost more than reworking the others.
-    """
+def _page_lengths(buckets: DataFrame, touched: DataFrame) -> DataFrame:
+    """Each page's number of rows in ``buckets``, and whether it ``is_touched``."""
     marked = touched.withColumn("is_touched", F.lit(True))
-    lengths, found = materialize_measured(
-        revision_counts(buckets).join(marked.hint("shuffle_hash"), list(PAGE), "left"),
-        mostly_others="sum(if(is_touched, -num_revisions, num_revisions)) > 0",
-    )
-    return lengths, bool(found["mostly_others"])
+    return revision_counts(buckets).join(marked.hint("shuffle_hash"), list(PAGE), "left")
 
 
 def _lengthened(lengths: DataFrame, added: DataFrame) -> DataFrame:
@@ -163,7 +160,9 @@ class ControversyStream(TableStream):
         touched, earlier = _touched_state(batch, self._history)
         lengths, mostly_others = revision_counts(earlier), False
         if self._history.num_batches():
-            lengths, mostly_others = _page_lengths(earlier, touched)
+            counted = _page_lengths(earlier, touched)
+            lengths, found = materialize_measured(counted, mostly_others=_MOSTLY_OTHERS)
+            mostly_others = found["mostly_others"]
         if mostly_others:
             earlier = materialize(self._history.lookup(touched))
             lengths = lengths.where("is_touched")
@@ -176,9 +175,13 @@ class ControversyStream(TableStream):
 
 
 class EditBurstStream(TableStream):
-    """The bursts on each article, replaced whenever new revisions extend or join them."""
+    """The bursts on each article, replaced whenever new revisions extend or join them.
+
+    A batch goes straight into the stored hourly activity, from which all later steps read.
+    """
 
     input_table = "revision_history"
+    stores_batches = False
 
     def __init__(self, spark: SparkSession, root: str):
         columns = """wiki string, page bigint, started_at timestamp_ntz, ended_at timestamp_ntz,
@@ -191,9 +194,17 @@ class EditBurstStream(TableStream):
         return _first_copies(articles, "ts", "contributor", "ip")
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        self._activity.append(hourly_activity(batch), label)
-        touched, activity = _touched_state(batch, self._activity)
-        _, mostly_others = _page_lengths(activity, touched)
-        if mostly_others:
+        # If a failed attempt has stored the activity, listing the pages is what reads the batch.
+        arrived = batch if label in self._activity.labels() else self._store_activity(batch, label)
+        touched, activity = _touched_state(arrived, self._activity)
+        is_first = self._activity.num_batches() == 1
+        if not is_first and _page_lengths(activity, touched).selectExpr(_MOSTLY_OTHERS).first()[0]:
             activity = materialize(self._activity.lookup(touched))
         self.table.replace(touched, _of_pages(edit_bursts(activity), touched), label)
+
+    def _store_activity(self, batch: DataFrame, label: str) -> DataFrame:
+        # A union runs in the session of its first part. That of a stream has no adaptive
+        # execution, without which one task would write the whole bucket of a busy page.
+        activity = empty_table(self.spark, HOURLY_COLUMNS).unionByName(hourly_activity(batch))
+        self._activity.append(activity, label)
+        return self._activity.added_by(label)

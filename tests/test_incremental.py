@@ -128,6 +128,40 @@ def test_a_late_revision_joins_two_bursts(spark, tmp_path):
     assert_same_rows(deliver(job, records[9:]), [("aawiki", 1, START, records[9][7], 11, 4)])
 
 
+def test_a_batch_goes_straight_into_the_hourly_activity(spark, tmp_path, monkeypatch):
+    written, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, folder):
+        if not folder.endswith("arrivals"):
+            written.append(writer._df)
+        write(writer, folder)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    records = page_records(1, "ABABA", "xxxxx")
+    # Copies, a burst without a page, and a revision without a time.
+    odd = [(*r[:2], None, *r[3:]) for r in records] + [("aawiki", 0, 1, 9, 9)]
+    bursts = deliver(EditBurstStream(spark, str(tmp_path)), records * 2 + odd)
+    assert_same_rows(bursts, [("aawiki", 1, START, records[-1][7], 5, 2)])
+    assert not any("revision" in rows.columns for rows in written)
+    assert written[0].sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
+@pytest.mark.parametrize("after_writing", [False, True])
+def test_a_repeated_batch_of_bursts_still_remembers_its_revisions(spark, tmp_path, after_writing):
+    def fail(*args):
+        if after_writing:
+            replace(*args)
+        raise OSError("the job was lost")
+
+    records = page_records(1, "ABABAc", "xxxxxx")
+    failing = EditBurstStream(spark, str(tmp_path))
+    replace, failing.table.replace = failing.table.replace, fail
+    with pytest.raises(StreamingQueryException, match="the job was lost"):
+        deliver(failing, records[:5])
+    bursts = deliver(EditBurstStream(spark, str(tmp_path)), records[2:])
+    assert_same_rows(bursts, [("aawiki", 1, START, records[-1][7], 6, 3)])
+
+
 @pytest.mark.parametrize("job", [ControversyStream, EditBurstStream])
 def test_a_backfill_leaves_no_address_behind(spark, tmp_path, job):
     records = table(spark, "revision_history", page_records(1, "cdcdAc", "xxxxxx"))
